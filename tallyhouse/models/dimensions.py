@@ -23,10 +23,13 @@ class Calendar:
     first_day: date = date(2016, 1, 1)
     last_day: date = date(2018, 12, 31)
 
+    def covers(self, time: str) -> Column:
+        """Test whether a time falls on one of the days."""
+        return F.expr(f"date({time}) BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'")
+
     def date_key(self, time: str) -> Column:
         """Return the ``date_sk`` of a time's day, or null outside the calendar."""
-        day = F.to_date(time)
-        return F.when(day.between(self.first_day, self.last_day), foreign_key(day))
+        return F.when(self.covers(time), foreign_key(F.to_date(time)))
 
 
 def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:

@@ -31,6 +31,12 @@ class MissingTableError(LookupError):
     """A table that a job needs, or one of its columns, doesn't exist."""
 
 
+def no_rows_sql(schema: StructType) -> str:
+    """Return a query that has the given columns and no rows."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return f"SELECT {', '.join(nulls)} LIMIT 0"
+
+
 @dataclass(frozen=True)
 class Part:
     """A folder of Parquet files inside a table. ``writer`` is the stream that wrote it, if any."""
@@ -89,8 +95,7 @@ class Table:
     def read_parts(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
         """Read some parts, published or not."""
         if not parts:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return self.spark.sql(no_rows_sql(schema))
         return self.spark.read.schema(schema).parquet(*map(self.part_folder, parts))
 
     def declare(self, schema: StructType) -> None:
@@ -144,6 +149,10 @@ class Table:
         """Return the path of a part."""
         return f"{self.folder}/{part.name}"
 
+    def current_folders(self) -> list[str]:
+        """List the parts of the current version, for readers that want plain Parquet."""
+        return [self.part_folder(part) for part in self.current().parts]
+
     def unused_folders(self) -> list[str]:
         """List the parts of earlier versions and of failed or still running writes."""
         used = {part.name for part in self.current().parts}

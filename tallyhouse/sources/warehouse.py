@@ -23,12 +23,18 @@ AUDIT = "audit"
 STREAMING = "streaming"
 
 
+def source_namespace(name: str) -> str:
+    """Return the namespace of a source table, which says where its rows come from."""
+    return RAW if name in RAW_SCHEMAS else STREAMING
+
+
 class Sources(ABC):
     """A place that holds source tables: the nine raw tables and the landed events."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.files = FileSystem(spark, str(folder))
+        self.folder = self.files.qualified(str(folder))
 
     @abstractmethod
     def source(self, name: str) -> DataFrame:
@@ -88,7 +94,7 @@ class Warehouse(Sources):
 
     def tables(self, namespace: str) -> dict[str, Table]:
         """Return the published tables of a namespace by name."""
-        names = FileSystem(self.spark, self.folder).names(f"{self.folder}/{namespace}")
+        names = self.files.names(f"{self.folder}/{namespace}")
         tables = {name: self.table(namespace, name) for name in names}
         return {name: table for name, table in tables.items() if table.exists()}
 
@@ -96,12 +102,11 @@ class Warehouse(Sources):
         return self._source_table(name).read()
 
     def source_paths(self, name: str) -> list[str]:
-        table = self._source_table(name)
-        return [table.part_folder(part) for part in table.current().parts]
+        return self._source_table(name).current_folders()
 
     def stored_columns(self, name: str) -> list[str] | None:
         table = self._source_table(name)
         return table.current().schema.names if table.exists() else None
 
     def _source_table(self, name: str) -> Table:
-        return self.table(RAW if name in RAW_SCHEMAS else STREAMING, name)
+        return self.table(source_namespace(name), name)
