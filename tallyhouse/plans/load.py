@@ -11,7 +11,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.csv import parse_records
@@ -66,8 +65,7 @@ def declare_raw_layer(warehouse: Warehouse) -> None:
     """Create the nine raw tables and the load log, without rows, where they are absent."""
     for name, schema in RAW_SCHEMAS.items():
         warehouse.table(RAW, name).declare(schema)
-    log_schema = StructType.fromDDL(f"{LOAD_LOG_COLUMNS}, logged_at timestamp_ntz")
-    warehouse.table(AUDIT, LOAD_LOG).declare(log_schema)
+    warehouse.table(AUDIT, LOAD_LOG).declare(f"{LOAD_LOG_COLUMNS}, logged_at timestamp_ntz")
 
 
 def load_delivery(warehouse: Warehouse, folder: str, run_date: date) -> list[Load]:

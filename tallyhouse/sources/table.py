@@ -98,10 +98,10 @@ class Table:
             return self.spark.sql(no_rows_sql(schema))
         return self.spark.read.schema(schema).parquet(*map(self.part_folder, parts))
 
-    def declare(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
+    def declare(self, schema: StructType | str) -> None:
+        """Create the table without rows, unless it exists. ``schema`` may be given as DDL."""
         if not self.exists():
-            self.publish(schema, [], {})
+            self.publish(StructType.fromDDL(schema) if isinstance(schema, str) else schema, [], {})
 
     def replace(self, rows: DataFrame, **notes: Any) -> Version:
         """Replace the whole table. If the write fails, readers keep seeing the old rows."""
