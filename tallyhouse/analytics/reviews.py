@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import split_join
 
 HAS_VALID_SCORE = "review_score BETWEEN 1 AND 5"
+HAS_LOW_SCORE = "review_score <= 2"
 
 
 def scores_per_order(stg_reviews: DataFrame) -> DataFrame:

@@ -27,3 +27,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     others = [column for column in rows.columns if column not in keys]
     chosen = rows.groupBy(*keys).agg(first_row(others, order_by).alias("_first"))
     return chosen.selectExpr(*[c if c in keys else f"_first.{c} AS {c}" for c in rows.columns])
+
+
+def unambiguous(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` is not null and occurs in no other row."""
+    others = [f"any_value({column}) AS {column}" for column in rows.columns if column != key]
+    return (
+        rows.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(F.expr("count(*) AS _rows"), *map(F.expr, others))
+        .where("_rows = 1")
+        .select(*rows.columns)
+    )
