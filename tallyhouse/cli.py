@@ -1,0 +1,187 @@
+"""The command line: one subcommand for each job that a scheduler or a person starts."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from enum import IntEnum
+
+from tallyhouse.models.graph import Models
+from tallyhouse.plans.build import build_warehouse
+from tallyhouse.plans.catalog import Catalog
+from tallyhouse.plans.daily import run_day
+from tallyhouse.plans.load import load_delivery
+from tallyhouse.quality.runner import CheckResult, run_checks
+from tallyhouse.quality.suite import EXTRACT_CHECKS, STAGING_CHECKS
+from tallyhouse.session import get_session
+from tallyhouse.sources.warehouse import SourceFolder, Sources, Warehouse
+from tallyhouse.streaming.consumer import EventConsumer
+from tallyhouse.streaming.delivery_times import DeliveryTimes
+from tallyhouse.streaming.horizon import RecentEvents
+from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
+from tallyhouse.streaming.publisher import publish_orders
+from tallyhouse.streaming.topics import FolderTopic, KafkaTopic, Topic
+from tallyhouse.streaming.totals import (
+    DailyCustomers,
+    EventTypeCounts,
+    HourlyActivity,
+    RevenueByState,
+)
+
+LIVE_TABLES = {
+    job.name: job
+    for job in (
+        EventTypeCounts,
+        HourlyActivity,
+        RevenueByState,
+        DailyCustomers,
+        OrderState,
+        OverdueOrders,
+        OrderStatus,
+        DeliveryTimes,
+        RecentEvents,
+    )
+}
+
+
+class Exit(IntEnum):
+    """The exit codes. An unexpected error gives 1, and wrong usage 2."""
+
+    OK = 0
+    LOAD_FAILED = 3
+    CHECK_FAILED = 4
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return its exit code."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    return int(options.command(Warehouse(get_session(), options.warehouse), options))
+
+
+def daily(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Load a day's CSV extracts, rebuild the warehouse and run the checks."""
+    run = run_day(warehouse.spark, options.extracts, warehouse.folder, options.run_date)
+    return _report(run.checks) if run.built else Exit.LOAD_FAILED
+
+
+def load(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Load a day's CSV extracts into the raw layer."""
+    loads = load_delivery(warehouse, options.extracts, options.run_date)
+    return Exit.LOAD_FAILED if any(attempt.failed for attempt in loads) else Exit.OK
+
+
+def build(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Rebuild the dimensions, facts, marts and reports."""
+    build_warehouse(
+        Models(_sources(warehouse, options)),
+        warehouse,
+        run_date=options.run_date,
+        build_id=options.build_id,
+        strict=options.strict,
+    )
+    return Exit.OK
+
+
+def check(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Run the declared checks; those on events only if events have landed."""
+    sources = _sources(warehouse, options)
+    checks = STAGING_CHECKS if sources.has("landed_events") else EXTRACT_CHECKS
+    return _report(run_checks(Models(sources), warehouse, checks))
+
+
+def sql(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Refresh the warehouse's views in the catalog and, if a statement is given, run it."""
+    Catalog(warehouse, options.prefix).register_all(_sources(warehouse, options))
+    if options.statement:
+        warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    return Exit.OK
+
+
+def publish(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Publish the stored order fact to the topic as lifecycle events."""
+    publish_orders(warehouse, _topic(options), options.limit)
+    return Exit.OK
+
+
+def consume(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Land the topic's events, each once."""
+    return _stream(EventConsumer(warehouse, options.group, options.strict), options)
+
+
+def live(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+    """Keep one of the live tables up to date from the topic."""
+    job = LIVE_TABLES[options.table](warehouse)
+    if isinstance(job, OrderStatus):
+        job.seed(Models(_sources(warehouse, options)).int_orders)
+    return _stream(job, options)
+
+
+def _sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
+    return SourceFolder(warehouse.spark, options.sources) if options.sources else warehouse
+
+
+def _topic(options: argparse.Namespace) -> Topic:
+    if options.brokers:
+        return KafkaTopic(options.brokers, options.topic)
+    return FolderTopic(options.topic)
+
+
+def _stream(job: StreamJob, options: argparse.Namespace) -> Exit:
+    job.start(_topic(options), None if options.once else options.poll_seconds).awaitTermination()
+    return Exit.OK
+
+
+def _report(results: Iterable[CheckResult]) -> Exit:
+    failed = [result for result in results if result.failures]
+    for result in failed:
+        print(f"FAIL {result.check.name}: {result.failures}")
+    return Exit.CHECK_FAILED if failed else Exit.OK
+
+
+OPTIONS = {
+    "--warehouse": {"required": True, "help": "the warehouse folder"},
+    "--extracts": {"required": True, "help": "the folder with the day's CSV files"},
+    "--run-date": {"type": date.fromisoformat, "required": True, "help": "as YYYY-MM-DD"},
+    "--sources": {"help": "a folder of Parquet source tables to read instead of the raw layer"},
+    "--build-id": {"help": "give a stopped build's id again to keep the tables it finished"},
+    "--strict": {"action": "store_true", "help": "fail on unreadable input"},
+    "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+    "--topic": {"required": True, "help": "the topic's name, or without --brokers its folder"},
+    "--brokers": {"help": "Kafka bootstrap servers"},
+    "--limit": {"type": int, "help": "publish only so many orders"},
+    "--group": {"default": "landing", "help": "the name under which the read position is kept"},
+    "--once": {"action": "store_true", "help": "stop at the end of the topic"},
+    "--poll-seconds": {"type": float, "default": 1, "help": "the time between batches"},
+    "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
+    "table": {"choices": list(LIVE_TABLES)},
+}
+
+STREAM_OPTIONS = ("--topic", "--brokers", "--once", "--poll-seconds")
+
+COMMANDS: dict[Callable[[Warehouse, argparse.Namespace], Exit], tuple[str, ...]] = {
+    daily: ("--extracts", "--run-date"),
+    load: ("--extracts", "--run-date"),
+    build: ("--run-date", "--sources", "--build-id", "--strict"),
+    check: ("--sources",),
+    sql: ("statement", "--sources", "--prefix", "--rows"),
+    publish: ("--topic", "--brokers", "--limit"),
+    consume: (*STREAM_OPTIONS, "--group", "--strict"),
+    live: ("table", *STREAM_OPTIONS, "--sources"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="A marketplace data warehouse.")
+    subparsers = parser.add_subparsers(required=True)
+    for command, option_names in COMMANDS.items():
+        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser.set_defaults(command=command)
+        for name in ("--warehouse", *option_names):
+            subparser.add_argument(name, **OPTIONS[name])
+    return parser

@@ -77,11 +77,6 @@ def int_orders_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.from_folder(spark, data_dir).int_orders_metrics
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the date dimension: every day from 2016 to 2018."""
-    return _stored(spark, data_dir, "dim_date")
-
-
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension: each person once, with one address."""
     return _stored(spark, data_dir, "dim_customers")

@@ -42,7 +42,7 @@ class Catalog:
     def register_models(self, sources: Sources) -> None:
         """Create the views of the source tables and of the staging and intermediate models."""
         names = list(RAW_SCHEMAS)
-        if sources.stored_columns("landed_events") is not None:
+        if sources.has("landed_events"):
             names.append("landed_events")
         self._create_views(
             {

@@ -1,10 +1,12 @@
-WITH stored(model, keys) AS (
+WITH points AS (
+    SELECT dense_rank() OVER (
+        ORDER BY geolocation_zip_code_prefix, geolocation_lat, geolocation_lng) AS point
+    FROM stg_geolocations
+), stored(model, keys) AS (
     SELECT 'dim_customers', list(customer_sk) FROM dim_customers
     UNION ALL SELECT 'dim_products', list(product_sk) FROM dim_products
     UNION ALL SELECT 'dim_sellers', list(seller_sk) FROM dim_sellers
-    UNION ALL SELECT 'dim_geolocations', list(
-                  (geolocation_zip_code_prefix, geolocation_lat, geolocation_lng)::VARCHAR)
-              FROM stg_geolocations
+    UNION ALL SELECT 'dim_geolocations', list(point::VARCHAR) FROM points
     UNION ALL SELECT 'dim_reviews', list(review_sk) FROM dim_reviews
     UNION ALL SELECT 'fct_orders', list(order_sk) FROM fct_orders
     UNION ALL SELECT 'fct_order_items', list(order_item_sk) FROM fct_order_items

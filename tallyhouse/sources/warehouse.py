@@ -48,6 +48,10 @@ class Sources(ABC):
     def stored_columns(self, name: str) -> list[str] | None:
         """Return the columns that a source table really has, or ``None`` if it is absent."""
 
+    def has(self, name: str) -> bool:
+        """Tell whether a source table exists."""
+        return self.stored_columns(name) is not None
+
     def require(self, names: Iterable[str]) -> None:
         """Raise one error that names every missing source table and column."""
         problems = [found for found in concurrently(self.spark, self._problem, names) if found]

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.models.graph import Models
 from tallyhouse.session import get_session
 from tallyhouse.sources.warehouse import Warehouse
+from tests import awkward_shop
+from tests.support import write_sources
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +48,21 @@ def large_data(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_shop.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def awkward(spark, awkward_data):
+    return Models.from_folder(spark, awkward_data)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

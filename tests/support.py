@@ -12,13 +12,33 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallyhouse.sources.schemas import SOURCE_SCHEMAS
 from tallyhouse.sql_definitions import sql_definition
 
+# Makes Spark plan small test data the way it plans data that is too large to broadcast.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
+
 
 def write_sources(folder, **tables):
-    """Write all source tables from dicts; columns and tables that aren't given stay empty."""
+    """Write all source tables. Short rows are filled with nulls; tables not given stay empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, schema in SOURCE_SCHEMAS.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(rows, f"{folder}/{name}.parquet")
+        records = [dict(zip(schema.names, row, strict=False)) for row in tables.get(name, [])]
+        pq.write_table(
+            pa.Table.from_pylist(records, to_arrow_schema(schema)), f"{folder}/{name}.parquet"
+        )
+    return str(folder)
+
+
+def write_files(folder, files):
+    """Write texts, exactly as given, under their relative paths."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
     return str(folder)
 
 
