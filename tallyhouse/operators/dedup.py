@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_row(columns: Sequence[str], order_by: Sequence[str]) -> Column:
+def first_row(columns: Sequence[str], order_by: Sequence[str], nullable: bool = True) -> Column:
     """Aggregate a group to a struct of its first row by ``order_by``, ascending, nulls last.
 
     The struct holds ``columns`` and ``order_by``. Ties fall to ``columns``, so the choice never
-    depends on the order of the input.
+    depends on the order of the input. It is smaller if ``order_by`` is known not to be ``nullable``.
     """
-    ordering = [f"{column} IS NULL AS _no_{column}, {column}" for column in order_by]
+    ordering = [f"{c} IS NULL AS _no_{c}, {c}" if nullable else c for c in order_by]
     rest = [column for column in columns if column not in order_by]
     return F.expr(f"min(struct({', '.join(ordering + rest)}))")
 

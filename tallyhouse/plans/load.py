@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.csv import parse_records
-from tallyhouse.sources.deliveries import Delivery, Extract
+from tallyhouse.sources.deliveries import Extract, find_extracts, read_records
 from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.sources.table import Part, Table
 from tallyhouse.sources.warehouse import AUDIT, RAW, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -74,11 +75,9 @@ def load_delivery(warehouse: Warehouse, folder: str, run_date: date) -> list[Loa
     A failed load affects no other. Loading the same folder again gives the same rows.
     """
     spark = warehouse.spark
+    extracts = find_extracts(spark, folder)
     declare_raw_layer(warehouse)
-    delivery = Delivery(spark, folder)
-    loads = concurrently(
-        spark, lambda extract: _attempt(warehouse, delivery, extract, run_date), delivery.extracts()
-    )
+    loads = concurrently(spark, lambda extract: _attempt(warehouse, extract, run_date), extracts)
     entries = summary_frame(spark, map(astuple, loads), LOAD_LOG_COLUMNS).coalesce(1)
     warehouse.table(AUDIT, LOAD_LOG).append(entries.withColumn("logged_at", F.localtimestamp()))
     return loads
@@ -89,10 +88,10 @@ def load_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(AUDIT, LOAD_LOG).read()
 
 
-def _attempt(warehouse: Warehouse, delivery: Delivery, extract: Extract, run_date: date) -> Load:
-    name, files = extract.table_name, extract.file_names.total()
+def _attempt(warehouse: Warehouse, extract: Extract, run_date: date) -> Load:
+    name, files = extract.table_name, extract.files
     try:
-        row_count = _refresh(warehouse, delivery, extract, run_date)
+        row_count = _refresh(warehouse, extract, run_date)
     except RejectedExtractError as rejection:
         logger.warning("%s: %s rejected as %s: %s", run_date, name, rejection.status, rejection)
         return Load(run_date, name, files, rejection.status, error=str(rejection))
@@ -103,27 +102,35 @@ def _attempt(warehouse: Warehouse, delivery: Delivery, extract: Extract, run_dat
     return Load(run_date, name, files, LoadStatus.LOADED, row_count)
 
 
-def _refresh(warehouse: Warehouse, delivery: Delivery, extract: Extract, run_date: date) -> int:
-    """Parse, check and write an extract in a single pass, and publish it only if it is sound."""
+def _refresh(warehouse: Warehouse, extract: Extract, run_date: date) -> int:
+    """Replace a raw table with an extract, unless that is rejected, and return its row count."""
     schema = RAW_SCHEMAS.get(extract.table_name)
     if schema is None:
         raise RejectedExtractError(LoadStatus.UNKNOWN_TABLE, "no raw table has this name")
+    table = warehouse.table(RAW, extract.table_name)
+    try:
+        part = _write_checked(table, extract, schema.names)
+    except RejectedExtractError:
+        table.discard_own_leftovers()
+        raise
+    return table.publish(schema, [part], {"run_date": run_date.isoformat()}).rows
 
+
+def _write_checked(table: Table, extract: Extract, columns: list[str]) -> Part:
+    """Parse, check and write an extract in a single pass."""
     faults = Observation()
-    rows = parse_records(delivery.records(extract), schema.names).observe(
+    rows = parse_records(read_records(table.spark, extract), columns).observe(
         faults,
         F.expr("count_if(field_count IS NULL) AS unclosed"),
-        F.expr(f"count_if(field_count != {len(schema)}) AS misshapen"),
+        F.expr(f"count_if(field_count != {len(columns)}) AS misshapen"),
     )
-    table = warehouse.table(RAW, extract.table_name)
     part = table.write_part(rows.drop("field_count"))
 
     if unclosed := faults.get["unclosed"]:
         raise RejectedExtractError(LoadStatus.MALFORMED, f"{unclosed} file(s) end inside quotes")
     if misshapen := faults.get["misshapen"]:
-        reason = f"{misshapen} record(s) don't have {len(schema)} fields"
+        reason = f"{misshapen} record(s) don't have {len(columns)} fields"
         raise RejectedExtractError(LoadStatus.MALFORMED, reason)
     if part.rows == 0:
         raise RejectedExtractError(LoadStatus.EMPTY, "no file has a data record")
-    table.publish(schema, [part], {"run_date": run_date.isoformat()})
-    return part.rows
+    return part

@@ -14,6 +14,7 @@ from tallyhouse.models.graph import Models
 from tallyhouse.operators.unions import union_all
 from tallyhouse.quality.checks import Check, RowCheck
 from tallyhouse.session import concurrently, summary_frame
+from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.warehouse import AUDIT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -81,7 +82,7 @@ def audit_model(
     counted = Observation()
     counts = [F.expr(f"count_if(check_name = '{c.name}') AS {c.name}") for c in checks]
     balanced = union_all(findings).hint("rebalance", "check_name").observe(counted, *counts)
-    balanced.write.partitionBy("check_name").parquet(folder)
+    write_parquet(balanced, folder, partition_by="check_name")
 
     failures = counted.get
     for check in checks:

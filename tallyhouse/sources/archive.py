@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
@@ -14,7 +15,7 @@ from tallyhouse.sources.filesystem import FileSystem
 
 
 def restore_deliveries(archive: DataFrame, folder: str) -> dict[date, str]:
-    """Write every archived file, byte for byte, as ``<folder>/<run_date>/<file_id>/<file_name>``.
+    """Write every archived file, byte for byte, as ``<folder>/<run_date>/<file_name>/<file_id>``.
 
     The executors write the files, through Arrow because Spark's writers choose their own file
     names. A retried task writes the same files again. Returns each day's folder, earliest first.
@@ -24,11 +25,12 @@ def restore_deliveries(archive: DataFrame, folder: str) -> dict[date, str]:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = ArrowFileSystem.from_uri(arrow_uri)
+        create_once = cache(storage.create_dir)
         for batch in batches:
             for run_date, file_id, name, text in zip(*batch.columns, strict=True):
-                parent = f"{root}/{run_date}/{file_id}"
-                storage.create_dir(parent)
-                with storage.open_output_stream(f"{parent}/{name}", compression=None) as file:
+                extract = f"{root}/{run_date}/{name}"
+                create_once(extract)
+                with storage.open_output_stream(f"{extract}/{file_id}") as file:
                     file.write(text.as_buffer())
             yield batch.select(["run_date"])
 

@@ -1,17 +1,18 @@
-"""A day's delivery: a folder of CSV extracts, each in one file or in many."""
+"""A day's delivery: a folder of CSV extracts.
+
+An extract is a file such as ``raw_orders_dataset.csv``, or a folder of that name which holds it in
+many files, each with a header.
+"""
 
 from __future__ import annotations
 
-import posixpath
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.session import default_settings
 from tallyhouse.sources.csv import records_of_lines, records_of_texts
+from tallyhouse.sources.filesystem import FileSystem
 
 # An extract is named after its table, with these added.
 EXTRACT_ENDING = ".csv"
@@ -20,65 +21,42 @@ EXTRACT_MARKER = "_dataset"
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
-def table_name_of(file_name: str) -> str:
-    """Return the table that an extract file is meant for."""
-    return file_name.removesuffix(EXTRACT_ENDING).replace(EXTRACT_MARKER, "")
-
-
 @dataclass(frozen=True)
 class Extract:
-    """The files delivered for one table, counted by file name."""
+    """What was delivered for one table: where it lies, and in how many files."""
 
     table_name: str
-    file_names: Counter[str]
-
-
-class Delivery:
-    """The CSV files anywhere under ``folder``.
-
-    As everywhere in Spark, names that start with ``.`` or ``_`` are taken for unfinished work and
-    ignored. Files up to ``max_whole_file_bytes`` are read whole, larger ones in parallel splits.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-    ) -> None:
-        self._files = _scan(spark, folder, "binaryFile")
-        self._is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-        self._lines = None
-        if not self._files.where(self._is_large).isEmpty():
-            self._lines = _scan(spark, folder, "text", lineSep="\n")
-
-    def extracts(self) -> list[Extract]:
-        """Group the files by table. There is no list of expected names, so nothing is missed."""
-        tables: dict[str, Counter[str]] = defaultdict(Counter)
-        for uri in self._files.inputFiles():
-            file_name = unquote(posixpath.basename(uri))
-            tables[table_name_of(file_name)][file_name] += 1
-        return [Extract(name, tables[name]) for name in sorted(tables)]
-
-    def records(self, extract: Extract) -> DataFrame:
-        """Return the data records of all files of an extract."""
-        belongs = F.col("_metadata.file_name").isin(list(extract.file_names))
-        small_files = self._files.where(belongs & ~self._is_large)
-        records = records_of_texts(small_files.selectExpr("string(content) AS text"))
-        if self._lines is None or self._files.where(belongs & self._is_large).isEmpty():
-            return records
-        return records.unionByName(records_of_lines(self._lines.where(belongs & self._is_large)))
-
-
-def _scan(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
-    # Left alone, Spark lists each subfolder in a task of its own.
-    listing_tasks = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        )
-    }
-    with default_settings(spark, listing_tasks):
-        return spark.read.load(
-            folder,
-            file_format,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*{EXTRACT_ENDING}",
-            **options,
-        )
+    paths: tuple[str, ...]
+    files: int
+
+
+def table_name_of(extract_name: str) -> str:
+    """Return the table that an extract is meant for."""
+    return extract_name.removesuffix(EXTRACT_ENDING).replace(EXTRACT_MARKER, "")
+
+
+def find_extracts(spark: SparkSession, folder: str) -> list[Extract]:
+    """Find the extracts in a folder. There is no list of expected names, so none is overlooked."""
+    storage = FileSystem(spark, folder)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"there is no delivery in {folder}")
+    paths = defaultdict(list)
+    for name in storage.names(folder, f"*{EXTRACT_ENDING}"):
+        paths[table_name_of(name)].append(f"{folder}/{name}")
+    return [
+        Extract(table_name, tuple(found), sum(map(storage.count_files, found)))
+        for table_name, found in sorted(paths.items())
+    ]
+
+
+def read_records(
+    spark: SparkSession, extract: Extract, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Return the data records of an extract: small files read whole, large ones in splits."""
+    paths, is_large = list(extract.paths), f"_metadata.file_size > {max_whole_file_bytes}"
+    files = spark.read.load(paths, "binaryFile")
+    records = records_of_texts(files.where(f"NOT {is_large}").selectExpr("string(content) AS text"))
+    if files.where(is_large).isEmpty():
+        return records
+    lines = spark.read.text(paths, lineSep="\n").where(is_large)
+    return records.unionByName(records_of_lines(lines))

@@ -8,12 +8,16 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# As in Spark, names that start with an underscore or a dot stand for unfinished work or metadata.
+VISIBLE = "[^_.]*"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -24,12 +28,18 @@ class FileSystem:
         """Return ``path`` in absolute form, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """List a folder's visible entries in order; a missing folder has none."""
+    def names(self, folder: str, pattern: str = VISIBLE) -> list[str]:
+        """List in order the entries of a folder that match a glob; a missing folder has none."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = self._fs.listStatus(self._path(folder), self._glob(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def count_files(self, path: str) -> int:
+        """Count the visible entries of a folder; a file counts as one."""
+        if self._fs.getFileStatus(self._path(path)).isFile():
+            return 1
+        return len(self._fs.listStatus(self._path(path), self._glob(VISIBLE)))
 
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
@@ -52,6 +62,10 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def delete(self, folder: str) -> None:
+        """Remove a folder with all that is in it."""
+        self._fs.delete(self._path(folder), True)
+
     def modified_millis(self, path: str) -> int:
         """Return a file's modification time."""
         return self._fs.getFileStatus(self._path(path)).getModificationTime()

@@ -7,16 +7,18 @@ numbered JSON file, a *version*, then names the parts that make up the table::
     <table>/_versions/0000000002.json
     <table>/part-<id>/*.parquet
 
-Readers follow the highest version. Nothing is deleted, so a reader that started on an earlier
-version can finish; :meth:`Table.unused_folders` lists what may be expired. A table takes one writer
-at a time.
+Readers follow the highest version. Publishing deletes nothing, so a reader that started on an
+earlier version can finish; :meth:`Table.unused_folders` lists what may be expired. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.parquet import write_parquet
 
 
 class MissingTableError(LookupError):
@@ -69,6 +72,8 @@ class Table:
         self.folder = folder
         self.files = FileSystem(spark, folder)
         self._latest_seen: Version | None = None
+        self._written: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Tell whether the table was ever published."""
@@ -85,7 +90,7 @@ class Table:
 
     def history(self) -> list[Version]:
         """Return all versions, oldest first."""
-        return [self._load_version(number) for number in self._version_numbers()]
+        return [self._load_version(number) for number in range(1, self._latest_number() + 1)]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Read the current version, or the given one. Later changes don't affect the result."""
@@ -117,9 +122,10 @@ class Table:
     def write_part(self, rows: DataFrame, writer: str | None = None) -> Part:
         """Write rows where readers don't see them until a version names the part."""
         name = self._new_part_name()
-        written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.folder}/{name}")
-        return Part(name, written.get["rows"], writer)
+        counted = Observation()
+        write_parquet(rows.observe(counted, F.expr("count(*) AS rows")), f"{self.folder}/{name}")
+        self._written.add(name)
+        return Part(name, counted.get["rows"], writer)
 
     def adopt_part(self, folder: str, rows: int) -> Part:
         """Move a finished Parquet folder on the same storage into the table, unpublished."""
@@ -159,6 +165,18 @@ class Table:
         unused = (name for name in self.files.names(self.folder) if name not in used)
         return [f"{self.folder}/{name}" for name in unused]
 
+    def discard_own_leftovers(self, unused_for: timedelta = timedelta()) -> None:
+        """Delete the parts that this very object wrote, once the table has done without them.
+
+        What other runs wrote is never touched. ``unused_for`` gives readers time to finish.
+        """
+        now = time.monotonic()
+        for name in self._written.difference(part.name for part in self.current().parts):
+            if now - self._unused_since.setdefault(name, now) >= unused_for.total_seconds():
+                self.files.delete(f"{self.folder}/{name}")
+                self._written.remove(name)
+                del self._unused_since[name]
+
     @staticmethod
     def _new_part_name() -> str:
         return f"part-{uuid4().hex}"
@@ -166,17 +184,14 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"
 
-    def _version_numbers(self) -> list[int]:
-        names = self.files.names(f"{self.folder}/_versions")
-        return [int(name.removesuffix(".json")) for name in names]
-
     def _latest_number(self) -> int:
-        if self._latest_seen is None:
-            return max(self._version_numbers(), default=0)
-        # A stream publishes a version per batch; looking ahead spares it an ever longer listing.
-        number = self._latest_seen.number
-        while self.files.exists(self._version_file(number + 1)):
-            number += 1
+        # A stream publishes a version per batch, too many to list; they have no gaps, so leap.
+        number, leap = self._latest_seen.number if self._latest_seen else 0, 1
+        while leap:
+            if self.files.exists(self._version_file(number + leap)):
+                number, leap = number + leap, leap * 2
+            else:
+                leap //= 2
         return number
 
     def _load_version(self, number: int) -> Version:

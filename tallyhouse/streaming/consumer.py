@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import LANDED_EVENTS
 from tallyhouse.sources.warehouse import AUDIT, Warehouse
-from tallyhouse.streaming.events import EVENT_FIELDS, decode, first_arrivals
+from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
+from tallyhouse.streaming.events import first_arrivals
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import Batch, insert_absent
 

@@ -1,65 +1,19 @@
-"""Decode and validate order events, and find the first arrival of each."""
+"""Order events: their types, and how the first arrival of each is told from its redeliveries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import MONEY
-from tallyhouse.functions.parsing import DATE_FORM, TIME_FORM, matches, read_uuid
 from tallyhouse.operators.dedup import first_row
+from tallyhouse.streaming.decoding import EVENT_FIELDS, valid_messages
 from tallyhouse.streaming.topics import ARRIVAL_ORDER
 
-# The keys of an event's JSON object, and the event types in the order of an order's life.
-EVENT_FIELDS = (
-    "event_id",
-    "event_type",
-    "order_id",
-    "customer_id",
-    "total_value",
-    "event_timestamp",
-)
+# The event types, in the order of an order's life.
 LIFECYCLE = PLACED, SHIPPED, DELIVERED = ("order_placed", "order_shipped", "order_delivered")
 
-TEXT_FIELDS = ("event_type", "order_id", "customer_id")
-
-# Variants tell an absent key from a null, and the number 1 from the text "1".
-ENVELOPE = (
-    f"objects ARRAY<STRUCT<{', '.join(f'{field}: VARIANT' for field in EVENT_FIELDS)}>>,"
-    " envelope_closed BOOLEAN, unparsed STRING"
-)
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
-
-def decode(messages: DataFrame) -> DataFrame:
-    """Add to each message its six event fields and a ``reason``, which is null if it is valid.
-
-    Works on streams and on tables. Other columns of ``messages`` are passed on.
-    """
-    # Spark stops reading after one JSON value. Inside an envelope that must be read to its end,
-    # anything that trails the payload's object is noticed.
-    enveloped = F.expr("""'{"objects":[' || payload || '],"envelope_closed":true}'""")
-    parsed = _computed_once(messages, F.from_json(enveloped, ENVELOPE, STRICT_JSON)).selectExpr(
-        *messages.columns,
-        "get(objects, 0) AS json",
-        "envelope_closed AND unparsed IS NULL AND size(objects) = 1 AS is_one_value",
-        *[f"schema_of_variant(get(objects, 0).{field}) AS {field}_kind" for field in EVENT_FIELDS],
-    )
-    typed = parsed.selectExpr("*", *[f"{_value(field)} AS {field}" for field in EVENT_FIELDS])
-    event = F.expr(f"struct({', '.join(EVENT_FIELDS)}, {_reason()} AS reason)")
-    return _computed_once(typed, event, keep=messages.columns)
-
-
-def valid_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages and keep the valid ones, repeats included."""
-    return decode(messages).where("reason IS NULL").drop("reason", "payload")
-
 
 def new_events(messages: DataFrame, columns: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Return ``columns`` of each event once, from the first valid message with its id."""
@@ -71,11 +25,11 @@ def first_arrivals(decoded: DataFrame, key: str, columns: Sequence[str]) -> Data
 
     A stream must run in update mode. It remembers every key in Spark's state store, so a batch
     costs the same however long the history is. ``dropDuplicates`` would do that too, but keeps an
-    arbitrary copy among those of one batch; this aggregates to the earliest, and passes it on only
-    in the batch that first saw the key.
+    arbitrary copy among those of one batch and sends all copies of a key to one task. This
+    aggregates to the earliest, and passes it on only in the batch that first saw the key.
     """
     others = [column for column in columns if column != key]
-    first = first_row(others, ARRIVAL_ORDER).alias("first")
+    first = first_row(others, ARRIVAL_ORDER, nullable=False).alias("first")
     if decoded.isStreaming:
         firsts = (
             decoded.withColumn("batch_time", F.current_timestamp())
@@ -86,41 +40,3 @@ def first_arrivals(decoded: DataFrame, key: str, columns: Sequence[str]) -> Data
     else:
         firsts = decoded.groupBy(key).agg(first)
     return firsts.selectExpr(*[c if c == key else f"first.{c} AS {c}" for c in columns])
-
-
-def _computed_once(rows: DataFrame, struct: Column, keep: Sequence[str] = ("*",)) -> DataFrame:
-    """Add the fields of ``struct`` as columns, through a generator.
-
-    From a plain projection, Spark would copy the whole expression into every filter on them.
-    """
-    return rows.select(*keep, F.inline(F.array(struct)))
-
-
-def _value(field: str) -> str:
-    """SQL for a field's typed value, which is null if the JSON value doesn't fit."""
-    if field == "total_value":
-        is_number = f"{field}_kind IN ('BIGINT', 'DOUBLE') OR {field}_kind LIKE 'DECIMAL%'"
-        return f"if({is_number}, try_cast(json.{field} AS {MONEY}), NULL)"
-    text = f"if({field}_kind = 'STRING', string(json.{field}), NULL)"
-    if field == "event_id":
-        return read_uuid(text)
-    if field == "event_timestamp":
-        is_time = matches(text, f"{DATE_FORM}T{TIME_FORM}Z?")
-        return f"if({is_time}, try_cast(replace({text}, 'Z') AS TIMESTAMP_NTZ), NULL)"
-    return text
-
-
-def _reason() -> str:
-    """SQL for the first rule that a message breaks."""
-
-    def unreadable(*fields: str) -> str:
-        return " OR ".join(f"({field} IS NULL AND {field}_kind != 'VOID')" for field in fields)
-
-    absent = " OR ".join(f"{field}_kind IS NULL" for field in EVENT_FIELDS)
-    return f"""
-        CASE WHEN is_one_value IS NOT TRUE OR json IS NULL THEN 'not_json_object'
-             WHEN {absent} THEN 'missing_field'
-             WHEN event_id IS NULL THEN 'bad_event_id'
-             WHEN {unreadable("total_value")} THEN 'bad_total_value'
-             WHEN {unreadable("event_timestamp")} THEN 'bad_event_timestamp'
-             WHEN {unreadable(*TEXT_FIELDS)} THEN 'bad_text_field' END"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.sources.schemas import LANDED_EVENTS, TOPIC_MESSAGES
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.events import valid_messages
+from tallyhouse.streaming.decoding import valid_messages
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import Batch, append_batch
 
@@ -45,14 +45,14 @@ class RecentEvents(StreamJob):
 
     def store(self, batch: Batch) -> None:
         passed = batch.rows.where("event_id IS NOT NULL").select(*self.columns.names)
-        latest = batch.rows.agg(F.max("broker_micros")).first()[0]
-        latest_before = self.table.current().notes.get("latest_micros")
-        if latest_before is not None:
-            behind = batch.rows.where(F.col("broker_micros") <= latest_before - self.horizon_micros)
-            stragglers = valid_messages(behind.select(*TOPIC_MESSAGES.names))
-            passed = passed.union(stragglers.select(*passed.columns)).dropDuplicates(["event_id"])
-            latest = max(latest, latest_before)
-        append_batch(self.table, batch, passed, latest_micros=latest)
+        earliest, latest = batch.rows.agg(F.min("broker_micros"), F.max("broker_micros")).first()
+        latest_before = self.table.current().notes.get("latest_micros", earliest)
+        watermark = latest_before - self.horizon_micros
+        if earliest <= watermark:
+            behind = batch.rows.where(f"broker_micros <= {watermark}").select(*TOPIC_MESSAGES.names)
+            stragglers = valid_messages(behind).select(*passed.columns)
+            passed = passed.union(stragglers).dropDuplicates(["event_id"])
+        append_batch(self.table, batch, passed, latest_micros=max(latest, latest_before))
 
 
 def copies_passed(messages: DataFrame, passed: DataFrame) -> DataFrame:

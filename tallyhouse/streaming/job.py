@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a table, a checkpoint, and the way batches get from one to other."""
+"""What all streaming jobs share: a table, a checkpoint, and the way that batches are stored."""
 
 from __future__ import annotations
 
@@ -24,6 +24,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Spark's default way to write a checkpoint file starts several shell processes.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """Keeps the table ``streaming/<name>`` up to date from a topic.
@@ -70,10 +78,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-        one_store_per_core = {
-            "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism
-        }
-        with default_settings(self.spark, STATE_SETTINGS | one_store_per_core):
+        with default_settings(self.spark, self._settings()):
             return writer.start()
 
     def catch_up(self, topic: Topic) -> DataFrame:
@@ -81,6 +86,11 @@ class StreamJob(ABC):
         self.start(topic, poll_seconds=None).awaitTermination()
         return self.read()
 
+    def _settings(self) -> dict[str, object]:
+        state_stores = self.spark.sparkContext.defaultParallelism
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": state_stores}
+        return settings | LOCAL_DISK_SETTINGS if self.checkpoint.startswith("file:") else settings
+
     def _handle(self, rows: DataFrame, number: int) -> None:
         rows.persist()
         try:

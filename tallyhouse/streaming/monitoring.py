@@ -9,7 +9,8 @@ from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.dedup import first_row
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.streaming.events import decode, new_events
+from tallyhouse.streaming.decoding import decode
+from tallyhouse.streaming.events import new_events
 
 
 def event_counts(landed_events: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.warehouse import MARTS, Warehouse
-from tallyhouse.streaming.events import EVENT_FIELDS, LIFECYCLE
+from tallyhouse.streaming.decoding import EVENT_FIELDS
+from tallyhouse.streaming.events import LIFECYCLE
 from tallyhouse.streaming.topics import Topic
 
 # Consumers require all six keys, so nulls are written out.

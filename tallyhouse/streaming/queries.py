@@ -14,8 +14,8 @@ from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import SourceFolder, Warehouse
 from tallyhouse.streaming import monitoring
 from tallyhouse.streaming.consumer import EventConsumer
+from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
 from tallyhouse.streaming.delivery_times import DeliveryTimes
-from tallyhouse.streaming.events import EVENT_FIELDS, decode
 from tallyhouse.streaming.horizon import RecentEvents, copies_passed
 from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
 from tallyhouse.streaming.publisher import publish_orders

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ ALWAYS_MERGED_ROWS = 200_000
 # A stream's appended parts are compacted once there are this many.
 MAX_APPENDED_PARTS = 32
 
+# A running stream deletes the parts that it has rewritten after this long. No read may take longer.
+READER_GRACE = timedelta(hours=6)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -54,6 +58,7 @@ def append_batch(table: Table, batch: Batch, rows: DataFrame, **notes: Any) -> N
     if part.rows or notes:
         table.publish(base.schema, [*base.parts, part], batch.noted_on(base) | notes, base)
         _compact(table, batch.stream_id)
+    table.discard_own_leftovers(READER_GRACE)
 
 
 def insert_absent(table: Table, batch: Batch, rows: DataFrame, key: Mapping[str, str]) -> None:
@@ -88,6 +93,7 @@ def merge_batch(
     kept = [part for part in base.parts if part not in small]
     parts = [*kept, table.write_part(merged, batch.stream_id)]
     table.publish(base.schema, parts, batch.noted_on(base), base)
+    table.discard_own_leftovers(READER_GRACE)
 
 
 def read_merged(table: Table, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.ranking import ROW_BITS
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.schemas import TOPIC_MESSAGES
 
 ARRIVAL_ORDER = ("appended_at", "kafka_partition", "kafka_offset")
@@ -107,7 +108,7 @@ class FolderTopic:
     def _add_segment(self, messages: DataFrame) -> None:
         storage = FileSystem(messages.sparkSession, self.folder)
         draft = f"{self.folder}/_draft-{uuid4().hex}"
-        messages.write.parquet(draft)
+        write_parquet(messages, draft)
         for millis, name in enumerate(storage.names(draft), start=time.time_ns() // 1_000_000):
             storage.set_modified_millis(f"{draft}/{name}", millis)
         storage.rename(draft, f"{self.folder}/segment-{len(storage.names(self.folder)):08d}")

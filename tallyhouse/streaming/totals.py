@@ -19,7 +19,8 @@ from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.functions.times import hour_start
 from tallyhouse.operators.joins import prefilter, split_join
 from tallyhouse.sources.warehouse import MARTS, Warehouse
-from tallyhouse.streaming.events import PLACED, new_events, valid_messages
+from tallyhouse.streaming.decoding import valid_messages
+from tallyhouse.streaming.events import PLACED, new_events
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import Batch, merge_batch, read_merged, stored_batches
 

@@ -5,7 +5,12 @@ import random
 import pytest
 
 from tallyhouse.sources.csv import parse_records
-from tallyhouse.sources.deliveries import MAX_WHOLE_FILE_BYTES, Delivery, table_name_of
+from tallyhouse.sources.deliveries import (
+    MAX_WHOLE_FILE_BYTES,
+    find_extracts,
+    read_records,
+    table_name_of,
+)
 from tests.support import ordered, rows_of, settings, write_files
 
 
@@ -14,15 +19,14 @@ def read(request, spark, tmp_path):
     limit = MAX_WHOLE_FILE_BYTES if request.param == "whole" else 0
 
     def read_texts(*texts, split_bytes=16):
-        folder = write_files(tmp_path, {f"{i}/t.csv": text for i, text in enumerate(texts)})
+        folder = write_files(tmp_path, {f"t.csv/{i}": text for i, text in enumerate(texts)})
         small_splits = {
             "spark.sql.files.maxPartitionBytes": str(split_bytes),
             "spark.sql.files.openCostInBytes": "0",
         }
         with settings(spark, small_splits):
-            delivery = Delivery(spark, folder, limit)
-            (extract,) = delivery.extracts()
-            return rows_of(parse_records(delivery.records(extract), ["a", "b"]))
+            (extract,) = find_extracts(spark, folder)
+            return rows_of(parse_records(read_records(spark, extract, limit), ["a", "b"]))
 
     return read_texts
 
@@ -73,12 +77,26 @@ def test_random_rows_survive_a_round_trip(read):
 
 
 def test_large_and_small_files_of_one_extract_are_combined(spark, tmp_path):
-    files = {"1/t.csv": "h\n1,a\n", "t_dataset.csv": "h\n" + "2,b\n" * 9, "u.csv": "h\n3,c\n"}
-    delivery = Delivery(spark, write_files(tmp_path, files), max_whole_file_bytes=20)
-    counts = {e.table_name: delivery.records(e).count() for e in delivery.extracts()}
+    files = {"t.csv/1": "h\n1,a\n", "t_dataset.csv": "h\n" + "2,b\n" * 9, "u.csv": "h\n3,c\n"}
+    counts = {
+        extract.table_name: read_records(spark, extract, max_whole_file_bytes=20).count()
+        for extract in find_extracts(spark, write_files(tmp_path, files))
+    }
     assert counts == {"t": 10, "u": 1}
 
 
+def test_every_name_with_the_ending_is_found_and_its_files_are_counted(spark, tmp_path):
+    names = ["t.csv/1", "t.csv/2", "t.csv/_SUCCESS", "t_dataset.csv", "_u.csv", "v:[1]*.csv/1"]
+    folder = write_files(tmp_path, dict.fromkeys([*names, "w.CSV", "x.csv.tmp"], ""))
+    found = [(extract.table_name, extract.files) for extract in find_extracts(spark, folder)]
+    assert found == [("_u", 1), ("t", 3), ("v:[1]*", 1)]
+
+
+def test_a_missing_delivery_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        find_extracts(spark, str(tmp_path / "mistyped"))
+
+
 def test_table_names_drop_ending_and_marker():
     assert table_name_of("raw_orders_dataset.csv") == "raw_orders"
     assert table_name_of("raw_category_translation.csv") == "raw_category_translation"

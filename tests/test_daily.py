@@ -9,7 +9,7 @@ from tallyhouse.plans.daily import mart_status, run_day
 from tallyhouse.plans.load import load_delivery, load_log
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.archive import restore_deliveries
-from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.sources.deliveries import find_extracts
 from tallyhouse.sources.schemas import ARCHIVED_FILES, RAW_SCHEMAS
 from tallyhouse.sources.warehouse import AUDIT, MARTS, RAW
 from tallyhouse.sql_definitions import sql_definition
@@ -26,8 +26,8 @@ GOOD_DAY = {
 def test_each_load_succeeds_or_fails_by_itself_and_is_logged(warehouse, tmp_path):
     first = {SELLERS: "h\ns1,1,a,AA\n", "raw_category_translation.csv": "h\nold,old\n"}
     second = {
-        f"a/{SELLERS}": "h\ns2,2,b,BB\n",
-        f"b/{SELLERS}": "h\ntoo,short\n",
+        f"{SELLERS}/a": "h\ns2,2,b,BB\n",
+        f"{SELLERS}/b": "h\ntoo,short\n",
         "raw_category_translation.csv": "h\nnew,new\n",
         "raw_products_dataset.csv": "only a header\n",
         "raw_coupons_dataset.csv": "h\n1\n",
@@ -39,6 +39,7 @@ def test_each_load_succeeds_or_fails_by_itself_and_is_logged(warehouse, tmp_path
     assert set(warehouse.tables(RAW)) == set(RAW_SCHEMAS)
     assert rows_of(warehouse.source("raw_sellers")) == [("s1", "1", "a", "AA")]
     assert rows_of(warehouse.source("raw_category_translation")) == [("new", "new")]
+    assert not warehouse.table(RAW, "raw_sellers").unused_folders()
     log = load_log(warehouse).where(f"run_date = '{TUESDAY}' AND logged_at IS NOT NULL")
     assert rows_of(log, "table_name", "files", "status", "row_count", "error") == [
         ("raw_category_translation", 1, "loaded", 1, None),
@@ -50,13 +51,13 @@ def test_each_load_succeeds_or_fails_by_itself_and_is_logged(warehouse, tmp_path
 
 def test_a_file_that_vanishes_fails_only_its_own_load(warehouse, tmp_path, monkeypatch):
     folder = write_files(tmp_path / "day", GOOD_DAY | {SELLERS: "h\ns1,1,a,AA\n"})
-    list_extracts = Delivery.extracts
 
-    def list_then_lose_a_file(delivery):
+    def list_then_lose_a_file(*arguments):
+        extracts = find_extracts(*arguments)
         Path(folder, SELLERS).unlink()
-        return list_extracts(delivery)
+        return extracts
 
-    monkeypatch.setattr(Delivery, "extracts", list_then_lose_a_file)
+    monkeypatch.setattr("tallyhouse.plans.load.find_extracts", list_then_lose_a_file)
     loads = load_delivery(warehouse, folder, MONDAY)
     assert [load.status for load in loads] == ["loaded", "loaded", "error"]
     assert SELLERS in loads[2].error
@@ -108,7 +109,8 @@ def test_restored_files_are_exact_and_stay_inside_their_folder(spark, tmp_path):
     target = tmp_path / "restored 100%"
     days = restore_deliveries(summary_frame(spark, files, ARCHIVED_FILES.toDDL()), str(target))
     assert list(days) == [MONDAY, TUESDAY]
-    assert {path: path.read_bytes().decode() for path in tmp_path.rglob("*.csv*")} == {
-        Path(days[MONDAY], "1/a.csv.gz"): files[0][3],
-        Path(days[TUESDAY], "2/b.csv"): "",
+    restored = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert {path: path.read_bytes().decode() for path in restored} == {
+        Path(days[MONDAY], "a.csv.gz/1"): files[0][3],
+        Path(days[TUESDAY], "b.csv/2"): "",
     }

@@ -10,7 +10,8 @@ from tallyhouse.plans.build import build_tables
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.consumer import EventConsumer
-from tallyhouse.streaming.events import EVENT_FIELDS, LIFECYCLE, decode, valid_messages
+from tallyhouse.streaming.decoding import EVENT_FIELDS, decode, valid_messages
+from tallyhouse.streaming.events import LIFECYCLE
 from tallyhouse.streaming.publisher import publish_orders
 from tallyhouse.streaming.topics import FolderTopic, kafka_messages, replay_topic
 from tests.messages import day, event_id, messages_frame, payload
@@ -26,6 +27,7 @@ PAYLOADS_BY_REASON = {
         payload(1, origin={"event_id": 5}, note="x" * 30_000),
         payload(1, event_timestamp="2018-07-01T00:00:00.123456Z"),
         GOOD.replace("{", '{"event_id": "overruled", '),
+        payload(1, "true", "1e5", customer_id='{"id": 1}'),
     ],
     "not_json_object": [None, "", "null", "7", '"text"', "bad{", GOOD[:-1], f"[{GOOD}]"]
     + [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]}", GOOD.replace('"', "'")]
@@ -38,7 +40,8 @@ PAYLOADS_BY_REASON = {
         for bad in (5, "", "2018-07-01", "2018-07-01 00:00:00", "2018-02-30T00:00:00")
         + ("2018-07-01T00:00:00+01:00", "2018-07-01T00:00:00.1234567")
     ],
-    "bad_text_field": [payload(1, 5), payload(1, order={"id": 1}), payload(1, customer_id=False)],
+    "bad_text_field": [payload(1, 5), payload(1, order={"id": 1}), payload(1, customer_id=False)]
+    + [GOOD.replace('"o1"', bad) for bad in ("-1", "1.5", "1e5", "1e999", '["o1"]', "true")],
 }
 
 
@@ -72,7 +75,9 @@ def test_amounts_keep_all_their_digits(spark):
 
 def test_filtering_does_not_parse_a_payload_again(awkward):
     events = valid_messages(awkward.sources.source("order_event_topic")).dropna()
-    assert executed_plan(events).count("from_json") == 1
+    plan = executed_plan(events)
+    of_all, of_doubtful = "from_json(StructField(objects", "from_json(StructField(event_id"
+    assert (plan.count(of_all), plan.count(of_doubtful), plan.count("from_json")) == (1, 1, 2)
 
 
 def test_kafka_records_become_messages(spark):

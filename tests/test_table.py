@@ -1,5 +1,6 @@
 """Tables change all at once, and scratch space is where the cluster says."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,6 +58,25 @@ def test_a_change_based_on_an_outdated_version_is_refused(spark, table):
     assert table.read().count() == 5
 
 
+@pytest.mark.parametrize("versions", [1, 2, 7, 8, 21])
+def test_a_new_reader_finds_the_latest_of_many_versions(spark, table, versions):
+    for number in range(versions):
+        table.publish(spark.range(0).schema, [], {"number": number + 1})
+    assert Table(spark, table.folder).current().notes == {"number": versions}
+
+
+def test_a_writer_discards_only_its_own_parts_and_only_after_the_grace(spark, table):
+    (of_another_run,) = Table(spark, table.folder).replace(spark.range(1)).parts
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+
+    table.discard_own_leftovers(unused_for=timedelta(hours=1))
+    assert len(table.unused_folders()) == 2
+    table.discard_own_leftovers()
+    assert table.unused_folders() == [table.part_folder(of_another_run)]
+    assert table.read().count() == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3), "numbers").inputFiles()
