@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.cooccurrence import recurring_pairs
+from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
@@ -16,14 +16,18 @@ def products_bought_together(stg_order_items: DataFrame) -> DataFrame:
 
     ``lift`` says how much more often that happens than if the two sold independently.
     """
-    contents = _order_contents(stg_order_items)
-    all_orders = contents.agg(F.count_distinct("basket")).scalar()
-    lift = F.expr("double(shared)") * all_orders / F.expr("double(baskets_a) * baskets_b")
-    return recurring_pairs(contents).select(
-        F.expr("item_a AS product_a"),
-        F.expr("item_b AS product_b"),
-        F.expr("shared AS orders_together"),
-        lift.alias("lift"),
+    orders = _as_baskets(stg_order_items)
+    own_orders = orders.item_counts()
+    return (
+        orders.recurring_pairs()
+        .transform(split_join, own_orders.toDF("item_a", "orders_a"), "item_a")
+        .transform(split_join, own_orders.toDF("item_b", "orders_b"), "item_b")
+        .selectExpr(
+            "item_a AS product_a",
+            "item_b AS product_b",
+            "shared AS orders_together",
+            f"double(shared) * {orders.count()} / (double(orders_a) * orders_b) AS lift",
+        )
     )
 
 
@@ -32,19 +36,19 @@ def product_families(stg_order_items: DataFrame) -> DataFrame:
 
     A family is named after its lowest product id. A product without a link is a family of one.
     """
-    links = recurring_pairs(_order_contents(stg_order_items)).select("item_a", "item_b")
+    links = _as_baskets(stg_order_items).recurring_pairs().select("item_a", "item_b")
     members = materialize(connected_components(links).toDF("product_id", "component"), "members")
     families = members.groupBy("component").agg(
         F.expr("min(product_id) AS family_id"), F.expr("count(*) AS family_size")
     )
     products = stg_order_items.select("product_id").dropna().distinct()
-    return products.join(split_join(members, families, "component"), "product_id", "left").selectExpr(
+    linked = split_join(members, families, "component")
+    return products.join(linked, "product_id", "left").selectExpr(
         "product_id",
         "coalesce(family_id, product_id) AS family_id",
         "coalesce(family_size, 1) AS family_size",
     )
 
 
-def _order_contents(stg_order_items: DataFrame) -> DataFrame:
-    contents = stg_order_items.selectExpr("order_id AS basket", "product_id AS item")
-    return materialize(contents.dropna().distinct(), "order-contents")
+def _as_baskets(stg_order_items: DataFrame) -> Baskets:
+    return Baskets(stg_order_items.selectExpr("order_id AS basket", "product_id AS item").dropna())

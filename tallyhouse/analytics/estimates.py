@@ -17,6 +17,9 @@ PERCENTILE_ACCURACY = 2_000
 # With this many counters, a product's units are off by less than 0.04% of all units.
 TRACKED_PRODUCTS = 10_000
 
+# The sketches of a huge scan are too many for one task, so this many tasks merge them first.
+SKETCH_MERGERS = 512
+
 
 def approx_sales_kpis(mart_sales_performance: DataFrame) -> DataFrame:
     """Exact units and sales with estimated orders and ticket, by category and in total."""
@@ -75,10 +78,20 @@ def approx_top_products(stg_order_items: DataFrame, min_share: float = 0.0015) -
     tracked = max(TRACKED_PRODUCTS, 10 * at_most)
     return (
         stg_order_items.where("product_id IS NOT NULL")
+        .groupBy(F.spark_partition_id() % SKETCH_MERGERS)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS sketch"),
+            F.expr("count(*) AS units"),
+        )
+        # A constant group rather than none, since combining no sketches at all is an error.
+        .groupBy(F.lit("all"))
         .agg(
-            F.expr(f"approx_top_k(product_id, {at_most}, {tracked}) AS leaders"),
-            F.expr("count(*) AS all_units"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.expr("sum(units) AS all_units"),
+        )
+        .selectExpr(
+            f"inline(approx_top_k_estimate(sketch, {at_most})) AS (product_id, approx_units)",
+            "all_units",
         )
-        .selectExpr("inline(leaders) AS (product_id, approx_units)", "all_units")
         .where(F.col("approx_units") >= min_share * F.col("all_units"))
     )

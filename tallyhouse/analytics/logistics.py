@@ -1,11 +1,13 @@
-"""Where addresses lie, and what distance costs."""
+"""Where addresses lie, what distance costs, and who ships on time."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import ratio
 from tallyhouse.functions.geo import great_circle_km
+from tallyhouse.functions.times import days_between
 from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.medians import exact_medians
 
@@ -65,3 +67,31 @@ def freight_by_distance(
             F.expr("avg(delivery_days) AS avg_delivery_days"),
         )
     )
+
+
+def seller_dispatch_punctuality(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """How often, and by how much, each seller's orders reached the carrier after their limit.
+
+    A shipment is a seller's part of an order, and counts once it has a limit and a handover. Where
+    rows disagree about either, the earliest is taken.
+    """
+    shipments = (
+        stg_order_items.where("seller_id IS NOT NULL")
+        .groupBy("seller_id", "order_id")
+        .agg(F.min("shipping_limit_date").alias("due_at"))
+    )
+    handovers = stg_orders.groupBy("order_id").agg(
+        F.min("order_delivered_carrier_date").alias("handed_over_at")
+    )
+    return (
+        split_join(shipments, handovers, "order_id")
+        .withColumn("days_late", days_between("due_at", "handed_over_at"))
+        .where("days_late IS NOT NULL")
+        .groupBy("seller_id")
+        .agg(
+            F.expr("count(*) AS shipments"),
+            F.expr("count_if(days_late > 0) AS late_shipments"),
+            F.expr("avg(days_late) FILTER (WHERE days_late > 0) AS avg_days_late"),
+        )
+        .withColumn("late_rate", ratio("late_shipments", "shipments"))
+    )

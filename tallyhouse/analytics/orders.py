@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import amount_or_zero, ratio
+from tallyhouse.functions.amounts import amount_or_zero, money_total, ratio
 from tallyhouse.functions.times import month_label
 from tallyhouse.operators.periods import trailing_days
 
@@ -21,12 +21,13 @@ FUNNEL_STEPS = {
 def order_funnel_by_month(stg_orders: DataFrame) -> DataFrame:
     """Count, by purchase month, the orders that reached each step. A step implies those before."""
     reached = [f"if({time} IS NULL, 0, {i})" for i, time in enumerate(FUNNEL_STEPS.values())]
+    counts = [F.expr(f"count_if(furthest >= {i}) AS {step}") for i, step in enumerate(FUNNEL_STEPS)]
     return (
         stg_orders.where("order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL")
         .groupBy(month_label("order_purchase_timestamp").alias("month_date"), "order_id")
         .agg(F.expr(f"max(greatest({', '.join(reached)})) AS furthest"))
         .groupBy("month_date")
-        .agg(*[F.expr(f"count_if(furthest >= {i}) AS {step}") for i, step in enumerate(FUNNEL_STEPS)])
+        .agg(*counts)
         .withColumn("delivered_rate", ratio("delivered", "purchased"))
     )
 
@@ -50,3 +51,20 @@ def daily_sales_trend(mart_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
         amount_or_zero("paid_in_week").alias("payment_value_7d"),
         amount_or_zero(F.sum("paid").over(year_to_date)).alias("payment_value_ytd"),
     )
+
+
+def sales_by_weekday(fct_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders and payments on each weekday of each quarter. Days without orders count as days."""
+    daily = fct_orders.groupBy("date_sk").agg(
+        F.expr("count(*) AS orders"), F.expr("sum(payment_value) AS paid")
+    )
+    return (
+        dim_date.join(daily, "date_sk", "left")
+        .groupBy("year", "quarter", "day_of_week", "is_weekend")
+        .agg(
+            F.expr("count(*) AS days"),
+            F.expr("coalesce(sum(orders), 0) AS total_orders"),
+            money_total("paid").alias("payment_value"),
+        )
+        .withColumn("orders_per_day", ratio("total_orders", "days"))
+    )

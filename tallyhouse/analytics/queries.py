@@ -1,10 +1,19 @@
-"""The business questions, answered from a folder of source tables."""
+"""The business questions, answered from a warehouse or straight from source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import baskets, customers, estimates, logistics, orders, reviews, sales
+from tallyhouse.analytics import (
+    baskets,
+    customers,
+    dashboard,
+    estimates,
+    logistics,
+    orders,
+    reviews,
+    sales,
+)
 from tallyhouse.models.graph import Models
 from tallyhouse.sources.scratch import materialize
 
@@ -39,7 +48,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every combination of month, state and category filters."""
     models = Models.from_folder(spark, data_dir)
-    return sales.sales_dashboard_cube(
+    return dashboard.sales_dashboard_cube(
         models.stg_order_items, models.int_orders, models.dim_customers, models.dim_products
     )
 
@@ -55,6 +64,12 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.daily_sales_trend(models.mart_orders, models.dim_date)
 
 
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rhythm of orders and payments, quarter by quarter."""
+    models = Models.from_folder(spark, data_dir)
+    return orders.sales_by_weekday(models.fct_orders, models.dim_date)
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
     return customers.customer_cohort_retention(Models.from_folder(spark, data_dir).mart_orders)
@@ -68,7 +83,9 @@ def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_delivery_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores of late and of punctual deliveries, by state."""
     models = Models.from_folder(spark, data_dir)
-    return reviews.late_delivery_reviews(models.int_orders, models.dim_customers, models.stg_reviews)
+    return reviews.late_delivery_reviews(
+        models.int_orders, models.dim_customers, models.stg_reviews
+    )
 
 
 def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +105,12 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seller_dispatch_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each seller hands orders to the carrier after the shipping limit."""
+    models = Models.from_folder(spark, data_dir)
+    return logistics.seller_dispatch_punctuality(models.stg_order_items, models.stg_orders)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share more than one order, with their lift."""
     return baskets.products_bought_together(Models.from_folder(spark, data_dir).stg_order_items)

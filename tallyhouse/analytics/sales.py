@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.reviews import scores_per_order
 from tallyhouse.functions.amounts import money_total, ratio
-from tallyhouse.functions.times import month_label
 from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.sources.scratch import materialize
 
-# The dashboard's filters, by the letter that stands for each in ``grouped_by``.
-CUBE_FILTERS = {"m": "month_date", "s": "customer_state", "c": "product_category_name"}
-
 
 def sales_kpis(fct_order_items: DataFrame) -> DataFrame:
     """One row: orders, gross merchandise volume, freight revenue and average ticket."""
@@ -98,48 +92,3 @@ def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
     return methods.select(
         "payment_type", "payments", share.alias("payment_share"), "payment_value", "installment_rate"
     )
-
-
-def sales_dashboard_cube(
-    stg_order_items: DataFrame,
-    int_orders: DataFrame,
-    dim_customers: DataFrame,
-    dim_products: DataFrame,
-) -> DataFrame:
-    """The headline figures for every combination of the month, state and category filters.
-
-    ``cube`` with a distinct count would shuffle eight copies of each line. Here an order's lines
-    are reduced and brought together first, so the copies are made and counted within the task.
-    """
-    filters = list(CUBE_FILTERS.values())
-    subsets = [
-        "".join(letters) or "all"
-        for size in range(len(CUBE_FILTERS) + 1)
-        for letters in combinations(CUBE_FILTERS, size)
-    ]
-    amounts = [money_total(amount).alias(amount) for amount in ("price", "freight_value")]
-
-    orders = split_join(int_orders, dim_customers, "customer_unique_id", "left").select(
-        "order_id", month_label("order_purchase_timestamp").alias("month_date"), "customer_state"
-    )
-    order_lines = (
-        stg_order_items.transform(split_join, dim_products, "product_id")
-        .transform(split_join, orders, "order_id")
-        .groupBy("order_id", *filters)
-        .agg(*amounts)
-        .repartition("order_id")
-    )
-    outside_subset_is_null = {
-        column: F.expr(f"if(contains(grouped_by, '{letter}'), {column}, NULL)")
-        for letter, column in CUBE_FILTERS.items()
-    }
-    return (
-        order_lines.withColumn("grouped_by", F.explode(F.lit(subsets)))
-        .withColumns(outside_subset_is_null)
-        .groupBy("order_id", "grouped_by", *filters)
-        .agg(*amounts)
-        .groupBy("grouped_by", *filters)
-        .agg(F.expr("count(*) AS total_orders"), *amounts)
-        .withColumnsRenamed({"price": "gmv", "freight_value": "total_freight_revenue"})
-        .withColumn("avg_ticket", ratio("gmv", "total_orders"))
-    )

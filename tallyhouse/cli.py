@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from enum import IntEnum
 
+from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
-from tallyhouse.plans.build import build_warehouse
+from tallyhouse.plans.build import MART_TABLES, build_warehouse
 from tallyhouse.plans.catalog import Catalog
-from tallyhouse.plans.daily import run_day
+from tallyhouse.plans.daily import mart_status, run_day
 from tallyhouse.plans.load import load_delivery
 from tallyhouse.quality.runner import CheckResult, run_checks
 from tallyhouse.quality.suite import EXTRACT_CHECKS, STAGING_CHECKS
+from tallyhouse.registry import QUERIES
 from tallyhouse.session import get_session
-from tallyhouse.sources.warehouse import SourceFolder, Sources, Warehouse
+from tallyhouse.sources.parquet import write_parquet
+from tallyhouse.sources.warehouse import Sources, Warehouse, open_sources
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.delivery_times import DeliveryTimes
 from tallyhouse.streaming.horizon import RecentEvents
@@ -60,80 +63,120 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return int(options.command(Warehouse(get_session(), options.warehouse), options))
+    return int(options.command(options) or Exit.OK)
 
 
-def daily(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+def daily(options: Namespace) -> Exit:
     """Load a day's CSV extracts, rebuild the warehouse and run the checks."""
-    run = run_day(warehouse.spark, options.extracts, warehouse.folder, options.run_date)
+    run = run_day(
+        get_session(),
+        options.extracts,
+        options.warehouse,
+        options.run_date,
+        calendar=_calendar(options),
+        strict=options.strict,
+    )
     return _report(run.checks) if run.built else Exit.LOAD_FAILED
 
 
-def load(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+def load(options: Namespace) -> Exit:
     """Load a day's CSV extracts into the raw layer."""
-    loads = load_delivery(warehouse, options.extracts, options.run_date)
+    loads = load_delivery(_warehouse(options), options.extracts, options.run_date)
     return Exit.LOAD_FAILED if any(attempt.failed for attempt in loads) else Exit.OK
 
 
-def build(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+def build(options: Namespace) -> None:
     """Rebuild the dimensions, facts, marts and reports."""
     build_warehouse(
-        Models(_sources(warehouse, options)),
-        warehouse,
+        Models(_sources(options), _calendar(options)),
+        _warehouse(options),
+        options.only,
         run_date=options.run_date,
         build_id=options.build_id,
         strict=options.strict,
     )
-    return Exit.OK
 
 
-def check(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+def check(options: Namespace) -> Exit:
     """Run the declared checks; those on events only if events have landed."""
-    sources = _sources(warehouse, options)
+    sources = _sources(options)
     checks = STAGING_CHECKS if sources.has("landed_events") else EXTRACT_CHECKS
-    return _report(run_checks(Models(sources), warehouse, checks))
+    return _report(run_checks(Models(sources), _warehouse(options), checks))
+
+
+def publish(options: Namespace) -> None:
+    """Publish the stored order fact to the topic as lifecycle events."""
+    publish_orders(_warehouse(options), _topic(options), options.limit)
+
+
+def consume(options: Namespace) -> None:
+    """Land the topic's events, each once."""
+    _stream(EventConsumer(_warehouse(options), options.group, options.strict), options)
+
+
+def live(options: Namespace) -> None:
+    """Keep one of the live tables up to date from the topic, and print it if the job ends."""
+    job = LIVE_TABLES[options.table](_warehouse(options))
+    if isinstance(job, OrderStatus):
+        job.seed(Models(_sources(options)).int_orders)
+    _stream(job, options)
+    job.read().show(options.rows, truncate=False)
+
+
+def query(options: Namespace) -> None:
+    """Run a named query, and print or store its result."""
+    result = QUERIES[options.name](get_session(), options.data)
+    if options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
-def sql(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
+def queries(_: Namespace) -> None:
+    """List the named queries."""
+    for name, function in QUERIES.items():
+        print(f"{name}: {function.__doc__}")
+
+
+def sql(options: Namespace) -> None:
     """Refresh the warehouse's views in the catalog and, if a statement is given, run it."""
-    Catalog(warehouse, options.prefix).register_all(_sources(warehouse, options))
+    Catalog(_warehouse(options), options.prefix).register_all(_sources(options))
     if options.statement:
-        warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
-    return Exit.OK
+        get_session().sql(options.statement).show(options.rows, truncate=False)
 
 
-def publish(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
-    """Publish the stored order fact to the topic as lifecycle events."""
-    publish_orders(warehouse, _topic(options), options.limit)
-    return Exit.OK
+def status(options: Namespace) -> None:
+    """Show when each table was built, its size, and how many checks failed."""
+    mart_status(_warehouse(options)).show(len(MART_TABLES), truncate=False)
 
 
-def consume(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
-    """Land the topic's events, each once."""
-    return _stream(EventConsumer(warehouse, options.group, options.strict), options)
+def unused(options: Namespace) -> None:
+    """List the folders that no table's current version uses. Nothing is deleted."""
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
 
 
-def live(warehouse: Warehouse, options: argparse.Namespace) -> Exit:
-    """Keep one of the live tables up to date from the topic."""
-    job = LIVE_TABLES[options.table](warehouse)
-    if isinstance(job, OrderStatus):
-        job.seed(Models(_sources(warehouse, options)).int_orders)
-    return _stream(job, options)
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(get_session(), options.warehouse)
+
+
+def _sources(options: Namespace) -> Sources:
+    return open_sources(get_session(), options.sources) if options.sources else _warehouse(options)
 
 
-def _sources(warehouse: Warehouse, options: argparse.Namespace) -> Sources:
-    return SourceFolder(warehouse.spark, options.sources) if options.sources else warehouse
+def _calendar(options: Namespace) -> Calendar:
+    return Calendar(*options.calendar)
 
 
-def _topic(options: argparse.Namespace) -> Topic:
+def _topic(options: Namespace, batch_size: int | None = None) -> Topic:
     if options.brokers:
-        return KafkaTopic(options.brokers, options.topic)
-    return FolderTopic(options.topic)
+        return KafkaTopic(options.brokers, options.topic, batch_size)
+    return FolderTopic(options.topic, batch_size)
 
 
-def _stream(job: StreamJob, options: argparse.Namespace) -> Exit:
-    job.start(_topic(options), None if options.once else options.poll_seconds).awaitTermination()
-    return Exit.OK
+def _stream(job: StreamJob, options: Namespace) -> None:
+    poll_seconds = None if options.once else options.poll_seconds
+    job.start(_topic(options, options.batch_size), poll_seconds).awaitTermination()
 
 
 def _report(results: Iterable[CheckResult]) -> Exit:
@@ -147,41 +190,66 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--extracts": {"required": True, "help": "the folder with the day's CSV files"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "as YYYY-MM-DD"},
+    "--calendar": {
+        "type": date.fromisoformat,
+        "nargs": 2,
+        "default": (),
+        "metavar": ("FIRST", "LAST"),
+        "help": f"the date dimension's days (default: {Calendar.first_day} {Calendar.last_day})",
+    },
     "--sources": {"help": "a folder of Parquet source tables to read instead of the raw layer"},
+    "--only": {
+        "nargs": "+",
+        "choices": MART_TABLES,
+        "default": MART_TABLES,
+        "metavar": "TABLE",
+        "help": "replace only these tables",
+    },
     "--build-id": {"help": "give a stopped build's id again to keep the tables it finished"},
     "--strict": {"action": "store_true", "help": "fail on unreadable input"},
-    "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
-    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "--topic": {"required": True, "help": "the topic's name, or without --brokers its folder"},
     "--brokers": {"help": "Kafka bootstrap servers"},
     "--limit": {"type": int, "help": "publish only so many orders"},
     "--group": {"default": "landing", "help": "the name under which the read position is kept"},
     "--once": {"action": "store_true", "help": "stop at the end of the topic"},
     "--poll-seconds": {"type": float, "default": 1, "help": "the time between batches"},
-    "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
+    "--batch-size": {"type": int, "help": "the most messages, or files of a folder, per batch"},
+    "--data": {"required": True, "help": "a warehouse, or a folder of Parquet source tables"},
+    "--output": {"help": "a new folder to write the result to, as Parquet"},
+    "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "table": {"choices": list(LIVE_TABLES)},
+    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the command 'queries'"},
+    "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
 }
 
-STREAM_OPTIONS = ("--topic", "--brokers", "--once", "--poll-seconds")
+BUILD_OPTIONS = ("--warehouse", "--run-date", "--calendar", "--strict")
+STREAM_OPTIONS = ("--warehouse", "--topic", "--brokers", "--once", "--poll-seconds", "--batch-size")
 
-COMMANDS: dict[Callable[[Warehouse, argparse.Namespace], Exit], tuple[str, ...]] = {
-    daily: ("--extracts", "--run-date"),
-    load: ("--extracts", "--run-date"),
-    build: ("--run-date", "--sources", "--build-id", "--strict"),
-    check: ("--sources",),
-    sql: ("statement", "--sources", "--prefix", "--rows"),
-    publish: ("--topic", "--brokers", "--limit"),
+COMMANDS: dict[Callable[[Namespace], Exit | None], tuple[str, ...]] = {
+    daily: (*BUILD_OPTIONS, "--extracts"),
+    load: ("--warehouse", "--extracts", "--run-date"),
+    build: (*BUILD_OPTIONS, "--sources", "--only", "--build-id"),
+    check: ("--warehouse", "--sources"),
+    publish: ("--warehouse", "--topic", "--brokers", "--limit"),
     consume: (*STREAM_OPTIONS, "--group", "--strict"),
-    live: ("table", *STREAM_OPTIONS, "--sources"),
+    live: ("table", *STREAM_OPTIONS, "--sources", "--rows"),
+    query: ("name", "--data", "--output", "--rows"),
+    queries: (),
+    sql: ("statement", "--warehouse", "--sources", "--prefix", "--rows"),
+    status: ("--warehouse",),
+    unused: ("--warehouse",),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="A marketplace data warehouse.")
-    subparsers = parser.add_subparsers(required=True)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description="A marketplace data warehouse.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, option_names in COMMANDS.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser = subparsers.add_parser(
+            command.__name__, help=command.__doc__, description=command.__doc__
+        )
         subparser.set_defaults(command=command)
-        for name in ("--warehouse", *option_names):
+        for name in option_names:
             subparser.add_argument(name, **OPTIONS[name])
     return parser

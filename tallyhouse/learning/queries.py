@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from types import ModuleType
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.logistics import zip_centroids
-from tallyhouse.learning import cancel_risk, delivery_time, low_review, product_category
+from tallyhouse.learning import (
+    cancel_risk,
+    delivery_time,
+    low_review,
+    product_category,
+    recommendations,
+)
 from tallyhouse.learning import delivery_zones as zones
 from tallyhouse.learning import review_topics as topics
-from tallyhouse.learning.recommendations import learn_shelves, purchase_history, recommend
+from tallyhouse.learning.common import DEFAULT_CUTOFF, Learner, before
 from tallyhouse.models.graph import Models
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
-def _train_and_score(model: ModuleType, examples: DataFrame) -> DataFrame:
+def _train_and_score(model: Learner, examples: DataFrame) -> DataFrame:
     stored = materialize(examples, "examples")
     model_folder = scratch_folder(examples.sparkSession, "model")
     model.train(stored, model_folder)
@@ -63,13 +67,26 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.delivery_zones(zip_centroids(models.stg_geolocations), models.stg_customers)
 
 
+def _purchase_history(models: Models, orders: DataFrame) -> DataFrame:
+    history = recommendations.purchase_history(models.stg_order_items, orders, models.stg_products)
+    return materialize(history, "history")
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products to suggest to each person next, each with its reason."""
     models = Models.from_folder(spark, data_dir)
-    history = materialize(
-        purchase_history(models.stg_order_items, models.int_orders, models.stg_products), "history"
+    history = _purchase_history(models, models.int_orders)
+    return recommendations.recommend(history, recommendations.learn_shelves(history))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often people bought a suggestion made at the end of the training period."""
+    models = Models.from_folder(spark, data_dir)
+    in_training = before("order_purchase_timestamp", DEFAULT_CUTOFF)
+    return recommendations.backtest(
+        past=_purchase_history(models, models.int_orders.where(in_training)),
+        future=_purchase_history(models, models.int_orders.where(~in_training)),
     )
-    return recommend(history, materialize(learn_shelves(history), "shelves"))
 
 
 def _review_topics(models: Models) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Suggest to each person the products that people with the same purchases went on to buy.
+"""Suggest to each person the best-selling products of the category that they buy most from.
 
-The model is a set of ranked *shelves*: one per product (what its buyers also bought), one per
-category and one for the whole shop. A product's score on a shelf is the share of the shelf's buyers
-who bought it, and a person gets the best-scoring products from the shelves that they belong to.
-Matrix factorisation was passed over, since it scores every product for every person.
+The model is a set of ranked *shelves*, one per category and one for the whole shop, which fills in
+when a person has exhausted their own. People return to a category far more reliably than they buy
+what others had in the same basket: in a :func:`backtest`, adding such pairs made the suggestions
+worse. Matrix factorisation was passed over, since it scores every product for every person.
 """
 
 from __future__ import annotations
@@ -11,19 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import recurring_pairs
 from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.ranking import number_in_groups
+from tallyhouse.operators.unions import union_all
+from tallyhouse.sources.scratch import materialize
 
 SUGGESTIONS = 5
-
-# Added to a shelf's buyers, so that two out of two doesn't beat four hundred out of five hundred.
-PRIOR_BUYERS = 10
-
 FIRST_PAGE_PLACES = 8
 
-OWN_SHELF = "'product:' || product_id"
-BROAD_SHELVES = "'category:' || category, 'shop'"
+PERSON = "customer_unique_id"
+CATEGORY_SHELF = "'category:' || category"
+SHOP_SHELF = "'shop'"
 
 
 def purchase_history(
@@ -33,60 +31,94 @@ def purchase_history(
     catalogue = stg_products.groupBy("product_id").agg(
         F.expr("min(product_category_name) AS category")
     )
-    buyers = int_orders.where("customer_unique_id IS NOT NULL")
-    bought = split_join(stg_order_items, buyers, "order_id").select("customer_unique_id", "product_id")
+    buyers = int_orders.where(f"{PERSON} IS NOT NULL")
+    bought = split_join(stg_order_items, buyers, "order_id").select(PERSON, "product_id")
     return split_join(bought.distinct(), catalogue, "product_id")
 
 
 def learn_shelves(history: DataFrame) -> DataFrame:
-    """Return every ``shelf`` with each product's ``score`` and ``place``. Store ``history`` first."""
-    pairs = recurring_pairs(history.selectExpr("customer_unique_id AS basket", "product_id AS item"))
-    also_bought = pairs.selectExpr(
-        "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a)"
-        " AS (product_id, shelf_buyers, other)",
-        "shared",
-    ).selectExpr(f"{OWN_SHELF} AS shelf", "other AS product_id", "shared AS buyers", "shelf_buyers")
-
-    shelved = history.withColumn("shelf", F.expr(f"explode(array({BROAD_SHELVES}))"))
-    best_sellers = split_join(
-        shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers")),
-        shelved.groupBy("shelf").agg(F.expr("count(DISTINCT customer_unique_id) AS shelf_buyers")),
-        "shelf",
-    )
-    scored = also_bought.unionByName(best_sellers).selectExpr(
-        "shelf", "product_id", f"buyers / (shelf_buyers + {PRIOR_BUYERS}) AS score"
+    """Store every ``shelf``, with each product's number of ``buyers`` and its ``place``."""
+    products = history.groupBy("category", "product_id").agg(F.expr("count(*) AS buyers"))
+    shelved = products.selectExpr(
+        f"explode(array({CATEGORY_SHELF}, {SHOP_SHELF})) AS shelf", "product_id", "buyers"
     )
-    return number_in_groups(scored, "shelf", [F.desc("score"), "product_id"])
+    ranked = number_in_groups(shelved, "shelf", [F.desc("buyers"), "product_id"])
+    return materialize(ranked, "shelves")
 
 
 def recommend(history: DataFrame, shelves: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
-    """Each person's best products that they don't own yet, and the shelf that each came from.
+    """Each person's best products that they don't own yet, and the shelf that each came from."""
+    owned = history.selectExpr(PERSON, "product_id", "true AS is_owned")
+    best_first = Window.partitionBy(PERSON).orderBy("is_filler", F.desc("buyers"), "product_id")
+    return (
+        union_all([_offers(history, shelves, suggestions), owned])
+        .groupBy(PERSON, "product_id")
+        .agg(
+            F.expr("max(buyers) AS buyers"),
+            F.expr("every(is_filler) AS is_filler"),
+            F.expr("count(is_owned) = 0 AS is_new"),
+        )
+        .where("is_new")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= suggestions)
+        .selectExpr(
+            PERSON,
+            "rank",
+            "product_id",
+            "buyers",
+            "if(is_filler, 'best_seller', 'favourite_category') AS reason",
+        )
+    )
+
+
+def backtest(past: DataFrame, future: DataFrame) -> DataFrame:
+    """Judge suggestions made from the ``past`` history by what people bought in the ``future`` one.
+
+    Gives, for the model and for plain best sellers, the share of returning people who bought at
+    least one suggestion. Both histories are read several times, so they should be stored.
+    """
+    shelves = learn_shelves(past)
+    returning = split_join(past, future.select(PERSON).distinct(), PERSON)
+    methods = {"favourite_category": shelves, "best_sellers": shelves.where(f"shelf = {SHOP_SHELF}")}
+    suggested = union_all(
+        recommend(returning, offered).withColumn("method", F.lit(method))
+        for method, offered in methods.items()
+    )
+    bought = future.selectExpr(PERSON, "product_id", "true AS is_bought")
+    return (
+        suggested.join(bought, [PERSON, "product_id"], "left")
+        .groupBy("method", PERSON)
+        .agg(F.expr("count(is_bought) > 0 AS is_hit"))
+        .groupBy("method")
+        .agg(
+            F.expr("count(*) AS people"),
+            F.expr("count_if(is_hit) AS hits"),
+            F.expr("count_if(is_hit) / count(*) AS hit_rate"),
+        )
+    )
+
 
-    Someone who owns n products finds their best within the first ``suggestions + n`` places of each
+def _offers(history: DataFrame, shelves: DataFrame, suggestions: int) -> DataFrame:
+    """List the products that may be among each person's best.
+
+    Someone who owns n products finds their best within the first ``suggestions + n`` places of a
     shelf, so reading no further is exact. Shelves are joined in pages of doubling length.
     """
-    owned = history.groupBy("customer_unique_id").agg(F.expr(f"count(*) + {suggestions} AS depth"))
-    visits = history.selectExpr(
-        "customer_unique_id", f"explode(array({OWN_SHELF}, {BROAD_SHELVES})) AS shelf"
-    ).distinct()
-    pages = split_join(visits, owned, "customer_unique_id").withColumn(
-        "page", F.expr(f"explode(sequence(0, {_page_of('depth')}))")
+    people = history.groupBy(PERSON).agg(
+        F.expr(f"mode({CATEGORY_SHELF}, true) AS shelf"),
+        F.expr(f"count(*) + {suggestions} AS depth"),
     )
-    candidates = (
-        split_join(pages, shelves.withColumn("page", F.expr(_page_of("place"))), ["shelf", "page"])
-        .where("place <= depth")
-        .selectExpr("customer_unique_id", "product_id", "struct(score, shelf) AS offer")
+    lengths = shelves.groupBy("shelf").agg(F.expr("max(place) AS length"))
+    visits = (
+        split_join(people, lengths, "shelf", "left")
+        .withColumn("shelves", F.expr(f"array(shelf, if(length >= depth, NULL, {SHOP_SHELF}))"))
+        .withColumn("shelf", F.explode("shelves"))
+        .withColumn("page", F.expr(f"explode(sequence(0, {_page_of('depth')}))"))
     )
-    already_owned = history.selectExpr("customer_unique_id", "product_id", "NULL AS offer")
-    by_score = Window.partitionBy("customer_unique_id").orderBy(F.desc("best.score"), "product_id")
     return (
-        candidates.unionByName(already_owned)
-        .groupBy("customer_unique_id", "product_id")
-        .agg(F.expr("max(offer) AS best"), F.expr("every(offer IS NOT NULL) AS is_new"))
-        .where("is_new")
-        .withColumn("rank", F.row_number().over(by_score))
-        .where(F.col("rank") <= suggestions)
-        .selectExpr("customer_unique_id", "rank", "product_id", "best.score", "best.shelf AS because_of")
+        split_join(visits, shelves.withColumn("page", F.expr(_page_of("place"))), ["shelf", "page"])
+        .where("place <= depth")
+        .selectExpr(PERSON, "product_id", "buyers", f"shelf = {SHOP_SHELF} AS is_filler")
     )
 
 

@@ -19,33 +19,37 @@ TOPICS = 6
 TERMS_PER_TOPIC = 8
 VOCABULARY_SIZE = 20_000
 
-# Online learning takes this many steps, each on a random share of the messages.
+# Online learning takes this many steps, which add up to one pass over the messages. Few messages
+# are passed over more often, so that no step has too little to learn from.
 LEARNING_STEPS = 20
-SHARE_PER_STEP = 0.25
+MIN_MESSAGES_PER_STEP = 2_000
 
 
 def review_documents(stg_reviews: DataFrame) -> DataFrame:
     """The reviews that say something, each with the set of its meaningful ``words``."""
     stop_words = {plain_word(w) for w in StopWordsRemover.loadDefaultStopWords("portuguese")}
-    meaningful = F.array_except(
-        words("review_comment_title", "review_comment_message"),
-        F.split(F.lit(" ".join(sorted(stop_words))), " "),
+    texts = ["review_comment_title", "review_comment_message"]
+    return (
+        stg_reviews.dropna(how="all", subset=texts)
+        .withColumn("words", F.array_distinct(words(*texts)))
+        .selectExpr(
+            "review_id",
+            "order_id",
+            f"if({HAS_VALID_SCORE}, review_score, NULL) AS review_score",
+            f"filter(words, word -> word NOT IN {tuple(sorted(stop_words))}) AS words",
+        )
+        .where("size(words) > 0")
     )
-    return stg_reviews.select(
-        "review_id",
-        "order_id",
-        F.expr(f"if({HAS_VALID_SCORE}, review_score, NULL) AS review_score"),
-        meaningful.alias("words"),
-    ).where("size(words) > 0")
 
 
 def train(documents: DataFrame, model_folder: str, topics: int = TOPICS) -> None:
     """Learn the vocabulary and the topics."""
     counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    least_share = MIN_MESSAGES_PER_STEP / max(documents.count(), MIN_MESSAGES_PER_STEP)
     lda = LDA(
         k=topics,
         maxIter=LEARNING_STEPS,
-        subsamplingRate=SHARE_PER_STEP,
+        subsamplingRate=max(1 / LEARNING_STEPS, least_share),
         learningOffset=1,
         seed=SEED,
     )

@@ -23,6 +23,10 @@ class Calendar:
     first_day: date = date(2016, 1, 1)
     last_day: date = date(2018, 12, 31)
 
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"the calendar ends on {self.last_day}, before its first day")
+
     def covers(self, time: str) -> Column:
         """Test whether a time falls on one of the days."""
         return F.expr(f"date({time}) BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'")

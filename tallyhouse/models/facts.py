@@ -58,10 +58,12 @@ def fct_order_items(
     orders = split_join(int_orders_metrics, stg_customers, "customer_id", "left").select(
         "order_id", "customer_unique_id", "delivery_days"
     )
+    # With orders last, the rows are narrow until then, and each order's units end up side by side:
+    # they compress well, and later counts of orders are mostly done before their shuffle.
     items = (
-        stg_order_items.transform(split_join, orders, "order_id", "left")
-        .transform(split_join, dim_products.select("product_id", "product_sk"), "product_id", "left")
-        .transform(split_join, dim_sellers.select("seller_id", "seller_sk"), "seller_id", "left")
+        stg_order_items.transform(split_join, dim_sellers, "seller_id", "left")
+        .transform(split_join, dim_products, "product_id", "left")
+        .transform(split_join, orders, "order_id", "left")
     )
     return items.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_sk"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models import dimensions, facts, intermediate, marts, reports
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.staging import STAGING_MODELS
-from tallyhouse.sources.warehouse import MARTS, SourceFolder, Sources, Warehouse
+from tallyhouse.sources.warehouse import MARTS, Sources, Warehouse, open_sources
 
 
 def _staged(name: str) -> cached_property[DataFrame]:
@@ -30,8 +30,9 @@ class Models:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
-        """Plan all models from the Parquet source tables in ``data_dir``."""
-        return cls(SourceFolder(spark, data_dir))
+        """Get the models of a warehouse, or plan all from a folder of Parquet source tables."""
+        sources = open_sources(spark, data_dir)
+        return cls.from_warehouse(sources) if isinstance(sources, Warehouse) else cls(sources)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Models:

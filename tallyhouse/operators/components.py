@@ -8,23 +8,32 @@ gathered into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
+# A task holds this many Arrow batches at a time: a million links, at Spark's usual batch size.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of an undirected graph a ``component``: some node that it is connected to.
+    """Give each ``node`` of an undirected graph a ``component``: a node that it is connected to.
 
     ``links`` has two non-null columns, the ends of each link.
     """
-    edges = materialize(links.toDF("a", "b"), "edges")
+    edges = materialize(_shortcut(links.toDF("a", "b"), seed=0), "edges")
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_merge_targets(edges, seed=len(passes)), "merges"))
-        edges = materialize(_contract(edges, passes[-1]), "edges")
+        edges = materialize(_shortcut(_contract(edges, passes[-1]), seed=len(passes)), "edges")
 
     components = passes.pop()
     for merges in reversed(passes):
@@ -36,9 +45,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least(struct(xxhash64({seed}, a), a AS id), struct(xxhash64({seed}, b), b AS id))"
+    ends = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS id)" for end in "ab")
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS target")
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS target")
         .groupBy("node")
         .agg(F.expr("min(target).id AS component"))
     )
@@ -52,3 +61,28 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
+
+
+def _shortcut(edges: DataFrame, seed: int) -> DataFrame:
+    """Link each node straight to the lowest hash that it reaches through its own task's edges.
+
+    This connects the same nodes, and the next pass merges all of them at once. It spares the long
+    tail of passes that a graph needs when it is already small.
+    """
+
+    def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in map(pa.Table.from_batches, batched(batches, BATCHES_AT_ONCE)):
+            ends = pa.chunked_array(held["a"].chunks + held["b"].chunks)
+            by_hash = np.argsort(np.concatenate([held["hash_a"], held["hash_b"]]))
+            nodes = ends.take(by_hash).unique()
+            a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+            root = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root != root[root]).any():
+                    root = root[root]
+                a, b = root[a], root[b]
+            yield pa.record_batch([nodes, nodes.take(root)], ["a", "b"])
+
+    hashed = edges.selectExpr("*", *[f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"])
+    return hashed.mapInArrow(link_to_roots, edges.schema)

@@ -1,10 +1,11 @@
 """Find the pairs of items that share at least two baskets, exactly and for baskets of any size.
 
-Listing all pairs in every basket is quadratic in the largest basket, even if none of its pairs
-occurs twice. This uses the prefix filter of set-similarity joins instead (Chaudhuri, Ganti and
-Kaushik, ICDE 2006): every item is withheld from the largest basket that it is in. Of the baskets
-that two items share, only the largest can be lost that way, so a pair with two or more still meets
-somewhere, and one lookup completes its count.
+An ordinary basket fits in a row and gives a bounded number of pairs. A large one would give
+quadratically many, even if none of them occurred twice. Large baskets therefore go through the
+prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006): every item is
+withheld from the largest one that it is in. Of the baskets that two items share, only the largest
+can be lost that way, so a pair with two or more still meets somewhere, and one lookup completes its
+count.
 
 A huge basket thus yields candidates only among those of its items that are also in a larger one:
 none for the largest, and nothing but true results for the second largest.
@@ -18,68 +19,88 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
-ITEMS_PER_BLOCK = 128
+# The most items that one row holds. A basket with more rows than this counts as large.
+ITEMS_PER_BLOCK = 64
 
 
-def recurring_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """Return ``item_a`` < ``item_b``, their ``shared`` baskets, ``baskets_a`` and ``baskets_b``.
+class Baskets:
+    """Baskets of items, stored once for the questions below.
 
-    ``contents`` holds distinct, non-null rows of ``basket`` and ``item``. It is read several times,
-    so it should be stored.
+    ``contents`` has the non-null columns ``basket`` and ``item``. Repeated rows count once.
     """
-    sized = _with_basket_size(contents)
-    items = materialize(
-        sized.groupBy("item")
-        .agg(F.expr("count(*) AS baskets"), F.expr("max(struct(size, basket)) AS largest"))
-        .where("baskets > 1"),
-        "recurring-items",
-    )
-    prefixes = materialize(
-        split_join(contents, items, "item").where("basket != largest.basket").select("basket", "item"),
-        "basket-prefixes",
-    )
-    candidates = (
-        _meetings(prefixes, items_per_block)
-        .transform(split_join, items.toDF("item_a", "baskets_a", "largest_a"), "item_a")
-        .transform(split_join, items.toDF("item_b", "baskets_b", "largest_b"), "item_b")
-    )
-    # Of the two withheld baskets, only the smaller can hold the other item too.
-    withheld = candidates.selectExpr(
-        "*",
-        "least(largest_a, largest_b).basket AS basket",
-        "if(largest_a < largest_b, item_b, item_a) AS item",
-    )
-    return (
-        split_join(withheld, contents.selectExpr("*", "1 AS found"), ["basket", "item"], "left")
-        .selectExpr(
-            "item_a", "item_b", "meetings + coalesce(found, 0) AS shared", "baskets_a", "baskets_b"
+
+    def __init__(self, contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> None:
+        self._items_per_block = items_per_block
+        large = materialize(_sizes(contents).where(f"size > {items_per_block}"), "large-baskets")
+        self._ordinary = materialize(
+            split_join(contents, large, "basket", "left_anti")
+            .groupBy("basket")
+            .agg(F.collect_set("item").alias("items"))
+            .select("items"),
+            "ordinary-baskets",
+        )
+        self._in_large = materialize(
+            split_join(contents, large, "basket").distinct(), "large-basket-items"
+        )
+
+    def count(self) -> int:
+        """Return the number of baskets."""
+        return self._ordinary.count() + self._in_large.select("basket").distinct().count()
+
+    def item_counts(self) -> DataFrame:
+        """Return each ``item`` with the number of ``baskets`` that hold it."""
+        items = self._ordinary.selectExpr("explode(items) AS item")
+        return (
+            items.unionByName(self._in_large.select("item"))
+            .groupBy("item")
+            .agg(F.expr("count(*) AS baskets"))
+        )
+
+    def recurring_pairs(self) -> DataFrame:
+        """Return each ``item_a`` < ``item_b`` with their two or more ``shared`` baskets."""
+        withheld = materialize(
+            self._in_large.groupBy("item").agg(F.expr("max(struct(size, basket)) AS largest")),
+            "withheld-items",
+        )
+        prefixes = split_join(self._in_large, withheld, "item").where("basket != largest.basket")
+        blocks = self._ordinary.selectExpr("items AS guests", "items AS hosts", "true AS same_block")
+        meetings = (
+            blocks.unionByName(self._block_pairs(prefixes.select("basket", "item")))
+            .withColumn("guest", F.explode("guests"))
+            .withColumn("host", F.explode("hosts"))
+            .where("guest < host OR NOT same_block")
+            .selectExpr("least(guest, host) AS item_a", "greatest(guest, host) AS item_b")
+            .groupBy("item_a", "item_b")
+            .agg(F.expr("count(*) AS meetings"))
         )
-        .where("shared > 1")
-    )
-
-
-def _with_basket_size(contents: DataFrame) -> DataFrame:
-    sizes = contents.groupBy("basket").agg(F.expr("count(*) AS size"))
-    return split_join(contents, sizes, "basket")
-
-
-def _meetings(prefixes: DataFrame, items_per_block: int) -> DataFrame:
-    """Count how often two items meet. A large basket is cut into blocks that many tasks share."""
-    blocks = (
-        _with_basket_size(prefixes)
-        .where("size > 1")
-        .withColumn("blocks", F.expr(f"ceil(size / {items_per_block})"))
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    visitors = blocks.selectExpr(
-        "basket", "blocks", "block AS home", "items AS guests", "explode(sequence(0, block)) AS block"
-    )
-    return (
-        visitors.join(blocks.hint("merge"), ["basket", "blocks", "block"])
-        .withColumn("guest", F.explode("guests"))
-        .withColumn("host", F.explode("items"))
-        .where("home != block OR guest < host")
-        .groupBy(F.expr("least(guest, host) AS item_a"), F.expr("greatest(guest, host) AS item_b"))
-        .agg(F.expr("count(*) AS meetings"))
-    )
+        return self._add_missed_meeting(meetings, withheld).where("shared > 1")
+
+    def _block_pairs(self, contents: DataFrame) -> DataFrame:
+        """Cut each basket into blocks and pair those, so that many tasks share a basket."""
+        blocks = (
+            split_join(contents, _sizes(contents), "basket")
+            .withColumn("blocks", F.expr(f"ceil(size / {self._items_per_block})"))
+            .groupBy("basket", F.expr("pmod(xxhash64(item), blocks) AS block"))
+            .agg(F.collect_list("item").alias("hosts"))
+        )
+        visitors = blocks.selectExpr(
+            "basket", "block AS home", "hosts AS guests", "explode(sequence(0, block)) AS block"
+        )
+        return visitors.join(blocks.hint("merge"), ["basket", "block"]).selectExpr(
+            "guests", "hosts", "home = block AS same_block"
+        )
+
+    def _add_missed_meeting(self, meetings: DataFrame, withheld: DataFrame) -> DataFrame:
+        """Of the baskets that two items were withheld from, only the smaller can hold both."""
+        return (
+            meetings.transform(split_join, withheld.toDF("item_a", "largest_a"), "item_a", "left")
+            .transform(split_join, withheld.toDF("item_b", "largest_b"), "item_b", "left")
+            .withColumn("basket", F.expr("if(largest_a < largest_b, largest_a, largest_b).basket"))
+            .withColumn("item", F.expr("if(largest_a < largest_b, item_b, item_a)"))
+            .transform(split_join, self._in_large, ["basket", "item"], "left")
+            .selectExpr("item_a", "item_b", "meetings + int(size IS NOT NULL) AS shared")
+        )
+
+
+def _sizes(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("basket").agg(F.expr("count(*) AS size"))

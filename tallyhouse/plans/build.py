@@ -42,12 +42,13 @@ AMOUNT_COLUMNS = ("payment_value", "price")
 def build_warehouse(
     models: Models,
     warehouse: Warehouse,
+    names: Collection[str] = MART_TABLES,
     *,
     run_date: date | None = None,
     build_id: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Check the sources, then store all dimensions, facts, marts and reports.
+    """Check the sources, then store the dimensions, facts, marts and reports.
 
     With ``strict``, a raw value that can't be read as its type fails the build before any table is
     replaced. The other options are those of :func:`build_tables`.
@@ -55,7 +56,7 @@ def build_warehouse(
     models.sources.require(RAW_SCHEMAS)
     if strict:
         require_readable(models.sources, warehouse)
-    build_tables(models, warehouse, MART_TABLES, run_date=run_date, build_id=build_id)
+    build_tables(models, warehouse, names, run_date=run_date, build_id=build_id)
 
 
 def build_tables(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
 from tallyhouse.plans.build import MART_TABLES, build_warehouse
 from tallyhouse.plans.load import Load, load_delivery
@@ -36,21 +37,27 @@ class DailyRun:
 
 
 def run_day(
-    spark: SparkSession, source_folder: str, warehouse_folder: str, run_date: date
+    spark: SparkSession,
+    source_folder: str,
+    warehouse_folder: str,
+    run_date: date,
+    *,
+    calendar: Calendar | None = None,
+    strict: bool = False,
 ) -> DailyRun:
     """Load the extracts in ``source_folder`` and, if none fails, rebuild and check the warehouse.
 
     After a failed load the raw layer mixes two days, so marts and audit are left as they were.
     Checks run after publishing and never undo it. Every step replaces whole tables, so a day can be
-    repeated, or started again after a stop.
+    repeated, or started again after a stop. ``strict`` is that of :func:`build_warehouse`.
     """
     warehouse = Warehouse(spark, warehouse_folder)
     loads = load_delivery(warehouse, source_folder, run_date)
     if failed := [load.table_name for load in loads if load.failed]:
         logger.warning("%s: build skipped, since loading failed for %s", run_date, failed)
         return DailyRun(loads)
-    models = Models(warehouse)
-    build_warehouse(models, warehouse, run_date=run_date)
+    models = Models(warehouse, calendar)
+    build_warehouse(models, warehouse, run_date=run_date, strict=strict)
     return DailyRun(loads, run_checks(models, warehouse, EXTRACT_CHECKS))
 
 
@@ -75,5 +82,6 @@ def backfill(warehouse: Warehouse, deliveries: dict[date, str]) -> DataFrame:
     history = summary_frame(warehouse.spark, [], f"run_date date, {MART_STATUS_COLUMNS}")
     for run_date, folder in sorted(deliveries.items()):
         run_day(warehouse.spark, folder, warehouse.folder, run_date)
-        history = history.unionByName(mart_status(warehouse).withColumn("run_date", F.lit(run_date)))
+        seen = mart_status(warehouse).withColumn("run_date", F.lit(run_date))
+        history = history.unionByName(seen)
     return history

@@ -61,6 +61,11 @@ def non_negative(model: str, *columns: str) -> list[Check]:
     return [RowCheck("non_negative", model, column, f"{column} < 0") for column in columns]
 
 
+def satisfies(model: str, column: str, condition: str) -> Check:
+    """The column must meet a SQL ``condition`` such as ``BETWEEN 1 AND 5``. Null passes."""
+    return RowCheck("expression", model, column, f"NOT ({column} {condition})")
+
+
 def chronology(model: str, earlier: str, later: str) -> Check:
     """The time ``earlier`` must not lie after ``later``. Null passes."""
     return RowCheck("chronology", model, earlier, f"{earlier} > {later}")

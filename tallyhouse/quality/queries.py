@@ -1,4 +1,4 @@
-"""The checks, run on a folder of source tables. Findings go to a scratch warehouse's audit area."""
+"""The checks, run on a data folder. Their findings go to a scratch warehouse's audit area."""
 
 from __future__ import annotations
 
@@ -12,10 +12,10 @@ from tallyhouse.operators.unions import union_all
 from tallyhouse.quality import casts, integrity, kpis, reconciliation
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.runner import audited_failures, check_results, run_checks
-from tallyhouse.quality.suite import STAGING_CHECKS
+from tallyhouse.quality.suite import RANGE_CHECKS, STAGING_CHECKS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import SourceFolder, Warehouse
+from tallyhouse.sources.warehouse import Warehouse, open_sources
 
 
 def _findings(
@@ -74,6 +74,13 @@ def check_delivery_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("model", "column_name")
 
 
+def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each amount, score, weight and coordinate, how many rows hold an impossible value."""
+    warehouse = Warehouse.scratch(spark)
+    run_checks(Models.from_folder(spark, data_dir), warehouse, RANGE_CHECKS)
+    return check_results(warehouse).drop("check_kind")
+
+
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key, how many rows point at nothing."""
     models = Models.from_folder(spark, data_dir)
@@ -97,7 +104,7 @@ def check_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw texts that can't be read as their declared type, and how often each occurs."""
     warehouse = Warehouse.scratch(spark)
-    casts.quarantine_unreadable(SourceFolder(spark, data_dir), warehouse)
+    casts.quarantine_unreadable(open_sources(spark, data_dir), warehouse)
     return casts.unreadable_values(warehouse)
 
 

@@ -7,6 +7,7 @@ from tallyhouse.quality.checks import (
     chronology,
     non_negative,
     not_null,
+    satisfies,
     unique,
     unique_combination,
 )
@@ -55,6 +56,18 @@ EVENT_CHECKS = (
 
 STAGING_CHECKS = EXTRACT_CHECKS + EVENT_CHECKS
 
+# Checks for values that can be read but can't be true. They are run on demand, not every day.
+RANGE_CHECKS = (
+    satisfies("stg_order_items", "price", "> 0"),
+    satisfies("stg_order_items", "freight_value", ">= 0"),
+    satisfies("stg_order_payments", "payment_value", ">= 0"),
+    satisfies("stg_order_payments", "payment_installments", ">= 1"),
+    satisfies("stg_reviews", "review_score", "BETWEEN 1 AND 5"),
+    satisfies("stg_products", "product_weight_g", "> 0"),
+    satisfies("stg_geolocations", "geolocation_lat", "BETWEEN -90 AND 90"),
+    satisfies("stg_geolocations", "geolocation_lng", "BETWEEN -180 AND 180"),
+)
+
 # Checks on the one row of headline figures.
 KPI_CHECKS = (
     *not_null("sales_kpis", "total_orders", "gmv", "total_freight_revenue", "avg_ticket"),

@@ -21,6 +21,7 @@ INTERMEDIATE = "intermediate"
 MARTS = "marts"
 AUDIT = "audit"
 STREAMING = "streaming"
+STORED_NAMESPACES = (RAW, MARTS, AUDIT, STREAMING)
 
 
 def source_namespace(name: str) -> str:
@@ -102,6 +103,15 @@ class Warehouse(Sources):
         tables = {name: self.table(namespace, name) for name in names}
         return {name: table for name, table in tables.items() if table.exists()}
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of all tables that may be expired once no job reads or writes them."""
+        return [
+            folder
+            for namespace in STORED_NAMESPACES
+            for table in self.tables(namespace).values()
+            for folder in table.unused_folders()
+        ]
+
     def source(self, name: str) -> DataFrame:
         return self._source_table(name).read()
 
@@ -114,3 +124,10 @@ class Warehouse(Sources):
 
     def _source_table(self, name: str) -> Table:
         return self.table(source_namespace(name), name)
+
+
+def open_sources(spark: SparkSession, folder: str) -> Sources:
+    """Open a folder as the warehouse that it is, or else as one of Parquet source tables."""
+    files = FileSystem(spark, str(folder))
+    is_warehouse = any(files.exists(f"{folder}/{namespace}") for namespace in STORED_NAMESPACES)
+    return Warehouse(spark, folder) if is_warehouse else SourceFolder(spark, folder)

@@ -1,4 +1,4 @@
-"""The event jobs, run on a folder of source tables with a scratch warehouse as their target.
+"""The event jobs, run on a data folder with a scratch warehouse as their target.
 
 Streams replay the messages recorded in the table ``order_event_topic``, in several batches.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.graph import Models
 from tallyhouse.plans.build import build_tables
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import SourceFolder, Warehouse
+from tallyhouse.sources.warehouse import SourceFolder, Warehouse, open_sources
 from tallyhouse.streaming import monitoring
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
@@ -33,7 +33,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SourceFolder(spark, data_dir).source("landed_events")
+    return open_sources(spark, data_dir).source("landed_events")
 
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -60,15 +60,28 @@ def order_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.quarantine.read()
 
 
+def _published_orders(warehouse: Warehouse, data_dir: str) -> FolderTopic:
+    topic = FolderTopic(scratch_folder(warehouse.spark, "topic"))
+    build_tables(Models.from_folder(warehouse.spark, data_dir), warehouse, ["fct_orders"])
+    publish_orders(warehouse, topic)
+    return topic
+
+
 def order_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order fact, publish its events to a new folder topic, and decode what arrived."""
-    warehouse, topic = Warehouse.scratch(spark), FolderTopic(scratch_folder(spark, "topic"))
-    build_tables(Models.from_folder(spark, data_dir), warehouse, ["fct_orders"])
-    publish_orders(warehouse, topic)
+    topic = _published_orders(Warehouse.scratch(spark), data_dir)
     events = decode(topic.read(spark)).select(*EVENT_FIELDS)
     return events.withColumn("total_value", F.col("total_value").cast("double"))
 
 
+def order_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the order fact through publisher, topic and consumer, and return what staging sees."""
+    warehouse = Warehouse.scratch(spark)
+    EventConsumer(warehouse, strict=True).catch_up(_published_orders(warehouse, data_dir))
+    staged = Models(warehouse).stg_order_events
+    return staged.select("event_type", "order_id", "customer_id", "total_value")
+
+
 def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts and values of the events of each type."""
     return EventTypeCounts(Warehouse.scratch(spark)).catch_up(_topic(spark, data_dir))

@@ -1,10 +1,13 @@
 """The command line, from CSV files to live tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.cli import Exit, main
+from tallyhouse.sources.warehouse import MARTS
 from tallyhouse.streaming.orders import OrderStatus
-from tests.support import rows_of, write_files
+from tests.support import assert_matches_definition, rows_of, write_files
 
 EXTRACTS = {
     "raw_orders_dataset.csv": "h\no1,c1,shipped,2017-01-01,,,,\n",
@@ -37,3 +40,33 @@ def test_exit_codes_tell_failed_loads_from_failed_checks(run, awkward_data, tmp_
     assert run("load", "--extracts", empty, "--run-date", "2019-03-04") == Exit.LOAD_FAILED
     assert run("check", "--sources", awkward_data) == Exit.CHECK_FAILED
     assert "FAIL chronology_stg_orders_order_approved_at: 1" in capsys.readouterr().out
+
+
+def test_a_query_on_a_warehouse_reads_its_stored_tables(run, warehouse, awkward_data, tmp_path):
+    # This warehouse has no raw layer to compute the fact from.
+    run("build", "--sources", awkward_data, "--run-date", "2019-03-04", "--only", "fct_order_items")
+    output = str(tmp_path / "result")
+    assert main(["query", "sales_kpis", "--data", warehouse.folder, "--output", output]) == Exit.OK
+    assert_matches_definition(warehouse.spark.read.parquet(output), "sales_kpis", awkward_data)
+
+
+def test_a_rebuild_shows_in_the_status_and_leaves_a_folder_unused(
+    run, warehouse, awkward_data, capsys
+):
+    only_dates = ["--sources", awkward_data, "--only", "dim_date"]
+    run("build", *only_dates, "--run-date", "2019-03-04")
+    (replaced,) = warehouse.table(MARTS, "dim_date").current_folders()
+    run("build", *only_dates, "--run-date", "2019-03-05", "--calendar", "2020-01-01", "2020-12-31")
+
+    run("unused")
+    assert capsys.readouterr().out.splitlines() == [replaced]
+    assert Path(replaced.removeprefix("file:")).exists()
+    run("status")
+    assert "|dim_date|2019-03-05|366|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_every_query_is_listed_with_one_line_about_it(capsys):
+    main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert "stg_product_category: The English names of product categories." in lines
+    assert all(": " in line and line.endswith(".") for line in lines)

@@ -1,7 +1,8 @@
 """The models beat simple baselines on held-out rows, use no hindsight and cope with odd rows."""
 
 import math
-from collections import Counter, defaultdict
+import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,18 +19,13 @@ from tallyhouse.learning import (
 )
 from tallyhouse.learning import delivery_zones as zoning
 from tallyhouse.learning.common import DEFAULT_CUTOFF, NoTrainingDataError, before
-from tallyhouse.learning.recommendations import (
-    PRIOR_BUYERS,
-    learn_shelves,
-    purchase_history,
-    recommend,
-)
+from tallyhouse.learning.recommendations import backtest, learn_shelves, recommend
 from tallyhouse.models.graph import Models
 from tallyhouse.session import summary_frame
-from tallyhouse.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_of, settings, write_sources
 
 IS_EARLY = "order_purchase_timestamp", DEFAULT_CUTOFF
+HISTORY_COLUMNS = "customer_unique_id string, product_id string, category string"
 
 
 def area_under_roc(frame, label, score):
@@ -184,53 +180,50 @@ def test_no_zone_stays_empty(spark, monkeypatch, positions):
     assert_sound_zones(zoning.delivery_zones(centroids, customers), centroids, min(positions, 12))
 
 
-def test_recommendations_agree_with_scoring_every_product(spark):
+def test_recommendations_agree_with_ranking_every_product(spark):
     rng = np.random.default_rng(6)
     owned = {f"u{n}": {f"p{p}" for p in rng.zipf(1.3, 4) % 60} for n in range(60)}
-    owned["reseller"] = {f"p{p}" for p in range(45)}
-    category = {f"p{p}": f"c{p % 3}" for p in range(60)}
-    buyers = defaultdict(set)
-    for person, products in owned.items():
-        for shelf in [*products, *map(category.get, products), "shop"]:
-            buyers[shelf].add(person)
-
-    def score(person, product):
-        shelves = [own for own in owned[person] if len(buyers[own] & buyers[product]) > 1]
-        shelves += [shelf for shelf in (category[product], "shop") if person in buyers[shelf]]
-        return max(len(buyers[s] & buyers[product]) / (len(buyers[s]) + PRIOR_BUYERS) for s in shelves)
-
-    sold = set().union(*owned.values())
-    expected = [
-        (person, rank, product, score(person, product))
-        for person in owned
-        for rank, product in enumerate(
-            sorted(sold - owned[person], key=lambda p, who=person: (-score(who, p), p))[:5], start=1
-        )
-    ]
+    owned["reseller"] = {f"p{p}" for p in range(55)}
+    owned["loner"] = {"rarity"}
+    category = {f"p{p}": f"c{p % 3}" for p in range(60)} | {"rarity": ""}
+    buyers = Counter(product for products in owned.values() for product in products)
+
+    def best_for(products):
+        favourite = statistics.mode(sorted(map(category.get, products)))
+        unowned = set(buyers) - products
+        return sorted(unowned, key=lambda p: (category[p] != favourite, -buyers[p], p))[:5]
+
     history = summary_frame(
         spark,
         [(person, product, category[product]) for person in owned for product in owned[person]],
-        "customer_unique_id string, product_id string, category string",
+        HISTORY_COLUMNS,
+    )
+    found = recommend(history, learn_shelves(history))
+    assert rows_of(found.drop("reason")) == sorted(
+        (person, rank, product, buyers[product])
+        for person, products in owned.items()
+        for rank, product in enumerate(best_for(products), start=1)
     )
-    found = recommend(history, learn_shelves(history)).drop("because_of")
-    assert_same_rows(found.collect(), expected)
+    filled_in = rows_of(found.where("reason = 'best_seller'"), "customer_unique_id")
+    assert set(filled_in) == {("loner",), ("reseller",)}
+
+
+def test_a_backtest_counts_each_returning_person_once(spark):
+    def history(*purchases):
+        rows = [(*purchase.split(), "c") for purchase in purchases]
+        return summary_frame(spark, rows, HISTORY_COLUMNS)
+
+    past = history("hit a", "miss a", "gone b", "gone c")
+    future = history("hit b", "hit c", "miss a", "miss unheard-of", "newcomer a")
+    assert rows_of(backtest(past, future)) == [
+        ("best_sellers", 2, 1, 0.5),
+        ("favourite_category", 2, 1, 0.5),
+    ]
 
 
 def test_recommendations_foresee_later_purchases_better_than_best_sellers(spark, medium_data):
-    models = Models.from_folder(spark, medium_data)
-    past, future = (
-        materialize(
-            purchase_history(models.stg_order_items, models.int_orders.where(when), models.stg_products),
-            "history",
-        )
-        for when in (before(*IS_EARLY), ~before(*IS_EARLY))
-    )
-    shelves = learn_shelves(past)
-    personal, popular = (
-        recommend(past, model).join(future, ["customer_unique_id", "product_id"]).count()
-        for model in (shelves, shelves.where("shelf = 'shop'"))
-    )
-    assert personal > popular > 0
+    rates = dict(rows_of(queries.recommendation_backtest(spark, medium_data), "method", "hit_rate"))
+    assert rates["favourite_category"] > 1.5 * rates["best_sellers"] > 0
 
 
 def test_topics_separate_made_up_complaints(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.cooccurrence import recurring_pairs
+from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.dedup import first_per_key, unambiguous
 from tallyhouse.operators.joins import MAX_BROADCAST_KEYS, prefilter, split_join
 from tallyhouse.operators.medians import exact_medians
@@ -92,18 +92,21 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     )
 
 
-@pytest.mark.parametrize("items_per_block", [3, 128])
+@pytest.mark.parametrize("items_per_block", [1, 3, 128, 1000])
 def test_recurring_pairs_agree_with_listing_all_pairs(spark, items_per_block):
     rng = random.Random(3)
     baskets = [sorted(rng.sample(range(90), size)) for size in [60, 40, 40, 1] + [2, 3, 5] * 15]
     own = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents += contents[-1:] * 200
 
-    found = recurring_pairs(summary_frame(spark, contents, "basket int, item int"), items_per_block)
+    found = Baskets(summary_frame(spark, contents, "basket int, item int"), items_per_block)
 
-    assert rows_of(found) == ordered(
-        (a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count > 1
+    assert found.count() == len(baskets)
+    assert rows_of(found.item_counts()) == sorted(own.items())
+    assert rows_of(found.recurring_pairs()) == ordered(
+        (a, b, count) for (a, b), count in shared.items() if count > 1
     )
 
 
@@ -111,18 +114,21 @@ def test_a_huge_basket_costs_no_pairs(spark):
     # Listing this basket's 5 billion pairs would not finish.
     huge = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
     twos = spark.range(100_000).selectExpr("id DIV 2 AS basket", "id AS item")
-    found = recurring_pairs(huge.union(twos))
+    found = Baskets(huge.union(twos)).recurring_pairs()
     assert rows_of(found.groupBy(F.expr("item_b - item_a"), "shared").count()) == [(1, 2, 50_000)]
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("links_at_once", [1, 10, 1000])
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr("tallyhouse.operators.components.BATCHES_AT_ONCE", links_at_once)
     chain = list(range(150))
     random.Random(4).shuffle(chain)
     links = list(zip(chain, chain[1:], strict=False))
     links += [(1000, leaf) for leaf in range(1001, 1100)]
     links += [(2000, 2001), (2001, 2000), (2000, 2001), (3000, 3000)]
 
-    found = connected_components(summary_frame(spark, links, "a int, b int"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = connected_components(summary_frame(spark, links, "a int, b int"))
 
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in members.collect()) == [

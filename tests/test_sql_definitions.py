@@ -2,25 +2,16 @@
 
 import pytest
 
-from tallyhouse.analytics import queries as analytics
-from tallyhouse.models import queries as models
-from tallyhouse.plans import queries as plans
-from tallyhouse.quality import queries as quality
+from tallyhouse.registry import QUERIES
 from tallyhouse.sql_definitions import defined_names
-from tallyhouse.streaming import queries as streaming
 from tests.support import assert_matches_definition
 
-QUERIES = {
-    name: getattr(module, name)
-    for module in (models, quality, analytics, plans, streaming)
-    for name in defined_names()
-    if hasattr(module, name)
-}
+DEFINED_QUERIES = [name for name in QUERIES if name in defined_names()]
 STAMPED_BY_THE_CLOCK = ("order_event_ingest", "order_event_merge")
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data", "empty_data"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", DEFINED_QUERIES)
 def test_query_matches_its_definition(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     result = QUERIES[name](spark, data_dir)
