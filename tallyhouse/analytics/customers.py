@@ -51,4 +51,5 @@ def customer_value_deciles(mart_orders: DataFrame) -> DataFrame:
         )
     )
     numbered, total = number_rows(people, [F.desc("total_spent"), "customer_unique_id"])
-    return numbered.selectExpr(*people.columns, f"int(1 + 10 * position DIV {total}) AS spend_decile")
+    decile = F.expr(f"int(1 + 10 * position DIV {total})")
+    return numbered.select(*people.columns, decile.alias("spend_decile"))

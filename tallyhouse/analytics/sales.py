@@ -29,7 +29,9 @@ def seller_ranking(
     Items and reviews are each reduced to the order before they meet, so neither multiplies the
     other.
     """
-    seller_orders = fct_order_items.groupBy("seller_sk", "order_id").agg(F.sum("price").alias("gmv"))
+    seller_orders = fct_order_items.groupBy("seller_sk", "order_id").agg(
+        F.sum("price").alias("gmv")
+    )
     totals = (
         split_join(seller_orders, scores_per_order(stg_reviews), "order_id", "left")
         .groupBy("seller_sk")
@@ -79,7 +81,7 @@ def top_sellers_by_category(
 
 
 def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
-    """Each payment method's share of all payments, its value, and how often it is in instalments."""
+    """Each method's share of all payments, its value, and how often it is paid in instalments."""
     methods = materialize(
         fct_order_payments.groupBy("payment_type").agg(
             F.expr("count(*) AS payments"),
@@ -90,5 +92,9 @@ def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
     )
     share = F.col("payments") / methods.agg(F.sum("payments")).scalar()
     return methods.select(
-        "payment_type", "payments", share.alias("payment_share"), "payment_value", "installment_rate"
+        "payment_type",
+        "payments",
+        share.alias("payment_share"),
+        "payment_value",
+        "installment_rate",
     )

@@ -1,25 +1,22 @@
-"""The command line: one subcommand for each job that a scheduler or a person starts."""
+"""What each subcommand does. A function's docstring is its help text."""
 
 from __future__ import annotations
 
-import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from argparse import Namespace
 from enum import IntEnum
 
+from tallyhouse.learning.learners import learners
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
 from tallyhouse.plans.build import MART_TABLES, build_warehouse
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.daily import mart_status, run_day
 from tallyhouse.plans.load import load_delivery
-from tallyhouse.quality.runner import CheckResult, run_checks
-from tallyhouse.quality.suite import EXTRACT_CHECKS, STAGING_CHECKS
+from tallyhouse.quality.audits import AUDITS, Findings, findings_of
 from tallyhouse.registry import QUERIES
 from tallyhouse.session import get_session
 from tallyhouse.sources.parquet import write_parquet
-from tallyhouse.sources.warehouse import Sources, Warehouse, open_sources
+from tallyhouse.sources.warehouse import ANALYTICS, Sources, Warehouse, open_sources
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.delivery_times import DeliveryTimes
 from tallyhouse.streaming.horizon import RecentEvents
@@ -58,14 +55,6 @@ class Exit(IntEnum):
     CHECK_FAILED = 4
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return its exit code."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return int(options.command(options) or Exit.OK)
-
-
 def daily(options: Namespace) -> Exit:
     """Load a day's CSV extracts, rebuild the warehouse and run the checks."""
     run = run_day(
@@ -76,7 +65,7 @@ def daily(options: Namespace) -> Exit:
         calendar=_calendar(options),
         strict=options.strict,
     )
-    return _report(run.checks) if run.built else Exit.LOAD_FAILED
+    return _report(findings_of(run.checks)) if run.built else Exit.LOAD_FAILED
 
 
 def load(options: Namespace) -> Exit:
@@ -98,10 +87,13 @@ def build(options: Namespace) -> None:
 
 
 def check(options: Namespace) -> Exit:
-    """Run the declared checks; those on events only if events have landed."""
-    sources = _sources(options)
-    checks = STAGING_CHECKS if sources.has("landed_events") else EXTRACT_CHECKS
-    return _report(run_checks(Models(sources), _warehouse(options), checks))
+    """Run quality checks, and store what they find in the audit area."""
+    warehouse = _warehouse(options)
+    models = Models.from_folder(warehouse.spark, options.sources or warehouse.folder)
+    findings: Findings = {}
+    for name in options.audits:
+        findings |= AUDITS[name](models, warehouse)
+    return _report(findings)
 
 
 def publish(options: Namespace) -> None:
@@ -123,6 +115,28 @@ def live(options: Namespace) -> None:
     job.read().show(options.rows, truncate=False)
 
 
+def train(options: Namespace) -> None:
+    """Train a model on the warehouse, and store it in a new folder."""
+    learner = learners(options.cutoff)[options.model]
+    examples = learner.stored_examples(Models(_sources(options)))
+    learner.train(examples, options.model_folder)
+
+
+def score(options: Namespace) -> None:
+    """Apply a stored model, replacing the table analytics.MODEL_scores."""
+    learner = learners(options.cutoff)[options.model]
+    scores = learner.score(learner.examples(Models(_sources(options))), options.model_folder)
+    table = _warehouse(options).table(ANALYTICS, f"{options.model}_scores")
+    table.replace(scores, model_folder=options.model_folder)
+
+
+def refresh(options: Namespace) -> None:
+    """Run named queries on the warehouse, each replacing the table analytics.NAME."""
+    warehouse = _warehouse(options)
+    for name in options.names:
+        warehouse.table(ANALYTICS, name).replace(QUERIES[name](warehouse.spark, warehouse.folder))
+
+
 def query(options: Namespace) -> None:
     """Run a named query, and print or store its result."""
     result = QUERIES[options.name](get_session(), options.data)
@@ -179,77 +193,8 @@ def _stream(job: StreamJob, options: Namespace) -> None:
     job.start(_topic(options, options.batch_size), poll_seconds).awaitTermination()
 
 
-def _report(results: Iterable[CheckResult]) -> Exit:
-    failed = [result for result in results if result.failures]
-    for result in failed:
-        print(f"FAIL {result.check.name}: {result.failures}")
-    return Exit.CHECK_FAILED if failed else Exit.OK
-
-
-OPTIONS = {
-    "--warehouse": {"required": True, "help": "the warehouse folder"},
-    "--extracts": {"required": True, "help": "the folder with the day's CSV files"},
-    "--run-date": {"type": date.fromisoformat, "required": True, "help": "as YYYY-MM-DD"},
-    "--calendar": {
-        "type": date.fromisoformat,
-        "nargs": 2,
-        "default": (),
-        "metavar": ("FIRST", "LAST"),
-        "help": f"the date dimension's days (default: {Calendar.first_day} {Calendar.last_day})",
-    },
-    "--sources": {"help": "a folder of Parquet source tables to read instead of the raw layer"},
-    "--only": {
-        "nargs": "+",
-        "choices": MART_TABLES,
-        "default": MART_TABLES,
-        "metavar": "TABLE",
-        "help": "replace only these tables",
-    },
-    "--build-id": {"help": "give a stopped build's id again to keep the tables it finished"},
-    "--strict": {"action": "store_true", "help": "fail on unreadable input"},
-    "--topic": {"required": True, "help": "the topic's name, or without --brokers its folder"},
-    "--brokers": {"help": "Kafka bootstrap servers"},
-    "--limit": {"type": int, "help": "publish only so many orders"},
-    "--group": {"default": "landing", "help": "the name under which the read position is kept"},
-    "--once": {"action": "store_true", "help": "stop at the end of the topic"},
-    "--poll-seconds": {"type": float, "default": 1, "help": "the time between batches"},
-    "--batch-size": {"type": int, "help": "the most messages, or files of a folder, per batch"},
-    "--data": {"required": True, "help": "a warehouse, or a folder of Parquet source tables"},
-    "--output": {"help": "a new folder to write the result to, as Parquet"},
-    "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
-    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
-    "table": {"choices": list(LIVE_TABLES)},
-    "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the command 'queries'"},
-    "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
-}
-
-BUILD_OPTIONS = ("--warehouse", "--run-date", "--calendar", "--strict")
-STREAM_OPTIONS = ("--warehouse", "--topic", "--brokers", "--once", "--poll-seconds", "--batch-size")
-
-COMMANDS: dict[Callable[[Namespace], Exit | None], tuple[str, ...]] = {
-    daily: (*BUILD_OPTIONS, "--extracts"),
-    load: ("--warehouse", "--extracts", "--run-date"),
-    build: (*BUILD_OPTIONS, "--sources", "--only", "--build-id"),
-    check: ("--warehouse", "--sources"),
-    publish: ("--warehouse", "--topic", "--brokers", "--limit"),
-    consume: (*STREAM_OPTIONS, "--group", "--strict"),
-    live: ("table", *STREAM_OPTIONS, "--sources", "--rows"),
-    query: ("name", "--data", "--output", "--rows"),
-    queries: (),
-    sql: ("statement", "--warehouse", "--sources", "--prefix", "--rows"),
-    status: ("--warehouse",),
-    unused: ("--warehouse",),
-}
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallyhouse", description="A marketplace data warehouse.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command, option_names in COMMANDS.items():
-        subparser = subparsers.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__
-        )
-        subparser.set_defaults(command=command)
-        for name in option_names:
-            subparser.add_argument(name, **OPTIONS[name])
-    return parser
+def _report(findings: Findings) -> Exit:
+    for audit_table, count in findings.items():
+        if count:
+            print(f"FAIL {audit_table}: {count}")
+    return Exit.CHECK_FAILED if any(findings.values()) else Exit.OK

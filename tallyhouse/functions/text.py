@@ -1,7 +1,9 @@
-"""Words of free text."""
+"""Words of free text, and text as SQL literals."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def words(*texts: str) -> Column:
 def plain_word(word: str) -> str:
     """Spell one word the way :func:`words` does."""
     return word.lower().translate(str.maketrans(ACCENTED_LETTERS, PLAIN_LETTERS))
+
+
+def quoted_list(texts: Iterable[str]) -> str:
+    """Write texts as SQL literals with commas between them, for ``IN (...)`` or ``array(...)``."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return ", ".join(f"'{text}'" for text in escaped)

@@ -35,4 +35,5 @@ def month_label(time: str) -> Column:
 
 def hour_start(time: str) -> Column:
     """Return the start of the clock hour that a zone-less time falls in."""
-    return F.expr(f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)")
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), zero, zero)

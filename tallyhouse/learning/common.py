@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from typing import Protocol
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,16 +15,6 @@ DEFAULT_CUTOFF = date(2018, 6, 1)
 SEED = 1
 
 
-class Learner(Protocol):
-    """The two steps that each model's module offers. They can run as separate jobs."""
-
-    def train(self, examples: DataFrame, model_folder: str, /) -> None:
-        """Fit the model and store it."""
-
-    def score(self, examples: DataFrame, model_folder: str, /) -> DataFrame:
-        """Load the stored model and apply it."""
-
-
 class NoTrainingDataError(ValueError):
     """There are no rows to learn from."""
 

@@ -13,6 +13,7 @@ from tallyhouse.functions.times import days_between
 from tallyhouse.learning.common import DEFAULT_CUTOFF, before, fit_and_store, linear_features
 from tallyhouse.operators.dedup import first_per_key, unambiguous
 from tallyhouse.operators.joins import split_join
+from tallyhouse.sources.scratch import materialize
 
 FEATURES = (
     "sqrt(farthest_km)",
@@ -34,14 +35,28 @@ def order_examples(
     centroids: DataFrame,
 ) -> DataFrame:
     """One row per unambiguous order: its promise, its parcels' way, and what really happened."""
-    orders = unambiguous(int_orders_metrics, "order_id").where("order_purchase_timestamp IS NOT NULL")
-    orders = split_join(orders, _located(stg_customers, centroids, "customer"), "customer_id", "left")
-    parcels = split_join(
-        stg_order_items, _located(stg_sellers, centroids, "seller"), "seller_id", "left"
+    promised = days_between("order_purchase_timestamp", "order_estimated_delivery_date")
+    outcomes = int_orders_metrics.select(
+        "order_id",
+        "customer_id",
+        promised.alias("promised_days"),
+        F.col("order_purchase_timestamp").alias("purchased_at"),
+        F.col("order_delivered_customer_date").alias("delivered_at"),
+        F.col("delivery_days").alias("actual_days"),
+    )
+    customers = _located(stg_customers, centroids, "customer")
+    # The orders are needed twice: for each parcel's destination, and for the parcels' totals.
+    orders = materialize(
+        unambiguous(outcomes, "order_id")
+        .where("purchased_at IS NOT NULL")
+        .transform(split_join, customers, "customer_id", "left")
+        .drop("customer_id"),
+        "located-orders",
     )
-    destinations = orders.select("order_id", "customer_lat", "customer_lng")
+    sellers = _located(stg_sellers, centroids, "seller")
     shipments = (
-        split_join(parcels, destinations, "order_id")
+        stg_order_items.transform(split_join, sellers, "seller_id", "left")
+        .transform(split_join, orders, "order_id")
         .groupBy("order_id")
         .agg(
             F.max(shipping_distance_km()).alias("farthest_km"),
@@ -49,14 +64,7 @@ def order_examples(
             F.expr("count(*) AS units"),
         )
     )
-    promised = days_between("order_purchase_timestamp", "order_estimated_delivery_date")
-    return orders.join(shipments, "order_id", "left").select(
-        *shipments.columns,
-        promised.alias("promised_days"),
-        F.expr("order_purchase_timestamp AS purchased_at"),
-        F.expr("order_delivered_customer_date AS delivered_at"),
-        F.expr("delivery_days AS actual_days"),
-    )
+    return orders.join(shipments, "order_id", "left").drop("customer_lat", "customer_lng")
 
 
 def train(examples: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF) -> None:
@@ -86,4 +94,4 @@ def _located(addresses: DataFrame, centroids: DataFrame, party: str) -> DataFram
     """One position per customer or seller id, so that a repeated id multiplies nothing."""
     key, zip_column = f"{party}_id", f"{party}_zip_code_prefix"
     one_each = first_per_key(addresses.select(key, zip_column), [key], [zip_column])
-    return with_position(one_each, centroids, party)
+    return with_position(one_each, centroids, party).drop(zip_column)

@@ -6,7 +6,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.common import SEED
@@ -53,7 +53,9 @@ def _cluster(zips: DataFrame, zones: int) -> list[Position]:
         .sortWithinPartitions("zip_code_prefix")
         .select("customers", array_to_vector(F.array("lat", "lng")).alias("features"))
     )
-    kmeans = KMeans(k=zones, weightCol="customers", seed=SEED, maxIter=MAX_PASSES, tol=SETTLED_DEGREES)
+    kmeans = KMeans(
+        k=zones, weightCol="customers", seed=SEED, maxIter=MAX_PASSES, tol=SETTLED_DEGREES
+    )
     return [_centre(*centre) for centre in kmeans.fit(points).clusterCenters()]
 
 
@@ -70,9 +72,7 @@ def _settle(zips: DataFrame, centres: list[Position], zones: int) -> list[Positi
         )
         means = {zone: _centre(lat, lng) for zone, lat, lng in zone_means.collect()}
         if len(means) < zones:
-            worst_served = assigned.orderBy(F.expr("squared_distance * customers").desc(), "lat", "lng")
-            spare = tuple(worst_served.select("lat", "lng").first())
-            centres = [*(centres[zone] for zone in sorted(means)), spare]
+            centres = [*(centres[zone] for zone in sorted(means)), _worst_served(assigned)]
         elif all(math.dist(centres[zone], mean) <= SETTLED_DEGREES for zone, mean in means.items()):
             return sorted(centres)
         else:
@@ -80,14 +80,23 @@ def _settle(zips: DataFrame, centres: list[Position], zones: int) -> list[Positi
     raise RuntimeError(f"the delivery zones did not settle within {MAX_PASSES} passes")
 
 
+def _worst_served(assigned: DataFrame) -> Position:
+    cost = F.col("squared_distance") * F.col("customers")
+    return tuple(assigned.orderBy(cost.desc(), "lat", "lng").select("lat", "lng").first())
+
+
 def _assign(zips: DataFrame, centres: list[Position]) -> DataFrame:
     """Add the nearest centre to each zip, and its squared distance in degrees."""
     listed = ", ".join(f"({zone}, {lat!r}D, {lng!r}D)" for zone, (lat, lng) in enumerate(centres))
-    nearest = f"""array_min(transform(
-        CAST(array({listed}) AS ARRAY<STRUCT<zone_id: INT, zone_lat: DOUBLE, zone_lng: DOUBLE>>),
-        c -> struct(pow(lat - c.zone_lat, 2) + pow(lng - c.zone_lng, 2) AS squared_distance, c AS centre)
-    ))"""
-    return zips.withColumn("nearest", F.expr(nearest)).select(
+    candidates = F.expr(f"array({listed})").cast(
+        "array<struct<zone_id: int, zone_lat: double, zone_lng: double>>"
+    )
+
+    def with_distance(centre: Column) -> Column:
+        squared = (F.col("lat") - centre.zone_lat) ** 2 + (F.col("lng") - centre.zone_lng) ** 2
+        return F.struct(squared.alias("squared_distance"), centre.alias("centre"))
+
+    return zips.withColumn("nearest", F.array_min(F.transform(candidates, with_distance))).select(
         *zips.columns, "nearest.squared_distance", "nearest.centre.*"
     )
 

@@ -52,5 +52,7 @@ def score(examples: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF)
 
 def _with_features(examples: DataFrame) -> DataFrame:
     # Only presence counts, so a very long review doesn't outweigh all others.
-    hashing = HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=WORD_FEATURES, binary=True, inputCol="words", outputCol="features"
+    )
     return hashing.transform(examples)

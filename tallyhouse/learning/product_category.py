@@ -27,7 +27,7 @@ IS_HELD_OUT = "md5(product_id) < '3'"
 
 
 def product_examples(stg_products: DataFrame) -> DataFrame:
-    """One row per unambiguous product: its category, if it has one, and its measures' logarithms."""
+    """One row per unambiguous product: its category, if any, and its measures' logarithms."""
     return unambiguous(stg_products, "product_id").selectExpr(
         "product_id",
         f"nullif(nullif(product_category_name, '{UNNAMED_CATEGORY}'), '') AS actual_category",

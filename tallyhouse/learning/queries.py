@@ -1,64 +1,46 @@
-"""Train each model on a folder of source tables, store it, and score with the stored copy."""
+"""Train each model on a data folder, store it in scratch space, and score with the stored copy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.logistics import zip_centroids
-from tallyhouse.learning import (
-    cancel_risk,
-    delivery_time,
-    low_review,
-    product_category,
-    recommendations,
-)
 from tallyhouse.learning import delivery_zones as zones
+from tallyhouse.learning import recommendations
 from tallyhouse.learning import review_topics as topics
-from tallyhouse.learning.common import DEFAULT_CUTOFF, Learner, before
+from tallyhouse.learning.common import DEFAULT_CUTOFF, before
+from tallyhouse.learning.learners import learners
 from tallyhouse.models.graph import Models
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize, scratch_folder
 
 
-def _train_and_score(model: Learner, examples: DataFrame) -> DataFrame:
-    stored = materialize(examples, "examples")
+def _train_and_score(name: str, models: Models) -> DataFrame:
+    learner = learners()[name]
+    examples = learner.stored_examples(models)
     model_folder = scratch_folder(examples.sparkSession, "model")
-    model.train(stored, model_folder)
-    return model.score(stored, model_folder)
+    learner.train(examples, model_folder)
+    return learner.score(examples, model_folder)
 
 
 def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual delivery days of the orders placed since the training period."""
-    models = Models.from_folder(spark, data_dir)
-    examples = delivery_time.order_examples(
-        models.int_orders_metrics,
-        models.stg_customers,
-        models.stg_order_items,
-        models.stg_sellers,
-        materialize(zip_centroids(models.stg_geolocations), "zip-centroids"),
-    )
-    return _train_and_score(delivery_time, examples)
+    return _train_and_score("delivery_time", Models.from_folder(spark, data_dir))
 
 
 def cancel_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation risk and outcome of the orders placed since the training period."""
-    models = Models.from_folder(spark, data_dir)
-    examples = cancel_risk.order_examples(
-        models.stg_orders, models.stg_order_payments, models.stg_order_items
-    )
-    return _train_and_score(cancel_risk, examples)
+    return _train_and_score("cancel_risk", Models.from_folder(spark, data_dir))
 
 
 def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unhappy the words of each review since the training period sound."""
-    reviews = Models.from_folder(spark, data_dir).stg_reviews
-    return _train_and_score(low_review, low_review.review_examples(reviews))
+    return _train_and_score("low_review", Models.from_folder(spark, data_dir))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each product without one, and for those held out to judge by."""
-    products = Models.from_folder(spark, data_dir).stg_products
-    return _train_and_score(product_category, product_category.product_examples(products))
+    return _train_and_score("product_category", Models.from_folder(spark, data_dir))
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +72,7 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _review_topics(models: Models) -> DataFrame:
-    return _train_and_score(topics, topics.review_documents(models.stg_reviews))
+    return _train_and_score("review_topic", models)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

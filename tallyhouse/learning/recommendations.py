@@ -79,7 +79,10 @@ def backtest(past: DataFrame, future: DataFrame) -> DataFrame:
     """
     shelves = learn_shelves(past)
     returning = split_join(past, future.select(PERSON).distinct(), PERSON)
-    methods = {"favourite_category": shelves, "best_sellers": shelves.where(f"shelf = {SHOP_SHELF}")}
+    methods = {
+        "favourite_category": shelves,
+        "best_sellers": shelves.where(f"shelf = {SHOP_SHELF}"),
+    }
     suggested = union_all(
         recommend(returning, offered).withColumn("method", F.lit(method))
         for method, offered in methods.items()

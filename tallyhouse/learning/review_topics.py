@@ -1,70 +1,90 @@
-"""Discover the recurring themes of review messages, by latent Dirichlet allocation."""
+"""Discover the recurring themes of review messages, to explain good and bad scores.
+
+A topic is a group of words that reviews tend to use together. Finding them takes two passes over
+the reviews, one for the vocabulary and one to count which words share a review, and no scores. On
+texts this short, latent Dirichlet allocation needs many more passes and still mixes up complaints
+about delays with those about defects.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.reviews import HAS_LOW_SCORE, HAS_VALID_SCORE
-from tallyhouse.functions.text import plain_word, words
-from tallyhouse.learning.common import SEED, fit_and_store
+from tallyhouse.functions.text import plain_word, quoted_list, words
+from tallyhouse.learning.word_groups import BACKGROUND, group_words
 from tallyhouse.operators.joins import split_join
+from tallyhouse.session import summary_frame
+from tallyhouse.sources.parquet import write_parquet
 
-TOPICS = 6
+MAX_TOPICS = 12
 TERMS_PER_TOPIC = 8
-VOCABULARY_SIZE = 20_000
 
-# Online learning takes this many steps, which add up to one pass over the messages. Few messages
-# are passed over more often, so that no step has too little to learn from.
-LEARNING_STEPS = 20
-MIN_MESSAGES_PER_STEP = 2_000
+# Topics are made of the commonest words. Every counting task hands in a 4 MB table of all pairs of
+# them, so the number of those tasks is limited as well.
+VOCABULARY_SIZE = 1_000
+COUNTING_TASKS = 8_000
+
+MODEL_COLUMNS = "topic_id int, words array<string>, weight double"
+
+
+class Topic(NamedTuple):
+    """A topic's ``words``, commonest first. The rarer they are, the more ``weight`` each has."""
+
+    topic_id: int
+    words: Sequence[str]
+    weight: float
 
 
 def review_documents(stg_reviews: DataFrame) -> DataFrame:
-    """The reviews that say something, each with the set of its meaningful ``words``."""
-    stop_words = {plain_word(w) for w in StopWordsRemover.loadDefaultStopWords("portuguese")}
+    """The reviews that have a title or a message, each with the set of its ``words``."""
     texts = ["review_comment_title", "review_comment_message"]
-    return (
-        stg_reviews.dropna(how="all", subset=texts)
-        .withColumn("words", F.array_distinct(words(*texts)))
-        .selectExpr(
-            "review_id",
-            "order_id",
-            f"if({HAS_VALID_SCORE}, review_score, NULL) AS review_score",
-            f"filter(words, word -> word NOT IN {tuple(sorted(stop_words))}) AS words",
-        )
-        .where("size(words) > 0")
+    return stg_reviews.where(F.concat_ws("", *texts).rlike(r"\p{L}")).select(
+        "review_id",
+        "order_id",
+        F.expr(f"if({HAS_VALID_SCORE}, review_score, NULL) AS review_score"),
+        F.array_distinct(words(*texts)).alias("words"),
     )
 
 
-def train(documents: DataFrame, model_folder: str, topics: int = TOPICS) -> None:
-    """Learn the vocabulary and the topics."""
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    least_share = MIN_MESSAGES_PER_STEP / max(documents.count(), MIN_MESSAGES_PER_STEP)
-    lda = LDA(
-        k=topics,
-        maxIter=LEARNING_STEPS,
-        subsamplingRate=max(1 / LEARNING_STEPS, least_share),
-        learningOffset=1,
-        seed=SEED,
-    )
-    fit_and_store(Pipeline(stages=[counts, lda]), documents, model_folder)
+def train(documents: DataFrame, model_folder: str, topics: int = MAX_TOPICS) -> None:
+    """Find at most so many ``topics``, and store them as a table, the most used first."""
+    usage = _vocabulary(documents)
+    members: dict[int, list[str]] = {}
+    if usage:
+        groups = group_words(_shared_reviews(documents, list(usage)), topics)
+        for word, group in zip(usage, groups, strict=True):
+            if group != BACKGROUND:
+                members.setdefault(group, []).append(word)
+
+    def weight(topic_words: list[str]) -> float:
+        return math.log1p(sum(usage.values()) / sum(map(usage.get, topic_words)))
+
+    found = [
+        Topic(number, topic_words, weight(topic_words))
+        for number, topic_words in enumerate(sorted(members.values(), key=weight), start=1)
+    ]
+    model = summary_frame(documents.sparkSession, found, MODEL_COLUMNS)
+    write_parquet(model.coalesce(1), model_folder)
 
 
 def score(documents: DataFrame, model_folder: str) -> DataFrame:
-    """Give every review its strongest topic, with the terms that set that topic apart."""
-    model = PipelineModel.load(model_folder)
-    weights = vector_to_array(F.col("topicDistribution"))
-    topic = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
-    return (
-        model.transform(documents)
-        .select("review_id", "order_id", "review_score", topic.alias("topic_id"))
-        .withColumn("top_terms", F.lit(_topic_terms(model))[F.col("topic_id")])
+    """Give every review the topic whose words weigh most in it; topic 0 if it has none of them."""
+    model = documents.sparkSession.read.schema(MODEL_COLUMNS).parquet(model_folder)
+    candidates = [_candidate(Topic(*row)) for row in model.collect()]
+    no_topic = F.expr(f"struct(0D AS misfit, {BACKGROUND} AS topic_id, '' AS top_terms)")
+    best = F.array_min(F.array(no_topic, *candidates))
+    return documents.withColumn("best", best).select(
+        "review_id", "order_id", "review_score", "best.topic_id", "best.top_terms"
     )
 
 
@@ -84,11 +104,32 @@ def summarize_by(scored: DataFrame, order_lines: DataFrame, group: str) -> DataF
     )
 
 
-def _topic_terms(model: PipelineModel) -> list[str]:
-    """Name each topic by the words that it uses most beyond their use in all reviews."""
-    counts, lda = model.stages
-    usage = lda.topicsMatrix().toArray().T
-    in_topic = usage / usage.sum(axis=1, keepdims=True)
-    overall = usage.sum(axis=0) / usage.sum()
-    ranking = np.argsort(-in_topic * np.log(in_topic / overall), axis=1)[:, :TERMS_PER_TOPIC]
-    return [", ".join(terms) for terms in np.array(counts.vocabulary)[ranking]]
+def _vocabulary(documents: DataFrame) -> dict[str, int]:
+    """Return the commonest meaningful words, in that order, with their numbers of reviews."""
+    stop_words = map(plain_word, StopWordsRemover.loadDefaultStopWords("portuguese"))
+    commonest = (
+        documents.select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.expr("count(*) AS reviews"))
+        .where(f"reviews > 1 AND word NOT IN ({quoted_list(stop_words)})")
+        .orderBy(F.desc("reviews"), "word")
+    )
+    return dict(commonest.take(VOCABULARY_SIZE))
+
+
+def _shared_reviews(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
+    """Count the reviews that each two words share, a long review counting for less."""
+    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+    scale = Normalizer(inputCol="counts", outputCol="scaled")
+    vectors = scale.transform(counts.transform(documents)).select("scaled").coalesce(COUNTING_TASKS)
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
+
+
+def _candidate(topic: Topic) -> Column:
+    """Rate a topic for a review. The lowest ``misfit`` wins, and of equal ones the lowest id."""
+    mentions = F.expr(f"size(filter(words, word -> word IN ({quoted_list(topic.words)})))")
+    return F.struct(
+        (-mentions * topic.weight).alias("misfit"),
+        F.lit(topic.topic_id).alias("topic_id"),
+        F.lit(", ".join(topic.words[:TERMS_PER_TOPIC])).alias("top_terms"),
+    )

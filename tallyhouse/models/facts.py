@@ -13,10 +13,28 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import MONEY
 from tallyhouse.functions.keys import foreign_key, surrogate_key
 from tallyhouse.models.dimensions import Calendar
-from tallyhouse.models.intermediate import delivery_days
 from tallyhouse.operators.joins import split_join
 
 
+def order_headers(int_orders_metrics: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """What the three facts take from an order, once for each row of its customer.
+
+    An order without a customer stays, as the item fact needs its delivery time, but with a null
+    ``has_customer``.
+    """
+    customers = stg_customers.select(
+        "customer_id", "customer_unique_id", F.lit(True).alias("has_customer")
+    )
+    return split_join(int_orders_metrics, customers, "customer_id", "left").select(
+        "order_id",
+        "has_customer",
+        foreign_key("customer_unique_id").alias("customer_sk"),
+        "order_status",
+        "order_purchase_timestamp",
+        "delivery_days",
+    )
+
+
 def payments_per_order(stg_order_payments: DataFrame) -> DataFrame:
     """Total each order's payments; null if none of them has a value."""
     return stg_order_payments.groupBy("order_id").agg(
@@ -24,20 +42,12 @@ def payments_per_order(stg_order_payments: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders(
-    int_orders: DataFrame, stg_order_payments: DataFrame, calendar: Calendar
-) -> DataFrame:
+def fct_orders(headers: DataFrame, stg_order_payments: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per order with a customer: its keys, status, amount paid and delivery time."""
-    orders = int_orders.select(
-        "order_id",
-        "order_status",
-        "customer_unique_id",
-        "order_purchase_timestamp",
-        delivery_days(),
-    )
-    return split_join(orders, payments_per_order(stg_order_payments), "order_id", "left").select(
+    paid = payments_per_order(stg_order_payments)
+    return split_join(headers.where("has_customer"), paid, "order_id", "left").select(
         surrogate_key("order_id").alias("order_sk"),
-        foreign_key("customer_unique_id").alias("customer_sk"),
+        "customer_sk",
         calendar.date_key("order_purchase_timestamp").alias("date_sk"),
         "order_id",
         "order_status",
@@ -48,27 +58,23 @@ def fct_orders(
 
 def fct_order_items(
     stg_order_items: DataFrame,
-    int_orders_metrics: DataFrame,
-    stg_customers: DataFrame,
+    headers: DataFrame,
     dim_products: DataFrame,
     dim_sellers: DataFrame,
     calendar: Calendar,
 ) -> DataFrame:
     """One row per unit sold. An unknown order, person, product or seller leaves its key null."""
-    orders = split_join(int_orders_metrics, stg_customers, "customer_id", "left").select(
-        "order_id", "customer_unique_id", "delivery_days"
-    )
     # With orders last, the rows are narrow until then, and each order's units end up side by side:
     # they compress well, and later counts of orders are mostly done before their shuffle.
     items = (
         stg_order_items.transform(split_join, dim_sellers, "seller_id", "left")
         .transform(split_join, dim_products, "product_id", "left")
-        .transform(split_join, orders, "order_id", "left")
+        .transform(split_join, headers, "order_id", "left")
     )
     return items.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_sk"),
         surrogate_key("order_id").alias("order_sk"),
-        foreign_key("customer_unique_id").alias("customer_sk"),
+        "customer_sk",
         "product_sk",
         "seller_sk",
         calendar.date_key("shipping_limit_date").alias("date_sk"),
@@ -80,13 +86,13 @@ def fct_order_items(
     )
 
 
-def fct_order_payments(stg_order_payments: DataFrame, int_orders: DataFrame) -> DataFrame:
+def fct_order_payments(stg_order_payments: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per payment that can be traced to a person."""
-    payers = int_orders.where("customer_unique_id IS NOT NULL")
+    payers = headers.where("customer_sk IS NOT NULL")
     return split_join(stg_order_payments, payers, "order_id").select(
         surrogate_key("order_id", "payment_sequential").alias("order_payment_sk"),
         surrogate_key("order_id").alias("order_sk"),
-        foreign_key("customer_unique_id").alias("customer_sk"),
+        "customer_sk",
         "payment_type",
         "payment_installments",
         "payment_value",

@@ -92,16 +92,19 @@ class Models:
     def dim_geolocations(self) -> DataFrame:
         return dimensions.dim_geolocations(self.stg_geolocations)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        return facts.order_headers(self.int_orders_metrics, self.stg_customers)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return facts.fct_orders(self.int_orders, self.stg_order_payments, self.calendar)
+        return facts.fct_orders(self.order_headers, self.stg_order_payments, self.calendar)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return facts.fct_order_items(
             self.stg_order_items,
-            self.int_orders_metrics,
-            self.stg_customers,
+            self.order_headers,
             self.dim_products,
             self.dim_sellers,
             self.calendar,
@@ -109,7 +112,7 @@ class Models:
 
     @cached_property
     def fct_order_payments(self) -> DataFrame:
-        return facts.fct_order_payments(self.stg_order_payments, self.int_orders)
+        return facts.fct_order_payments(self.stg_order_payments, self.order_headers)
 
     @cached_property
     def mart_orders(self) -> DataFrame:

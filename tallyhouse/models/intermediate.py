@@ -1,12 +1,11 @@
-"""Business rules on orders that several facts share.
+"""Business rules on orders that facts and analyses share.
 
 Each model is SQL with its inputs in braces, filled in with DataFrames or with catalog names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.times import days_between_sql
 
@@ -27,11 +26,6 @@ INTERMEDIATE_MODELS = {
 }
 
 
-def delivery_days() -> Column:
-    """Return the fractional days from approval to delivery of a row with an order's times."""
-    return F.expr(f"{DELIVERY_DAYS} AS delivery_days")
-
-
 def int_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
     """Attach to each order the person who placed it; orders without a customer vanish."""
     return stg_orders.sparkSession.sql(
@@ -40,5 +34,5 @@ def int_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
 
 
 def int_orders_metrics(stg_orders: DataFrame) -> DataFrame:
-    """Add ``delivery_days`` to every staged order."""
-    return stg_orders.select("*", delivery_days())
+    """Add to every staged order its fractional ``delivery_days`` from approval to delivery."""
+    return stg_orders.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_days")

@@ -70,19 +70,24 @@ def _shortcut(edges: DataFrame, seed: int) -> DataFrame:
     tail of passes that a graph needs when it is already small.
     """
 
+    def lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+        """Hang the higher end of each link under the lower one, until no link joins two trees."""
+        root = np.arange(node_count)
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        return root
+
     def link_to_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in map(pa.Table.from_batches, batched(batches, BATCHES_AT_ONCE)):
             ends = pa.chunked_array(held["a"].chunks + held["b"].chunks)
             by_hash = np.argsort(np.concatenate([held["hash_a"], held["hash_b"]]))
             nodes = ends.take(by_hash).unique()
             a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-            root = np.arange(len(nodes))
-            while (a != b).any():
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root != root[root]).any():
-                    root = root[root]
-                a, b = root[a], root[b]
-            yield pa.record_batch([nodes, nodes.take(root)], ["a", "b"])
+            roots = nodes.take(lowest_reachable(a, b, len(nodes)))
+            yield pa.record_batch([nodes, roots], ["a", "b"])
 
     hashed = edges.selectExpr("*", *[f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"])
     return hashed.mapInArrow(link_to_roots, edges.schema)

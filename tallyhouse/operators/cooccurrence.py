@@ -63,9 +63,9 @@ class Baskets:
             "withheld-items",
         )
         prefixes = split_join(self._in_large, withheld, "item").where("basket != largest.basket")
-        blocks = self._ordinary.selectExpr("items AS guests", "items AS hosts", "true AS same_block")
+        whole = self._ordinary.selectExpr("items AS guests", "items AS hosts", "true AS same_block")
         meetings = (
-            blocks.unionByName(self._block_pairs(prefixes.select("basket", "item")))
+            whole.unionByName(self._block_pairs(prefixes.select("basket", "item")))
             .withColumn("guest", F.explode("guests"))
             .withColumn("host", F.explode("hosts"))
             .where("guest < host OR NOT same_block")

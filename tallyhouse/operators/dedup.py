@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ def first_row(columns: Sequence[str], order_by: Sequence[str], nullable: bool =
     """Aggregate a group to a struct of its first row by ``order_by``, ascending, nulls last.
 
     The struct holds ``columns`` and ``order_by``. Ties fall to ``columns``, so the choice never
-    depends on the order of the input. It is smaller if ``order_by`` is known not to be ``nullable``.
+    depends on the order of the input. It is smaller if ``order_by`` is not ``nullable``.
     """
     ordering = [f"{c} IS NULL AS _no_{c}, {c}" if nullable else c for c in order_by]
     rest = [column for column in columns if column not in order_by]
@@ -39,3 +41,17 @@ def unambiguous(rows: DataFrame, key: str) -> DataFrame:
         .where("_rows = 1")
         .select(*rows.columns)
     )
+
+
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch, without a shuffle; other copies remain.
+
+    Streaming deduplication has no map-side step, and sends every copy of a key to one task. Put
+    before it, this lets through only one in thousands of a flood of copies.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_copies, rows.schema)

@@ -15,26 +15,26 @@ from tallyhouse.operators.unions import union_all
 from tallyhouse.quality.casts import require_readable
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import MARTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The tables of a step are written side by side, and read those of earlier steps from storage.
-BUILD_STEPS = (
-    (
-        "dim_date",
-        "dim_customers",
-        "dim_products",
-        "dim_sellers",
-        "dim_geolocations",
-        "dim_reviews",
-        "fct_orders",
-        "fct_order_payments",
-    ),
-    ("fct_order_items", "mart_orders"),
-    ("mart_sales_performance", "rpt_cancel_rate", "rpt_delivery_by_state", "rpt_order_status"),
+DIMENSIONS = (
+    "dim_date",
+    "dim_customers",
+    "dim_products",
+    "dim_sellers",
+    "dim_geolocations",
+    "dim_reviews",
 )
-MART_TABLES = tuple(name for step in BUILD_STEPS for name in step)
+FACTS = ("fct_orders", "fct_order_items", "fct_order_payments")
+WIDE_MARTS = ("mart_orders", "mart_sales_performance")
+REPORTS = ("rpt_cancel_rate", "rpt_delivery_by_state", "rpt_order_status")
+
+# The tables of a step are written side by side, and read those of earlier steps from storage.
+BUILD_STEPS = (DIMENSIONS, FACTS, WIDE_MARTS, REPORTS)
+MART_TABLES = DIMENSIONS + FACTS + WIDE_MARTS + REPORTS
 
 AMOUNT_COLUMNS = ("payment_value", "price")
 
@@ -76,17 +76,26 @@ def build_tables(
         raise ValueError(f"not warehouse tables: {', '.join(sorted(unknown))}")
     notes = {"run_date": run_date and run_date.isoformat(), "build_id": build_id}
 
-    def store(name: str) -> None:
+    pending = set(names)
+    for name in names:
         table = warehouse.table(MARTS, name)
         if build_id is not None and table.exists() and table.current().notes == notes:
             logger.info("%s is kept from the earlier attempt at %s", name, build_id)
-        else:
-            version = table.replace(models[name], **notes)
-            logger.info("stored %d rows in %s", version.rows, name)
-        models.use(name, table.read())
+            models.use(name, table.read())
+            pending.discard(name)
+
+    def store(name: str) -> None:
+        table = warehouse.table(MARTS, name)
+        version = table.replace(models[name], **notes)
+        logger.info("stored %d rows in %s", version.rows, name)
+        models.use(name, table.read(version))
 
     for step in BUILD_STEPS:
-        concurrently(warehouse.spark, store, [name for name in step if name in names])
+        due = [name for name in step if name in pending]
+        if step == FACTS and len(due) > 1:
+            # Orders are parsed and joined to their customers once, not once for every fact.
+            models.use("order_headers", materialize(models.order_headers, "order-headers"))
+        concurrently(warehouse.spark, store, due)
 
 
 def control_totals(warehouse: Warehouse, names: Collection[str] = MART_TABLES) -> DataFrame:

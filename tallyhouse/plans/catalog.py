@@ -17,6 +17,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import RAW_SCHEMAS, SOURCE_SCHEMAS
 from tallyhouse.sources.table import no_rows_sql
 from tallyhouse.sources.warehouse import (
+    ANALYTICS,
     AUDIT,
     INTERMEDIATE,
     MARTS,
@@ -37,7 +38,7 @@ class Catalog:
     def register_all(self, sources: Sources | None = None) -> None:
         """Create or refresh every view. ``sources`` defaults to the warehouse's own raw layer."""
         self.register_models(sources or self.warehouse)
-        self.register_tables([MARTS, AUDIT])
+        self.register_tables([MARTS, ANALYTICS, AUDIT])
 
     def register_models(self, sources: Sources) -> None:
         """Create the views of the source tables and of the staging and intermediate models."""
@@ -62,7 +63,10 @@ class Catalog:
         )
         staged = {name: self.view_name(STAGING, name) for name in STAGING_MODELS}
         self._create_views(
-            {(INTERMEDIATE, name): sql.format(**staged) for name, sql in INTERMEDIATE_MODELS.items()}
+            {
+                (INTERMEDIATE, name): query.format(**staged)
+                for name, query in INTERMEDIATE_MODELS.items()
+            }
         )
 
     def register_tables(self, namespaces: Iterable[str]) -> None:

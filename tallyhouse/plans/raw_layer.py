@@ -45,7 +45,10 @@ def load_changes(warehouse: Warehouse) -> DataFrame:
     return (
         compared.join(loads, ["table_name", "load"])
         .groupBy(*load_columns, "field_values")
-        .agg(F.expr("count_if(version = load) AS now"), F.expr("count_if(version < load) AS before"))
+        .agg(
+            F.expr("count_if(version = load) AS now"),
+            F.expr("count_if(version < load) AS before"),
+        )
         .groupBy(*load_columns)
         .agg(
             F.expr("sum(greatest(now - before, 0)) AS added_rows"),

@@ -64,5 +64,10 @@ def unreadable_values(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def quarantine_name(raw_table: str) -> str:
+    """Return the name of the audit table that holds a raw table's rows with unreadable values."""
+    return f"unreadable_{raw_table}"
+
+
 def _quarantine_table(warehouse: Warehouse, raw_table: str) -> Table:
-    return warehouse.table(AUDIT, f"unreadable_{raw_table}")
+    return warehouse.table(AUDIT, quarantine_name(raw_table))

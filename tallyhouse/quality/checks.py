@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted_list
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -83,6 +85,5 @@ def unique_combination(model: str, *columns: str) -> Check:
 
 def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
     """The column may hold only the given texts, spelled exactly so. Null passes."""
-    quoted = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    outside = f"{column} NOT IN ({', '.join(quoted)})"
+    outside = f"{column} NOT IN ({quoted_list(values)})"
     return ValueCheck("accepted_values", model, column, (column,), outside, allowed=0)

@@ -22,6 +22,11 @@ class Relationship(NamedTuple):
     column: str
     parent: str
 
+    @property
+    def audit_table(self) -> str:
+        """The name of the table that holds the orphaned values."""
+        return f"relationships_{self.child}_{self.column}"
+
 
 RELATIONSHIPS = (
     Relationship("fct_order_items", "customer_sk", "dim_customers"),
@@ -67,7 +72,7 @@ def check_relationships(
                 F.expr(f"every(is_child AND {column} IS NOT NULL) AS fails"),
             )
         )
-        table = warehouse.table(AUDIT, f"relationships_{child}_{column}")
+        table = warehouse.table(AUDIT, relationship.audit_table)
         totals = ["sum(n_records)", "sum(if(fails, n_records, 0))", "count_if(fails)"]
         return *relationship, *_store_failures(values, table, totals)
 
@@ -93,7 +98,7 @@ def check_grain(
         )
         row_count, null_keys, distinct_keys, repeated_keys = _store_failures(
             values,
-            warehouse.table(AUDIT, f"grain_{model}_{key}"),
+            warehouse.table(AUDIT, grain_audit_table(model, key)),
             [
                 "sum(n_records)",
                 f"sum(if({key} IS NULL, n_records, 0))",
@@ -112,6 +117,11 @@ def check_grain(
     )
 
 
+def grain_audit_table(model: str, key: str) -> str:
+    """Return the name of the table that holds a model's null and repeated keys."""
+    return f"grain_{model}_{key}"
+
+
 def _store_failures(values: DataFrame, table: Table, totals: list[str]) -> list[int]:
     """Store the rows marked ``fails``, and take SQL ``totals`` over all rows in the same pass."""
     observed = Observation()

@@ -9,6 +9,8 @@ from tallyhouse.quality.suite import KPI_CHECKS
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.warehouse import Warehouse
 
+RESULT_COLUMNS = "kpi string, check_kind string, kpi_value double, status string"
+
 
 def check_kpis(sales_kpis: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Run the declared checks on the one row of figures, giving each with the value it saw."""
@@ -20,4 +22,4 @@ def check_kpis(sales_kpis: DataFrame, warehouse: Warehouse) -> DataFrame:
         kpi = result.check.column
         value = None if figures[kpi] is None else float(figures[kpi])
         rows.append((kpi, result.check.kind, value, result.status))
-    return summary_frame(spark, rows, "kpi string, check_kind string, kpi_value double, status string")
+    return summary_frame(spark, rows, RESULT_COLUMNS)

@@ -43,8 +43,13 @@ def status_of(failures: int) -> str:
     return "fail" if failures else "pass"
 
 
-def run_checks(models: Models, warehouse: Warehouse, checks: Iterable[Check]) -> list[CheckResult]:
-    """Run the checks, replacing their audit tables and the table of results.
+def run_checks(
+    models: Models,
+    warehouse: Warehouse,
+    checks: Iterable[Check],
+    results_table: str = CHECK_RESULTS,
+) -> list[CheckResult]:
+    """Run the checks, replacing their audit tables and the ``results_table`` that sums them up.
 
     A failing check stops nothing and changes no data; what follows is up to the caller.
     """
@@ -59,7 +64,7 @@ def run_checks(models: Models, warehouse: Warehouse, checks: Iterable[Check]) ->
     rows = [(r.check.kind, r.check.model, r.check.column, r.failures, r.status) for r in results]
     failed_checks = sum(result.failures > 0 for result in results)
     summary = summary_frame(warehouse.spark, rows, RESULT_COLUMNS).coalesce(1)
-    warehouse.table(AUDIT, CHECK_RESULTS).replace(summary, failed_checks=failed_checks)
+    warehouse.table(AUDIT, results_table).replace(summary, failed_checks=failed_checks)
     logger.info("%d of %d checks failed", failed_checks, len(results))
     return results
 
@@ -89,6 +94,7 @@ def audit_model(
         table, found = warehouse.table(AUDIT, check.name), failures[check.name]
         parts = [table.adopt_part(f"{folder}/check_name={check.name}", found)] if found else []
         table.publish(grouped.get(check, rows).schema, parts, {})
+    warehouse.files.delete(folder)
     return [CheckResult(check, failures[check.name]) for check in checks]
 
 

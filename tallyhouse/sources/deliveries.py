@@ -6,6 +6,7 @@ many files, each with a header.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -18,16 +19,21 @@ from tallyhouse.sources.filesystem import FileSystem
 EXTRACT_ENDING = ".csv"
 EXTRACT_MARKER = "_dataset"
 
+# A larger file is read in splits, by many tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Small files are packed until a task has this much to read, so that the raw table has fewer.
+MIN_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Extract:
-    """What was delivered for one table: where it lies, and in how many files."""
+    """What was delivered for one table: where it lies, in how many files, and how large it is."""
 
     table_name: str
     paths: tuple[str, ...]
     files: int
+    total_bytes: int
 
 
 def table_name_of(extract_name: str) -> str:
@@ -44,7 +50,12 @@ def find_extracts(spark: SparkSession, folder: str) -> list[Extract]:
     for name in storage.names(folder, f"*{EXTRACT_ENDING}"):
         paths[table_name_of(name)].append(f"{folder}/{name}")
     return [
-        Extract(table_name, tuple(found), sum(map(storage.count_files, found)))
+        Extract(
+            table_name,
+            tuple(found),
+            files=sum(map(storage.count_files, found)),
+            total_bytes=sum(map(storage.total_bytes, found)),
+        )
         for table_name, found in sorted(paths.items())
     ]
 
@@ -55,8 +66,10 @@ def read_records(
     """Return the data records of an extract: small files read whole, large ones in splits."""
     paths, is_large = list(extract.paths), f"_metadata.file_size > {max_whole_file_bytes}"
     files = spark.read.load(paths, "binaryFile")
-    records = records_of_texts(files.where(f"NOT {is_large}").selectExpr("string(content) AS text"))
-    if files.where(is_large).isEmpty():
+    texts = files.where(f"NOT {is_large}").selectExpr("string(content) AS text")
+    tasks = max(1, math.ceil(extract.total_bytes / MIN_BYTES_PER_TASK))
+    records = records_of_texts(texts.coalesce(tasks))
+    if extract.total_bytes <= max_whole_file_bytes or files.where(is_large).isEmpty():
         return records
     lines = spark.read.text(paths, lineSep="\n").where(is_large)
     return records.unionByName(records_of_lines(lines))

@@ -41,6 +41,10 @@ class FileSystem:
             return 1
         return len(self._fs.listStatus(self._path(path), self._glob(VISIBLE)))
 
+    def total_bytes(self, path: str) -> int:
+        """Return the size of a file, or of all files in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:

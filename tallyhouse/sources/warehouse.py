@@ -19,9 +19,10 @@ RAW = "raw"
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
 MARTS = "marts"
+ANALYTICS = "analytics"
 AUDIT = "audit"
 STREAMING = "streaming"
-STORED_NAMESPACES = (RAW, MARTS, AUDIT, STREAMING)
+STORED_NAMESPACES = (RAW, MARTS, ANALYTICS, AUDIT, STREAMING)
 
 
 def source_namespace(name: str) -> str:

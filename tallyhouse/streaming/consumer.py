@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import LANDED_EVENTS
 from tallyhouse.sources.warehouse import AUDIT, Warehouse
 from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
@@ -39,11 +40,12 @@ class EventConsumer(StreamJob):
         self.quarantine = warehouse.table(AUDIT, QUARANTINE)
 
     def declare(self) -> None:
+        """Create the landing table and the quarantine."""
         super().declare()
         self.quarantine.declare(QUARANTINE_COLUMNS)
 
     def feed(self, messages: DataFrame) -> DataFrame:
-        # Invalid messages take the same way, known by their position, so each is decoded only once.
+        """Pass on new events and, known by their position, invalid messages, in one decoding."""
         identified = decode(messages).withColumns(
             {
                 "identity": F.expr(
@@ -52,17 +54,22 @@ class EventConsumer(StreamJob):
                 "payload": F.expr("if(reason IS NULL, NULL, payload)"),
             }
         )
-        return first_arrivals(identified, "identity", [*EVENT_FIELDS, *POSITION, "reason", "payload"])
+        columns = [*EVENT_FIELDS, *POSITION, "reason", "payload"]
+        return first_arrivals(identified, "identity", columns)
 
     def store(self, batch: Batch) -> None:
+        """Insert the events into the landing table, and the other messages into the quarantine."""
         invalid = batch.rows.where("reason IS NOT NULL")
         if self.strict and (found := invalid.orderBy(*POSITION).first()):
             raise InvalidMessageError(
                 f"{found.reason} at partition {found.kafka_partition}, offset {found.kafka_offset}"
             )
         events = batch.rows.where("reason IS NULL").withColumn("ingested_at", F.localtimestamp())
-        insert_absent(self.quarantine, batch, invalid, {column: column for column in POSITION})
-        insert_absent(self.table, batch, events, {"event_id": "lower(event_id)"})
+        inserts = [
+            (self.table, batch, events, {"event_id": "lower(event_id)"}),
+            (self.quarantine, batch, invalid, {column: column for column in POSITION}),
+        ]
+        concurrently(self.spark, lambda insert: insert_absent(*insert), inserts)
 
     def read_with_origin(self) -> DataFrame:
         """Return the landing table with ``is_new``: true for the rows that this group inserted."""

@@ -10,13 +10,13 @@ from tallyhouse.operators.joins import prefilter, split_join
 from tallyhouse.sources.warehouse import STREAMING, Warehouse
 from tallyhouse.streaming.events import DELIVERED, PLACED, new_events
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.sinks import Batch, append_batch
+from tallyhouse.streaming.sinks import Batch, append_batch, append_part
 
 MAX_DELIVERY_DAYS = 30
 
 MILESTONES = "delivery_milestones"
 MILESTONE_COLUMNS = (
-    "order_id string, is_placed boolean, event_id string, time timestamp_ntz, epoch_day int"
+    "order_id string, is_placed boolean, event_id string, time timestamp_ntz, period bigint"
 )
 
 
@@ -24,7 +24,8 @@ class DeliveryTimes(StreamJob):
     """Pairs each placed event with its order's delivered events of the following 30 days.
 
     Either side may come first and any time later, which rules out a join with a watermark. The
-    events wait in a table of milestones instead, of which a batch reads only the days near its own.
+    events wait in a table of milestones instead. Time is cut into periods of 30 days, so that a
+    milestone's partners lie in its own period or in the one beside it.
     """
 
     name = "delivery_times"
@@ -37,10 +38,12 @@ class DeliveryTimes(StreamJob):
         self.milestones = warehouse.table(STREAMING, MILESTONES)
 
     def declare(self) -> None:
+        """Create the tables of pairs and of milestones."""
         super().declare()
         self.milestones.declare(MILESTONE_COLUMNS)
 
     def feed(self, messages: DataFrame) -> DataFrame:
+        """Turn each new placed or delivered event with an order and a time into a milestone."""
         return (
             new_events(messages, ["event_id", "event_type", "order_id", "event_timestamp"])
             .where(F.col("event_type").isin(PLACED, DELIVERED))
@@ -50,39 +53,47 @@ class DeliveryTimes(StreamJob):
                 f"event_type = '{PLACED}' AS is_placed",
                 "event_id",
                 "event_timestamp AS time",
-                "unix_date(date(event_timestamp)) AS epoch_day",
+                f"floor(unix_date(date(event_timestamp)) / {MAX_DELIVERY_DAYS}) AS period",
             )
         )
 
     def store(self, batch: Batch) -> None:
-        # The milestones are published last: as long as they lack the batch, it can be done again.
-        if batch.is_in(self.milestones.current()):
+        """Store the new pairs, then the milestones: until those have a batch, it can be redone."""
+        base = self.milestones.current()
+        if batch.is_in(base):
             return
-        first_day, last_day = batch.rows.agg(F.min("epoch_day"), F.max("epoch_day")).first()
-        nearby = self.milestones.read().where(
-            F.col("epoch_day").between(first_day - MAX_DELIVERY_DAYS, last_day + MAX_DELIVERY_DAYS)
-        )
-        earlier = prefilter(nearby, batch.rows, ["order_id"], batch.size)
-        append_batch(self.table, batch, new_pairs(batch.rows, earlier))
-        append_batch(self.milestones, batch, batch.rows)
+        part = self.milestones.write_part(batch.rows, batch.stream_id)
+        arrived = self.milestones.read_parts([part], base.schema)
+
+        first, last = batch.rows.agg(F.min("period"), F.max("period")).first()
+        nearby = self.milestones.read(base).where(F.col("period").between(first - 1, last + 1))
+        earlier = prefilter(nearby, arrived, ["order_id"], batch.size)
+        append_batch(self.table, batch, new_pairs(arrived, earlier))
+        append_part(self.milestones, batch, part)
 
 
 def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Return, once each, the pairs of milestones of which at least one has just ``arrived``."""
+    """Return, once each, the pairs of milestones of which at least one has just ``arrived``.
+
+    The period is part of the join key, so a busy order's events meet only those near them in time.
+    """
+    seekers = arrived.withColumn(
+        "period", F.expr("explode(array(period, if(is_placed, period + 1, period - 1)))")
+    )
     # Two new milestones would find each other twice, so only the placed one looks among the new.
     partners = earlier.unionByName(arrived.where("NOT is_placed")).selectExpr(
-        "order_id", "NOT is_placed AS is_placed", "struct(event_id, time) AS partner"
+        "order_id", "period", "NOT is_placed AS is_placed", "struct(event_id, time) AS partner"
     )
     return (
-        split_join(arrived, partners, ["order_id", "is_placed"])
+        split_join(seekers, partners, ["order_id", "period", "is_placed"])
         .selectExpr(
             "order_id",
             "if(is_placed, struct(event_id, time), partner) AS placed",
             "if(is_placed, partner, struct(event_id, time)) AS delivered",
         )
         .select(
-            F.expr("placed.event_id AS placed_event_id"),
-            F.expr("delivered.event_id AS delivered_event_id"),
+            F.col("placed.event_id").alias("placed_event_id"),
+            F.col("delivered.event_id").alias("delivered_event_id"),
             "order_id",
             days_between("placed.time", "delivered.time").alias("days_to_deliver"),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import epoch_micros
+from tallyhouse.operators.dedup import drop_nearby_copies
 from tallyhouse.sources.schemas import LANDED_EVENTS, TOPIC_MESSAGES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.decoding import valid_messages
@@ -33,9 +34,11 @@ class RecentEvents(StreamJob):
         self.horizon_micros = horizon // timedelta(microseconds=1)
 
     def feed(self, messages: DataFrame) -> DataFrame:
+        """Pass on the unseen events and, for finding stragglers, the undecoded messages."""
         timed = messages.withColumn("broker_micros", epoch_micros("appended_at"))
+        events = valid_messages(timed).select(*self.columns.names, "broker_micros")
         passed = (
-            valid_messages(timed)
+            drop_nearby_copies(events, "event_id")
             .withColumn("broker_time", F.timestamp_micros("broker_micros"))
             .withWatermark("broker_time", f"{self.horizon_micros} microseconds")
             .dropDuplicatesWithinWatermark(["event_id"])
@@ -44,6 +47,7 @@ class RecentEvents(StreamJob):
         return passed.unionByName(timed, allowMissingColumns=True)
 
     def store(self, batch: Batch) -> None:
+        """Append the unseen events and the stragglers, and note how far broker time has come."""
         passed = batch.rows.where("event_id IS NOT NULL").select(*self.columns.names)
         earliest, latest = batch.rows.agg(F.min("broker_micros"), F.max("broker_micros")).first()
         latest_before = self.table.current().notes.get("latest_micros", earliest)
@@ -56,7 +60,7 @@ class RecentEvents(StreamJob):
 
 
 def copies_passed(messages: DataFrame, passed: DataFrame) -> DataFrame:
-    """For each event passed on, count its valid ``messages`` and the ``copies`` that got through."""
+    """For each event passed on, count its valid ``messages`` and the ``copies`` let through."""
     return (
         valid_messages(messages)
         .selectExpr("event_id", "false AS is_copy")

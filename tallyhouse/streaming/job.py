@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.table import no_rows_sql
 from tallyhouse.sources.warehouse import STREAMING, Warehouse
 from tallyhouse.streaming.sinks import Batch
@@ -32,6 +33,9 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# A batch is stored by one task per this many rows, so that a small one doesn't become many files.
+MIN_ROWS_PER_TASK = 25_000
+
 
 class StreamJob(ABC):
     """Keeps the table ``streaming/<name>`` up to date from a topic.
@@ -87,8 +91,11 @@ class StreamJob(ABC):
         return self.read()
 
     def _settings(self) -> dict[str, object]:
-        state_stores = self.spark.sparkContext.defaultParallelism
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": state_stores}
+        if not is_local(self.spark):
+            return dict(STATE_SETTINGS)
+        # Every shuffle partition is a state store, and one machine needs only one for each core.
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
         return settings | LOCAL_DISK_SETTINGS if self.checkpoint.startswith("file:") else settings
 
     def _handle(self, rows: DataFrame, number: int) -> None:
@@ -96,7 +103,8 @@ class StreamJob(ABC):
         try:
             # Counting runs the whole batch, which the state store needs even for a repeated one.
             if size := rows.count():
-                self.store(Batch(self._adaptive(rows), size, self._stream_id(), number))
+                packed = self._adaptive(rows).coalesce(math.ceil(size / MIN_ROWS_PER_TASK))
+                self.store(Batch(packed, size, self._stream_id(), number))
         finally:
             rows.unpersist()
 

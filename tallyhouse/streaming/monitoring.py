@@ -83,7 +83,8 @@ def batch_stream_reconciliation(
     streamed = (
         event_history(landed_events, messages, columns)
         .where("order_id IS NOT NULL")
-        .withColumns({"lacks_value": F.isnull("total_value"), "age": -epoch_micros("event_timestamp")})
+        .withColumn("lacks_value", F.isnull("total_value"))
+        .withColumn("age", -epoch_micros("event_timestamp"))
         .groupBy("order_id")
         .agg(F.expr("count(*) AS events"), latest_valued["total_value"].alias("stream_value"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted_list
 from tallyhouse.sources.table import Version
 from tallyhouse.streaming.events import DELIVERED, LIFECYCLE, PLACED, SHIPPED
 from tallyhouse.streaming.sinks import Batch
@@ -17,15 +18,16 @@ EVENT_STATUSES = ("created", "shipped", "delivered")
 FINAL_STATUSES = ("delivered", "canceled")
 
 
+def _steps(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type").isin(*LIFECYCLE) & F.col("order_id").isNotNull())
+
+
 def _timed_steps(events: DataFrame) -> DataFrame:
-    return events.where(
-        f"event_type IN {LIFECYCLE} AND order_id IS NOT NULL AND event_timestamp IS NOT NULL"
-    )
+    return _steps(events).where("event_timestamp IS NOT NULL")
 
 
 def _time_if(*event_types: str) -> str:
-    listed = ", ".join(f"'{event_type}'" for event_type in event_types)
-    return f"if(event_type IN ({listed}), event_timestamp, NULL)"
+    return f"if(event_type IN ({quoted_list(event_types)}), event_timestamp, NULL)"
 
 
 class OrderState(RunningTotals):
@@ -128,17 +130,20 @@ class OrderStatus(RunningTotals):
         return self.table.publish(base.schema, [part], base.notes, base)
 
     def contributions(self, batch: Batch) -> DataFrame:
-        return batch.rows.where(f"event_type IN {LIFECYCLE} AND order_id IS NOT NULL").selectExpr(
+        return _steps(batch.rows).selectExpr(
             "order_id",
             "false AS in_batch",
             "string(NULL) AS batch_status",
-            f"int(array_position(array{LIFECYCLE}, event_type)) AS step",
+            f"int(array_position(array({quoted_list(LIFECYCLE)}), event_type)) AS step",
         )
 
     def read(self) -> DataFrame:
+        """Return each order's status now, and whether events have changed or added it."""
+        is_open = f"(batch_status IN ({quoted_list(FINAL_STATUSES)})) IS NOT TRUE"
         # Being placed is no news for an order that the build knows.
-        event_wins = f"NOT in_batch OR (step > 1 AND (batch_status IN {FINAL_STATUSES}) IS NOT TRUE)"
-        status = f"if({event_wins}, element_at(array{EVENT_STATUSES}, step), batch_status)"
+        event_wins = f"NOT in_batch OR (step > 1 AND {is_open})"
+        event_status = f"element_at(array({quoted_list(EVENT_STATUSES)}), step)"
+        status = f"if({event_wins}, {event_status}, batch_status)"
         orders = super().read().withColumn("order_status", F.expr(status))
         return orders.selectExpr(
             "order_id",

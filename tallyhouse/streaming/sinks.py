@@ -41,7 +41,8 @@ class Batch:
 
     def noted_on(self, version: Version) -> dict[str, Any]:
         """Return the version's notes with this batch recorded."""
-        return {**version.notes, "batches": {**stored_batches(version), self.stream_id: self.number}}
+        batches = {**stored_batches(version), self.stream_id: self.number}
+        return {**version.notes, "batches": batches}
 
 
 def stored_batches(version: Version) -> Mapping[str, int]:
@@ -50,12 +51,17 @@ def stored_batches(version: Version) -> Mapping[str, int]:
 
 
 def append_batch(table: Table, batch: Batch, rows: DataFrame, **notes: Any) -> None:
-    """Append the ``rows`` that a batch gave. Without rows or notes, no version is published."""
+    """Append the ``rows`` that a batch gave, unless the table has that batch already."""
     base = table.current()
-    if batch.is_in(base):
-        return
-    part = table.write_part(rows.select(*base.schema.names), batch.stream_id)
+    if not batch.is_in(base):
+        part = table.write_part(rows.select(*base.schema.names), batch.stream_id)
+        append_part(table, batch, part, **notes)
+
+
+def append_part(table: Table, batch: Batch, part: Part, **notes: Any) -> None:
+    """Publish the part that a batch wrote. Without rows or notes, the table stays as it is."""
     if part.rows or notes:
+        base = table.current()
         table.publish(base.schema, [*base.parts, part], batch.noted_on(base) | notes, base)
         _compact(table, batch.stream_id)
     table.discard_own_leftovers(READER_GRACE)

@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.cli import Exit, main
-from tallyhouse.sources.warehouse import MARTS
+from tallyhouse.plans.build import FACTS
+from tallyhouse.quality.audits import AUDITS
+from tallyhouse.quality.runner import last_failed_checks
+from tallyhouse.sources.warehouse import ANALYTICS, AUDIT, MARTS
 from tallyhouse.streaming.orders import OrderStatus
 from tests.support import assert_matches_definition, rows_of, write_files
 
@@ -70,3 +73,35 @@ def test_every_query_is_listed_with_one_line_about_it(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert "stg_product_category: The English names of product categories." in lines
     assert all(": " in line and line.endswith(".") for line in lines)
+
+
+def test_further_audits_leave_the_daily_results_alone(run, warehouse, awkward_data, capsys):
+    further = [name for name in AUDITS if name != "staging"]
+    assert run("check", "--sources", awkward_data, "--audits", *further) == Exit.CHECK_FAILED
+    assert {
+        "FAIL expression_stg_reviews_review_score: 1",
+        "FAIL unreadable_raw_orders: 2",
+        "FAIL relationships_stg_order_items_order_id: 1",
+        "FAIL grain_dim_sellers_seller_sk: 1",
+    } <= set(capsys.readouterr().out.splitlines())
+    assert warehouse.table(AUDIT, "non_negative_sales_kpis_gmv").current().rows == 0
+    assert last_failed_checks(warehouse) is None
+
+
+def test_a_model_is_trained_once_and_scores_other_rows_later(
+    run, warehouse, small_data, awkward_data, tmp_path
+):
+    model = ["cancel_risk", "--model-folder", str(tmp_path / "model")]
+    assert run("train", *model, "--sources", small_data) == Exit.OK
+    assert run("score", *model, "--sources", awkward_data, "--cutoff", "2018-01-01") == Exit.OK
+    scores = warehouse.table(ANALYTICS, "cancel_risk_scores").read()
+    assert rows_of(scores.where("cancel_risk BETWEEN 0 AND 1"), "order_id") == [("o10",), ("o3",)]
+
+
+def test_a_refreshed_query_becomes_a_table_for_sql_users(run, warehouse, awkward_data):
+    run("build", "--sources", awkward_data, "--run-date", "2019-03-04", "--only", *FACTS)
+    assert run("refresh", "payment_mix", "sales_kpis") == Exit.OK
+    assert run("sql", "--sources", awkward_data, "--prefix", "cli_") == Exit.OK
+    for name in ("payment_mix", "sales_kpis"):
+        stored = warehouse.spark.table(f"cli_analytics.{name}")
+        assert_matches_definition(stored, name, awkward_data)

@@ -88,7 +88,8 @@ def test_backfill_agrees_with_replaying_the_days_in_sql(spark, medium_data, tmp_
     def select(folder, name):
         return run_sql(folder, sql_definition(name))[1]
 
-    loads, records = select(medium_data, "raw_extract_load"), select(medium_data, "delivered_records")
+    loads = select(medium_data, "raw_extract_load")
+    records = select(medium_data, "delivered_records")
     raw, visible, expected = {}, dict.fromkeys(MART_TABLES, (None, None, None)), []
     for day in sorted({load[0] for load in loads}):
         statuses = {name: status for run_date, name, _, status, _ in loads if run_date == day}
@@ -97,7 +98,8 @@ def test_backfill_agrees_with_replaying_the_days_in_sql(spark, medium_data, tmp_
         if set(statuses.values()) == {"loaded"}:
             folder = write_sources(tmp_path / str(day), **raw)
             failed = sum(row[-1] == "fail" for row in select(folder, "quality_check_run"))
-            visible = {name: (day, rows, failed) for name, rows, _ in select(folder, "warehouse_build")}
+            built = select(folder, "warehouse_build")
+            visible = {name: (day, rows, failed) for name, rows, _ in built}
         expected += [(day, name, *state) for name, state in visible.items()]
 
     assert rows_of(queries.daily_batch_run(spark, medium_data)) == ordered(expected)

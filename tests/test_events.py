@@ -33,7 +33,9 @@ PAYLOADS_BY_REASON = {
     + [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]}", GOOD.replace('"', "'")]
     + [payload(1, value=float("nan")), GOOD[:-1] + ",}"],
     "missing_field": ["{}", GOOD.replace("order_id", "ORDER_ID"), f'{{"inner": {GOOD}}}'],
-    "bad_event_id": [payload(1, event_id=bad, value="x") for bad in (None, 7, "", event_id(1) + " ")],
+    "bad_event_id": [
+        payload(1, event_id=bad, value="x") for bad in (None, 7, "", event_id(1) + " ")
+    ],
     "bad_total_value": [payload(1, 5, value=bad) for bad in ("10", True, [1], 1e16, 10**50)],
     "bad_event_timestamp": [
         payload(1, 5, event_timestamp=bad)
@@ -56,10 +58,8 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
 
 
 def test_values_are_decoded_exactly(spark):
-    text = payload(
-        1, " é\n", "", value=-1.005, event_id=event_id(1).upper(),
-        event_timestamp="2017-10-15T00:30:00.5Z",
-    )
+    changes = {"event_id": event_id(1).upper(), "event_timestamp": "2017-10-15T00:30:00.5Z"}
+    text = payload(1, " é\n", "", value=-1.005, **changes)
     with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         assert rows_of(decoded(spark, [text]), *EVENT_FIELDS) == [
             (event_id(1), " é\n", "", "someone", Decimal("-1.01"))

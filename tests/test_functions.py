@@ -6,7 +6,6 @@ from functools import partial
 from hashlib import md5
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.geo import great_circle_km
 from tallyhouse.functions.keys import NULL_TEXT, foreign_key, surrogate_key
@@ -119,5 +118,6 @@ def test_distance_covers_opposite_and_missing_points(spark):
 
 
 def test_words_ignore_case_accents_and_missing_parts(spark):
-    frame = summary_frame(spark, [(None, "NÃO, não\r\nnao 😀 10")], "title string, body string")
+    text = "NÃO, não\r\nnao 😀 10"
+    frame = summary_frame(spark, [(None, text)], "title string, body string")
     assert frame.select(words("title", "body")).first()[0] == ["nao", "nao", "nao"]

@@ -20,6 +20,7 @@ from tallyhouse.learning import (
 from tallyhouse.learning import delivery_zones as zoning
 from tallyhouse.learning.common import DEFAULT_CUTOFF, NoTrainingDataError, before
 from tallyhouse.learning.recommendations import backtest, learn_shelves, recommend
+from tallyhouse.learning.word_groups import BACKGROUND, group_words
 from tallyhouse.models.graph import Models
 from tallyhouse.session import summary_frame
 from tests.support import assert_same_rows, rows_of, settings, write_sources
@@ -36,6 +37,10 @@ def area_under_roc(frame, label, score):
     return above / positives / (len(scored) - positives)
 
 
+def staged_reviews(spark, folder, reviews):
+    return Models.from_folder(spark, write_sources(folder, raw_order_reviews=reviews)).stg_reviews
+
+
 def later_order_ids(models):
     orders = rows_of(models.stg_orders, "order_id", "order_purchase_timestamp")
     repeats = Counter(order for order, _ in orders)
@@ -82,11 +87,16 @@ def test_order_predictions_ignore_what_happened_after_the_purchase(spark, small_
         }
 
     def without(frame, *columns):
-        return frame.withColumns({column: F.when(F.lit(False), F.col(column)) for column in columns})
+        return frame.withColumns({name: F.when(F.lit(False), F.col(name)) for name in columns})
 
     known, blind = (Models.from_folder(spark, small_data) for _ in range(2))
-    hindsight = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
-    blind.use("stg_orders", without(known.stg_orders, "order_status", *hindsight))
+    hindsight = [
+        "order_status",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ]
+    blind.use("stg_orders", without(known.stg_orders, *hindsight))
     blind.use("stg_order_items", without(known.stg_order_items, "shipping_limit_date"))
 
     with_hindsight, at_purchase = examples(known), examples(blind)
@@ -107,12 +117,15 @@ def test_low_reviews_are_recognised(spark, medium_data):
 def test_review_scoring_reads_whole_texts_in_any_case(spark, tmp_path):
     # The review texts are made up for this test.
     learned = [("1", "péssimo produto"), ("5", "ótimo produto")] * 10
-    reviews = [(str(i), "o", score, None, text, "2018-01-01") for i, (score, text) in enumerate(learned)]
-    unseen = {"lower": "péssimo", "upper": "PÉSSIMO", "long": "? " * 30_000 + "pessimo", "empty": ""}
+    reviews = [
+        (str(i), "o", score, None, text, "2018-01-01") for i, (score, text) in enumerate(learned)
+    ]
+    long_text = "? " * 30_000 + "pessimo"
+    unseen = {"lower": "péssimo", "upper": "PÉSSIMO", "long": long_text, "empty": ""}
     reviews += [(name, "o", "3", None, text, "2018-06-01") for name, text in unseen.items()]
     reviews += [("silent", "o", "3", "title only", None, "2018-06-01")]
     reviews += [("twice", "o", "3", None, "ótimo", "2018-06-01")] * 2
-    staged = Models.from_folder(spark, write_sources(tmp_path, raw_order_reviews=reviews)).stg_reviews
+    staged = staged_reviews(spark, tmp_path, reviews)
     examples, folder = low_review.review_examples(staged), str(tmp_path / "model")
 
     low_review.train(examples, folder)
@@ -132,9 +145,8 @@ def test_categories_are_guessed_better_than_by_the_commonest(spark, medium_data)
 
 
 def test_a_product_without_any_measure_still_gets_a_known_category(spark, awkward_data):
-    found = dict(
-        rows_of(queries.product_category_model(spark, awkward_data), "product_id", "predicted_category")
-    )
+    guesses = queries.product_category_model(spark, awkward_data)
+    found = dict(rows_of(guesses, "product_id", "predicted_category"))
     assert {"p3", "p4"} <= set(found) and "p2" not in found
     assert set(found.values()) <= {"redes", " redes"}
 
@@ -173,7 +185,9 @@ def test_zones_are_compact_and_the_same_however_the_data_is_partitioned(spark, m
 @pytest.mark.parametrize("positions", [3, 14])
 def test_no_zone_stays_empty(spark, monkeypatch, positions):
     monkeypatch.setattr(zoning, "_cluster", lambda zips, zones: [(0.0, 0.0), (80.0, 80.0)])
-    places = [(str(n), float(n % positions), float(n % positions % 3)) for n in range(2 * positions)]
+    places = [
+        (str(n), float(n % positions), float(n % positions % 3)) for n in range(2 * positions)
+    ]
     centroids = summary_frame(spark, places, "zip_code_prefix string, lat double, lng double")
     zips = [(place[0],) for place in places] + [("0",)] * 50 + [("unknown",), (None,)]
     customers = summary_frame(spark, zips, "customer_zip_code_prefix string")
@@ -231,12 +245,13 @@ def test_topics_separate_made_up_complaints(spark, tmp_path):
     texts = {"late": ("1", "O atraso, demorou e sumiu"), "fine": ("5", "ÓTIMO e lindo, adorei")}
     reviews = [(None, order, score, None, text) for order, (score, text) in texts.items()] * 40
     reviews += [(None, "mute", "3", None, text) for text in (None, "", "e o", "😀")]
-    staged = Models.from_folder(spark, write_sources(tmp_path, raw_order_reviews=reviews)).stg_reviews
+    staged = staged_reviews(spark, tmp_path, reviews)
     documents, folder = review_topics.review_documents(staged), str(tmp_path / "model")
 
     review_topics.train(documents, folder, topics=2)
 
-    lines = summary_frame(spark, [("late", "s1")] * 3 + [("fine", "s2")], "order_id string, seller string")
+    sold = [("late", "s1")] * 3 + [("fine", "s2")]
+    lines = summary_frame(spark, sold, "order_id string, seller string")
     found = review_topics.summarize_by(review_topics.score(documents, folder), lines, "seller")
     assert {
         (row.seller, frozenset(row.top_terms.split(", ")[:3]), row.reviews, row.low_score_share)
@@ -247,8 +262,37 @@ def test_topics_separate_made_up_complaints(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("themes", [0, 2, 5])
+def test_planted_themes_are_found_and_none_is_invented(themes):
+    rng = np.random.default_rng(7)
+    planted = np.repeat(np.arange(themes + 1), [40] + [8] * themes)
+    theme_of_text = rng.integers(1, max(themes, 1) + 1, size=(20_000, 1))
+    is_available = (planted == BACKGROUND) | (planted == theme_of_text)
+    frequency = rng.uniform(0.1, 0.3, len(planted))
+    texts = is_available & (rng.random(is_available.shape) < frequency)
+
+    found = group_words(texts.T.astype(float) @ texts, max_themes=12)
+
+    assert list(found == BACKGROUND) == list(planted == BACKGROUND)
+    assert len(set(zip(planted, found, strict=True))) == len(set(found)) == themes + 1
+
+
+def test_reviews_without_recurring_words_have_no_topic(spark, awkward_data, empty_data):
+    assert rows_of(queries.review_topics(spark, awkward_data)) == [(BACKGROUND, "", 2, 3.0, 0.5)]
+    assert queries.review_topics(spark, empty_data).isEmpty()
+
+
+def test_delays_and_defects_are_different_topics(spark, medium_data):
+    found = queries.review_topics(spark, medium_data)
+    topics = [row.top_terms.split(", ") for row in found.collect()]
+    (delays,) = (terms for terms in topics if "atrasado" in terms)
+    (defects,) = (terms for terms in topics if "quebrado" in terms)
+    assert "demorou" in delays and "rasgado" in defects and delays != defects
+
+
 @pytest.mark.parametrize(
-    "query", [queries.review_topics, queries.review_topics_by_seller, queries.review_topics_by_category]
+    "query",
+    [queries.review_topics, queries.review_topics_by_seller, queries.review_topics_by_category],
 )
 def test_topics_explain_scores_that_they_never_saw(spark, medium_data, query):
     topics = query(spark, medium_data).groupBy("topic_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.cooccurrence import Baskets
-from tallyhouse.operators.dedup import first_per_key, unambiguous
+from tallyhouse.operators.dedup import drop_nearby_copies, first_per_key, unambiguous
 from tallyhouse.operators.joins import MAX_BROADCAST_KEYS, prefilter, split_join
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.ranking import number_in_groups, number_rows, with_ranks
@@ -51,7 +51,17 @@ def test_first_per_key_puts_nulls_last_and_keeps_rows_whole(spark):
 
 def test_unambiguous_drops_null_and_repeated_keys(spark):
     rows = [("a", 1), ("a", 1), ("b", None), (None, 3)]
-    assert rows_of(unambiguous(summary_frame(spark, rows, "key string, n int"), "key")) == [("b", None)]
+    frame = summary_frame(spark, rows, "key string, n int")
+    assert rows_of(unambiguous(frame, "key")) == [("b", None)]
+
+
+def test_a_flood_of_copies_is_thinned_out_and_no_key_is_lost(spark):
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    )
+    copies = Counter(key for (key,) in drop_nearby_copies(rows, "key").collect())
+    assert (copies.pop("hot"), copies.pop(None)) == (3, 3)
+    assert copies == Counter(map(str, range(1, 30_000, 3)))
 
 
 def test_rankings_agree_with_counting(spark):

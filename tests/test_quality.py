@@ -18,7 +18,10 @@ def test_every_declared_check_has_a_name_of_its_own():
 
 
 def test_audit_tables_hold_the_findings_and_empty_once_fixed(spark, awkward, warehouse, tmp_path):
-    checks = [*not_null("stg_sellers", "seller_id", "seller_state"), unique("stg_sellers", "seller_id")]
+    checks = [
+        *not_null("stg_sellers", "seller_id", "seller_state"),
+        unique("stg_sellers", "seller_id"),
+    ]
 
     results = run_checks(awkward, warehouse, checks)
     assert [(result.failures, result.status) for result in results] == [

@@ -10,7 +10,7 @@ from tallyhouse.sources.warehouse import MARTS
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming import queries, sinks
 from tallyhouse.streaming.consumer import EventConsumer
-from tallyhouse.streaming.delivery_times import DeliveryTimes
+from tallyhouse.streaming.delivery_times import DeliveryTimes, new_pairs
 from tallyhouse.streaming.horizon import RecentEvents
 from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
 from tallyhouse.streaming.topics import FolderTopic, replay_topic
@@ -107,7 +107,8 @@ def test_live_tables_survive_a_crash_also_when_too_large_to_merge_at_once(
 ):
     monkeypatch.setattr(sinks, "ALWAYS_MERGED_ROWS", 0)
     monkeypatch.setattr(sinks, "MAX_APPENDED_PARTS", 2)
-    topic = replay_topic(awkward.sources.source("order_event_topic"), str(tmp_path / "t"), batches=4)
+    messages = awkward.sources.source("order_event_topic")
+    topic = replay_topic(messages, str(tmp_path / "t"), batches=4)
     crash_after_storing(job_type(warehouse), topic, batch_number=2)
     assert_matches_definition(job_type(warehouse).catch_up(topic), definition, awkward_data)
 
@@ -125,6 +126,51 @@ def test_pairs_are_not_doubled_by_a_crash_between_the_two_tables(spark, warehous
     assert rows_of(DeliveryTimes(warehouse).catch_up(topic), "days_to_deliver") == [(2.0,), (4.0,)]
 
 
+@pytest.mark.parametrize("job_type", [EventConsumer, DeliveryTimes, RevenueByState])
+def test_a_batch_is_computed_once_however_often_it_is_used(
+    spark, awkward, warehouse, topic, job_type
+):
+    warehouse.table(MARTS, "dim_customers").replace(awkward.dim_customers)
+    EventConsumer(warehouse).table.replace(awkward.sources.source("landed_events"))
+    send(spark, topic, payload(1), payload(2))
+    send(spark, topic, payload(3, "order_delivered"), payload(4), "bad{")
+    query = job_type(warehouse).start(topic, poll_seconds=None)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 3]
+    updated = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
+    assert updated == ([2, 3] if job_type is EventConsumer else [2, 2])
+
+
+def test_a_batch_whose_cached_rows_are_lost_is_stored_all_the_same(spark, warehouse, topic):
+    send(spark, topic, payload(1), payload(1, value=99))
+    send(spark, topic, payload(1, value=99), payload(2), "bad{")
+    consumer = EventConsumer(warehouse)
+    store = consumer.store
+
+    def lose_cache_then_store(batch):
+        spark.catalog.clearCache()
+        store(batch)
+
+    consumer.store = lose_cache_then_store
+    landed = consumer.catch_up(topic)
+    assert rows_of(landed, "event_id", "total_value") == [(event_id(1), 10), (event_id(2), 10)]
+    assert consumer.quarantine.read().count() == 1
+
+
+def test_the_events_of_a_busy_order_meet_only_those_near_them_in_time(spark):
+    # Comparing each of these placements with each delivery would take over a billion steps.
+    milestones = spark.range(100_000).selectExpr(
+        "'busy' AS order_id",
+        "id % 2 = 0 AS is_placed",
+        "string(id) AS event_id",
+        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(int(id * 20)) AS time",
+        "id * 20 DIV 30 AS period",
+    )
+    pairs = new_pairs(milestones.where("id % 3 = 0"), milestones.where("id % 3 != 0"))
+    with_a_new_end = sum(n % 3 == 0 or (n + 1) % 3 == 0 for n in range(0, 100_000, 2))
+    assert rows_of(pairs.groupBy("days_to_deliver").count()) == [(20.0, with_a_new_end)]
+
+
 def test_small_parts_are_compacted_without_changing_rows(spark, warehouse, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_APPENDED_PARTS", 4)
     table = warehouse.table(MARTS, "numbers")
@@ -161,7 +207,8 @@ def test_an_order_becomes_overdue_with_time_and_is_cleared_by_late_news(spark, w
 def test_revenue_uses_the_dimension_as_it_is_at_each_batch(spark, warehouse, topic):
     job = RevenueByState(warehouse)
     for number, state in enumerate(["AA", "BB"]):
-        person = summary_frame(spark, [("someone", state)], "customer_sk string, customer_state string")
+        columns = "customer_sk string, customer_state string"
+        person = summary_frame(spark, [("someone", state)], columns)
         warehouse.table(MARTS, "dim_customers").replace(person)
         send(spark, topic, payload(number))
         job.catch_up(topic)
@@ -207,7 +254,8 @@ def test_the_horizon_passes_extra_copies_only_after_a_day(spark, medium_data):
         f"""SELECT event_id, list(appended_at ORDER BY appended_at)
             FROM ({sql_definition("decoded_messages")}) WHERE reason IS NULL GROUP BY ALL""",
     )
-    found = {row.event_id: row for row in queries.stream_dedup_horizon(spark, medium_data).collect()}
+    passed = queries.stream_dedup_horizon(spark, medium_data)
+    found = {row.event_id: row for row in passed.collect()}
     assert len(found) == len(expected)
     for identity, times in expected:
         later = sum((time - times[0]).days >= 1 for time in times)
@@ -224,4 +272,5 @@ def test_monitoring_results_come_in_order(spark, awkward_data):
         event_id(3).upper(),
         event_id(1),
     ]
-    assert [row.total for row in queries.landed_event_counts(spark, awkward_data).collect()] == [2, 2, 1]
+    counts = queries.landed_event_counts(spark, awkward_data).collect()
+    assert [row.total for row in counts] == [2, 2, 1]

@@ -44,7 +44,8 @@ def test_a_reader_keeps_the_version_it_started_with(spark, table):
 
 def test_a_write_that_fails_midway_leaves_the_old_rows(spark, table):
     table.replace(spark.range(3))
-    failing = spark.range(0, 100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('x')) id")
+    numbers = spark.range(0, 100, numPartitions=4)
+    failing = numbers.selectExpr("if(id < 99, id, raise_error('x')) AS id")
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert Table(spark, table.folder).read().count() == 3
