@@ -1,4 +1,4 @@
-"""Who comes back, and who spends most."""
+"""Who comes back, who spends most, and who has moved."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_total, ratio
+from tallyhouse.functions.keys import foreign_key
 from tallyhouse.functions.times import month_label
+from tallyhouse.models.dimensions import CUSTOMER_ADDRESS
+from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.ranking import number_rows
 
 
-def customer_cohort_retention(mart_orders: DataFrame) -> DataFrame:
+def customer_cohort_retention(dated_orders: DataFrame) -> DataFrame:
     """For the people who first bought in each month, the share that bought in each later month."""
     # However many orders a person has, their set holds at most the months of the calendar.
-    people = mart_orders.groupBy("customer_unique_id").agg(
+    people = dated_orders.groupBy("customer_sk").agg(
         F.expr("collect_set(trunc(date_day, 'month')) AS months")
     )
     active = (
@@ -53,3 +56,34 @@ def customer_value_deciles(mart_orders: DataFrame) -> DataFrame:
     numbered, total = number_rows(people, [F.desc("total_spent"), "customer_unique_id"])
     decile = F.expr(f"int(1 + 10 * position DIV {total})")
     return numbered.select(*people.columns, decile.alias("spend_decile"))
+
+
+def customer_address_history(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Each person's addresses over time, of which the customer dimension keeps only one.
+
+    An address holds from the day of a purchase to it until, but not on, ``valid_to``; that is null
+    for the current one. Of one day's purchases the last counts, and of ties the greatest address.
+    """
+    purchases = split_join(stg_orders, stg_customers, "customer_id").select(
+        "customer_unique_id",
+        F.col("order_purchase_timestamp").alias("purchased_at"),
+        F.struct(*CUSTOMER_ADDRESS).alias("address"),
+    )
+    days = (
+        purchases.where("customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL")
+        .groupBy("customer_unique_id", F.expr("date(purchased_at) AS valid_from"))
+        .agg(F.expr("max(struct(purchased_at, address)).address AS address"))
+    )
+    # However many orders a person has, their window holds at most one row for each day.
+    by_day = Window.partitionBy("customer_unique_id").orderBy("valid_from")
+    return (
+        days.withColumn("previous", F.lag("address").over(by_day))
+        .where("address IS DISTINCT FROM previous")
+        .select(
+            foreign_key("customer_unique_id").alias("customer_sk"),
+            "customer_unique_id",
+            "address.*",
+            "valid_from",
+            F.lead("valid_from").over(by_day).alias("valid_to"),
+        )
+    )

@@ -60,10 +60,10 @@ def approx_delivery_percentiles(mart_orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(mart_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+def approx_active_customers(dated_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """For every calendar day, the orders and the estimated buyers of the 30 days up to it."""
-    daily = mart_orders.groupBy("date_day").agg(
-        F.expr("count(*) AS orders"), distinct_sketch("customer_unique_id").alias("buyers")
+    daily = dated_orders.groupBy("date_day").agg(
+        F.expr("count(*) AS orders"), distinct_sketch("customer_sk").alias("buyers")
     )
     periods = trailing_days(daily, "date_day", 30).agg(
         F.sum("orders").alias("orders_30d"),

@@ -11,6 +11,7 @@ from tallyhouse.analytics import (
     estimates,
     logistics,
     orders,
+    payments,
     reviews,
     sales,
 )
@@ -42,7 +43,13 @@ def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How payments divide among methods, and how often each is in instalments."""
-    return sales.payment_mix(Models.from_folder(spark, data_dir).fct_order_payments)
+    return payments.payment_mix(Models.from_folder(spark, data_dir).fct_order_payments)
+
+
+def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that falls due in each month, once payments are spread over their instalments."""
+    models = Models.from_folder(spark, data_dir)
+    return payments.installment_receivables(models.stg_order_payments, models.stg_orders)
 
 
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again in later months."""
-    return customers.customer_cohort_retention(Models.from_folder(spark, data_dir).mart_orders)
+    return customers.customer_cohort_retention(Models.from_folder(spark, data_dir).dated_orders)
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +87,12 @@ def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_value_deciles(Models.from_folder(spark, data_dir).mart_orders)
 
 
+def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's addresses, each with the days from and until which it held."""
+    models = Models.from_folder(spark, data_dir)
+    return customers.customer_address_history(models.stg_orders, models.stg_customers)
+
+
 def late_delivery_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores of late and of punctual deliveries, by state."""
     models = Models.from_folder(spark, data_dir)
@@ -134,7 +147,7 @@ def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the estimated number of people who bought in the 30 days up to it."""
     models = Models.from_folder(spark, data_dir)
-    return estimates.approx_active_customers(models.mart_orders, models.dim_date)
+    return estimates.approx_active_customers(models.dated_orders, models.dim_date)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:

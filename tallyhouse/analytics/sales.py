@@ -1,4 +1,4 @@
-"""What sells, who sells it and how it is paid for."""
+"""What sells, and who sells it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from tallyhouse.analytics.reviews import scores_per_order
 from tallyhouse.functions.amounts import money_total, ratio
 from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.ranking import with_ranks
-from tallyhouse.sources.scratch import materialize
 
 
 def sales_kpis(fct_order_items: DataFrame) -> DataFrame:
@@ -78,23 +77,3 @@ def top_sellers_by_category(
     return leaders.join(totals, category).select(
         category, "seller_rank", "seller_id", "gmv", ratio("gmv", "category_gmv").alias("gmv_share")
     )
-
-
-def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
-    """Each method's share of all payments, its value, and how often it is paid in instalments."""
-    methods = materialize(
-        fct_order_payments.groupBy("payment_type").agg(
-            F.expr("count(*) AS payments"),
-            money_total("payment_value").alias("payment_value"),
-            F.expr("count_if(payment_installments > 1) / count(*) AS installment_rate"),
-        ),
-        "payment-methods",
-    )
-    share = F.col("payments") / methods.agg(F.sum("payments")).scalar()
-    return methods.select(
-        "payment_type",
-        "payments",
-        share.alias("payment_share"),
-        "payment_value",
-        "installment_rate",
-    )

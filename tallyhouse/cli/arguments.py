@@ -56,6 +56,7 @@ OPTIONS = {
     },
     "--data": {"required": True, "help": "a warehouse, or a folder of Parquet source tables"},
     "--output": {"help": "a new folder to write the result to, as Parquet"},
+    "--register": {"action": "store_true", "help": "point the catalog's views at the new tables"},
     "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "table": {"choices": list(LIVE_TABLES)},
@@ -65,7 +66,7 @@ OPTIONS = {
     "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
 }
 
-BUILD_OPTIONS = ("--warehouse", "--run-date", "--calendar", "--strict")
+BUILD_OPTIONS = ("--warehouse", "--run-date", "--calendar", "--strict", "--register", "--prefix")
 STREAM_OPTIONS = ("--warehouse", "--topic", "--brokers", "--once", "--poll-seconds", "--batch-size")
 MODEL_OPTIONS = ("model", "--warehouse", "--sources", "--model-folder", "--cutoff")
 
@@ -96,7 +97,7 @@ def build_parser() -> ArgumentParser:
         subparser = subparsers.add_parser(
             command.__name__, help=command.__doc__, description=command.__doc__
         )
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, sources=None)
         for name in option_names:
             subparser.add_argument(name, **OPTIONS[name])
     return parser

@@ -18,33 +18,11 @@ from tallyhouse.session import get_session
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.warehouse import ANALYTICS, Sources, Warehouse, open_sources
 from tallyhouse.streaming.consumer import EventConsumer
-from tallyhouse.streaming.delivery_times import DeliveryTimes
-from tallyhouse.streaming.horizon import RecentEvents
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
+from tallyhouse.streaming.live import LIVE_TABLES, register_live_views
+from tallyhouse.streaming.orders import OrderStatus
 from tallyhouse.streaming.publisher import publish_orders
 from tallyhouse.streaming.topics import FolderTopic, KafkaTopic, Topic
-from tallyhouse.streaming.totals import (
-    DailyCustomers,
-    EventTypeCounts,
-    HourlyActivity,
-    RevenueByState,
-)
-
-LIVE_TABLES = {
-    job.name: job
-    for job in (
-        EventTypeCounts,
-        HourlyActivity,
-        RevenueByState,
-        DailyCustomers,
-        OrderState,
-        OverdueOrders,
-        OrderStatus,
-        DeliveryTimes,
-        RecentEvents,
-    )
-}
 
 
 class Exit(IntEnum):
@@ -65,6 +43,8 @@ def daily(options: Namespace) -> Exit:
         calendar=_calendar(options),
         strict=options.strict,
     )
+    if options.register:
+        _register(options)
     return _report(findings_of(run.checks)) if run.built else Exit.LOAD_FAILED
 
 
@@ -84,6 +64,8 @@ def build(options: Namespace) -> None:
         build_id=options.build_id,
         strict=options.strict,
     )
+    if options.register:
+        _register(options)
 
 
 def check(options: Namespace) -> Exit:
@@ -154,8 +136,9 @@ def queries(_: Namespace) -> None:
 
 def sql(options: Namespace) -> None:
     """Refresh the warehouse's views in the catalog and, if a statement is given, run it."""
-    Catalog(_warehouse(options), options.prefix).register_all(_sources(options))
+    _register(options)
     if options.statement:
+        register_live_views(_warehouse(options), options.prefix)
         get_session().sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -178,6 +161,10 @@ def _sources(options: Namespace) -> Sources:
     return open_sources(get_session(), options.sources) if options.sources else _warehouse(options)
 
 
+def _register(options: Namespace) -> None:
+    Catalog(_warehouse(options), options.prefix).register_all(_sources(options))
+
+
 def _calendar(options: Namespace) -> Calendar:
     return Calendar(*options.calendar)
 

@@ -88,19 +88,34 @@ def score(documents: DataFrame, model_folder: str) -> DataFrame:
     )
 
 
-def summarize(scored: DataFrame, *groups: str) -> DataFrame:
-    """For each topic, within any further ``groups``: how many reviews it has and how they score."""
+def summarize(scored: DataFrame) -> DataFrame:
+    """For each topic, how many reviews it has and how they score."""
+    return _figures(_tallies(scored))
+
+
+def summarize_by(scored: DataFrame, order_lines: DataFrame, group: str) -> DataFrame:
+    """Break the topics down by a column of the reviewed orders' lines, such as their seller.
+
+    An order's reviews are tallied by topic first, so they don't multiply with its sellers.
+    """
+    groups = order_lines.select("order_id", group).distinct()
+    return _figures(split_join(_tallies(scored, "order_id"), groups, "order_id"), group)
+
+
+def _tallies(scored: DataFrame, *groups: str) -> DataFrame:
     return scored.groupBy(*groups, "topic_id", "top_terms").agg(
         F.expr("count(*) AS reviews"),
-        F.expr("avg(review_score) AS avg_review_score"),
-        F.expr(f"avg(int({HAS_LOW_SCORE})) AS low_score_share"),
+        F.expr("count(review_score) AS scores"),
+        F.expr("sum(review_score) AS score_total"),
+        F.expr(f"count_if({HAS_LOW_SCORE}) AS low_scores"),
     )
 
 
-def summarize_by(scored: DataFrame, order_lines: DataFrame, group: str) -> DataFrame:
-    """Break the topics down by a column of the reviewed orders' lines, such as their seller."""
-    return summarize(
-        split_join(scored, order_lines.select("order_id", group).distinct(), "order_id"), group
+def _figures(tallies: DataFrame, *groups: str) -> DataFrame:
+    return tallies.groupBy(*groups, "topic_id", "top_terms").agg(
+        F.expr("sum(reviews) AS reviews"),
+        F.expr("try_divide(sum(score_total), sum(scores)) AS avg_review_score"),
+        F.expr("try_divide(sum(low_scores), sum(scores)) AS low_score_share"),
     )
 
 

@@ -15,6 +15,8 @@ from tallyhouse.operators.joins import split_join
 # Weekday names are padded with spaces to the length of "Wednesday".
 WEEKDAY_NAME_LENGTH = 9
 
+CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -55,10 +57,9 @@ def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
 
 def dim_customers(stg_customers: DataFrame) -> DataFrame:
     """One row per person, with the address of their lowest customer id."""
-    address = ["customer_zip_code_prefix", "customer_city", "customer_state"]
     keyed = stg_customers.withColumn("customer_sk", surrogate_key("customer_unique_id"))
-    people = first_per_key(keyed, ["customer_sk"], order_by=["customer_id", *address])
-    return people.select("customer_sk", "customer_unique_id", *address)
+    people = first_per_key(keyed, ["customer_sk"], order_by=["customer_id", *CUSTOMER_ADDRESS])
+    return people.select("customer_sk", "customer_unique_id", *CUSTOMER_ADDRESS)
 
 
 def dim_products(stg_products: DataFrame, stg_product_category: DataFrame) -> DataFrame:
@@ -87,9 +88,10 @@ def dim_reviews(stg_reviews: DataFrame) -> DataFrame:
 
 def dim_geolocations(stg_geolocations: DataFrame) -> DataFrame:
     """Geolocation points, keyed by zip prefix and coordinates."""
-    # Adding zero turns -0.0 into 0.0, which is the same coordinate but prints differently.
+    # A dash that ends a zip could be taken for the latitude's sign, so it is spelled out. Adding
+    # zero turns -0.0 into 0.0, which is the same coordinate but prints differently.
     key = surrogate_key(
-        "geolocation_zip_code_prefix",
+        F.expr("replace(geolocation_zip_code_prefix, '-', '(dash)')"),
         F.col("geolocation_lat") + 0.0,
         F.col("geolocation_lng") + 0.0,
     )

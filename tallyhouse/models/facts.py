@@ -3,20 +3,27 @@
 The customer dimension holds every person once and the date dimension every day once, so their keys
 are computed in place instead of being looked up. Products and sellers may be unknown or repeated,
 which the facts must show, so those two are joined.
+
+``flooded`` names the ids that have very many rows in the table whose key they should be. It changes
+how the work is spread, never the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY
 from tallyhouse.functions.keys import foreign_key, surrogate_key
 from tallyhouse.models.dimensions import Calendar
-from tallyhouse.operators.joins import split_join
+from tallyhouse.operators.joins import lookup_join, split_join
 
 
-def order_headers(int_orders_metrics: DataFrame, stg_customers: DataFrame) -> DataFrame:
+def order_headers(
+    int_orders_metrics: DataFrame, stg_customers: DataFrame, flooded: Sequence[str]
+) -> DataFrame:
     """What the three facts take from an order, once for each row of its customer.
 
     An order without a customer stays, as the item fact needs its delivery time, but with a null
@@ -25,7 +32,7 @@ def order_headers(int_orders_metrics: DataFrame, stg_customers: DataFrame) -> Da
     customers = stg_customers.select(
         "customer_id", "customer_unique_id", F.lit(True).alias("has_customer")
     )
-    return split_join(int_orders_metrics, customers, "customer_id", "left").select(
+    return lookup_join(int_orders_metrics, customers, "customer_id", flooded).select(
         "order_id",
         "has_customer",
         foreign_key("customer_unique_id").alias("customer_sk"),
@@ -62,14 +69,15 @@ def fct_order_items(
     dim_products: DataFrame,
     dim_sellers: DataFrame,
     calendar: Calendar,
+    flooded: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """One row per unit sold. An unknown order, person, product or seller leaves its key null."""
     # With orders last, the rows are narrow until then, and each order's units end up side by side:
     # they compress well, and later counts of orders are mostly done before their shuffle.
     items = (
-        stg_order_items.transform(split_join, dim_sellers, "seller_id", "left")
-        .transform(split_join, dim_products, "product_id", "left")
-        .transform(split_join, headers, "order_id", "left")
+        stg_order_items.transform(lookup_join, dim_sellers, "seller_id", flooded["seller_id"])
+        .transform(lookup_join, dim_products, "product_id", flooded["product_id"])
+        .transform(lookup_join, headers, "order_id", flooded["order_id"])
     )
     return items.select(
         surrogate_key("order_id", "order_item_id").alias("order_item_sk"),

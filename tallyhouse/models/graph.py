@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models import dimensions, facts, intermediate, marts, reports
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.staging import STAGING_MODELS
+from tallyhouse.operators.joins import flooded_keys
 from tallyhouse.sources.warehouse import MARTS, Sources, Warehouse, open_sources
 
+# Spark broadcasts a table under this size, so it isn't worth a job to look for its flooded ids.
+SMALL_SOURCE_BYTES = 10 * 1024 * 1024
+
 
 def _staged(name: str) -> cached_property[DataFrame]:
     staging = STAGING_MODELS[name]
@@ -21,7 +25,8 @@ class Models:
     """Every model as a lazy DataFrame attribute, such as ``models.fct_orders``.
 
     A model is planned from the source tables on first use, unless :meth:`use` has supplied a stored
-    copy; then it and the models after it read that copy.
+    copy; then it and the models after it read that copy. Planning a fact over large tables takes
+    a look at the ids that it joins on, to find those that are repeated too often for one task.
     """
 
     def __init__(self, sources: Sources, calendar: Calendar | None = None) -> None:
@@ -94,7 +99,9 @@ class Models:
 
     @cached_property
     def order_headers(self) -> DataFrame:
-        return facts.order_headers(self.int_orders_metrics, self.stg_customers)
+        return facts.order_headers(
+            self.int_orders_metrics, self.stg_customers, self._flooded_customer_ids
+        )
 
     @cached_property
     def fct_orders(self) -> DataFrame:
@@ -108,15 +115,20 @@ class Models:
             self.dim_products,
             self.dim_sellers,
             self.calendar,
+            self._flooded_item_keys(),
         )
 
     @cached_property
     def fct_order_payments(self) -> DataFrame:
         return facts.fct_order_payments(self.stg_order_payments, self.order_headers)
 
+    @cached_property
+    def dated_orders(self) -> DataFrame:
+        return marts.dated_orders(self.fct_orders, self.dim_date)
+
     @cached_property
     def mart_orders(self) -> DataFrame:
-        return marts.mart_orders(self.fct_orders, self.dim_customers, self.dim_date)
+        return marts.mart_orders(self.dated_orders, self.dim_customers)
 
     @cached_property
     def mart_sales_performance(self) -> DataFrame:
@@ -133,3 +145,23 @@ class Models:
     @cached_property
     def rpt_order_status(self) -> DataFrame:
         return reports.rpt_order_status(self.mart_orders)
+
+    @cached_property
+    def _flooded_customer_ids(self) -> list[str]:
+        return self._flooded(self.stg_customers, "customer_id", source="raw_customers")
+
+    def _flooded_item_keys(self) -> dict[str, list[str]]:
+        # Looking at the headers runs their join, which shows more only if customers are flooded.
+        if self._flooded_customer_ids:
+            order_ids = flooded_keys(self.order_headers, "order_id")
+        else:
+            order_ids = self._flooded(self.int_orders_metrics, "order_id", source="raw_orders")
+        return {
+            "order_id": order_ids,
+            "product_id": self._flooded(self.dim_products, "product_id", source="raw_products"),
+            "seller_id": self._flooded(self.dim_sellers, "seller_id", source="raw_sellers"),
+        }
+
+    def _flooded(self, rows: DataFrame, key: str, source: str) -> list[str]:
+        is_small = self.sources.total_bytes(source) < SMALL_SOURCE_BYTES
+        return [] if is_small else flooded_keys(rows, key)

@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.joins import split_join
 
 
-def mart_orders(fct_orders: DataFrame, dim_customers: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Orders of a known person and day, with that person's state."""
-    dated = split_join(fct_orders.where("customer_sk IS NOT NULL"), dim_date, "date_sk")
+def dated_orders(fct_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The orders of a known person and day: the order mart's rows, with the person as a key."""
+    return split_join(fct_orders.where("customer_sk IS NOT NULL"), dim_date, "date_sk")
+
+
+def mart_orders(dated: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """The :func:`dated_orders`, with each person's id and state."""
     # Every key has its person, so this left join adds no rows; unlike an inner join, Spark drops
     # it from queries that use none of the person's columns.
     return split_join(dated, dim_customers, "customer_sk", "left").select(

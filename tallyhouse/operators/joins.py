@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 # At 8 bytes a hash, a broadcast of this many keys stays well under 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A key floods a table if it has this many rows. A sample is sized to see it this often.
+FLOOD_ROWS = 100_000
+FLOOD_SIGHTINGS = 100
+MAX_FLOODED_KEYS = 1_000
+
 
 def split_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,10 +27,11 @@ def split_join(
     key afterwards, silently turns the splitting off. So a hash of the key is joined on as well: it
     changes no result, but gives this join a partitioning that nothing else shares.
 
-    Small sides are still broadcast by size. A left join can be split on its left side only. Where
-    both sides are unique on the key, a plain join is safe and saves a shuffle.
+    Small sides are still broadcast by size. Where both sides are unique on the key, a plain join is
+    safe and saves a shuffle. For a left join whose right side may repeat, see :func:`lookup_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    # The seed differs from join to join, so that two joins on one key share nothing either.
     own_seed = crc32(" ".join(left.columns + right.columns).encode())
     key_hash = F.xxhash64(*keys, F.lit(own_seed))
     return (
@@ -35,6 +41,30 @@ def split_join(
     )
 
 
+def lookup_join(left: DataFrame, right: DataFrame, key: str, flooded: Sequence[str]) -> DataFrame:
+    """Left-join a table that should be unique on ``key``, but may be flooded with copies of some.
+
+    Spark never splits the right side of a left join, as no piece could tell that a row has no match
+    at all. The ``flooded`` keys must occur in ``right``. They are then sure to match, and so take
+    an inner join, of which both sides can be split.
+    """
+    if not flooded:
+        return split_join(left, right, key, "left")
+    is_flooded = F.col(key).isin(*flooded).eqNullSafe(True)
+    usual = split_join(left.where(~is_flooded), right.where(~is_flooded), key, "left")
+    return usual.unionByName(split_join(left.where(is_flooded), right.where(is_flooded), key))
+
+
+def flooded_keys(rows: DataFrame, key: str) -> list[str]:
+    """Find the values of ``key`` that have most rows, among those with a flood of them.
+
+    This runs a job that reads only that column. A key that it misses is joined the usual way.
+    """
+    sampled = rows.select(key).dropna().sample(FLOOD_SIGHTINGS / FLOOD_ROWS, seed=0)
+    floods = sampled.groupBy(key).count().where(F.col("count") >= FLOOD_SIGHTINGS)
+    return [value for value, _ in floods.orderBy(F.desc("count")).take(MAX_FLOODED_KEYS)]
+
+
 def prefilter(large: DataFrame, batch: DataFrame, on: Sequence[str], batch_rows: int) -> DataFrame:
     """Drop rows of ``large`` that can't match ``batch``, sparing a later join their shuffle.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -83,7 +82,7 @@ def audit_model(
     if row_checks:
         findings.append(_failing_rows(rows, row_checks))
 
-    folder = f"{warehouse.folder}/{AUDIT}/_findings/{uuid4().hex}"
+    folder = warehouse.files.new_folder(f"{warehouse.folder}/{AUDIT}", "_findings")
     counted = Observation()
     counts = [F.expr(f"count_if(check_name = '{c.name}') AS {c.name}") for c in checks]
     balanced = union_all(findings).hint("rebalance", "check_name").observe(counted, *counts)
@@ -94,7 +93,7 @@ def audit_model(
         table, found = warehouse.table(AUDIT, check.name), failures[check.name]
         parts = [table.adopt_part(f"{folder}/check_name={check.name}", found)] if found else []
         table.publish(grouped.get(check, rows).schema, parts, {})
-    warehouse.files.delete(folder)
+    warehouse.files.discard(folder)
     return [CheckResult(check, failures[check.name]) for check in checks]
 
 

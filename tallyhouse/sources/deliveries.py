@@ -22,8 +22,9 @@ EXTRACT_MARKER = "_dataset"
 # A larger file is read in splits, by many tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-# Small files are packed until a task has this much to read, so that the raw table has fewer.
-MIN_BYTES_PER_TASK = 4 * 1024 * 1024
+# Small files are packed until a task has one of these amounts, so that the raw table has fewer.
+BYTES_PER_TASK = 4 * 1024 * 1024
+FILES_PER_TASK = 250
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def read_records(
     paths, is_large = list(extract.paths), f"_metadata.file_size > {max_whole_file_bytes}"
     files = spark.read.load(paths, "binaryFile")
     texts = files.where(f"NOT {is_large}").selectExpr("string(content) AS text")
-    tasks = max(1, math.ceil(extract.total_bytes / MIN_BYTES_PER_TASK))
-    records = records_of_texts(texts.coalesce(tasks))
+    tasks = max(1, extract.total_bytes / BYTES_PER_TASK, extract.files / FILES_PER_TASK)
+    records = records_of_texts(texts.coalesce(math.ceil(tasks)))
     if extract.total_bytes <= max_whole_file_bytes or files.where(is_large).isEmpty():
         return records
     lines = spark.read.text(paths, lineSep="\n").where(is_large)

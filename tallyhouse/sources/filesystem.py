@@ -19,6 +19,7 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Tell whether there is a file or folder at ``path``."""
@@ -66,9 +67,18 @@ class FileSystem:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def delete(self, folder: str) -> None:
-        """Remove a folder with all that is in it."""
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Return a path under ``parent`` that nobody has used, for this run to write to."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this object's :meth:`new_folder` named. Any other is refused."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not made by this run")
         self._fs.delete(self._path(folder), True)
+        self._own_folders.remove(folder)
 
     def modified_millis(self, path: str) -> int:
         """Return a file's modification time."""

@@ -15,12 +15,12 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -121,17 +121,17 @@ class Table:
 
     def write_part(self, rows: DataFrame, writer: str | None = None) -> Part:
         """Write rows where readers don't see them until a version names the part."""
-        name = self._new_part_name()
+        folder = self.files.new_folder(self.folder, "part")
         counted = Observation()
-        write_parquet(rows.observe(counted, F.expr("count(*) AS rows")), f"{self.folder}/{name}")
-        self._written.add(name)
-        return Part(name, counted.get["rows"], writer)
+        write_parquet(rows.observe(counted, F.expr("count(*) AS rows")), folder)
+        self._written.add(folder)
+        return Part(posixpath.basename(folder), counted.get["rows"], writer)
 
     def adopt_part(self, folder: str, rows: int) -> Part:
         """Move a finished Parquet folder on the same storage into the table, unpublished."""
-        part = Part(self._new_part_name(), rows)
-        self.files.rename(folder, self.part_folder(part))
-        return part
+        target = self.files.new_folder(self.folder, "part")
+        self.files.rename(folder, target)
+        return Part(posixpath.basename(target), rows)
 
     def publish(
         self,
@@ -171,15 +171,11 @@ class Table:
         What other runs wrote is never touched. ``unused_for`` gives readers time to finish.
         """
         now = time.monotonic()
-        for name in self._written.difference(part.name for part in self.current().parts):
-            if now - self._unused_since.setdefault(name, now) >= unused_for.total_seconds():
-                self.files.delete(f"{self.folder}/{name}")
-                self._written.remove(name)
-                del self._unused_since[name]
-
-    @staticmethod
-    def _new_part_name() -> str:
-        return f"part-{uuid4().hex}"
+        for folder in self._written.difference(self.current_folders()):
+            if now - self._unused_since.setdefault(folder, now) >= unused_for.total_seconds():
+                self.files.discard(folder)
+                self._written.remove(folder)
+                del self._unused_since[folder]
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"

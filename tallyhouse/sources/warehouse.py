@@ -54,6 +54,10 @@ class Sources(ABC):
         """Tell whether a source table exists."""
         return self.stored_columns(name) is not None
 
+    def total_bytes(self, name: str) -> int:
+        """Return the stored size of a source table."""
+        return sum(map(self.files.total_bytes, self.source_paths(name)))
+
     def require(self, names: Iterable[str]) -> None:
         """Raise one error that names every missing source table and column."""
         problems = [found for found in concurrently(self.spark, self._problem, names) if found]

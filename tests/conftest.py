@@ -14,8 +14,9 @@ from tests.support import write_sources
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # As on a cluster, a task that fails is tried again.
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -25,17 +25,20 @@ def run(warehouse):
 
 def test_a_day_is_loaded_published_consumed_and_queried(run, warehouse, tmp_path, capsys):
     extracts, topic = write_files(tmp_path / "day", EXTRACTS), str(tmp_path / "topic")
-    assert run("daily", "--extracts", extracts, "--run-date", "2019-03-04") == Exit.OK
+    assert run("daily", "--extracts", extracts, "--run-date", "2019-03-04", "--register") == Exit.OK
+    assert rows_of(warehouse.spark.table("marts.rpt_order_status")) == [("shipped", 1)]
     assert run("publish", "--topic", topic) == Exit.OK
     assert run("consume", "--topic", topic, "--once") == Exit.OK
     assert run("live", "order_status", "--topic", topic, "--once") == Exit.OK
     assert run("check") == Exit.OK
     assert rows_of(OrderStatus(warehouse).read()) == [("o1", "shipped", "delivered", "updated")]
 
-    statement = """SELECT customer_state || count(*) FROM staging.stg_order_events
-                   JOIN marts.dim_customers ON customer_sk = customer_id GROUP BY customer_state"""
+    statement = """SELECT customer_state || count(*) || outcome FROM staging.stg_order_events
+                   JOIN live_order_status USING (order_id)
+                   JOIN marts.dim_customers ON customer_sk = customer_id
+                   GROUP BY customer_state, outcome"""
     assert run("sql", statement) == Exit.OK
-    assert "AA3" in capsys.readouterr().out
+    assert "AA3updated" in capsys.readouterr().out
 
 
 def test_exit_codes_tell_failed_loads_from_failed_checks(run, awkward_data, tmp_path, capsys):

@@ -5,7 +5,7 @@ from decimal import Decimal
 from hashlib import md5
 
 from tallyhouse.models import queries
-from tallyhouse.models.dimensions import Calendar
+from tallyhouse.models.dimensions import Calendar, dim_geolocations
 from tallyhouse.models.graph import Models
 from tallyhouse.models.reports import rpt_cancel_rate
 from tallyhouse.session import summary_frame
@@ -71,6 +71,15 @@ def test_geolocation_keys_are_equal_exactly_when_the_points_are(spark, awkward_d
     assert_matches_definition(stored.drop("geolocation_sk"), "stg_geolocations", awkward_data)
 
 
+def test_a_dash_in_a_zip_is_not_confused_with_a_southern_latitude(spark):
+    points = summary_frame(
+        spark,
+        [("0100-", 5.0, 1.0), ("0100", -5.0, 1.0)],
+        "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double",
+    )
+    assert dim_geolocations(points).select("geolocation_sk").distinct().count() == 2
+
+
 def test_cancel_rate_needs_a_hundred_orders_and_rounds_halves_up(spark):
     orders = [(date(2017, 3, 1), "canceled")] + [(date(2017, 3, 2), "Canceled")] * 799
     orders += [(date(2017, 2, 1), "canceled")] * 99 + [(date(2017, 1, 31), None)] * 100

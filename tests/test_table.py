@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tallyhouse.session import concurrently, default_settings
@@ -51,6 +52,25 @@ def test_a_write_that_fails_midway_leaves_the_old_rows(spark, table):
     assert Table(spark, table.folder).read().count() == 3
 
 
+def test_a_task_that_dies_midway_and_is_retried_counts_once(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    assert table.replace(rows).rows == 100
+    assert rows_of(table.read()) == [(number,) for number in range(100)]
+
+
+def test_only_folders_made_by_the_same_run_can_be_removed(spark, table):
+    table.replace(spark.range(3))
+    (folder,) = table.current_folders()
+    with pytest.raises(PermissionError):
+        Table(spark, table.folder).files.discard(folder)
+    assert table.read().count() == 3
+
+
 def test_a_change_based_on_an_outdated_version_is_refused(spark, table):
     base = table.replace(spark.range(3))
     Table(spark, table.folder).replace(spark.range(5))
