@@ -6,13 +6,13 @@ from argparse import ArgumentParser
 from datetime import date
 
 from tallyhouse.cli import commands
-from tallyhouse.cli.commands import LIVE_TABLES
 from tallyhouse.learning.common import DEFAULT_CUTOFF
 from tallyhouse.learning.learners import learners
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.plans.build import MART_TABLES
 from tallyhouse.quality.audits import AUDITS
 from tallyhouse.registry import QUERIES
+from tallyhouse.streaming.live import LIVE_TABLES
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
@@ -43,6 +43,13 @@ OPTIONS = {
     },
     "--topic": {"required": True, "help": "the topic's name, or without --brokers its folder"},
     "--brokers": {"help": "Kafka bootstrap servers"},
+    "--kafka-option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("KEY", "VALUE"),
+        "help": "an option of Spark's Kafka source or sink, such as kafka.security.protocol SSL",
+    },
     "--limit": {"type": int, "help": "publish only so many orders"},
     "--group": {"default": "landing", "help": "the name under which the read position is kept"},
     "--once": {"action": "store_true", "help": "stop at the end of the topic"},
@@ -62,12 +69,14 @@ OPTIONS = {
     "table": {"choices": list(LIVE_TABLES)},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "see the command 'queries'"},
     "names": {"nargs": "+", "choices": list(QUERIES), "metavar": "NAME"},
+    "report": {"choices": ["lag", "lineage", "reconciliation"]},
     "model": {"choices": list(learners())},
     "statement": {"nargs": "?", "help": "such as: SELECT * FROM marts.rpt_cancel_rate"},
 }
 
 BUILD_OPTIONS = ("--warehouse", "--run-date", "--calendar", "--strict", "--register", "--prefix")
-STREAM_OPTIONS = ("--warehouse", "--topic", "--brokers", "--once", "--poll-seconds", "--batch-size")
+TOPIC_OPTIONS = ("--warehouse", "--topic", "--brokers", "--kafka-option")
+STREAM_OPTIONS = (*TOPIC_OPTIONS, "--once", "--poll-seconds", "--batch-size")
 MODEL_OPTIONS = ("model", "--warehouse", "--sources", "--model-folder", "--cutoff")
 
 COMMANDS = {
@@ -75,9 +84,10 @@ COMMANDS = {
     commands.load: ("--warehouse", "--extracts", "--run-date"),
     commands.build: (*BUILD_OPTIONS, "--sources", "--only", "--build-id"),
     commands.check: ("--warehouse", "--sources", "--audits"),
-    commands.publish: ("--warehouse", "--topic", "--brokers", "--limit"),
+    commands.publish: (*TOPIC_OPTIONS, "--limit"),
     commands.consume: (*STREAM_OPTIONS, "--group", "--strict"),
     commands.live: ("table", *STREAM_OPTIONS, "--sources", "--rows"),
+    commands.monitor: ("report", *TOPIC_OPTIONS, "--output", "--rows"),
     commands.train: MODEL_OPTIONS,
     commands.score: MODEL_OPTIONS,
     commands.refresh: ("names", "--warehouse"),

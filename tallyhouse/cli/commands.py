@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from argparse import Namespace
 from enum import IntEnum
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.learning.learners import learners
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
@@ -17,6 +20,7 @@ from tallyhouse.registry import QUERIES
 from tallyhouse.session import get_session
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.warehouse import ANALYTICS, Sources, Warehouse, open_sources
+from tallyhouse.streaming import monitoring
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.live import LIVE_TABLES, register_live_views
@@ -97,6 +101,20 @@ def live(options: Namespace) -> None:
     job.read().show(options.rows, truncate=False)
 
 
+def monitor(options: Namespace) -> None:
+    """Compare the landed events with what the topic holds now."""
+    warehouse = _warehouse(options)
+    landed, messages = warehouse.source("landed_events"), _topic(options).read(warehouse.spark)
+    if options.report == "lag":
+        result = monitoring.consumer_lag(messages, landed)
+    elif options.report == "lineage":
+        result = monitoring.lineage_trace(landed, messages)
+    else:
+        fct_orders = Models.from_warehouse(warehouse).fct_orders
+        result = monitoring.batch_stream_reconciliation(landed, messages, fct_orders)
+    _print_or_store(result, options)
+
+
 def train(options: Namespace) -> None:
     """Train a model on the warehouse, and store it in a new folder."""
     learner = learners(options.cutoff)[options.model]
@@ -121,11 +139,7 @@ def refresh(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run a named query, and print or store its result."""
-    result = QUERIES[options.name](get_session(), options.data)
-    if options.output:
-        write_parquet(result, options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _print_or_store(QUERIES[options.name](get_session(), options.data), options)
 
 
 def queries(_: Namespace) -> None:
@@ -171,13 +185,28 @@ def _calendar(options: Namespace) -> Calendar:
 
 def _topic(options: Namespace, batch_size: int | None = None) -> Topic:
     if options.brokers:
-        return KafkaTopic(options.brokers, options.topic, batch_size)
+        return KafkaTopic(options.brokers, options.topic, batch_size, dict(options.kafka_option))
     return FolderTopic(options.topic, batch_size)
 
 
 def _stream(job: StreamJob, options: Namespace) -> None:
     poll_seconds = None if options.once else options.poll_seconds
-    job.start(_topic(options, options.batch_size), poll_seconds).awaitTermination()
+    stream = job.start(_topic(options, options.batch_size), poll_seconds)
+    try:
+        # Waiting here rather than inside Spark leaves the connection free to stop the stream with.
+        while stream.isActive:
+            time.sleep(0.2)
+    except KeyboardInterrupt:
+        stream.stop()
+    else:
+        stream.awaitTermination()
+
+
+def _print_or_store(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        write_parquet(result, options.output)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _report(findings: Findings) -> Exit:

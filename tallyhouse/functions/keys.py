@@ -22,5 +22,5 @@ def surrogate_key(*values: Column | str) -> Column:
 
 def foreign_key(value: Column | str) -> Column:
     """Return the surrogate key that ``value`` points to, or null if it is null."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.md5(column.cast("string"))
+    # Written as a condition, a later test for null doesn't have to compute the hash.
+    return F.when(F.isnotnull(value), surrogate_key(value))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.keys import foreign_key, surrogate_key
+from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import split_join
 
@@ -35,7 +35,7 @@ class Calendar:
 
     def date_key(self, time: str) -> Column:
         """Return the ``date_sk`` of a time's day, or null outside the calendar."""
-        return F.when(self.covers(time), foreign_key(F.to_date(time)))
+        return F.when(self.covers(time), surrogate_key(F.to_date(time)))
 
 
 def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:

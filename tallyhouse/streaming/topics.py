@@ -30,6 +30,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream the messages from the earliest on."""
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read the messages that the topic holds now as a table."""
+
     def publish(self, payloads: DataFrame) -> None:
         """Send each row's ``payload``, and return once all are written."""
 
@@ -51,6 +54,10 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.max_messages_per_batch)
         return kafka_messages(reader.load())
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.format("kafka").options(**self._connection(), subscribe=self.name)
+        return kafka_messages(reader.load())
+
     def publish(self, payloads: DataFrame) -> None:
         records = payloads.selectExpr("payload AS value")
         records.write.format("kafka").options(**self._connection(), topic=self.name).save()
@@ -85,7 +92,6 @@ class FolderTopic:
         return reader.parquet(f"{self.folder}/segment-*")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read the messages that the topic holds now as a table."""
         return spark.read.schema(TOPIC_MESSAGES).parquet(self.folder, recursiveFileLookup=True)
 
     def publish(self, payloads: DataFrame) -> None:

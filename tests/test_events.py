@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import Mock
 from uuid import UUID
 
 from tallyhouse.plans.build import build_tables
@@ -13,7 +14,7 @@ from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.decoding import EVENT_FIELDS, decode, valid_messages
 from tallyhouse.streaming.events import LIFECYCLE
 from tallyhouse.streaming.publisher import publish_orders
-from tallyhouse.streaming.topics import FolderTopic, kafka_messages, replay_topic
+from tallyhouse.streaming.topics import FolderTopic, KafkaTopic, kafka_messages, replay_topic
 from tests.messages import day, event_id, messages_frame, payload
 from tests.support import executed_plan, rows_of, settings
 
@@ -91,6 +92,25 @@ def test_kafka_records_become_messages(spark):
         assert rows_of(messages) == [(5_000_000_000, 2, day(0), "é")]
 
 
+def test_a_kafka_topic_is_read_from_the_start_and_written_with_the_same_connection():
+    # The broker's address is made up for this test, and nothing connects to it.
+    security = {"kafka.security.protocol": "SSL"}
+    connection = {"kafka.bootstrap.servers": "broker.invalid:9092", **security}
+    topic = KafkaTopic("broker.invalid:9092", "orders", 500, security)
+    session, payloads = Mock(), Mock()
+
+    topic.stream(session)
+    topic.read(session)
+    topic.publish(payloads)
+
+    streamed = session.readStream.format("kafka").options
+    streamed.assert_called_once_with(**connection, subscribe="orders", startingOffsets="earliest")
+    streamed().option.assert_called_once_with("maxOffsetsPerTrigger", 500)
+    session.read.format("kafka").options.assert_called_once_with(**connection, subscribe="orders")
+    written = payloads.selectExpr().write.format("kafka").options
+    written.assert_called_once_with(**connection, topic="orders")
+
+
 def shuffled_copies(spark):
     rows = [(n, n % 4, day(n * 37 % 100), payload(1, value=n * 37 % 100)) for n in range(1, 101)]
     return messages_frame(spark, rows)
