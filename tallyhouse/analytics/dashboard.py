@@ -70,9 +70,12 @@ def _opens_group(subset: str) -> Column:
 
     However many lines an order has, by now it has only one row for each cell.
     """
-    values = F.struct(F.lit(1), *[FILTERS[letter] for letter in FILTERS if letter in subset])
     in_order = Window.partitionBy("order_id").orderBy(*map(FILTERS.get, SUBSETS[subset]))
-    return ~values.eqNullSafe(F.lag(values).over(in_order))
+    opens = F.row_number().over(in_order) == 1
+    for letter, column in FILTERS.items():
+        if letter in subset:
+            opens |= ~F.col(column).eqNullSafe(F.lag(column).over(in_order))
+    return opens
 
 
 def _orders_by_subset() -> Column:

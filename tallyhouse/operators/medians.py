@@ -8,30 +8,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import split_join
+from tallyhouse.operators.ranking import number_rows
+from tallyhouse.sources.scratch import materialize
+
+MAX_HELD_ROWS = 1_000_000
 
 
 def exact_medians(
-    rows: DataFrame, key: str, columns: Sequence[str], accuracy: int = 50_000
+    rows: DataFrame, key: str, columns: Sequence[str], max_held_rows: int = MAX_HELD_ROWS
 ) -> DataFrame:
     """Return each non-null key's ``row_count`` and the exact median of each column, ignoring nulls.
 
-    Spark's ``median`` holds all distinct values of a group in one task. So a quantile sketch, whose
-    rank error is at most ``1 / accuracy``, first finds a narrow band that contains the middle.
-    Moving the values outside the band to its edges leaves the median as it is, but leaves at most
-    ``8 / accuracy`` of the group as distinct values to hold.
+    Spark's ``median`` holds all values of a group in one task, so it is given only the groups that
+    were counted and found to have at most ``max_held_rows``. The others are sorted over all tasks.
     """
-    margin = 3 / accuracy
-    bands = rows.groupBy(key).agg(
-        *[
-            F.percentile_approx(c, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_band_{c}")
-            for c in columns
-        ]
+    stored = materialize(rows.select(key, *columns).dropna(subset=key), "grouped-values")
+    row_count = F.expr("count(*) AS row_count")
+    held = [row_count, *[F.median(column).alias(column) for column in columns]]
+
+    large = stored.groupBy(key).agg(row_count).where(F.col("row_count") > max_held_rows)
+    if large.isEmpty():
+        return stored.groupBy(key).agg(*held)
+
+    large = materialize(large, "large-groups")
+    of_small = split_join(stored, large, key, "left_anti").groupBy(key).agg(*held)
+    of_large = _sorted_medians(split_join(stored, large, key, "left_semi"), key, columns)
+    return of_small.unionByName(large.join(of_large, key, "left"))
+
+
+def _sorted_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Number the values of all groups and columns in one sort, and average each middle."""
+    # The hash of the whole row spreads a long run of equal values over several tasks.
+    spread = rows.withColumn("_row_hash", F.xxhash64(*columns))
+    values = spread.unpivot([key, "_row_hash"], list(columns), "_column", "_value").dropna()
+    numbered = number_rows(values, [key, "_column", "_value", "_row_hash"]).rows
+
+    ends = numbered.groupBy(key, "_column").agg(F.expr("min(position) + max(position) AS _ends"))
+    return (
+        split_join(numbered, ends, [key, "_column"])
+        .where("abs(2 * position - _ends) <= 1")
+        .groupBy(key)
+        .pivot("_column", list(columns))
+        .avg("_value")
     )
-    medians = [
-        F.expr(
-            f"median(CASE WHEN {c} < _band_{c}[0] THEN _band_{c}[0]"
-            f" WHEN {c} > _band_{c}[1] THEN _band_{c}[1] ELSE {c} END) AS {c}"
-        )
-        for c in columns
-    ]
-    return split_join(rows, bands, key).groupBy(key).agg(F.expr("count(*) AS row_count"), *medians)

@@ -28,7 +28,7 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> Numbered:
-    """Add each row's ``position`` in the given order, which must have no ties.
+    """Add each row's ``position`` in the given order, in which only equal rows may tie.
 
     Each task numbers its own range; only the tasks' row counts are gathered to shift the numbers.
     The sorted rows are stored first, since sorting again could choose other ranges.

@@ -32,8 +32,11 @@ FACTS = ("fct_orders", "fct_order_items", "fct_order_payments")
 WIDE_MARTS = ("mart_orders", "mart_sales_performance")
 REPORTS = ("rpt_cancel_rate", "rpt_delivery_by_state", "rpt_order_status")
 
+# What the facts share. It is kept in scratch space, so that orders meet their customers only once.
+HEADERS = "order_headers"
+
 # The tables of a step are written side by side, and read those of earlier steps from storage.
-BUILD_STEPS = (DIMENSIONS, FACTS, WIDE_MARTS, REPORTS)
+BUILD_STEPS = ((*DIMENSIONS, HEADERS), FACTS, WIDE_MARTS, REPORTS)
 MART_TABLES = DIMENSIONS + FACTS + WIDE_MARTS + REPORTS
 
 AMOUNT_COLUMNS = ("payment_value", "price")
@@ -83,19 +86,20 @@ def build_tables(
             logger.info("%s is kept from the earlier attempt at %s", name, build_id)
             models.use(name, table.read())
             pending.discard(name)
+    if len(pending.intersection(FACTS)) > 1:
+        pending.add(HEADERS)
 
     def store(name: str) -> None:
+        if name == HEADERS:
+            models.use(name, materialize(models[name], name))
+            return
         table = warehouse.table(MARTS, name)
         version = table.replace(models[name], **notes)
         logger.info("stored %d rows in %s", version.rows, name)
         models.use(name, table.read(version))
 
     for step in BUILD_STEPS:
-        due = [name for name in step if name in pending]
-        if step == FACTS and len(due) > 1:
-            # Orders are parsed and joined to their customers once, not once for every fact.
-            models.use("order_headers", materialize(models.order_headers, "order-headers"))
-        concurrently(warehouse.spark, store, due)
+        concurrently(warehouse.spark, store, [name for name in step if name in pending])
 
 
 def control_totals(warehouse: Warehouse, names: Collection[str] = MART_TABLES) -> DataFrame:

@@ -36,4 +36,10 @@ def publish_orders(warehouse: Warehouse, topic: Topic, limit: int | None = None)
     orders = warehouse.table(MARTS, "fct_orders").read()
     if limit is not None:
         orders = orders.orderBy(F.asc_nulls_last("order_id")).limit(limit)
-    topic.publish(encode(lifecycle_events(orders)))
+    # Ids are drawn before any shuffle, so a task that is run again gives its rows the same ones.
+    events = lifecycle_events(orders)
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    if 2 * orders.rdd.getNumPartitions() <= cores:
+        # Messages are many times the size of their orders, so a fact in few files is spread out.
+        events = events.repartition(cores, "order_id")
+    topic.publish(encode(events))

@@ -9,7 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.models.graph import Models
-from tallyhouse.plans.build import BUILD_STEPS, MART_TABLES, build_tables, build_warehouse
+from tallyhouse.plans.build import (
+    BUILD_STEPS,
+    FACTS,
+    HEADERS,
+    MART_TABLES,
+    build_tables,
+    build_warehouse,
+)
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.quality.casts import UnreadableValuesError
 from tallyhouse.sources.table import MissingTableError
@@ -50,6 +57,13 @@ def test_every_table_comes_after_the_tables_it_reads(awkward):
         earlier.update(step)
 
 
+def test_facts_built_together_share_one_join_of_orders_and_customers(awkward, warehouse):
+    expected = {name: rows_of(Models(awkward.sources)[name]) for name in FACTS}
+    build_tables(awkward, warehouse, FACTS)
+    assert all(HEADERS in file for file in awkward.order_headers.inputFiles())
+    assert {name: rows_of(warehouse.table(MARTS, name).read()) for name in FACTS} == expected
+
+
 def test_a_stopped_build_shows_whole_tables_and_resumes(spark, awkward, small_data, warehouse):
     names = ["dim_customers", "dim_date", "fct_orders", "mart_orders"]
     fact, mart = warehouse.table(MARTS, "fct_orders"), warehouse.table(MARTS, "mart_orders")

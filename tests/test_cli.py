@@ -40,7 +40,12 @@ def test_a_day_is_loaded_published_consumed_and_queried(run, warehouse, tmp_path
     assert run("sql", statement) == Exit.OK
     assert "AA3updated" in capsys.readouterr().out
 
-    findings = {"lag": "|0|2|2|0|NULL|", "lineage": "|confirmed|", "reconciliation": "|o1|3|"}
+    partition = warehouse.source("landed_events").first().kafka_partition
+    findings = {
+        "lag": f"|{partition}|2|2|0|NULL|",
+        "lineage": "|confirmed|",
+        "reconciliation": "|o1|3|",
+    }
     for report, expected in findings.items():
         assert run("monitor", report, "--topic", topic) == Exit.OK
         assert expected in capsys.readouterr().out.replace(" ", "")

@@ -90,16 +90,24 @@ def test_rankings_agree_with_counting(spark):
     ]
 
 
-@pytest.mark.parametrize("accuracy", [20, 50_000])
-def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("max_held_rows", [0, 20, 50_000])
+def test_medians_are_exact_whether_a_group_is_held_or_sorted(spark, max_held_rows):
     rng = random.Random(2)
     groups = {f"size {n}": [rng.gauss(0, 50) for _ in range(n)] for n in (1, 2, 3, 40, 3000, 3001)}
     groups["two clumps"] = [-80.0] * 500 + [80.0] * 500
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows += [(None, 1.0), ("no values", None)]
     frame = summary_frame(spark, rows, "key string, value double").repartition(5)
-    assert rows_of(exact_medians(frame, "key", ["value"], accuracy)) == ordered(
-        (key, len(values) + 1, statistics.median(values)) for key, values in groups.items()
-    )
+    mirrored = frame.withColumn("negated", -F.col("value"))
+
+    with settings(spark, MANY_TASKS):
+        found = exact_medians(mirrored, "key", ["value", "negated"], max_held_rows)
+
+    expected = [
+        (key, len(values) + 1, statistics.median(values), -statistics.median(values))
+        for key, values in groups.items()
+    ]
+    assert rows_of(found) == ordered([*expected, ("no values", 1, None, None)])
 
 
 @pytest.mark.parametrize("items_per_block", [1, 3, 128, 1000])
