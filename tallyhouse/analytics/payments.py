@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_total
-from tallyhouse.functions.times import month_label
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
@@ -61,10 +60,12 @@ def installment_receivables(stg_order_payments: DataFrame, stg_orders: DataFrame
             F.expr("sum(cents % months) AS odd_cents"),
         )
     )
+    due_month = F.format_string("%04d-%02d", F.year("due"), F.month("due"))
     amount = F.expr("(monthly_cents + if(later = 0, odd_cents, 0)) * 0.01BD")
     return (
         plans.withColumn("later", F.expr("explode(sequence(0, months - 1))"))
-        .groupBy(month_label("add_months(first_month, later)").alias("due_month"))
+        .withColumn("due", F.add_months("first_month", "later"))
+        .groupBy(F.when(F.isnotnull("due"), due_month).alias("due_month"))
         .agg(
             F.sum("payments").alias("installments"),
             money_total(amount).alias("amount_due"),

@@ -61,9 +61,10 @@ def load(options: Namespace) -> Exit:
 def build(options: Namespace) -> None:
     """Rebuild the dimensions, facts, marts and reports."""
     build_warehouse(
-        Models(_sources(options), _calendar(options)),
+        _sources(options),
         _warehouse(options),
         options.only,
+        calendar=_calendar(options),
         run_date=options.run_date,
         build_id=options.build_id,
         strict=options.strict,

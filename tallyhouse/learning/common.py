@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models learn from what happened before this day, and are judged on what came after.
+# Models learn from what happened before this day, and are tested on what came after.
 DEFAULT_CUTOFF = date(2018, 6, 1)
 
 SEED = 1

@@ -22,7 +22,7 @@ MEASURES = [
     "product_width_cm",
 ]
 
-# Three sixteenths of the labelled products, always the same, are kept back to judge the model.
+# Three sixteenths of the labelled products, always the same, are kept back to test the model.
 IS_HELD_OUT = "md5(product_id) < '3'"
 
 

@@ -39,7 +39,7 @@ def low_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested category for each product without one, and for those held out to judge by."""
+    """A suggested category for each product without one, and for those held out as a test."""
     return _train_and_score("product_category", Models.from_folder(spark, data_dir))
 
 

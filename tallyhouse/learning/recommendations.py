@@ -72,7 +72,7 @@ def recommend(history: DataFrame, shelves: DataFrame, suggestions: int = SUGGEST
 
 
 def backtest(past: DataFrame, future: DataFrame) -> DataFrame:
-    """Judge suggestions made from the ``past`` history by what people bought in the ``future`` one.
+    """Test suggestions made from the ``past`` history on what people bought in the ``future`` one.
 
     Gives, for the model and for plain best sellers, the share of returning people who bought at
     least one suggestion. Both histories are read several times, so they should be stored.

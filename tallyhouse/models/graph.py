@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,10 @@ class Models:
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Models:
         """Read the marts that ``warehouse`` has stored, and plan the rest from its raw layer."""
-        models = cls(warehouse)
-        for name, table in warehouse.tables(MARTS).items():
+        stored = warehouse.tables(MARTS)
+        notes = stored["dim_date"].current().notes if "dim_date" in stored else {}
+        models = cls(warehouse, Calendar(*map(date.fromisoformat, notes.get("calendar", ()))))
+        for name, table in stored.items():
             models.use(name, table.read())
         return models
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.graph import Models
+from tallyhouse.plans.build import build_tables
 from tallyhouse.sources.warehouse import MARTS, Warehouse
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = Warehouse.scratch(spark).table(MARTS, name)
-    return table.read(table.replace(Models.from_folder(spark, data_dir)[name]))
+    warehouse = Warehouse.scratch(spark)
+    build_tables(Models.from_folder(spark, data_dir), warehouse, [name])
+    return warehouse.table(MARTS, name).read()
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from tallyhouse.operators.joins import split_join
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import materialize
 
-MAX_HELD_ROWS = 1_000_000
+# A task may hold over a hundred groups at once, so each has to stay far below its memory.
+MAX_HELD_ROWS = 100_000
 
 
 def exact_medians(

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY
+from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
 from tallyhouse.operators.unions import union_all
 from tallyhouse.quality.casts import require_readable
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import MARTS, Warehouse
+from tallyhouse.sources.warehouse import MARTS, Sources, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -39,27 +41,31 @@ HEADERS = "order_headers"
 BUILD_STEPS = ((*DIMENSIONS, HEADERS), FACTS, WIDE_MARTS, REPORTS)
 MART_TABLES = DIMENSIONS + FACTS + WIDE_MARTS + REPORTS
 
+# Dashboards filter these tables by this column. Sorted by it, a file lets them skip most pages.
+SORTED_BY = {"mart_orders": "date_day"}
+
 AMOUNT_COLUMNS = ("payment_value", "price")
 
 
 def build_warehouse(
-    models: Models,
+    sources: Sources,
     warehouse: Warehouse,
     names: Collection[str] = MART_TABLES,
     *,
+    calendar: Calendar | None = None,
     run_date: date | None = None,
     build_id: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Check the sources, then store the dimensions, facts, marts and reports.
+    """Check the ``sources``, then build the dimensions, facts, marts and reports from them.
 
-    With ``strict``, a raw value that can't be read as its type fails the build before any table is
-    replaced. The other options are those of :func:`build_tables`.
+    The sources are usually the warehouse itself. With ``strict``, a raw value that can't be read as
+    its type fails the build before any table is replaced. For the rest, see :func:`build_tables`.
     """
-    models.sources.require(RAW_SCHEMAS)
+    sources.require(RAW_SCHEMAS)
     if strict:
-        require_readable(models.sources, warehouse)
-    build_tables(models, warehouse, names, run_date=run_date, build_id=build_id)
+        require_readable(sources, warehouse)
+    build_tables(Models(sources, calendar), warehouse, names, run_date=run_date, build_id=build_id)
 
 
 def build_tables(
@@ -70,14 +76,18 @@ def build_tables(
     run_date: date | None = None,
     build_id: str | None = None,
 ) -> None:
-    """Store the named tables in order of dependency, each replacing its predecessor as a whole.
+    """Store the named ``models`` in order of dependency, each replacing its predecessor as a whole.
 
     A stopped build leaves every table wholly old or wholly new, and can simply be started again.
     If it had a ``build_id`` and is given the same one, the tables it finished are not built twice.
     """
     if unknown := set(names).difference(MART_TABLES):
         raise ValueError(f"not warehouse tables: {', '.join(sorted(unknown))}")
-    notes = {"run_date": run_date and run_date.isoformat(), "build_id": build_id}
+    notes = {
+        "run_date": run_date and run_date.isoformat(),
+        "build_id": build_id,
+        "calendar": [day.isoformat() for day in astuple(models.calendar)],
+    }
 
     pending = set(names)
     for name in names:
@@ -90,11 +100,14 @@ def build_tables(
         pending.add(HEADERS)
 
     def store(name: str) -> None:
+        rows = models[name]
         if name == HEADERS:
-            models.use(name, materialize(models[name], name))
+            models.use(name, materialize(rows, name))
             return
+        if name in SORTED_BY:
+            rows = rows.sortWithinPartitions(SORTED_BY[name])
         table = warehouse.table(MARTS, name)
-        version = table.replace(models[name], **notes)
+        version = table.replace(rows, **notes)
         logger.info("stored %d rows in %s", version.rows, name)
         models.use(name, table.read(version))
 

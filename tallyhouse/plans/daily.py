@@ -56,9 +56,8 @@ def run_day(
     if failed := [load.table_name for load in loads if load.failed]:
         logger.warning("%s: build skipped, since loading failed for %s", run_date, failed)
         return DailyRun(loads)
-    models = Models(warehouse, calendar)
-    build_warehouse(models, warehouse, run_date=run_date, strict=strict)
-    return DailyRun(loads, run_checks(models, warehouse, EXTRACT_CHECKS))
+    build_warehouse(warehouse, warehouse, calendar=calendar, run_date=run_date, strict=strict)
+    return DailyRun(loads, run_checks(Models(warehouse), warehouse, EXTRACT_CHECKS))
 
 
 def mart_status(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.graph import Models
 from tallyhouse.plans.build import build_warehouse, control_totals
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.daily import backfill
@@ -17,7 +16,7 @@ from tallyhouse.plans.load import declare_raw_layer, load_delivery, load_log
 from tallyhouse.plans.raw_layer import load_changes, raw_records
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import SourceFolder, Warehouse
+from tallyhouse.sources.warehouse import SourceFolder, Warehouse, open_sources
 
 # Keeps the views of a scratch build apart from those of a real warehouse in the same catalog.
 SCRATCH_CATALOG_PREFIX = "tallyhouse_scratch_"
@@ -53,9 +52,9 @@ def extract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 14 tables and the catalog's views, and return the tables' control totals."""
-    models, warehouse = Models.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    build_warehouse(models, warehouse)
-    Catalog(warehouse, SCRATCH_CATALOG_PREFIX).register_all(models.sources)
+    sources, warehouse = open_sources(spark, data_dir), Warehouse.scratch(spark)
+    build_warehouse(sources, warehouse)
+    Catalog(warehouse, SCRATCH_CATALOG_PREFIX).register_all(sources)
     return control_totals(warehouse)
 
 

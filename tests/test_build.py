@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.graph import Models
 from tallyhouse.plans.build import (
     BUILD_STEPS,
@@ -20,7 +21,7 @@ from tallyhouse.plans.build import (
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.quality.casts import UnreadableValuesError
 from tallyhouse.sources.table import MissingTableError
-from tallyhouse.sources.warehouse import AUDIT, MARTS
+from tallyhouse.sources.warehouse import AUDIT, MARTS, SourceFolder
 from tests.support import rows_of, write_sources
 
 
@@ -32,13 +33,13 @@ def test_missing_sources_are_all_named_before_anything_is_built(spark, warehouse
 
     expected = "table raw_products is missing; table raw_sellers lacks seller_city"
     with pytest.raises(MissingTableError, match=expected):
-        build_warehouse(Models.from_folder(spark, folder), warehouse)
+        build_warehouse(SourceFolder(spark, folder), warehouse)
     assert not warehouse.tables(MARTS)
 
 
 def test_a_strict_build_stops_at_unreadable_values_and_keeps_them(awkward, warehouse):
     with pytest.raises(UnreadableValuesError, match="2 in raw_orders"):
-        build_warehouse(awkward, warehouse, strict=True)
+        build_warehouse(awkward.sources, warehouse, strict=True)
     assert not warehouse.tables(MARTS)
     quarantined = warehouse.table(AUDIT, "unreadable_raw_orders").read()
     assert rows_of(quarantined, "order_id", "column_name", "raw_value") == [
@@ -84,13 +85,26 @@ def test_a_stopped_build_shows_whole_tables_and_resumes(spark, awkward, small_da
     assert len(fact.history()) == 2
 
 
+def test_a_warehouse_remembers_the_calendar_it_was_built_with(awkward, warehouse):
+    calendar = Calendar(date(2015, 1, 1), date(2019, 12, 31))
+    build_warehouse(awkward.sources, warehouse, ["dim_date"], calendar=calendar)
+    assert Models.from_warehouse(warehouse).calendar == calendar
+
+
+def test_each_file_of_the_order_mart_is_sorted_by_day(spark, small_data, warehouse):
+    build_warehouse(SourceFolder(spark, small_data), warehouse, ["mart_orders"])
+    files = warehouse.table(MARTS, "mart_orders").read().inputFiles()
+    days_by_file = [pq.read_table(file)["date_day"].to_pylist() for file in files]
+    assert any(days_by_file) and all(days == sorted(days) for days in days_by_file)
+
+
 def test_only_warehouse_tables_can_be_built(awkward, warehouse):
     with pytest.raises(ValueError, match="stg_orders"):
         build_tables(awkward, warehouse, ["stg_orders"])
 
 
 def test_every_layer_can_be_queried_by_name(spark, awkward, warehouse):
-    build_warehouse(awkward, warehouse, run_date=date(2019, 1, 1))
+    build_warehouse(awkward.sources, warehouse, run_date=date(2019, 1, 1))
     Catalog(warehouse, "shop_").register_all(awkward.sources)
     for view, expected in {
         "shop_raw.raw_orders": awkward.sources.source("raw_orders"),
