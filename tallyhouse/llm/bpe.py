@@ -1,7 +1,7 @@
 """Encode texts to byte-pair ids and decode them again, exactly as a tokenizer file prescribes.
 
 The file's own normaliser and pre-tokeniser cut a text into pre-tokens. Merging them is done by
-:mod:`merge_tree`, once for each distinct pre-token of a task. Nothing is shuffled.
+:mod:`merge_tree`, once for each distinct pre-token that a worker meets. Nothing is shuffled.
 
 The results are columns computed from ``text`` alone, so ids, repeated rows and other columns don't
 matter. A null text counts as empty and has no ids. A special token's string inside a text becomes
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import concat_lists, list_array, offsets_of, runs, sizes_of, strings_of
 from tallyhouse.llm.merge_tree import Merges
 from tallyhouse.llm.texts import WordMemo, map_texts
-from tallyhouse.llm.tokenizer import Encoder, splits_at_spaces, steps_of, word_by_word
+from tallyhouse.llm.tokenizer import Encoder, keeps_words_apart, steps_of, word_by_word
 
 # Byte-level vocabularies spell a visible byte as itself, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,7 +46,7 @@ class BytePairCodec:
         config, library = json.loads(text), Tokenizer.from_str(text)
         _check_supported(config)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self._splits_at_spaces = splits_at_spaces(config)
+        self._keeps_words_apart = keeps_words_apart(config)
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -75,7 +75,7 @@ class BytePairCodec:
                 bounds.append(len(pre_tokens))
             return concat_lists(merged(pa.array(pre_tokens, pa.string())), np.diff(bounds))
 
-        return word_by_word(encode_each) if self._splits_at_spaces else encode_each
+        return word_by_word(encode_each) if self._keeps_words_apart else encode_each
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Turn lists of ids into texts, leaving out ids that the vocabulary lacks.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import sizes_of
 from tallyhouse.llm.segmentation import Vocabulary
-from tallyhouse.llm.texts import WordMemo, blocks, map_texts, spaced_words, valid_text
+from tallyhouse.llm.texts import WordMemo, blocks, map_texts, cut_words, valid_text
 from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -95,7 +95,7 @@ def prediction(model: LanguageModel) -> Column:
     by_spelling = WordMemo(lambda words: by_letters(_letters(words)))
 
     def predict(texts: pa.StringArray) -> pa.Array:
-        words = spaced_words(texts)
+        words = cut_words(texts)
         places = by_spelling.places(words.flatten())
         owners = np.repeat(np.arange(len(texts)), sizes_of(words))
         by_language = by_spelling.values.flatten().to_numpy().reshape(-1, len(names)).T
@@ -138,7 +138,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["language"], language))):
-                words, uses = spaced_words(texts).flatten().value_counts().flatten()
+                words, uses = cut_words(texts).flatten().value_counts().flatten()
                 columns = [pa.repeat(language, len(words)), _letters(words), uses]
                 yield pa.record_batch(columns, ["language", "word", "uses"])
 

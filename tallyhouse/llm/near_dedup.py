@@ -74,27 +74,21 @@ def near_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
         documents.select("doc_id", _sketch(similarity).alias("own")).select("doc_id", "own.*"),
         "sketches",
     )
-    is_linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    nodes = (
-        sketches.where(is_linkable)
-        .groupBy("set_id", "n_shingles")
-        .agg(F.min("doc_id").cast("long").alias("node"), F.first("buckets").alias("buckets"))
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    nodes = linkable.groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").cast("long").alias("node"), F.first("buckets").alias("buckets")
     )
+    copies = split_join(linkable, nodes.select("set_id", "node"), "set_id").where("doc_id != node")
     members = _shared_buckets(nodes)
     sets = _full_sets(documents, members, similarity.shingle_words)
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     stars = materialize(_links_to_pivots(members, sets, threshold), "pivot-links")
     forests = _links_in_tiles(_tiles(_unsettled(members, stars), sets), threshold)
-    components = _smallest_reachable(materialize(stars.union(forests), "links"))
-
-    by_set = nodes.join(components, "node", "left").select(
-        "set_id", F.coalesce("smallest", "node").alias("component_id")
-    )
-    alone = sketches.where(~is_linkable).withColumn("component_id", F.col("doc_id"))
+    links = materialize(stars.union(forests).union(copies.select("doc_id", "node")), "links")
     return (
-        split_join(sketches.where(is_linkable), by_set, "set_id")
-        .unionByName(alone)
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+        split_join(sketches, _smallest_reachable(links).toDF("doc_id", "smallest"), "doc_id", "left")
+        .selectExpr("doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id")
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
 
 

@@ -45,7 +45,7 @@ class GraphIndex(NamedTuple):
 
 def build_index(
     vectors: DataFrame,
-    degree: int = 16,
+    degree: int = 20,
     shard_rows: int = 10_000,
     tolerance: float = 0.1,
     max_iterations: int = 10,
@@ -80,7 +80,7 @@ def build_index(
     return GraphIndex(nodes, shards)
 
 
-def search(index: GraphIndex, queries: DataFrame, count: int, beam_width: int = 128) -> DataFrame:
+def search(index: GraphIndex, queries: DataFrame, count: int, beam_width: int = 256) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors.
 
     A query gets ``count`` of them, or all if there are fewer, and never the one with its own id.

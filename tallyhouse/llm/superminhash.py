@@ -47,7 +47,7 @@ def signatures(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
     which lowers the variance. All elements make their offers rank by rank, and a set stops early
     once its slots are filled, since no later offer can win.
     """
-    slots = np.full((len(sets), size), UNFILLED)
+    slots = np.full((len(sets), size), UNFILLED, np.uint64)
     sizes = np.array([len(elements) for elements in sets])
     open_sets, elements = np.flatnonzero(sizes), np.concatenate(sets)
     swaps = np.empty((0, len(elements)), np.uint16)

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, runs, utf8_bytes
 
+TextFunction = Callable[[pa.StringArray], pa.Array]
+
 BLOCK_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
 
@@ -37,25 +39,38 @@ def blocks(texts: pa.Array) -> Iterator[pa.StringArray]:
         yield texts[run].cast(pa.string())
 
 
-def map_texts(work: Callable[[pa.StringArray], pa.Array], returns: str) -> Column:
+def kept_by_workers(work: TextFunction) -> TextFunction:
+    """Let each Python worker reuse its first copy of ``work``, so that its memos outlive a task.
+
+    A worker holds a broadcast's value for as long as its tasks use that broadcast.
+    """
+    slot = SparkSession.active().sparkContext.broadcast({})
+    return lambda texts: slot.value.setdefault("work", work)(texts)
+
+
+def map_texts(work: TextFunction, returns: str) -> Column:
     """A column that ``work`` computes from blocks of :func:`valid_text`, one value per text."""
+    kept = kept_by_workers(work)
 
     def map_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(work, blocks(batch))
+            yield from map(kept, blocks(batch))
 
     return F.arrow_udf(map_blocks, returns)(valid_text())
 
 
-def spaced_words(texts: pa.StringArray) -> pa.ListArray:
-    """Cut texts wherever a run of white space starts with an ASCII character.
+def cut_words(texts: pa.StringArray) -> pa.ListArray:
+    """Cut texts into words, which keep the white space before them and so join to the text again.
 
-    A word keeps the white space before it, so a text's words join to the text again.
+    A cut is made where a run of white space starts with an ASCII character, and between a small
+    ASCII letter and a full stop or comma.
     """
     data, bounds = utf8_bytes(texts)
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1] | is_stop[1:] & is_letter[:-1]
     after_wide = np.flatnonzero(is_cut[2:-1] & (data[1:-1] >= 0x80)) + 2
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, WIDE_SPACE_ENDINGS)]] = False
@@ -66,12 +81,12 @@ def spaced_words(texts: pa.StringArray) -> pa.ListArray:
 
 
 class WordMemo:
-    """Remembers what ``compute`` gave for the words that one task has met.
+    """Remembers what ``compute`` gave for the words that it has met.
 
     When it is full it forgets the later half, since common words tend to be met first.
     """
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array]) -> None:
+    def __init__(self, compute: TextFunction) -> None:
         self._compute = compute
         self._words = pa.array([], pa.string())
         self.values = compute(self._words)
@@ -83,10 +98,17 @@ class WordMemo:
 
     def places(self, words: pa.StringArray) -> np.ndarray:
         """Return where in ``values`` each word's value is, until the next call."""
-        known = len(self._words)
         if self._words.nbytes + self.values.nbytes > MEMO_BYTES:
-            known //= 2
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._words = coded.dictionary
-        self.values = pa.concat_arrays([self.values[:known], self._compute(self._words[known:])])
-        return coded.indices.to_numpy()[known:]
+            half = len(self._words) // 2
+            self._words, self.values = self._words[:half], self.values[:half]
+        coded = words.dictionary_encode()
+        # Hashing the block's words and probing with the known ones keeps the hash table small.
+        met_again = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        new_words = coded.dictionary.take(new)
+        self.values = pa.concat_arrays([self.values, self._compute(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return places[coded.indices.to_numpy()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
@@ -14,11 +15,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import concat_lists, list_array, sizes_of, strings_of
-from tallyhouse.llm.texts import WordMemo, spaced_words
+from tallyhouse.llm.texts import WordMemo, cut_words
 
 Encoder = Callable[[pa.StringArray], pa.ListArray]
 
-# The steps of a tokenizer file that never look across the start of a run of white space.
+# The steps of a tokenizer file that never look across a place where words are cut.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPLITTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
@@ -44,8 +45,8 @@ def steps_of(config: dict, stage: str) -> list[dict]:
     return step.get("normalizers", step.get("pretokenizers", [step])) if step else []
 
 
-def splits_at_spaces(config: dict) -> bool:
-    """Tell whether a tokenizer is sure to give a text the ids of its spaced words, in turn."""
+def keeps_words_apart(config: dict) -> bool:
+    """Tell whether a tokenizer is sure to give a text the ids of its :func:`cut_words`, in turn."""
     first_split = next(iter(steps_of(config, "pre_tokenizer")), {})
     return (
         any(known.items() <= first_split.items() for known in SPLITTING_STEPS)
@@ -53,7 +54,7 @@ def splits_at_spaces(config: dict) -> bool:
         and all(step in LOCAL_NORMALIZERS for step in steps_of(config, "normalizer"))
         and not config["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in config["added_tokens"]
         )
     )
@@ -64,7 +65,7 @@ def word_by_word(encode: Encoder) -> Encoder:
     memo = WordMemo(encode)
 
     def encode_words(texts: pa.StringArray) -> pa.ListArray:
-        words = spaced_words(texts)
+        words = cut_words(texts)
         return concat_lists(memo(words.flatten()), sizes_of(words))
 
     return encode_words
@@ -83,7 +84,7 @@ class SharedTokenizer:
         tokenizer.no_padding()
         self.largest_id = max(tokenizer.get_vocab().values())
         self.longest_special = max((len(t["content"]) for t in config["added_tokens"]), default=0)
-        self._splits_at_spaces = splits_at_spaces(config)
+        self._keeps_words_apart = keeps_words_apart(config)
         self._shared = spark.sparkContext.broadcast(tokenizer)
 
     def library(self) -> Tokenizer:
@@ -92,7 +93,7 @@ class SharedTokenizer:
 
     def encoder(self) -> Encoder:
         """Return a function from a block of texts to their ids."""
-        return word_by_word(self._encode_each) if self._splits_at_spaces else self._encode_each
+        return word_by_word(self._encode_each) if self._keeps_words_apart else self._encode_each
 
     def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
         ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]

@@ -17,14 +17,14 @@ from tests.support import AS_IF_LARGE, rows_of, settings
 
 
 @given(st.lists(tricky_texts, min_size=1, max_size=5))
-def test_spaced_words_join_to_their_text(some):
-    words = texts.spaced_words(pa.array(["skipped", *some])[1:]).to_pylist()
+def test_cut_words_join_to_their_text(some):
+    words = texts.cut_words(pa.array(["skipped", *some])[1:]).to_pylist()
     assert ["".join(each) for each in words] == some
 
 
 def test_a_run_of_white_space_stays_with_the_word_after_it():
-    words = texts.spaced_words(pa.array(["a  b\nc\xa0 d ", ""])).to_pylist()
-    assert words == [["a", "  b", "\nc\xa0 d", " "], []]
+    words = texts.cut_words(pa.array(["a  b,\nc\xa0 d ", ""])).to_pylist()
+    assert words == [["a", "  b", ",", "\nc\xa0 d", " "], []]
 
 
 def test_an_oversized_item_is_a_run_by_itself():

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.token_counts import count_tokens
-from tallyhouse.llm.tokenizer import SharedTokenizer, splits_at_spaces
+from tallyhouse.llm.tokenizer import SharedTokenizer, keeps_words_apart
 from tests.llm.corpora import (
     TRICKY_FRAGMENTS,
     documents_of,
@@ -37,7 +37,7 @@ def test_encoding_word_by_word_changes_no_id(encode, library, texts):
 
 def test_a_tokenizer_that_joins_words_gets_whole_texts(spark, tokenizer_path, tmp_path):
     config = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
-    assert splits_at_spaces(config)
+    assert keeps_words_apart(config)
     config["normalizer"] = {"type": "Replace", "pattern": {"String": " "}, "content": ""}
     path = tmp_path / "joining.json"
     path.write_text(json.dumps(config))
