@@ -65,7 +65,7 @@ class BytePairCodec:
 
     def encoder(self) -> Encoder:
         """Return a function from a block of texts to their ids."""
-        merged = WordMemo(self._merge)
+        merged = WordMemo(self._merge, share=0.25)
 
         def encode_each(texts: pa.StringArray) -> pa.ListArray:
             pre_tokens: list[str] = []
@@ -75,7 +75,7 @@ class BytePairCodec:
                 bounds.append(len(pre_tokens))
             return concat_lists(merged(pa.array(pre_tokens, pa.string())), np.diff(bounds))
 
-        return word_by_word(encode_each) if self._keeps_words_apart else encode_each
+        return word_by_word(encode_each, 0.75) if self._keeps_words_apart else encode_each
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Turn lists of ids into texts, leaving out ids that the vocabulary lacks.

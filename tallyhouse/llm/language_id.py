@@ -86,13 +86,13 @@ def prediction(model: LanguageModel) -> Column:
     names = np.array(model.languages)
 
     def score_words(words: pa.StringArray) -> pa.Array:
-        scores = np.zeros((len(words), len(names)))
+        scores = np.zeros((len(words), len(names)), np.float32)
         for run, lattice in model.vocabulary.lattices(words):
             scores[run] = lattice.log_likelihoods(model.log_probabilities)
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(names))
 
-    by_letters = WordMemo(score_words)
-    by_spelling = WordMemo(lambda words: by_letters(_letters(words)))
+    by_letters = WordMemo(score_words, share=0.5)
+    by_spelling = WordMemo(lambda words: by_letters(_letters(words)), share=0.5)
 
     def predict(texts: pa.StringArray) -> pa.Array:
         words = cut_words(texts)

@@ -14,7 +14,11 @@ from tallyhouse.llm.arrays import list_array, runs, utf8_bytes
 
 TextFunction = Callable[[pa.StringArray], pa.Array]
 
-BLOCK_BYTES = 4 << 20
+# Spark's usual batch of texts is many times larger, and is copied outside the executor's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+BLOCK_BYTES = 3 << 20
+
+# What all memos of one operator may hold in one worker.
 MEMO_BYTES = 32 << 20
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
@@ -39,18 +43,28 @@ def blocks(texts: pa.Array) -> Iterator[pa.StringArray]:
         yield texts[run].cast(pa.string())
 
 
-def kept_by_workers(work: TextFunction) -> TextFunction:
+def for_workers(work: TextFunction) -> TextFunction:
     """Let each Python worker reuse its first copy of ``work``, so that its memos outlive a task.
 
-    A worker holds a broadcast's value for as long as its tasks use that broadcast.
+    A worker holds a broadcast's value for as long as its tasks use that broadcast. If the session
+    names no size for Arrow batches, it gets :data:`BATCH_BYTES` from here on.
     """
-    slot = SparkSession.active().sparkContext.broadcast({})
-    return lambda texts: slot.value.setdefault("work", work)(texts)
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    slot = spark.sparkContext.broadcast({})
+
+    def run(texts: pa.StringArray) -> pa.Array:
+        result = slot.value.setdefault("work", work)(texts)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return run
 
 
 def map_texts(work: TextFunction, returns: str) -> Column:
     """A column that ``work`` computes from blocks of :func:`valid_text`, one value per text."""
-    kept = kept_by_workers(work)
+    kept = for_workers(work)
 
     def map_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -83,11 +97,12 @@ def cut_words(texts: pa.StringArray) -> pa.ListArray:
 class WordMemo:
     """Remembers what ``compute`` gave for the words that it has met.
 
-    When it is full it forgets the later half, since common words tend to be met first.
+    Beyond its ``share`` of :data:`MEMO_BYTES` it forgets the later half, since common words tend to
+    be met first.
     """
 
-    def __init__(self, compute: TextFunction) -> None:
-        self._compute = compute
+    def __init__(self, compute: TextFunction, share: float = 1.0) -> None:
+        self._compute, self._max_bytes = compute, share * MEMO_BYTES
         self._words = pa.array([], pa.string())
         self.values = compute(self._words)
 
@@ -98,7 +113,7 @@ class WordMemo:
 
     def places(self, words: pa.StringArray) -> np.ndarray:
         """Return where in ``values`` each word's value is, until the next call."""
-        if self._words.nbytes + self.values.nbytes > MEMO_BYTES:
+        if self._words.nbytes + self.values.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self.values = self._words[:half], self.values[:half]
         coded = words.dictionary_encode()

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.arrays import runs
 from tallyhouse.llm.running_totals import with_total_before
 from tallyhouse.llm.seekable import TokenFileReader, TokenFileWriter
-from tallyhouse.llm.texts import blocks, kept_by_workers, valid_text
+from tallyhouse.llm.texts import blocks, for_workers, valid_text
 from tallyhouse.llm.tokenizer import SharedTokenizer
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.parquet import write_parquet
@@ -66,7 +66,7 @@ def write_tokens(
         raise FileExistsError(f"{folder} holds token files already")
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     token_bytes = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
-    encode, uri = kept_by_workers(tokenizer.encoder()), _arrow_uri(spark, folder)
+    encode, uri = for_workers(tokenizer.encoder()), _arrow_uri(spark, folder)
 
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
         lists = chain.from_iterable(map(encode, blocks(batch["text"])))

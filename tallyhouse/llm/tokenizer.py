@@ -60,9 +60,9 @@ def keeps_words_apart(config: dict) -> bool:
     )
 
 
-def word_by_word(encode: Encoder) -> Encoder:
+def word_by_word(encode: Encoder, memo_share: float = 1.0) -> Encoder:
     """Make an encoder of texts that calls ``encode`` only for words that it hasn't met."""
-    memo = WordMemo(encode)
+    memo = WordMemo(encode, memo_share)
 
     def encode_words(texts: pa.StringArray) -> pa.ListArray:
         words = cut_words(texts)
