@@ -23,8 +23,8 @@ FEATURES = (
     "log1p(units)",
 )
 
-# Absurd input must not lead to an absurd promise.
-MAX_PREDICTED_DAYS = 365
+# The exponential of anything much larger is infinite.
+LARGEST_EXPONENT = 709
 
 
 def order_examples(
@@ -86,7 +86,7 @@ def score(examples: DataFrame, model_folder: str, cutoff: date = DEFAULT_CUTOFF)
     return model.transform(placed.withColumn("features", linear_features(*FEATURES))).selectExpr(
         "order_id",
         "actual_days",
-        f"least(greatest(expm1(prediction), 0), {MAX_PREDICTED_DAYS}) AS predicted_days",
+        f"expm1(least(greatest(prediction, 0), {LARGEST_EXPONENT})) AS predicted_days",
     )
 
 

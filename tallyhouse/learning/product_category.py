@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +32,37 @@ def product_examples(stg_products: DataFrame) -> DataFrame:
         "product_id",
         f"nullif(nullif(product_category_name, '{UNNAMED_CATEGORY}'), '') AS actual_category",
         f"actual_category IS NOT NULL AND NOT {IS_HELD_OUT} AS is_training",
-        *[f"if({measure} > 0, ln({measure}), NULL) AS {measure}" for measure in MEASURES],
+        *[f"{_logarithm(measure)} AS {measure}" for measure in MEASURES],
     )
 
 
+def _logarithm(measure: str) -> str:
+    """Having no photos is a fact about a product, whereas a size of zero is a gap."""
+    return f"log1p({measure})" if measure == "product_photos_qty" else f"ln({measure})"
+
+
 def train(examples: DataFrame, model_folder: str) -> None:
-    """Learn each category's typical measures and their spread."""
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="actual_category", outputCol="label"),
-            Imputer(inputCols=MEASURES, outputCols=MEASURES),
-            VectorAssembler(inputCols=MEASURES, outputCol="features"),
+    """Learn each category's typical measures and their spread.
+
+    A measure that never varies, or has no values, is left out. If all are, the commonest category
+    is always named.
+    """
+    training = examples.where("is_training")
+    varies = training.agg(*[(F.min(name) < F.max(name)).alias(name) for name in MEASURES]).first()
+    if telling := [measure for measure in MEASURES if varies[measure]]:
+        stages = [
+            Imputer(inputCols=telling, outputCols=telling),
+            VectorAssembler(inputCols=telling, outputCol="features"),
             NaiveBayes(modelType="gaussian"),
         ]
-    )
-    fit_and_store(pipeline, examples.where("is_training"), model_folder)
+    else:
+        stages = [
+            SQLTransformer(statement="SELECT *, 1 AS constant FROM __THIS__"),
+            VectorAssembler(inputCols=["constant"], outputCol="features"),
+            NaiveBayes(modelType="multinomial"),
+        ]
+    indexer = StringIndexer(inputCol="actual_category", outputCol="label")
+    fit_and_store(Pipeline(stages=[indexer, *stages]), training, model_folder)
 
 
 def score(examples: DataFrame, model_folder: str) -> DataFrame:

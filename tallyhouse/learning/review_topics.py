@@ -1,48 +1,30 @@
 """Discover the recurring themes of review messages, to explain good and bad scores.
 
-A topic is a group of words that reviews tend to use together. Finding them takes two passes over
-the reviews, one for the vocabulary and one to count which words share a review, and no scores. On
-texts this short, latent Dirichlet allocation needs many more passes and still mixes up complaints
-about delays with those about defects.
+A topic is a group of words that reviews tend to use together. It is found from the texts alone,
+without their scores. On texts this short, latent Dirichlet allocation needs many passes over the
+reviews, overlooks rare themes and mixes up complaints about delays with those about defects.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from typing import NamedTuple
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.reviews import HAS_LOW_SCORE, HAS_VALID_SCORE
 from tallyhouse.functions.text import plain_word, quoted_list, words
-from tallyhouse.learning.word_groups import BACKGROUND, group_words
+from tallyhouse.learning.word_groups import group_words
 from tallyhouse.operators.joins import split_join
-from tallyhouse.session import summary_frame
+from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.parquet import write_parquet
+from tallyhouse.sources.scratch import materialize
 
-MAX_TOPICS = 12
-TERMS_PER_TOPIC = 8
-
-# Topics are made of the commonest words. Every counting task hands in a 4 MB table of all pairs of
-# them, so the number of those tasks is limited as well.
-VOCABULARY_SIZE = 1_000
-COUNTING_TASKS = 8_000
+# The topic of the reviews that have no word of any other.
+BACKGROUND = 0
 
-MODEL_COLUMNS = "topic_id int, words array<string>, weight double"
-
-
-class Topic(NamedTuple):
-    """A topic's ``words``, commonest first. The rarer they are, the more ``weight`` each has."""
+TERMS_PER_TOPIC = 8
 
-    topic_id: int
-    words: Sequence[str]
-    weight: float
+MODEL_COLUMNS = "word string, topic_id int, weight double, top_terms string"
 
 
 def review_documents(stg_reviews: DataFrame) -> DataFrame:
@@ -56,35 +38,53 @@ def review_documents(stg_reviews: DataFrame) -> DataFrame:
     )
 
 
-def train(documents: DataFrame, model_folder: str, topics: int = MAX_TOPICS) -> None:
-    """Find at most so many ``topics``, and store them as a table, the most used first."""
-    usage = _vocabulary(documents)
-    members: dict[int, list[str]] = {}
-    if usage:
-        groups = group_words(_shared_reviews(documents, list(usage)), topics)
-        for word, group in zip(usage, groups, strict=True):
-            if group != BACKGROUND:
-                members.setdefault(group, []).append(word)
+def train(documents: DataFrame, model_folder: str) -> None:
+    """Store a table of every topic's words. Topics are numbered from 1, the most used first.
 
-    def weight(topic_words: list[str]) -> float:
-        return math.log1p(sum(usage.values()) / sum(map(usage.get, topic_words)))
-
-    found = [
-        Topic(number, topic_words, weight(topic_words))
-        for number, topic_words in enumerate(sorted(members.values(), key=weight), start=1)
-    ]
-    model = summary_frame(documents.sparkSession, found, MODEL_COLUMNS)
-    write_parquet(model.coalesce(1), model_folder)
+    The rarer a topic is, the more ``weight`` each of its words has.
+    """
+    stop_words = quoted_list(map(plain_word, StopWordsRemover.loadDefaultStopWords("portuguese")))
+    texts = documents.selectExpr(f"filter(words, word -> word NOT IN ({stop_words})) AS words")
+    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    members = materialize(group_words(texts).join(usage, "word"), "topic-words")
+
+    commonest_first = Window.partitionBy("theme").orderBy(F.desc("count"), "word")
+    terms = (
+        members.withColumn("place", F.row_number().over(commonest_first))
+        .where(F.col("place") <= TERMS_PER_TOPIC)
+        .groupBy("theme")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS terms"))
+    )
+    themes = members.groupBy("theme").agg(F.sum("count").alias("uses")).join(terms, "theme")
+    (all_uses,) = usage.agg(F.sum("count")).first()
+    topics = number_rows(themes, [F.desc("uses"), "terms"]).rows.selectExpr(
+        "theme",
+        "int(position + 1) AS topic_id",
+        f"log1p({all_uses or 0} / uses) AS weight",
+        "array_join(terms, ', ') AS top_terms",
+    )
+    write_parquet(split_join(members, topics, "theme").drop("theme", "count"), model_folder)
 
 
 def score(documents: DataFrame, model_folder: str) -> DataFrame:
-    """Give every review the topic whose words weigh most in it; topic 0 if it has none of them."""
+    """Give every review the topic whose words weigh most in it, and of equal ones the first."""
     model = documents.sparkSession.read.schema(MODEL_COLUMNS).parquet(model_folder)
-    candidates = [_candidate(Topic(*row)) for row in model.collect()]
-    no_topic = F.expr(f"struct(0D AS misfit, {BACKGROUND} AS topic_id, '' AS top_terms)")
-    best = F.array_min(F.array(no_topic, *candidates))
-    return documents.withColumn("best", best).select(
-        "review_id", "order_id", "review_score", "best.topic_id", "best.top_terms"
+    keyed = documents.withColumn("wording", F.md5(F.array_join("words", " ")))
+    best = (
+        keyed.dropDuplicates(["wording"])
+        .select("wording", F.explode("words").alias("word"))
+        .transform(split_join, model, "word")
+        .groupBy("wording", "topic_id", "top_terms")
+        .agg(F.expr("-count(*) * max(weight) AS misfit"))
+        .groupBy("wording")
+        .agg(F.expr("min(struct(misfit, topic_id, top_terms)) AS best"))
+    )
+    return split_join(keyed, best, "wording", "left").selectExpr(
+        "review_id",
+        "order_id",
+        "review_score",
+        f"coalesce(best.topic_id, {BACKGROUND}) AS topic_id",
+        "coalesce(best.top_terms, '') AS top_terms",
     )
 
 
@@ -117,34 +117,3 @@ def _figures(tallies: DataFrame, *groups: str) -> DataFrame:
         F.expr("try_divide(sum(score_total), sum(scores)) AS avg_review_score"),
         F.expr("try_divide(sum(low_scores), sum(scores)) AS low_score_share"),
     )
-
-
-def _vocabulary(documents: DataFrame) -> dict[str, int]:
-    """Return the commonest meaningful words, in that order, with their numbers of reviews."""
-    stop_words = map(plain_word, StopWordsRemover.loadDefaultStopWords("portuguese"))
-    commonest = (
-        documents.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.expr("count(*) AS reviews"))
-        .where(f"reviews > 1 AND word NOT IN ({quoted_list(stop_words)})")
-        .orderBy(F.desc("reviews"), "word")
-    )
-    return dict(commonest.take(VOCABULARY_SIZE))
-
-
-def _shared_reviews(documents: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Count the reviews that each two words share, a long review counting for less."""
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    scale = Normalizer(inputCol="counts", outputCol="scaled")
-    vectors = scale.transform(counts.transform(documents)).select("scaled").coalesce(COUNTING_TASKS)
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-
-
-def _candidate(topic: Topic) -> Column:
-    """Rate a topic for a review. The lowest ``misfit`` wins, and of equal ones the lowest id."""
-    mentions = F.expr(f"size(filter(words, word -> word IN ({quoted_list(topic.words)})))")
-    return F.struct(
-        (-mentions * topic.weight).alias("misfit"),
-        F.lit(topic.topic_id).alias("topic_id"),
-        F.lit(", ".join(topic.words[:TERMS_PER_TOPIC])).alias("top_terms"),
-    )

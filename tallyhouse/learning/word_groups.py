@@ -1,82 +1,92 @@
-"""Group the words that are used together, from a table of how often each two are.
+"""Group the words that texts use together, over the whole vocabulary.
 
-This is correspondence analysis followed by k-means. Every word is placed by how its company differs
-from chance, so words that go with anything end up at the origin, and the words of a theme away from
-it and close to each other. The table is as large as the vocabulary squared, whatever the data.
+Every word starts as a group of its own. In each pass a group joins the one that it most surely meets
+more often than chance has it, provided that they meet nearly as readily as their own words do. So a
+rare theme is found as well as a common one, and words that go with anything stay alone.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
 
-# The group of the words that belong to no theme.
-BACKGROUND = 0
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A direction counts as structure if it is this much stronger than chance makes one.
-NOISE_MARGIN = 1.2
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import split_join
+from tallyhouse.sources.scratch import materialize
 
-# Both iterations below settle in far fewer steps than this.
-FITTING_STEPS = 20
+# A word meets the next so many of its text's shuffled words, so a long text costs linear time.
+MEETING_REACH = 12
 
+# Groups join only after so many meetings, and only if that is so many times what chance predicts.
+MIN_MEETINGS = 5
+MIN_LIFT = 1.2
 
-def group_words(together: np.ndarray, max_themes: int) -> np.ndarray:
-    """Return each word's group: :data:`BACKGROUND`, or a theme numbered from 1.
+# The lift between two groups must be at least this share of the lift within each.
+MIN_COHESION = 0.5
 
-    There are only as many themes as the table gives evidence for, and at most ``max_themes``.
-    """
-    together = together - np.diag(together.diagonal())
-    groups = np.full(len(together), BACKGROUND)
-    has_company = together.any(axis=1)
-    if has_company.any():
-        together = together[np.ix_(has_company, has_company)]
-        # Telling n themes apart takes n - 1 directions.
-        places = _places(together, max_directions=max_themes - 1)
-        groups[has_company] = _clusters(places, together.sum(axis=1), places.shape[1] + 1)
-    return groups
-
-
-def _by_chance(together: np.ndarray) -> np.ndarray:
-    """Return the table that independent words would give.
-
-    No word meets itself, which would make all other meetings look too frequent. So the diagonal is
-    filled with what chance itself predicts for it.
-    """
-    expected = np.zeros_like(together)
-    for _ in range(FITTING_STEPS):
-        usage = together.sum(axis=1) + expected.diagonal()
-        expected = np.outer(usage, usage) / usage.sum()
-    return expected
-
-
-def _places(together: np.ndarray, max_directions: int) -> np.ndarray:
-    """Place the words along the strongest directions in which the table differs from chance."""
-    by_chance = _by_chance(together)
-    usage = by_chance.sum(axis=1)
-    surprise = (together - by_chance) / np.sqrt(by_chance)
-    np.fill_diagonal(surprise, 0)
-    strengths, directions = np.linalg.eigh(surprise)
-    # Themes only add positive eigenvalues, so the most negative one shows how far chance reaches.
-    is_structure = strengths > NOISE_MARGIN * abs(strengths[0])
-    kept = np.flatnonzero(is_structure)[::-1][:max_directions]
-    return directions[:, kept] * np.sqrt(strengths[kept] / usage[:, np.newaxis])
-
-
-def _clusters(places: np.ndarray, weights: np.ndarray, themes: int) -> np.ndarray:
-    """Run weighted k-means with one more centre, the background's, held at the origin.
-
-    Each new centre starts at the word that is served worst so far, so nothing is left to chance.
-    """
 
-    def squared_distances() -> np.ndarray:
-        return ((places[:, np.newaxis] - centres) ** 2).sum(axis=2)
-
-    centres = np.zeros((1, places.shape[1]))
-    for _ in range(themes):
-        worst_served = (weights * squared_distances().min(axis=1)).argmax()
-        centres = np.vstack([centres, places[worst_served]])
-        for _ in range(FITTING_STEPS):
-            nearest = squared_distances().argmin(axis=1)
-            for theme in set(nearest) - {BACKGROUND}:
-                members = nearest == theme
-                centres[theme] = weights[members] @ places[members] / weights[members].sum()
-    return squared_distances().argmin(axis=1)
+def group_words(texts: DataFrame) -> DataFrame:
+    """Return each ``word`` that belongs to a ``theme``, which is named after one of its words.
+
+    ``texts`` has each text's distinct ``words``. There are as many themes as they give evidence for.
+    """
+    meetings = materialize(_meetings(texts), "word-meetings")
+    themes = meetings.selectExpr("one AS word", "one AS theme").distinct()
+    while not (links := materialize(_best_partners(meetings), "word-links")).isEmpty():
+        joined = materialize(connected_components(links), "joined-groups")
+        themes = _renamed(themes, joined, "theme")
+        regrouped = _renamed(_renamed(meetings, joined, "one"), joined, "other")
+        meetings = materialize(
+            regrouped.groupBy("one", "other").agg(F.sum("met").alias("met")), "group-meetings"
+        )
+    with_company = meetings.where("one = other").selectExpr("one AS theme")
+    return split_join(themes, with_company, "theme").select("word", "theme")
+
+
+def _meetings(texts: DataFrame) -> DataFrame:
+    """Count how often each two words meet, in both directions."""
+    shuffled = "array_sort(transform(words, word -> struct(xxhash64(word, seed) AS draw, word))).word"
+    return (
+        texts.withColumn("seed", F.xxhash64("words"))
+        .selectExpr(f"explode(array({shuffled})) AS words")
+        .selectExpr(
+            f"inline(transform(words, (a, i) -> struct(a, slice(words, i + 2, {MEETING_REACH}))))"
+        )
+        .toDF("a", "following")
+        .select("a", F.explode("following").alias("b"))
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .agg(F.count("*").alias("met"))
+        .selectExpr("stack(2, low, high, high, low) AS (one, other)", "met")
+    )
+
+
+def _best_partners(meetings: DataFrame) -> DataFrame:
+    """Link each group to the one that it should join, if any."""
+    groups = materialize(
+        meetings.groupBy("one").agg(
+            F.expr("double(sum(met)) AS usage"), F.expr("sum(if(one = other, met, 0)) AS within")
+        ),
+        "group-usage",
+    )
+    count, total = groups.agg(F.count("*"), F.sum("usage")).first()
+    rated = groups.select("one", "usage", F.expr("within / usage / usage") * (total or 0))
+    # With this much evidence, chance alone would hardly join even one of all pairs of groups.
+    convincing = math.log(max(1, math.comb(count, 2)))
+    return (
+        meetings.where(f"one != other AND met >= {MIN_MEETINGS}")
+        .transform(split_join, rated.toDF("one", "usage", "own_lift"), "one")
+        .transform(split_join, rated.toDF("other", "other_usage", "other_lift"), "other")
+        .withColumn("lift", F.expr("met / usage / other_usage") * (total or 0))
+        .withColumn("evidence", F.expr("met * (ln(lift) - 1 + 1 / lift)"))
+        .where(f"lift >= {MIN_LIFT} AND lift >= {MIN_COHESION} * greatest(own_lift, other_lift)")
+        .where(F.col("evidence") > convincing)
+        .groupBy("one")
+        .agg(F.expr("max(struct(evidence, other)).other AS other"))
+    )
+
+
+def _renamed(rows: DataFrame, joined: DataFrame, column: str) -> DataFrame:
+    renamed = split_join(rows, joined.toDF(column, "new_name"), column, "left")
+    return renamed.withColumn(column, F.coalesce("new_name", column)).drop("new_name")

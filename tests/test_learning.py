@@ -3,6 +3,7 @@
 import math
 import statistics
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,7 +21,8 @@ from tallyhouse.learning import (
 from tallyhouse.learning import delivery_zones as zoning
 from tallyhouse.learning.common import DEFAULT_CUTOFF, NoTrainingDataError, before
 from tallyhouse.learning.recommendations import backtest, learn_shelves, recommend
-from tallyhouse.learning.word_groups import BACKGROUND, group_words
+from tallyhouse.learning.review_topics import BACKGROUND
+from tallyhouse.learning.word_groups import group_words
 from tallyhouse.models.graph import Models
 from tallyhouse.session import summary_frame
 from tests.support import assert_same_rows, rows_of, settings, write_sources
@@ -151,6 +153,20 @@ def test_a_product_without_any_measure_still_gets_a_known_category(spark, awkwar
     assert set(found.values()) <= {"redes", " redes"}
 
 
+@pytest.mark.parametrize(
+    ("categories", "weights", "expected"),
+    [("aab", (10, 11, 900), "b"), ("aab", (None, None, None), "a"), ("bbb", (10, 11, 900), "b")],
+    ids=["one telling measure", "no telling measure", "one category"],
+)
+def test_measures_that_are_all_null_or_all_zero_do_no_harm(
+    spark, tmp_path, categories, weights, expected
+):
+    products = [(f"p{n}", categories[n % 3], None, "0", "0", str(weights[n % 3])) for n in range(60)]
+    products += [("new", None, "7", "7", "7", "900")]
+    guesses = queries.product_category_model(spark, write_sources(tmp_path, raw_products=products))
+    assert dict(rows_of(guesses, "product_id", "predicted_category"))["new"] == expected
+
+
 def test_training_without_rows_fails_clearly(spark, empty_data, tmp_path):
     examples = product_category.product_examples(Models.from_folder(spark, empty_data).stg_products)
     with pytest.raises(NoTrainingDataError):
@@ -248,7 +264,7 @@ def test_topics_separate_made_up_complaints(spark, tmp_path):
     staged = staged_reviews(spark, tmp_path, reviews)
     documents, folder = review_topics.review_documents(staged), str(tmp_path / "model")
 
-    review_topics.train(documents, folder, topics=2)
+    review_topics.train(documents, folder)
 
     sold = [("late", "s1")] * 3 + [("fine", "s2")]
     lines = summary_frame(spark, sold, "order_id string, seller string")
@@ -263,7 +279,7 @@ def test_topics_separate_made_up_complaints(spark, tmp_path):
 
 
 @pytest.mark.parametrize("themes", [0, 2, 5])
-def test_planted_themes_are_found_and_none_is_invented(themes):
+def test_planted_themes_are_found_and_none_is_invented(spark, themes):
     rng = np.random.default_rng(7)
     planted = np.repeat(np.arange(themes + 1), [40] + [8] * themes)
     theme_of_text = rng.integers(1, max(themes, 1) + 1, size=(20_000, 1))
@@ -271,12 +287,30 @@ def test_planted_themes_are_found_and_none_is_invented(themes):
     frequency = rng.uniform(0.1, 0.3, len(planted))
     texts = is_available & (rng.random(is_available.shape) < frequency)
 
-    found = group_words(texts.T.astype(float) @ texts, max_themes=12)
+    words = [(np.flatnonzero(text).astype(str).tolist(),) for text in texts]
+    found = np.full(len(planted), BACKGROUND)
+    for word, theme in group_words(summary_frame(spark, words, "words array<string>")).collect():
+        found[int(word)] = 1 + int(theme)
 
     assert list(found == BACKGROUND) == list(planted == BACKGROUND)
     assert len(set(zip(planted, found, strict=True))) == len(set(found)) == themes + 1
 
 
+def test_a_rare_complaint_is_found_among_thousands_of_commoner_words(spark, tmp_path):
+    # The review texts are made up for this test.
+    vocabulary = ["".join(letters) for letters in product("bcdfghjklmnpqrstvw", repeat=3)]
+    rng = np.random.default_rng(8)
+    texts = [("5", " ".join(words)) for words in rng.choice(vocabulary, (40_000, 5))]
+    texts += [("1", "falsificado pirata golpe fraude")] * 12
+    reviews = [(None, None, score, None, text) for score, text in texts]
+    found = queries.review_topics(spark, write_sources(tmp_path, raw_order_reviews=reviews))
+    assert len(vocabulary) > 5_000
+    assert rows_of(found) == [
+        (BACKGROUND, "", 40_000, 5.0, 0.0),
+        (1, "falsificado, fraude, golpe, pirata", 12, 1.0, 1.0),
+    ]
+
+
 def test_reviews_without_recurring_words_have_no_topic(spark, awkward_data, empty_data):
     assert rows_of(queries.review_topics(spark, awkward_data)) == [(BACKGROUND, "", 2, 3.0, 0.5)]
     assert queries.review_topics(spark, empty_data).isEmpty()
