@@ -9,8 +9,8 @@ from tallyhouse.functions.amounts import money_total
 from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
-# A payment with more monthly instalments than this has a mistyped number, not a plan.
-MAX_INSTALLMENTS = 120
+# The last month that a date can lie in.
+LAST_MONTH = "DATE '9999-12-01'"
 
 
 def payment_mix(fct_order_payments: DataFrame) -> DataFrame:
@@ -37,23 +37,27 @@ def installment_receivables(stg_order_payments: DataFrame, stg_orders: DataFrame
     """The instalments and the money that fall due in each month; they add up to all payments.
 
     A payment is spread evenly over its instalments from the order's purchase month on, and the odd
-    cents go into the first. One without a number above one is due at once. One without a purchase
-    time or with an impossible number can't be placed, and counts whole under a null month.
+    cents go into the first. One without a number above one is due at once. One that can't be placed
+    counts once and whole under a null month, with its ``unplaced_reason``: ``no_purchase_time`` or
+    ``ends_after_9999``.
     """
     purchases = stg_orders.groupBy("order_id").agg(
         F.expr("trunc(date(min(order_purchase_timestamp)), 'month') AS purchase_month")
     )
     payments = stg_order_payments.where("payment_value IS NOT NULL")
-    is_spread = f"payment_installments BETWEEN 2 AND {MAX_INSTALLMENTS}"
+    reason = f"""CASE WHEN purchase_month IS NULL THEN 'no_purchase_time'
+                      WHEN payment_installments > months_between({LAST_MONTH}, purchase_month) + 1
+                      THEN 'ends_after_9999' END"""
     # Payments with the same plan are totalled first, so only a few rows are spread over months.
     plans = (
         split_join(payments, purchases, "order_id", "left")
         .selectExpr(
-            f"if(payment_installments > {MAX_INSTALLMENTS}, NULL, purchase_month) AS first_month",
-            f"if({is_spread}, payment_installments, 1) AS months",
+            f"{reason} AS unplaced_reason",
+            "if(unplaced_reason IS NULL, purchase_month, NULL) AS first_month",
+            "if(unplaced_reason IS NULL, greatest(payment_installments, 1), 1) AS months",
             "bigint(payment_value * 100) AS cents",
         )
-        .groupBy("first_month", "months")
+        .groupBy("unplaced_reason", "first_month", "months")
         .agg(
             F.expr("count(*) AS payments"),
             F.expr("sum(cents DIV months) AS monthly_cents"),
@@ -65,7 +69,7 @@ def installment_receivables(stg_order_payments: DataFrame, stg_orders: DataFrame
     return (
         plans.withColumn("later", F.expr("explode(sequence(0, months - 1))"))
         .withColumn("due", F.add_months("first_month", "later"))
-        .groupBy(F.when(F.isnotnull("due"), due_month).alias("due_month"))
+        .groupBy(F.when(F.isnotnull("due"), due_month).alias("due_month"), "unplaced_reason")
         .agg(
             F.sum("payments").alias("installments"),
             money_total(amount).alias("amount_due"),

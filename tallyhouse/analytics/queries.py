@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import (
+    allocation,
     baskets,
     customers,
     dashboard,
@@ -52,6 +53,12 @@ def installment_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.installment_receivables(models.stg_order_payments, models.stg_orders)
 
 
+def item_payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was paid by each method for each seller's products in each order, to the cent."""
+    models = Models.from_folder(spark, data_dir)
+    return allocation.item_payment_allocation(models.stg_order_items, models.stg_order_payments)
+
+
 def sales_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every combination of month, state and category filters."""
     models = Models.from_folder(spark, data_dir)

@@ -53,8 +53,11 @@ def category_leaders(mart_sales_performance: DataFrame) -> DataFrame:
         money_total("price").alias("revenue"),
         F.count_distinct("order_sk").alias("total_orders"),
     )
-    ranks = {"revenue_rank": "revenue", "units_rank": "units"}
-    return with_ranks(categories, ranks, "product_category_name")
+    return categories.selectExpr(
+        "*",
+        "bigint(rank() OVER (ORDER BY revenue DESC)) AS revenue_rank",
+        "bigint(rank() OVER (ORDER BY units DESC)) AS units_rank",
+    )
 
 
 def top_sellers_by_category(

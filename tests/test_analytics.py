@@ -3,7 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
-from tallyhouse.analytics import queries
+import pytest
+
+from tallyhouse.analytics import allocation, queries
 from tests.support import assert_matches_definition, rows_of, write_sources
 
 
@@ -46,10 +48,40 @@ def test_instalments_lose_no_cent_and_no_payment(spark, tmp_path):
         raw_order_payments=[(order, "1", "credit_card", n, value) for order, n, value in plans],
     )
     due = queries.installment_receivables(spark, folder)
-    assert rows_of(due, "due_month", "installments", "amount_due") == [
-        (None, 3, Decimal("8.00")),
-        ("2017-12", 3, Decimal("38.32")),
-        ("2018-01", 2, Decimal("33.32")),
-        ("2018-02", 1, Decimal("33.33")),
+    assert rows_of(due) == [
+        (None, "ends_after_9999", 1, Decimal("7.00"), 0),
+        (None, "no_purchase_time", 1, Decimal("1.00"), 0),
+        ("2017-12", None, 3, Decimal("38.32"), 0),
+        ("2018-01", None, 2, Decimal("33.32"), Decimal("33.32")),
+        ("2018-02", None, 1, Decimal("33.33"), Decimal("33.33")),
     ]
     assert_matches_definition(due, "installment_receivables", folder)
+
+
+def test_a_plan_of_over_ten_years_is_scheduled(spark, tmp_path):
+    folder = write_sources(
+        tmp_path,
+        raw_orders=[("o1", "c1", "delivered", "2018-01-31")],
+        raw_order_payments=[("o1", "1", "credit_card", "121", "121.00")],
+    )
+    due = rows_of(queries.installment_receivables(spark, folder), "due_month", "amount_due")
+    assert (len(due), due[0], due[-1]) == (121, ("2018-01", 1), ("2028-01", 1))
+
+
+@pytest.mark.parametrize("lines_per_task", [2, 100])
+def test_leftover_cents_of_a_refund_go_to_the_first_of_equal_lines(
+    spark, tmp_path, monkeypatch, lines_per_task
+):
+    monkeypatch.setattr(allocation, "MAX_LINES_PER_TASK", lines_per_task)
+    lines = [("o1", None, "0"), ("o1", "b", "-5"), ("o1", "a", None), (None, "a", "1")]
+    folder = write_sources(
+        tmp_path,
+        raw_order_items=[(order, "1", "p", seller, None, price) for order, seller, price in lines],
+        raw_order_payments=[(order, "1", None, "1", "-0.05") for order in ("o1", None)],
+    )
+    assert rows_of(queries.item_payment_allocation(spark, folder).drop("payment_type")) == [
+        (None, None, None, Decimal("-0.05")),
+        ("o1", None, "p", Decimal("-0.01")),
+        ("o1", "a", "p", Decimal("-0.02")),
+        ("o1", "b", "p", Decimal("-0.02")),
+    ]
