@@ -2,7 +2,8 @@
 
 The customer dimension holds every person once and the date dimension every day once, so their keys
 are computed in place instead of being looked up. Products and sellers may be unknown or repeated,
-which the facts must show, so those two are joined.
+which the facts must show, so those two are joined: a small dimension whole, and of a large one only
+the :func:`irregular_ids`, which are usually few enough to be broadcast.
 
 ``flooded`` names the ids that have very many rows in the table whose key they should be. It changes
 how the work is spread, never the result.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import MONEY
 from tallyhouse.functions.keys import foreign_key, surrogate_key
 from tallyhouse.models.dimensions import Calendar
-from tallyhouse.operators.joins import lookup_join, split_join
+from tallyhouse.operators.joins import lookup_join, split_join, totals_join
 
 
 def order_headers(
@@ -49,10 +50,12 @@ def payments_per_order(stg_order_payments: DataFrame) -> DataFrame:
     )
 
 
-def fct_orders(headers: DataFrame, stg_order_payments: DataFrame, calendar: Calendar) -> DataFrame:
+def fct_orders(
+    headers: DataFrame, stg_order_payments: DataFrame, calendar: Calendar, flooded: Sequence[str]
+) -> DataFrame:
     """One row per order with a customer: its keys, status, amount paid and delivery time."""
-    paid = payments_per_order(stg_order_payments)
-    return split_join(headers.where("has_customer"), paid, "order_id", "left").select(
+    orders, paid = headers.where("has_customer"), payments_per_order(stg_order_payments)
+    return totals_join(orders, paid, "order_id", flooded, "order_purchase_timestamp").select(
         surrogate_key("order_id").alias("order_sk"),
         "customer_sk",
         calendar.date_key("order_purchase_timestamp").alias("date_sk"),
@@ -63,20 +66,40 @@ def fct_orders(headers: DataFrame, stg_order_payments: DataFrame, calendar: Cale
     )
 
 
+def irregular_ids(stg_order_items: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """One row for each id sold that ``is_unknown``, and one for each copy of a repeated id."""
+    ids = dimension.select(key).dropna()
+    unknown = stg_order_items.select(key).dropna().distinct().withColumn("is_unknown", F.lit(True))
+    counts = ids.groupBy(key).count()
+    copies = split_join(ids, counts.where("count > 1"), key).select(key, F.lit(False))
+    return unknown.join(counts, key, "left").where("count IS NULL").drop("count").union(copies)
+
+
+def _with_key(items: DataFrame, lookup: DataFrame, party: str, flooded: Sequence[str]) -> DataFrame:
+    joined = lookup_join(items, lookup, f"{party}_id", flooded)
+    if "is_unknown" not in lookup.columns:
+        return joined
+    known_key = F.when(F.expr("is_unknown IS NOT TRUE"), foreign_key(f"{party}_id"))
+    return joined.withColumn(f"{party}_sk", known_key).drop("is_unknown")
+
+
 def fct_order_items(
     stg_order_items: DataFrame,
     headers: DataFrame,
-    dim_products: DataFrame,
-    dim_sellers: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
     calendar: Calendar,
     flooded: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    """One row per unit sold. An unknown order, person, product or seller leaves its key null."""
+    """One row per unit sold. An unknown order, person, product or seller leaves its key null.
+
+    ``products`` and ``sellers`` are each the dimension, or its :func:`irregular_ids`.
+    """
     # With orders last, the rows are narrow until then, and each order's units end up side by side:
     # they compress well, and later counts of orders are mostly done before their shuffle.
     items = (
-        stg_order_items.transform(lookup_join, dim_sellers, "seller_id", flooded["seller_id"])
-        .transform(lookup_join, dim_products, "product_id", flooded["product_id"])
+        stg_order_items.transform(_with_key, sellers, "seller", flooded["seller_id"])
+        .transform(_with_key, products, "product", flooded["product_id"])
         .transform(lookup_join, headers, "order_id", flooded["order_id"])
     )
     return items.select(

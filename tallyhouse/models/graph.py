@@ -11,9 +11,10 @@ from tallyhouse.models import dimensions, facts, intermediate, marts, reports
 from tallyhouse.models.dimensions import Calendar
 from tallyhouse.models.staging import STAGING_MODELS
 from tallyhouse.operators.joins import flooded_keys
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import MARTS, Sources, Warehouse, open_sources
 
-# Spark broadcasts a table under this size, so it isn't worth a job to look for its flooded ids.
+# Spark broadcasts a table under this size, so it isn't worth a job to look at its ids first.
 SMALL_SOURCE_BYTES = 10 * 1024 * 1024
 
 
@@ -108,15 +109,17 @@ class Models:
 
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return facts.fct_orders(self.order_headers, self.stg_order_payments, self.calendar)
+        return facts.fct_orders(
+            self.order_headers, self.stg_order_payments, self.calendar, self._flooded_order_ids
+        )
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return facts.fct_order_items(
             self.stg_order_items,
             self.order_headers,
-            self.dim_products,
-            self.dim_sellers,
+            self._item_lookup(self.dim_products, "product_id", source="raw_products"),
+            self._item_lookup(self.dim_sellers, "seller_id", source="raw_sellers"),
             self.calendar,
             self._flooded_item_keys(),
         )
@@ -153,18 +156,27 @@ class Models:
     def _flooded_customer_ids(self) -> list[str]:
         return self._flooded(self.stg_customers, "customer_id", source="raw_customers")
 
-    def _flooded_item_keys(self) -> dict[str, list[str]]:
+    @cached_property
+    def _flooded_order_ids(self) -> list[str]:
         # Looking at the headers runs their join, which shows more only if customers are flooded.
         if self._flooded_customer_ids:
-            order_ids = flooded_keys(self.order_headers, "order_id")
-        else:
-            order_ids = self._flooded(self.int_orders_metrics, "order_id", source="raw_orders")
+            return flooded_keys(self.order_headers, "order_id")
+        return self._flooded(self.int_orders_metrics, "order_id", source="raw_orders")
+
+    def _flooded_item_keys(self) -> dict[str, list[str]]:
         return {
-            "order_id": order_ids,
+            "order_id": self._flooded_order_ids,
             "product_id": self._flooded(self.dim_products, "product_id", source="raw_products"),
             "seller_id": self._flooded(self.dim_sellers, "seller_id", source="raw_sellers"),
         }
 
     def _flooded(self, rows: DataFrame, key: str, source: str) -> list[str]:
-        is_small = self.sources.total_bytes(source) < SMALL_SOURCE_BYTES
-        return [] if is_small else flooded_keys(rows, key)
+        return [] if self._is_small(source) else flooded_keys(rows, key)
+
+    def _item_lookup(self, dimension: DataFrame, key: str, source: str) -> DataFrame:
+        if self._is_small(source):
+            return dimension
+        return materialize(facts.irregular_ids(self.stg_order_items, dimension, key), "irregular-ids")
+
+    def _is_small(self, source: str) -> bool:
+        return self.sources.total_bytes(source) < SMALL_SOURCE_BYTES

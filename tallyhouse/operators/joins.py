@@ -55,6 +55,23 @@ def lookup_join(left: DataFrame, right: DataFrame, key: str, flooded: Sequence[s
     return usual.unionByName(split_join(left.where(is_flooded), right.where(is_flooded), key))
 
 
+def totals_join(
+    rows: DataFrame, totals: DataFrame, key: str, flooded: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Left-join an aggregate on its own text ``key``, reusing the shuffle that computed it.
+
+    Spark can't split such a join. So the keys with which ``rows`` is ``flooded`` take a
+    :func:`split_join`, and rows without a key are dealt out by their column ``spread_by``.
+    """
+    if flooded:
+        is_flooded = F.col(key).isin(*flooded).eqNullSafe(True)
+        floods = split_join(rows.where(is_flooded), totals.where(is_flooded), key, "left")
+        return totals_join(rows.where(~is_flooded), totals, key, [], spread_by).unionByName(floods)
+    place = F.coalesce(key, F.col(spread_by).cast("string"))
+    is_match = (place == F.col("_total_key")) & F.isnotnull(key)
+    return rows.join(totals.withColumnRenamed(key, "_total_key"), is_match, "left").drop("_total_key")
+
+
 def flooded_keys(rows: DataFrame, key: str) -> list[str]:
     """Find the values of ``key`` that have most rows, among those with a flood of them.
 

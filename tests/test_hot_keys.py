@@ -1,5 +1,6 @@
 """Results stay whole, and the work stays spread, when one key holds a third of a table."""
 
+import re
 from hashlib import md5
 
 import pytest
@@ -101,6 +102,40 @@ def test_a_flood_of_copies_multiplies_the_item_fact_like_any_repeat(spark, tmp_p
     assert_matches_definition(fact, "fct_order_items", folder)
 
 
+@pytest.mark.usefixtures("small_floods")
+def test_flooded_and_missing_order_ids_get_the_right_payments(spark, tmp_path):
+    time = "2017-01-01 00:00:00"
+    folder = write_sources(
+        tmp_path,
+        raw_customers=[("c", "ana")],
+        raw_orders=[(order, "c", "created", time) for order in ["flood"] * 200 + ["single", None]],
+        raw_order_payments=[(order, "1", "card", "1", "5") for order in ("flood", "single", time)],
+    )
+    fact = Models.from_folder(spark, folder).fct_orders
+    assert "Union" in executed_plan(fact)
+    assert_matches_definition(fact, "fct_orders", folder)
+
+
+def shuffle_keys(frame):
+    return sorted(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", executed_plan(frame)))
+
+
+def test_the_order_fact_shuffles_payments_once(spark, small_data):
+    with settings(spark, AS_IF_LARGE):
+        keys = shuffle_keys(Models.from_folder(spark, small_data).fct_orders)
+    assert keys == ["customer_id"] * 2 + ["order_id"] * 2
+
+
+@pytest.mark.usefixtures("small_floods")
+def test_the_item_fact_shuffles_items_once_though_products_are_too_many_to_broadcast(
+    spark, medium_data
+):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        fact = Models.from_folder(spark, medium_data).fct_order_items
+        assert shuffle_keys(fact) == ["customer_id"] * 2 + ["order_id"] * 2
+        assert_matches_definition(fact, "fct_order_items", medium_data)
+
+
 def test_an_order_with_many_reviews_and_sellers_does_not_pair_them_all(spark):
     # Pairing each of these reviews with each seller would take ten billion steps.
     scored = spark.range(200_000).selectExpr(
