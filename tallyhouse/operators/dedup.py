@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GROUPS_PER_PARTITION = 4
+
 
 def first_row(columns: Sequence[str], order_by: Sequence[str], nullable: bool = True) -> Column:
     """Aggregate a group to a struct of its first row by ``order_by``, ascending, nulls last.
@@ -43,15 +45,35 @@ def unambiguous(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` in each Arrow batch, without a shuffle; other copies remain.
+def drop_nearby_copies(rows: DataFrame, key: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Keep each ``key``'s first row in each Arrow batch, without a shuffle; other copies remain.
 
     Streaming deduplication has no map-side step, and sends every copy of a key to one task. Put
     before it, this lets through only one in thousands of a flood of copies.
     """
+    first_copies = _first_copies(key, order_by)
+    return rows.mapInArrow(lambda batches: map(first_copies, batches), rows.schema)
+
+
+def first_per_micro_batch(stream: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Keep each ``key``'s first row of each micro-batch by ``order_by``, nulls first.
+
+    A stream can't be sorted, and an aggregate would keep the chosen rows in its state for ever. So
+    the keys are dealt into a few groups for each shuffle partition, and chosen group by group.
+    """
+    groups = GROUPS_PER_PARTITION * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        drop_nearby_copies(stream, key, order_by)
+        .groupBy(F.pmod(F.xxhash64(key), F.lit(groups)))
+        .applyInArrow(_first_copies(key, order_by), stream.schema)
+    )
+
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+def _first_copies(key: str, order_by: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    def choose(rows: pa.Table) -> pa.Table:
+        if order_by:
+            ascending = [(column, "ascending") for column in order_by]
+            rows = rows.sort_by(ascending, null_placement="at_start")
+        return rows.take(pc.index_in(rows[key].unique(), rows[key]))
 
-    return rows.mapInArrow(first_copies, rows.schema)
+    return choose

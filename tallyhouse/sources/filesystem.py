@@ -80,9 +80,9 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
         self._own_folders.remove(folder)
 
-    def modified_millis(self, path: str) -> int:
-        """Return a file's modification time."""
-        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+    def modified_millis(self, pattern: str) -> list[int]:
+        """Return the modification times of the files that match a glob, in the order of paths."""
+        return [file.getModificationTime() for file in self._fs.globStatus(self._path(pattern)) or []]
 
     def set_modified_millis(self, path: str, millis: int) -> None:
         """Set a file's modification time. Object stores ignore this."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import LANDED_EVENTS
+from tallyhouse.sources.table import Table
 from tallyhouse.sources.warehouse import AUDIT, Warehouse
 from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
 from tallyhouse.streaming.events import first_arrivals
@@ -32,21 +35,30 @@ class EventConsumer(StreamJob):
 
     name = "landed_events"
     columns = LANDED_EVENTS
+    optional_fields: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse, group: str = "landing", strict: bool = False) -> None:
         super().__init__(warehouse)
         self.checkpoint = f"{self.checkpoint}/{group}"
         self.strict = strict
         self.quarantine = warehouse.table(AUDIT, QUARANTINE)
+        self._inherited = Table(self.spark, f"{self.checkpoint}/inherited-ids")
 
     def declare(self) -> None:
-        """Create the landing table and the quarantine."""
+        """Create the tables. A group's first start also notes the ids that have landed already."""
         super().declare()
         self.quarantine.declare(QUARANTINE_COLUMNS)
+        stored = self.table.current()
+        if stored.rows and not self.table.files.exists(f"{self.checkpoint}/metadata"):
+            ids = self.table.read(stored).selectExpr("lower(event_id) AS identity")
+            self._inherited.replace(ids, parts=[part.name for part in stored.parts])
 
     def feed(self, messages: DataFrame) -> DataFrame:
-        """Pass on new events and, known by their position, invalid messages, in one decoding."""
-        identified = decode(messages).withColumns(
+        """Pass on new events and, known by their position, invalid messages, in one decoding.
+
+        Inherited ids enter the state with the first batch, as if they had arrived before all others.
+        """
+        identified = decode(messages, self.optional_fields).withColumns(
             {
                 "identity": F.expr(
                     "if(reason IS NULL, event_id, kafka_partition || ':' || kafka_offset)"
@@ -54,8 +66,12 @@ class EventConsumer(StreamJob):
                 "payload": F.expr("if(reason IS NULL, NULL, payload)"),
             }
         )
-        columns = [*EVENT_FIELDS, *POSITION, "reason", "payload"]
-        return first_arrivals(identified, "identity", columns)
+        if self._inherited.exists():
+            (folder,) = self._inherited.current_folders()
+            ids = self.spark.readStream.schema("identity string").parquet(folder)
+            identified = identified.unionByName(ids, allowMissingColumns=True)
+        columns = [*EVENT_FIELDS, *self.optional_fields, *POSITION, "reason", "payload"]
+        return first_arrivals(identified, "identity", columns).where("kafka_offset IS NOT NULL")
 
     def store(self, batch: Batch) -> None:
         """Insert the events into the landing table, and the other messages into the quarantine."""
@@ -65,8 +81,9 @@ class EventConsumer(StreamJob):
                 f"{found.reason} at partition {found.kafka_partition}, offset {found.kafka_offset}"
             )
         events = batch.rows.where("reason IS NULL").withColumn("ingested_at", F.localtimestamp())
+        in_state = self._inherited.current().notes["parts"] if self._inherited.exists() else []
         inserts = [
-            (self.table, batch, events, {"event_id": "lower(event_id)"}),
+            (self.table, batch, events, {"event_id": "lower(event_id)"}, in_state),
             (self.quarantine, batch, invalid, {column: column for column in POSITION}),
         ]
         concurrently(self.spark, lambda insert: insert_absent(*insert), inserts)

@@ -1,4 +1,9 @@
-"""Decode the JSON payloads of order events, and say what is wrong with the invalid ones."""
+"""Decode the JSON payloads of order events, and say what is wrong with the invalid ones.
+
+Parsed as strings, an absent key would look like a null and the number 1 like the text "1", and a
+long number would lose digits. So a payload is first rewritten: each text, keys included, gets a mark
+in front, and each number and null is put in quotes without one. One parse then tells them all apart.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import DATE_FORM, TIME_FORM, matches, read_money, read_uuid
 
-# The keys of an event's JSON object, and how each is parsed. A variant keeps all digits of a number
-# and, unlike a decimal, doesn't take text for one.
-EVENT_SCHEMA = {
-    "event_id": "STRING",
-    "event_type": "STRING",
-    "order_id": "STRING",
-    "customer_id": "STRING",
-    "total_value": "VARIANT",
-    "event_timestamp": "STRING",
-}
-EVENT_FIELDS = tuple(EVENT_SCHEMA)
+# The keys of an event's JSON object.
 TEXT_FIELDS = ("event_type", "order_id", "customer_id")
+EVENT_FIELDS = ("event_id", *TEXT_FIELDS, "total_value", "event_timestamp")
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -28,27 +24,33 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-# Text of this form can't be what Spark prints for a JSON number, boolean, array or object.
-CERTAINLY_TEXT = r"\A(?!(?:true|false|[\d.eE+-]++)\z)\w"
+TEXT_MARK = "_"
+
+# Only well-formed values are quoted, so that no rewriting can mend a malformed payload.
+_TEXT_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+TEXT = rf'(?s)"({_TEXT_BODY}"?)'
+UP_TO_BARE_VALUE = rf'(?s)\G((?:"{_TEXT_BODY}"|[^"\dn-]++)*+)(null|{_NUMBER})(?!\s*+:)'
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     """Add to each message its six event fields and a ``reason``, which is null if it is valid.
 
-    Works on streams and on tables. Other columns of ``messages`` are passed on.
+    ``optional`` names further keys, each of which is null unless its value is text. Works on
+    streams and on tables. Other columns of ``messages`` are passed on.
     """
-    is_time = matches("json.event_timestamp", f"{DATE_FORM}T{TIME_FORM}Z?")
-    typed = _with_json_object(messages).selectExpr(
+    time = _text_of("event_timestamp")
+    is_time = matches(_value_of("event_timestamp"), f"{TEXT_MARK}{DATE_FORM}T{TIME_FORM}Z?")
+    fields = [*EVENT_FIELDS, *optional]
+    typed = _with_json_object(messages, fields).selectExpr(
         "*",
-        f"{read_uuid('json.event_id')} AS event_id",
-        *[f"json.{field}" for field in TEXT_FIELDS],
-        f"{read_money('total_value_json')} AS total_value",
-        f"if({is_time}, try_cast(btrim(json.event_timestamp, 'Z') AS TIMESTAMP_NTZ), NULL)"
-        " AS event_timestamp",
+        f"{read_uuid(_text_of('event_id'))} AS event_id",
+        *[f"{_text_of(field)} AS {field}" for field in (*TEXT_FIELDS, *optional)],
+        f"{read_money(_value_of('total_value'))} AS total_value",
+        f"if({is_time}, try_cast(btrim({time}, 'Z') AS TIMESTAMP_NTZ), NULL) AS event_timestamp",
     )
-    examined = typed.withColumn("exact", _exact_fields_if_in_doubt())
-    event = F.expr(f"struct({', '.join(EVENT_FIELDS)}, {_first_broken_rule()} AS reason)")
-    return _computed_once(examined, event, keep=messages.columns)
+    event = F.expr(f"struct({', '.join(fields)}, {_first_broken_rule()} AS reason)")
+    return _computed_once(typed, event, keep=messages.columns)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
@@ -56,55 +58,47 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return decode(messages).where("reason IS NULL").drop("reason", "payload")
 
 
-def _with_json_object(messages: DataFrame) -> DataFrame:
-    """Add the payload as the struct ``json``, which is null unless it is exactly one object.
+def _with_json_object(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the rewritten payload as the struct ``json``, which is null unless it is one object.
 
-    Spark stops reading after one JSON value. Inside an envelope that must be read to its end,
-    anything that trails the payload's object is noticed.
+    Spark stops reading after one JSON value. So the payload is put in an array, before an object
+    that it can't forge because that object's key has no mark.
     """
-    fields = ", ".join(f"{field}: {kind}" for field, kind in EVENT_SCHEMA.items())
+    marked = F.regexp_replace("payload", TEXT, f'"{TEXT_MARK}$1')
+    quoted = F.regexp_replace(marked, UP_TO_BARE_VALUE, '$1"$2"')
+    keys = ", ".join(f"{TEXT_MARK}{field}: STRING" for field in fields)
     envelope = F.from_json(
-        F.expr("""'{"objects":[' || payload || '],"envelope_closed":true}'"""),
-        f"objects ARRAY<STRUCT<{fields}>>, envelope_closed BOOLEAN, unparsed STRING",
+        F.concat(F.lit('{"objects":['), quoted, F.lit(',{"is_end":true}]}')),
+        f"objects ARRAY<STRUCT<{keys}, is_end: BOOLEAN>>, unparsed STRING",
         STRICT_JSON,
     )
     return _computed_once(messages, envelope).selectExpr(
         *messages.columns,
-        "if(envelope_closed AND unparsed IS NULL AND size(objects) = 1, objects[0], NULL) AS json",
-        "to_json(get(objects, 0).total_value) AS total_value_json",
+        "if(unparsed IS NULL AND get(objects, 1).is_end, objects[0], NULL) AS json",
     )
 
 
-def _exact_fields_if_in_doubt() -> Column:
-    """Parse all fields again as variants, but only for the few messages that might be invalid.
+def _value_of(field: str) -> str:
+    return f"json.{TEXT_MARK}{field}"
 
-    As strings, an absent key looks like a null, and the number 1 like the text "1". Variants tell
-    them apart, at twice the cost.
-    """
-    plainly_valid = [
-        f"{field} RLIKE r'{CERTAINLY_TEXT}'" if field in TEXT_FIELDS else f"{field} IS NOT NULL"
-        for field in EVENT_FIELDS
-    ]
-    doubtful = F.expr(f"if({' AND '.join(plainly_valid)}, NULL, payload)")
-    return F.from_json(doubtful, ", ".join(f"{field} VARIANT" for field in EVENT_FIELDS))
+
+def _text_of(field: str) -> str:
+    value = _value_of(field)
+    return f"if(startswith({value}, '{TEXT_MARK}'), substr({value}, {len(TEXT_MARK) + 1}), NULL)"
 
 
 def _first_broken_rule() -> str:
     def unreadable(field: str) -> str:
-        return f"{field} IS NULL AND NOT is_variant_null(exact.{field})"
+        return f"{field} IS NULL AND {_value_of(field)} != 'null'"
 
-    absent = " OR ".join(f"exact.{field} IS NULL" for field in EVENT_FIELDS)
-    not_text = " OR ".join(
-        f"schema_of_variant(exact.{field}) NOT IN ('STRING', 'VOID')" for field in TEXT_FIELDS
-    )
+    absent = " OR ".join(f"{_value_of(field)} IS NULL" for field in EVENT_FIELDS)
     return f"""
         CASE WHEN json IS NULL THEN 'not_json_object'
-             WHEN exact IS NULL THEN NULL
              WHEN {absent} THEN 'missing_field'
              WHEN event_id IS NULL THEN 'bad_event_id'
              WHEN {unreadable("total_value")} THEN 'bad_total_value'
              WHEN {unreadable("event_timestamp")} THEN 'bad_event_timestamp'
-             WHEN {not_text} THEN 'bad_text_field' END"""
+             WHEN {" OR ".join(map(unreadable, TEXT_FIELDS))} THEN 'bad_text_field' END"""
 
 
 def _computed_once(rows: DataFrame, struct: Column, keep: Sequence[str] = ("*",)) -> DataFrame:

@@ -18,6 +18,7 @@ MILESTONES = "delivery_milestones"
 MILESTONE_COLUMNS = (
     "order_id string, is_placed boolean, event_id string, time timestamp_ntz, period bigint"
 )
+PARTNER_PERIODS = "array(period, if(is_placed, period + 1, period - 1))"
 
 
 class DeliveryTimes(StreamJob):
@@ -62,14 +63,15 @@ class DeliveryTimes(StreamJob):
         base = self.milestones.current()
         if batch.is_in(base):
             return
-        part = self.milestones.write_part(batch.rows, batch.stream_id)
+        part = self.milestones.write_part(batch.rows.sortWithinPartitions("period"), batch.stream_id)
         arrived = self.milestones.read_parts([part], base.schema)
 
-        first, last = batch.rows.agg(F.min("period"), F.max("period")).first()
-        nearby = self.milestones.read(base).where(F.col("period").between(first - 1, last + 1))
+        # Parts are sorted by period, so the pages of all other periods are skipped unread.
+        periods = batch.rows.selectExpr(f"explode({PARTNER_PERIODS})").distinct().collect()
+        nearby = self.milestones.read(base).where(F.col("period").isin([p for (p,) in periods]))
         earlier = prefilter(nearby, arrived, ["order_id"], batch.size)
         append_batch(self.table, batch, new_pairs(arrived, earlier))
-        append_part(self.milestones, batch, part)
+        append_part(self.milestones, batch, part, sorted_by=["period", "event_id"])
 
 
 def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -77,9 +79,7 @@ def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
 
     The period is part of the join key, so a busy order's events meet only those near them in time.
     """
-    seekers = arrived.withColumn(
-        "period", F.expr("explode(array(period, if(is_placed, period + 1, period - 1)))")
-    )
+    seekers = arrived.withColumn("period", F.expr(f"explode({PARTNER_PERIODS})"))
     # Two new milestones would find each other twice, so only the placed one looks among the new.
     partners = earlier.unionByName(arrived.where("NOT is_placed")).selectExpr(
         "order_id", "period", "NOT is_placed AS is_placed", "struct(event_id, time) AS partner"

@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import first_row
+from tallyhouse.operators.dedup import first_per_micro_batch, first_row
 from tallyhouse.streaming.decoding import EVENT_FIELDS, valid_messages
 from tallyhouse.streaming.topics import ARRIVAL_ORDER
 
@@ -23,20 +22,13 @@ def new_events(messages: DataFrame, columns: Sequence[str] = EVENT_FIELDS) -> Da
 def first_arrivals(decoded: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Return ``columns`` of the first message of each ``key``, from a table or from a stream.
 
-    A stream must run in update mode. It remembers every key in Spark's state store, so a batch
-    costs the same however long the history is. ``dropDuplicates`` would do that too, but keeps an
-    arbitrary copy among those of one batch and sends all copies of a key to one task. This
-    aggregates to the earliest, and passes it on only in the batch that first saw the key.
+    A stream remembers every key, and nothing else, in Spark's state store. So a batch costs the same
+    however long the history is.
     """
-    others = [column for column in columns if column != key]
-    first = first_row(others, ARRIVAL_ORDER, nullable=False).alias("first")
     if decoded.isStreaming:
-        firsts = (
-            decoded.withColumn("batch_time", F.current_timestamp())
-            .groupBy(key)
-            .agg(first, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-        )
-    else:
-        firsts = decoded.groupBy(key).agg(first)
+        needed = decoded.select(*dict.fromkeys([key, *ARRIVAL_ORDER, *columns]))
+        firsts = first_per_micro_batch(needed, key, ARRIVAL_ORDER)
+        return firsts.dropDuplicates([key]).select(*columns)
+    others = [column for column in columns if column != key]
+    firsts = decoded.groupBy(key).agg(first_row(others, ARRIVAL_ORDER, nullable=False).alias("first"))
     return firsts.selectExpr(*[c if c == key else f"first.{c} AS {c}" for c in columns])

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import epoch_micros
 from tallyhouse.operators.dedup import drop_nearby_copies
+from tallyhouse.operators.joins import prefilter
 from tallyhouse.sources.schemas import LANDED_EVENTS, TOPIC_MESSAGES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.decoding import valid_messages
@@ -22,7 +23,7 @@ class RecentEvents(StreamJob):
 
     A copy that comes later than that may be passed again. No event is lost: Spark itself discards
     messages that are read more than the horizon out of order, as from a lagging partition, so
-    those are passed on unchecked.
+    those are checked against the stored events instead.
     """
 
     name = "recent_events"
@@ -50,13 +51,22 @@ class RecentEvents(StreamJob):
         """Append the unseen events and the stragglers, and note how far broker time has come."""
         passed = batch.rows.where("event_id IS NOT NULL").select(*self.columns.names)
         earliest, latest = batch.rows.agg(F.min("broker_micros"), F.max("broker_micros")).first()
-        latest_before = self.table.current().notes.get("latest_micros", earliest)
+        notes = self.table.current().notes
+        latest_before = notes.get("latest_micros", earliest)
+        # The state never learns a straggler's id, so its copies can slip through until this time.
+        unsure_until = notes.get("unsure_until_micros")
         watermark = latest_before - self.horizon_micros
         if earliest <= watermark:
-            behind = batch.rows.where(f"broker_micros <= {watermark}").select(*TOPIC_MESSAGES.names)
-            stragglers = valid_messages(behind).select(*passed.columns)
-            passed = passed.union(stragglers).dropDuplicates(["event_id"])
-        append_batch(self.table, batch, passed, latest_micros=max(latest, latest_before))
+            behind = batch.rows.where(f"broker_micros <= {watermark}")
+            stragglers = valid_messages(behind.select(*TOPIC_MESSAGES.names))
+            passed = passed.union(stragglers.select(*passed.columns)).dropDuplicates(["event_id"])
+            last_copy = behind.agg(F.max("broker_micros")).first()[0] + self.horizon_micros
+            unsure_until = last_copy if unsure_until is None else max(last_copy, unsure_until)
+        if unsure_until is not None and earliest < unsure_until:
+            stored = prefilter(self.table.read(), passed, ["event_id"], batch.size)
+            passed = passed.join(stored, "event_id", "left_anti")
+        progress = {"latest_micros": max(latest, latest_before), "unsure_until_micros": unsure_until}
+        append_batch(self.table, batch, passed, **progress)
 
 
 def copies_passed(messages: DataFrame, passed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import default_settings, is_local
 from tallyhouse.sources.table import no_rows_sql
 from tallyhouse.sources.warehouse import STREAMING, Warehouse
+from tallyhouse.streaming.lookups import Lookup
 from tallyhouse.streaming.sinks import Batch
 from tallyhouse.streaming.topics import Topic
 
@@ -52,6 +53,7 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.table = warehouse.table(STREAMING, self.name)
         self.checkpoint = f"{self.table.folder}/_checkpoint"
+        self.lookups: list[Lookup] = []
 
     @abstractmethod
     def feed(self, messages: DataFrame) -> DataFrame:
@@ -72,22 +74,24 @@ class StreamJob(ABC):
     def start(self, topic: Topic, poll_seconds: float | None = 1) -> StreamingQuery:
         """Start consuming. With ``poll_seconds=None`` the job ends when it has caught up."""
         self.declare()
-        writer = (
-            self.feed(topic.stream(self.spark))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._handle)
-        )
-        if poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+        trigger = {"processingTime": f"{poll_seconds} seconds"}
         with default_settings(self.spark, self._settings()):
-            return writer.start()
+            return (
+                self.feed(topic.stream(self.spark))
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self.checkpoint)
+                .foreachBatch(self._handle)
+                .trigger(**({"availableNow": True} if poll_seconds is None else trigger))
+                .start()
+            )
 
     def catch_up(self, topic: Topic) -> DataFrame:
         """Consume what the topic holds now, and return the result."""
-        self.start(topic, poll_seconds=None).awaitTermination()
+        try:
+            self.start(topic, poll_seconds=None).awaitTermination()
+        finally:
+            for lookup in self.lookups:
+                lookup.release()
         return self.read()
 
     def _settings(self) -> dict[str, object]:

@@ -18,7 +18,7 @@ def event_counts(landed_events: DataFrame) -> DataFrame:
     return (
         landed_events.groupBy("event_type")
         .agg(F.expr("count(*) AS total"))
-        .withColumn("all_events", landed_events.agg(F.count("*")).scalar())
+        .withColumn("all_events", F.expr("sum(total) OVER ()"))
         .orderBy(F.desc("total"))
     )
 

@@ -13,6 +13,7 @@ from tallyhouse.plans.build import build_tables
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import SourceFolder, Warehouse, open_sources
 from tallyhouse.streaming import monitoring
+from tallyhouse.streaming.attribution import AttributingConsumer
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.decoding import EVENT_FIELDS, decode
 from tallyhouse.streaming.delivery_times import DeliveryTimes
@@ -60,6 +61,15 @@ def order_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.quarantine.read()
 
 
+def order_event_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic, and return the events that name a seller or product, with their keys."""
+    warehouse = Warehouse.scratch(spark)
+    build_tables(Models.from_folder(spark, data_dir), warehouse, ["dim_sellers", "dim_products"])
+    consumer = AttributingConsumer(warehouse)
+    consumer.catch_up(_topic(spark, data_dir))
+    return consumer.attributions.read()
+
+
 def _published_orders(warehouse: Warehouse, data_dir: str) -> FolderTopic:
     topic = FolderTopic(scratch_folder(warehouse.spark, "topic"))
     build_tables(Models.from_folder(warehouse.spark, data_dir), warehouse, ["fct_orders"])

@@ -6,7 +6,7 @@ the rows. When Spark replays a batch after a crash, it is recognised and changes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
@@ -58,26 +58,34 @@ def append_batch(table: Table, batch: Batch, rows: DataFrame, **notes: Any) -> N
         append_part(table, batch, part, **notes)
 
 
-def append_part(table: Table, batch: Batch, part: Part, **notes: Any) -> None:
-    """Publish the part that a batch wrote. Without rows or notes, the table stays as it is."""
+def append_part(
+    table: Table, batch: Batch, part: Part, sorted_by: Sequence[str] = (), **notes: Any
+) -> None:
+    """Publish the part that a batch wrote. Without rows or notes, the table stays as it is.
+
+    Compacted parts are ``sorted_by`` some columns, so that a filter on the first skips most of them.
+    """
     if part.rows or notes:
         base = table.current()
         table.publish(base.schema, [*base.parts, part], batch.noted_on(base) | notes, base)
-        _compact(table, batch.stream_id)
+        _compact(table, batch.stream_id, sorted_by)
     table.discard_own_leftovers(READER_GRACE)
 
 
-def insert_absent(table: Table, batch: Batch, rows: DataFrame, key: Mapping[str, str]) -> None:
+def insert_absent(
+    table: Table, batch: Batch, rows: DataFrame, key: Mapping[str, str], in_state: Container[str] = ()
+) -> None:
     """Append those ``rows`` whose key the table lacks; stored rows always win.
 
     ``key`` maps each key column to the SQL that reads it from a stored row. The stream must pass
-    each key only once. Then only the rows that others wrote need to be searched, and a stream that
-    has filled the table by itself never reads it.
+    each key only once, and none of the parts named ``in_state``. Then only the parts that others
+    have written since need to be searched, and usually the table isn't read at all.
     """
     base = table.current()
     if batch.is_in(base) or rows.isEmpty():
         return
-    if inherited := [part for part in base.parts if part.writer != batch.stream_id]:
+    foreign = [part for part in base.parts if part.writer != batch.stream_id]
+    if inherited := [part for part in foreign if part.name not in in_state]:
         stored = table.read_parts(inherited, base.schema).selectExpr(*key.values()).toDF(*key)
         rows = rows.join(prefilter(stored, rows, list(key), batch.size), list(key), "left_anti")
     append_batch(table, batch, rows)
@@ -109,12 +117,14 @@ def read_merged(table: Table, merge: Callable[[DataFrame], DataFrame]) -> DataFr
     return merge(rows) if len(version.parts) > 1 else rows
 
 
-def _compact(table: Table, writer: str) -> None:
+def _compact(table: Table, writer: str, sorted_by: Sequence[str]) -> None:
     """Rewrite a stream's many small parts as one, leaving the rows as they are."""
     base = table.current()
     own = [part for part in base.parts if part.writer == writer]
     if len(own) >= MAX_APPENDED_PARTS and (small := _worth_rewriting(own, slack=0)):
-        compacted = table.write_part(table.read_parts(small, base.schema).hint("rebalance"), writer)
+        rows = table.read_parts(small, base.schema)
+        packed = rows.orderBy(*sorted_by) if sorted_by else rows.hint("rebalance")
+        compacted = table.write_part(packed, writer)
         kept = [part for part in base.parts if part not in small]
         table.publish(base.schema, [*kept, compacted], base.notes, base)
 

@@ -6,6 +6,7 @@ Either way a message is a row of ``kafka_offset``, ``kafka_partition``, ``append
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -17,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.operators.ranking import ROW_BITS
-from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.filesystem import VISIBLE, FileSystem
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.schemas import TOPIC_MESSAGES
 
+logger = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("appended_at", "kafka_partition", "kafka_offset")
 
 
@@ -85,9 +88,12 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_MESSAGES)
-        # Spark takes files by modification time. Where the storage doesn't let that follow the
-        # order of arrival, only taking the whole backlog at once is sure to see first copies first.
-        if self.max_files_per_batch and self._times_follow_arrival(spark):
+        if self.max_files_per_batch:
+            if not self.times_follow_arrival(spark):
+                raise ValueError(
+                    f"the files in {self.folder} were not modified in their order of arrival, so"
+                    " batches of a set size could see a copy before its original; set no size"
+                )
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(f"{self.folder}/segment-*")
 
@@ -119,19 +125,21 @@ class FolderTopic:
             storage.set_modified_millis(f"{draft}/{name}", millis)
         storage.rename(draft, f"{self.folder}/segment-{len(storage.names(self.folder)):08d}")
 
-    def _times_follow_arrival(self, spark: SparkSession) -> bool:
-        storage = FileSystem(spark, self.folder)
-        times = (
-            storage.modified_millis(f"{self.folder}/{segment}/{name}")
-            for segment in storage.names(self.folder)
-            for name in storage.names(f"{self.folder}/{segment}")
-        )
+    def times_follow_arrival(self, spark: SparkSession) -> bool:
+        """Tell whether Spark, which takes files by modification time, would take them in order."""
+        times = FileSystem(spark, self.folder).modified_millis(f"{self.folder}/segment-*/{VISIBLE}")
         return all(earlier < later for earlier, later in pairwise(times))
 
 
 def replay_topic(recorded: DataFrame, folder: str, batches: int = 3) -> FolderTopic:
-    """Add a table of recorded messages to a folder topic, to be streamed in so many batches."""
+    """Add a table of recorded messages to a folder topic, to be streamed in so many batches.
+
+    Storage that sets its own file times allows only a single batch, which is logged as a warning.
+    """
     files_per_batch = max(1, recorded.rdd.getNumPartitions())
     topic = FolderTopic(folder, files_per_batch)
     topic.append(recorded, batches * files_per_batch)
-    return topic
+    if topic.times_follow_arrival(recorded.sparkSession):
+        return topic
+    logger.warning("%s keeps no order of files: replaying in one batch, not %d", folder, batches)
+    return FolderTopic(folder)

@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.amounts import amount_or_zero
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.functions.times import hour_start
-from tallyhouse.operators.joins import prefilter, split_join
 from tallyhouse.sources.warehouse import MARTS, Warehouse
 from tallyhouse.streaming.decoding import valid_messages
 from tallyhouse.streaming.events import PLACED, new_events
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.lookups import Lookup
 from tallyhouse.streaming.sinks import Batch, merge_batch, read_merged, stored_batches
 
 # An event is late if it reaches the broker more than this long after it happened.
@@ -31,7 +31,7 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 class RunningTotals(StreamJob):
     """A table of totals. ``merges`` names each total's SQL aggregate; other columns are the key.
 
-    ``event_columns`` are what the totals need of an event, and all that the stream's state keeps.
+    ``event_columns`` are what the totals need of an event, and all that the stream shuffles.
     """
 
     columns: ClassVar[str]
@@ -119,13 +119,13 @@ class RevenueByState(RunningTotals):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.dim_customers = warehouse.table(MARTS, "dim_customers")
+        self.states = Lookup(warehouse.table(MARTS, "dim_customers"), "customer_sk", "customer_state")
+        self.lookups = [self.states]
 
     def contributions(self, batch: Batch) -> DataFrame:
         placed = batch.rows.where(f"event_type = '{PLACED}' AND event_timestamp IS NOT NULL")
         placed = placed.withColumnRenamed("customer_id", "customer_sk")
-        people = prefilter(self.dim_customers.read(), placed, ["customer_sk"], batch.size)
-        return split_join(placed, people, "customer_sk", "left").selectExpr(
+        return self.states.add_to(placed, batch.size).selectExpr(
             "date(event_timestamp) AS event_date",
             "customer_state",
             "1L AS placed_events",

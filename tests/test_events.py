@@ -1,12 +1,15 @@
 """Decoding, publishing and topics. The broken payloads are made up for these tests."""
 
 import json
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from unittest.mock import Mock
 from uuid import UUID
 
+import pytest
+
 from tallyhouse.plans.build import build_tables
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.streaming import queries
@@ -32,19 +35,22 @@ PAYLOADS_BY_REASON = {
     ],
     "not_json_object": [None, "", "null", "7", '"text"', "bad{", GOOD[:-1], f"[{GOOD}]"]
     + [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]}", GOOD.replace('"', "'")]
-    + [payload(1, value=float("nan")), GOOD[:-1] + ",}"],
+    + [payload(1, value=float("nan")), GOOD[:-1] + ",}", GOOD + '],"x":[', '],"objects":[' + GOOD]
+    + [GOOD + ',{"is_end":true}]}', GOOD.replace("{", "{1: 2, "), GOOD.replace(": 10", ": 010")],
     "missing_field": ["{}", GOOD.replace("order_id", "ORDER_ID"), f'{{"inner": {GOOD}}}'],
     "bad_event_id": [
         payload(1, event_id=bad, value="x") for bad in (None, 7, "", event_id(1) + " ")
     ],
-    "bad_total_value": [payload(1, 5, value=bad) for bad in ("10", True, [1], 1e16, 10**50)],
+    "bad_total_value": [payload(1, 5, value=bad) for bad in ("10", True, [1], 1e16, 10**50)]
+    + [GOOD.replace(": 10", ': {"a":1,"a":2}')],
     "bad_event_timestamp": [
         payload(1, 5, event_timestamp=bad)
         for bad in (5, "", "2018-07-01", "2018-07-01 00:00:00", "2018-02-30T00:00:00")
         + ("2018-07-01T00:00:00+01:00", "2018-07-01T00:00:00.1234567")
     ],
     "bad_text_field": [payload(1, 5), payload(1, order={"id": 1}), payload(1, customer_id=False)]
-    + [GOOD.replace('"o1"', bad) for bad in ("-1", "1.5", "1e5", "1e999", '["o1"]', "true")],
+    + [GOOD.replace('"o1"', bad) for bad in ("-1", "1.5", "1e5", "1e999", '["o1"]', "true")]
+    + [GOOD.replace('"o1"', '{"a":1,"a":2}')],
 }
 
 
@@ -70,15 +76,33 @@ def test_values_are_decoded_exactly(spark):
 
 def test_amounts_keep_all_their_digits(spark):
     amounts = {"9999999999999999.99": "9999999999999999.99", "7": "7.00", "1.005E0": "1.01"}
+    amounts |= {"1234567890123456.78e0": "1234567890123456.78", "1e-99999999": "0.00"}
     texts = [GOOD.replace('"total_value": 10', f'"total_value": {number}') for number in amounts]
     assert [str(row.total_value) for row in decoded(spark, texts).collect()] == [*amounts.values()]
 
 
 def test_filtering_does_not_parse_a_payload_again(awkward):
     events = valid_messages(awkward.sources.source("order_event_topic")).dropna()
-    plan = executed_plan(events)
-    of_all, of_doubtful = "from_json(StructField(objects", "from_json(StructField(event_id"
-    assert (plan.count(of_all), plan.count(of_doubtful), plan.count("from_json")) == (1, 1, 2)
+    assert executed_plan(events).count("from_json") == 1
+
+
+def test_mutated_payloads_are_objects_exactly_when_a_strict_parser_says_so(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    rng = random.Random(3)
+    pieces = [*'{}[]",:\\ \n-+.0e_', "", "null", "true", "NaN", "\\u00", '"a":', "],", "1"]
+    texts = []
+    for _ in range(5000):
+        text = payload(1, value=-1.5e30, extra=[None, {"k": 'say "1"'}, True])
+        for place in rng.choices(range(len(text) + 1), k=rng.randint(1, 3)):
+            text = text[:place] + rng.choice(pieces) + text[place + rng.randint(0, 2) :]
+        texts.append(text)
+    found = [row.reason != "not_json_object" for row in decoded(spark, texts).collect()]
+    assert [text for text, verdict in zip(texts, found) if verdict != is_object(text)] == []
 
 
 def test_kafka_records_become_messages(spark):
@@ -125,7 +149,7 @@ def test_a_replay_comes_in_several_batches_in_arrival_order(spark, warehouse, tm
 
 
 def test_a_replay_is_right_on_storage_that_sets_its_own_file_times(
-    spark, warehouse, tmp_path, monkeypatch
+    spark, warehouse, tmp_path, monkeypatch, caplog
 ):
     set_time = FileSystem.set_modified_millis
     monkeypatch.setattr(
@@ -135,6 +159,9 @@ def test_a_replay_is_right_on_storage_that_sets_its_own_file_times(
     )
     topic = replay_topic(shuffled_copies(spark), str(tmp_path / "t"))
     assert rows_of(EventConsumer(warehouse).catch_up(topic), "total_value") == [(0,)]
+    assert "replaying in one batch" in caplog.text
+    with pytest.raises(ValueError, match="order of arrival"):
+        FolderTopic(topic.folder, max_files_per_batch=1).stream(spark)
 
 
 def test_published_events_read_back_as_three_per_order(spark, awkward, awkward_data):
