@@ -17,6 +17,7 @@ from tallyhouse.streaming.live import LIVE_TABLES
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--extracts": {"required": True, "help": "the folder with the day's CSV files"},
+    "--source-list": {"help": "a JSON file with further 'tables' and the shop's own 'names'"},
     "--run-date": {"type": date.fromisoformat, "required": True, "help": "as YYYY-MM-DD"},
     "--calendar": {
         "type": date.fromisoformat,
@@ -52,6 +53,7 @@ OPTIONS = {
     },
     "--limit": {"type": int, "help": "publish only so many orders"},
     "--group": {"default": "landing", "help": "the name under which the read position is kept"},
+    "--attribute": {"action": "store_true", "help": "also keep events' sellers and products"},
     "--once": {"action": "store_true", "help": "stop at the end of the topic"},
     "--poll-seconds": {"type": float, "default": 1, "help": "the time between batches"},
     "--batch-size": {"type": int, "help": "the most messages, or files of a folder, per batch"},
@@ -63,7 +65,7 @@ OPTIONS = {
     },
     "--data": {"required": True, "help": "a warehouse, or a folder of Parquet source tables"},
     "--output": {"help": "a new folder to write the result to, as Parquet"},
-    "--register": {"action": "store_true", "help": "point the catalog's views at the new tables"},
+    "--register": {"action": "store_true", "help": "create catalog views that follow the tables"},
     "--prefix": {"default": "", "help": "text to put before the catalog's database names"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "table": {"choices": list(LIVE_TABLES)},
@@ -80,12 +82,12 @@ STREAM_OPTIONS = (*TOPIC_OPTIONS, "--once", "--poll-seconds", "--batch-size")
 MODEL_OPTIONS = ("model", "--warehouse", "--sources", "--model-folder", "--cutoff")
 
 COMMANDS = {
-    commands.daily: (*BUILD_OPTIONS, "--extracts"),
-    commands.load: ("--warehouse", "--extracts", "--run-date"),
+    commands.daily: (*BUILD_OPTIONS, "--extracts", "--source-list"),
+    commands.load: ("--warehouse", "--extracts", "--source-list", "--run-date"),
     commands.build: (*BUILD_OPTIONS, "--sources", "--only", "--build-id"),
     commands.check: ("--warehouse", "--sources", "--audits"),
     commands.publish: (*TOPIC_OPTIONS, "--limit"),
-    commands.consume: (*STREAM_OPTIONS, "--group", "--strict"),
+    commands.consume: (*STREAM_OPTIONS, "--group", "--strict", "--attribute"),
     commands.live: ("table", *STREAM_OPTIONS, "--sources", "--rows"),
     commands.monitor: ("report", *TOPIC_OPTIONS, "--output", "--rows"),
     commands.train: MODEL_OPTIONS,

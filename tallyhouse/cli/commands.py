@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from argparse import Namespace
 from enum import IntEnum
@@ -18,9 +19,12 @@ from tallyhouse.plans.load import load_delivery
 from tallyhouse.quality.audits import AUDITS, Findings, findings_of
 from tallyhouse.registry import QUERIES
 from tallyhouse.session import get_session
+from tallyhouse.sources.deliveries import SourceList
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.parquet import write_parquet
 from tallyhouse.sources.warehouse import ANALYTICS, Sources, Warehouse, open_sources
 from tallyhouse.streaming import monitoring
+from tallyhouse.streaming.attribution import AttributingConsumer
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.live import LIVE_TABLES, register_live_views
@@ -46,6 +50,7 @@ def daily(options: Namespace) -> Exit:
         options.run_date,
         calendar=_calendar(options),
         strict=options.strict,
+        source_list=_source_list(options),
     )
     if options.register:
         _register(options)
@@ -54,7 +59,8 @@ def daily(options: Namespace) -> Exit:
 
 def load(options: Namespace) -> Exit:
     """Load a day's CSV extracts into the raw layer."""
-    loads = load_delivery(_warehouse(options), options.extracts, options.run_date)
+    warehouse, source_list = _warehouse(options), _source_list(options)
+    loads = load_delivery(warehouse, options.extracts, options.run_date, source_list)
     return Exit.LOAD_FAILED if any(attempt.failed for attempt in loads) else Exit.OK
 
 
@@ -90,7 +96,8 @@ def publish(options: Namespace) -> None:
 
 def consume(options: Namespace) -> None:
     """Land the topic's events, each once."""
-    _stream(EventConsumer(_warehouse(options), options.group, options.strict), options)
+    consumer = AttributingConsumer if options.attribute else EventConsumer
+    _stream(consumer(_warehouse(options), options.group, options.strict), options)
 
 
 def live(options: Namespace) -> None:
@@ -176,6 +183,12 @@ def _sources(options: Namespace) -> Sources:
     return open_sources(get_session(), options.sources) if options.sources else _warehouse(options)
 
 
+def _source_list(options: Namespace) -> SourceList:
+    path = options.source_list
+    declared = json.loads(FileSystem(get_session(), path).read_text(path)) if path else {}
+    return SourceList(**declared)
+
+
 def _register(options: Namespace) -> None:
     Catalog(_warehouse(options), options.prefix).register_all(_sources(options))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import astuple
 from datetime import date
 
@@ -44,7 +44,7 @@ MART_TABLES = DIMENSIONS + FACTS + WIDE_MARTS + REPORTS
 # Dashboards filter these tables by this column. Sorted by it, a file lets them skip most pages.
 SORTED_BY = {"mart_orders": "date_day"}
 
-AMOUNT_COLUMNS = ("payment_value", "price")
+AMOUNT_COLUMNS = ("payment_value", "price", "total_value")
 
 
 def build_warehouse(
@@ -117,18 +117,24 @@ def build_tables(
 
 def control_totals(warehouse: Warehouse, names: Collection[str] = MART_TABLES) -> DataFrame:
     """Read the stored tables back, and give each one's row count and total payments or prices."""
+    stored = concurrently(warehouse.spark, lambda name: warehouse.table(MARTS, name).read(), names)
+    return totals_of(dict(zip(names, stored, strict=True)))
+
+
+def totals_of(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Give each named table's ``row_count``, and the ``amount`` of its money column if it has one."""
 
     def amounts(name: str) -> DataFrame:
-        rows = warehouse.table(MARTS, name).read()
+        rows = tables[name]
         amount = next((column for column in AMOUNT_COLUMNS if column in rows.columns), "NULL")
         return rows.selectExpr(
             f"'{name}' AS table_name", "true AS is_row", f"CAST({amount} AS {MONEY}) AS amount"
         )
 
-    spark = warehouse.spark
-    even_if_empty = summary_frame(spark, [(name,) for name in names], "table_name string")
+    spark = next(iter(tables.values())).sparkSession
+    even_if_empty = summary_frame(spark, [(name,) for name in tables], "table_name string")
     return (
-        union_all([even_if_empty, *concurrently(spark, amounts, names)])
+        union_all([even_if_empty, *concurrently(spark, amounts, tables)])
         .groupBy("table_name")
         .agg(F.count("is_row").alias("row_count"), F.sum("amount").alias("amount"))
     )

@@ -1,32 +1,37 @@
 """Offer the warehouse to SQL users: ``SELECT * FROM marts.fct_orders``.
 
 Each namespace becomes a database in Spark's catalog, and each table or model a view in it. A view
-is switched in one step and names one version of its table, so SQL readers never see half a table.
+names one version of its table and is switched whenever the table publishes the next. So views are
+registered once, and SQL readers always see the current rows and never half a table.
 ``prefix`` goes before the database names, for keeping several warehouses in one catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from tallyhouse.models.intermediate import INTERMEDIATE_MODELS
 from tallyhouse.models.staging import STAGING_MODELS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.schemas import RAW_SCHEMAS, SOURCE_SCHEMAS
-from tallyhouse.sources.table import no_rows_sql
+from tallyhouse.sources.table import Table, scan_sql
 from tallyhouse.sources.warehouse import (
     ANALYTICS,
     AUDIT,
     INTERMEDIATE,
     MARTS,
+    RAW,
     STAGING,
     Sources,
     Warehouse,
     source_namespace,
 )
 
+# A namespace, and a name in it.
+View = tuple[str, str]
+
 
 class Catalog:
     """The views of one warehouse."""
@@ -37,22 +42,20 @@ class Catalog:
 
     def register_all(self, sources: Sources | None = None) -> None:
         """Create or refresh every view. ``sources`` defaults to the warehouse's own raw layer."""
+        self.register_tables([RAW, MARTS, ANALYTICS, AUDIT])
         self.register_models(sources or self.warehouse)
-        self.register_tables([MARTS, ANALYTICS, AUDIT])
 
     def register_models(self, sources: Sources) -> None:
         """Create the views of the source tables and of the staging and intermediate models."""
         names = list(RAW_SCHEMAS)
         if sources.has("landed_events"):
             names.append("landed_events")
-        self._create_views(
-            {
-                (source_namespace(name), name): _scan_sql(
-                    sources.source_paths(name), SOURCE_SCHEMAS[name]
-                )
-                for name in names
-            }
-        )
+        views = [(source_namespace(name), name) for name in names]
+        if isinstance(sources, Warehouse):
+            self._show_tables({view: sources.table(*view) for view in views})
+        else:
+            scans = [scan_sql(sources.source_paths(name), SOURCE_SCHEMAS[name]) for name in names]
+            self._create_views(dict(zip(views, scans, strict=True)))
         self._create_views(
             {
                 (STAGING, name): f"SELECT {', '.join(staging.select_list())}"
@@ -70,10 +73,10 @@ class Catalog:
         )
 
     def register_tables(self, namespaces: Iterable[str]) -> None:
-        """Point a view at the current version of each table in the namespaces."""
-        self._create_views(
+        """Create a view of each table in the namespaces."""
+        self._show_tables(
             {
-                (namespace, name): _scan_sql(table.current_folders(), table.current().schema)
+                (namespace, name): table
                 for namespace in namespaces
                 for name, table in self.warehouse.tables(namespace).items()
             }
@@ -83,22 +86,29 @@ class Catalog:
         """Return the name under which SQL finds a table or model."""
         return f"`{self.prefix}{namespace}`.`{name}`"
 
-    def _create_views(self, queries: Mapping[tuple[str, str], str]) -> None:
+    def model_views(self) -> dict[str, DataFrame]:
+        """Query each staging and intermediate view by its name."""
+        layers = {STAGING: STAGING_MODELS, INTERMEDIATE: INTERMEDIATE_MODELS}
+        views = {name: self.view_name(layer, name) for layer in layers for name in layers[layer]}
         spark = self.warehouse.spark
-        for namespace in {namespace for namespace, _ in queries}:
-            # Dropping a database deletes its location, so that must not be where the tables are.
-            location = f"{self.warehouse.folder}/_catalog/{namespace}"
-            spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION '{location}'"
-            )
+        return dict(zip(views, concurrently(spark, spark.table, views.values()), strict=True))
+
+    def _show_tables(self, tables: Mapping[View, Table]) -> None:
+        self._create_databases(tables)
+        concurrently(self.warehouse.spark, lambda v: tables[v].show_as(self.view_name(*v)), tables)
+
+    def _create_views(self, queries: Mapping[View, str]) -> None:
+        self._create_databases(queries)
         statements = [
             f"CREATE OR REPLACE VIEW {self.view_name(*view)} AS {query}"
             for view, query in queries.items()
         ]
-        concurrently(spark, spark.sql, statements)
-
+        concurrently(self.warehouse.spark, self.warehouse.spark.sql, statements)
 
-def _scan_sql(paths: Sequence[str], schema: StructType) -> str:
-    columns = ", ".join(f"`{name}`" for name in schema.names)
-    scans = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths]
-    return " UNION ALL ".join(scans) or no_rows_sql(schema)
+    def _create_databases(self, views: Iterable[View]) -> None:
+        for namespace in {namespace for namespace, _ in views}:
+            # Dropping a database deletes its location, so that must not be where the tables are.
+            location = f"{self.warehouse.folder}/_catalog/{namespace}"
+            self.warehouse.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.prefix}{namespace}` LOCATION '{location}'"
+            )

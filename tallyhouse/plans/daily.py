@@ -16,6 +16,7 @@ from tallyhouse.plans.load import Load, load_delivery
 from tallyhouse.quality.runner import CheckResult, last_failed_checks, run_checks
 from tallyhouse.quality.suite import EXTRACT_CHECKS
 from tallyhouse.session import concurrently, summary_frame
+from tallyhouse.sources.deliveries import USUAL_SOURCES, SourceList
 from tallyhouse.sources.warehouse import MARTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +45,7 @@ def run_day(
     *,
     calendar: Calendar | None = None,
     strict: bool = False,
+    source_list: SourceList = USUAL_SOURCES,
 ) -> DailyRun:
     """Load the extracts in ``source_folder`` and, if none fails, rebuild and check the warehouse.
 
@@ -52,7 +54,7 @@ def run_day(
     repeated, or started again after a stop. ``strict`` is that of :func:`build_warehouse`.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    loads = load_delivery(warehouse, source_folder, run_date)
+    loads = load_delivery(warehouse, source_folder, run_date, source_list)
     if failed := [load.table_name for load in loads if load.failed]:
         logger.warning("%s: build skipped, since loading failed for %s", run_date, failed)
         return DailyRun(loads)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import date
 from enum import StrEnum
 
@@ -11,11 +11,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.csv import parse_records
-from tallyhouse.sources.deliveries import Extract, find_extracts, read_records
-from tallyhouse.sources.schemas import RAW_SCHEMAS
+from tallyhouse.sources.deliveries import (
+    USUAL_SOURCES,
+    Extract,
+    SourceList,
+    find_extracts,
+    read_records,
+)
 from tallyhouse.sources.table import Part, Table
 from tallyhouse.sources.warehouse import AUDIT, RAW, Warehouse
 
@@ -23,7 +29,8 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = "load_log"
 LOAD_LOG_COLUMNS = (
-    "run_date date, table_name string, files bigint, status string, row_count bigint, error string"
+    "run_date date, table_name string, files bigint, status string, row_count bigint, error string,"
+    " source_names array<string>"
 )
 
 
@@ -47,6 +54,7 @@ class Load:
     status: LoadStatus
     row_count: int = 0
     error: str | None = None
+    source_names: tuple[str, ...] = ()
 
     @property
     def failed(self) -> bool:
@@ -62,22 +70,30 @@ class RejectedExtractError(Exception):
         self.status = status
 
 
-def declare_raw_layer(warehouse: Warehouse) -> None:
-    """Create the nine raw tables and the load log, without rows, where they are absent."""
-    for name, schema in RAW_SCHEMAS.items():
+def declare_raw_layer(warehouse: Warehouse, source_list: SourceList = USUAL_SOURCES) -> None:
+    """Create the raw tables and the load log, without rows, where they are absent."""
+    for name, schema in source_list.schemas.items():
         warehouse.table(RAW, name).declare(schema)
     warehouse.table(AUDIT, LOAD_LOG).declare(f"{LOAD_LOG_COLUMNS}, logged_at timestamp_ntz")
 
 
-def load_delivery(warehouse: Warehouse, folder: str, run_date: date) -> list[Load]:
+def load_delivery(
+    warehouse: Warehouse, folder: str, run_date: date, source_list: SourceList = USUAL_SOURCES
+) -> list[Load]:
     """Replace each raw table for which ``folder`` holds a sound extract, and log every load.
 
     A failed load affects no other. Loading the same folder again gives the same rows.
     """
+
+    def load(extract: Extract) -> Load:
+        schema = source_list.schemas.get(extract.table_name)
+        outcome = _attempt(warehouse, extract, schema, run_date)
+        return replace(outcome, source_names=extract.source_names)
+
     spark = warehouse.spark
-    extracts = find_extracts(spark, folder)
-    declare_raw_layer(warehouse)
-    loads = concurrently(spark, lambda extract: _attempt(warehouse, extract, run_date), extracts)
+    extracts = find_extracts(spark, folder, source_list)
+    declare_raw_layer(warehouse, source_list)
+    loads = concurrently(spark, load, extracts)
     entries = summary_frame(spark, map(astuple, loads), LOAD_LOG_COLUMNS).coalesce(1)
     warehouse.table(AUDIT, LOAD_LOG).append(entries.withColumn("logged_at", F.localtimestamp()))
     return loads
@@ -88,10 +104,12 @@ def load_log(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(AUDIT, LOAD_LOG).read()
 
 
-def _attempt(warehouse: Warehouse, extract: Extract, run_date: date) -> Load:
+def _attempt(
+    warehouse: Warehouse, extract: Extract, schema: StructType | None, run_date: date
+) -> Load:
     name, files = extract.table_name, extract.files
     try:
-        row_count = _refresh(warehouse, extract, run_date)
+        row_count = _refresh(warehouse, extract, schema, run_date)
     except RejectedExtractError as rejection:
         logger.warning("%s: %s rejected as %s: %s", run_date, name, rejection.status, rejection)
         return Load(run_date, name, files, rejection.status, error=str(rejection))
@@ -102,9 +120,10 @@ def _attempt(warehouse: Warehouse, extract: Extract, run_date: date) -> Load:
     return Load(run_date, name, files, LoadStatus.LOADED, row_count)
 
 
-def _refresh(warehouse: Warehouse, extract: Extract, run_date: date) -> int:
+def _refresh(
+    warehouse: Warehouse, extract: Extract, schema: StructType | None, run_date: date
+) -> int:
     """Replace a raw table with an extract, unless that is rejected, and return its row count."""
-    schema = RAW_SCHEMAS.get(extract.table_name)
     if schema is None:
         raise RejectedExtractError(LoadStatus.UNKNOWN_TABLE, "no raw table has this name")
     table = warehouse.table(RAW, extract.table_name)
@@ -119,15 +138,16 @@ def _refresh(warehouse: Warehouse, extract: Extract, run_date: date) -> int:
 def _write_checked(table: Table, extract: Extract, columns: list[str]) -> Part:
     """Parse, check and write an extract in a single pass."""
     faults = Observation()
-    rows = parse_records(read_records(table.spark, extract), columns).observe(
+    rows = parse_records(read_records(table.spark, extract, len(columns)), columns).observe(
         faults,
-        F.expr("count_if(field_count IS NULL) AS unclosed"),
+        F.expr("count_if(field_count IS NULL) AS broken"),
         F.expr(f"count_if(field_count != {len(columns)}) AS misshapen"),
     )
     part = table.write_part(rows.drop("field_count"))
 
-    if unclosed := faults.get["unclosed"]:
-        raise RejectedExtractError(LoadStatus.MALFORMED, f"{unclosed} file(s) end inside quotes")
+    if broken := faults.get["broken"]:
+        reason = f"{broken} record(s) run on from a quote that is stray or never closes"
+        raise RejectedExtractError(LoadStatus.MALFORMED, reason)
     if misshapen := faults.get["misshapen"]:
         reason = f"{misshapen} record(s) don't have {len(columns)} fields"
         raise RejectedExtractError(LoadStatus.MALFORMED, reason)

@@ -9,14 +9,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.build import build_warehouse, control_totals
+from tallyhouse.functions.amounts import MONEY_TOTAL
+from tallyhouse.plans.build import build_warehouse, control_totals, totals_of
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.daily import backfill
 from tallyhouse.plans.load import declare_raw_layer, load_delivery, load_log
 from tallyhouse.plans.raw_layer import load_changes, raw_records
+from tallyhouse.session import summary_frame
 from tallyhouse.sources.archive import restore_deliveries
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import SourceFolder, Warehouse, open_sources
+from tallyhouse.streaming.consumer import EventConsumer
+from tallyhouse.streaming.topics import replay_topic
 
 # Keeps the views of a scratch build apart from those of a real warehouse in the same catalog.
 SCRATCH_CATALOG_PREFIX = "tallyhouse_scratch_"
@@ -37,7 +41,7 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def raw_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every day's extracts, and return the log of how each load ended."""
-    return load_log(_loaded_warehouse(spark, data_dir)).drop("error", "logged_at")
+    return load_log(_loaded_warehouse(spark, data_dir)).drop("error", "source_names", "logged_at")
 
 
 def raw_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +50,31 @@ def raw_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every day's extracts, and count what each good load changed."""
-    return load_changes(_loaded_warehouse(spark, data_dir))
+    """Count what each good load changed, in a warehouse or on loading every day's extracts."""
+    sources = open_sources(spark, data_dir)
+    is_loaded = isinstance(sources, Warehouse)
+    return load_changes(sources if is_loaded else _loaded_warehouse(spark, data_dir))
+
+
+def live_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the models' views once, and total them after each day's load and after landing."""
+    sources, warehouse = SourceFolder(spark, data_dir), Warehouse.scratch(spark)
+    catalog, consumer = Catalog(warehouse, SCRATCH_CATALOG_PREFIX), EventConsumer(warehouse)
+
+    def totals(phase: str) -> list[tuple]:
+        return [(phase, *view) for view in totals_of(catalog.model_views()).collect()]
+
+    declare_raw_layer(warehouse)
+    consumer.table.replace(sources.source("landed_events"))
+    catalog.register_models(warehouse)
+    seen = totals("registered")
+    for run_date, folder in _deliveries(spark, data_dir).items():
+        load_delivery(warehouse, folder, run_date)
+        seen += totals(run_date.isoformat())
+    messages = sources.source("order_event_topic")
+    consumer.catch_up(replay_topic(messages, scratch_folder(spark, "topic")))
+    columns = f"phase string, view_name string, row_count bigint, amount {MONEY_TOTAL}"
+    return summary_frame(spark, seen + totals("landed"), columns)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.unions import union_all
+from tallyhouse.plans.load import LoadStatus
 from tallyhouse.session import concurrently, summary_frame
 from tallyhouse.sources.table import Table, Version
 from tallyhouse.sources.warehouse import RAW, Warehouse
@@ -19,6 +20,21 @@ def raw_records(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def source_history(load_log: DataFrame) -> DataFrame:
+    """For each load of each source: its table, how it ended, and the rows that the table then held."""
+    so_far = Window.partitionBy("table_name").orderBy("logged_at", "run_date")
+    if_good = F.when(F.col("status") == LoadStatus.LOADED.value, F.struct("row_count", "run_date"))
+    has_table = f"status != '{LoadStatus.UNKNOWN_TABLE}'"
+    return load_log.withColumn("stored", F.last(if_good, ignorenulls=True).over(so_far)).selectExpr(
+        "run_date",
+        "explode(source_names) AS source_name",
+        f"if({has_table}, table_name, NULL) AS table_name",
+        "status",
+        f"if({has_table}, coalesce(stored.row_count, 0), NULL) AS stored_rows",
+        "stored.run_date AS loaded_on",
+    )
+
+
 def load_changes(warehouse: Warehouse) -> DataFrame:
     """Count the records that each successful load added, removed and kept.
 

@@ -4,6 +4,9 @@ Spark's own CSV reader is too forgiving for a raw layer: it skips blank lines, a
 is cut inside quotes and rewrites line ends within values. Allowing line breaks in values also makes
 it read each file in one task. So records are cut here with built-in string functions, by one rule:
 a comma or line end separates if it comes after an even number of quotes.
+
+Two stray quotes would make one record of all lines between them. So a record that spans lines is
+*broken* unless each of its quoted values starts and ends its field.
 """
 
 from __future__ import annotations
@@ -13,68 +16,76 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import split_join
 from tallyhouse.sources.scratch import materialize
 
 # The quantifiers are possessive, so that long values neither backtrack nor exhaust the stack.
 RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+(?:"|\z))*+)(?:\n|\z)'
 FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 QUOTED_RUN = r'"((?:[^"]++|"")*+)"'
+WELL_QUOTED = rf'\A\uFEFF?+(?:(?:{QUOTED_RUN}|[^",]*+)(?:,|\r?\z))*+\z'
 
 SPLIT_KEYS = ("file", "split_start")
+BROKEN_RECORD = ("false AS is_header", "string(NULL) AS record")
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Cut the ``text`` of whole files into data records, without a shuffle.
 
-    Gives one ``record`` per row. Headers are skipped, and a quote that never closes gives a null.
+    Gives one ``record`` per row. Headers are skipped. A broken record, or a quote that never closes,
+    gives a null.
     """
+    is_broken = f"contains(record, char(10)) AND record NOT RLIKE r'{WELL_QUOTED}'"
     return _without_headers(
         files.selectExpr(
             f"posexplode(regexp_extract_all(text, r'{RECORD}')) AS (position, record)"
-        ).selectExpr("position = 0 AS is_header", "record")
+        ).selectExpr("position = 0 AS is_header", f"if({is_broken}, NULL, record) AS record")
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
+def records_of_lines(lines: DataFrame, field_count: int) -> DataFrame:
     """Do the same as :func:`records_of_texts` for files of any size, many tasks to a file.
 
     ``lines`` is Spark's text source with LF as its line separator. A task can't tell whether its
-    split of the file starts inside quotes, so the quotes are first counted split by split. Only the
-    splits in which a value spans lines are then shuffled to join those lines.
+    split of the file starts inside quotes, so a first pass counts the quotes split by split. Splits
+    whose lines are all records are then read straight through; only the others are stored to join
+    their lines. A record that spans lines and lacks ``field_count`` fields also gives a null.
     """
-    numbered = materialize(
-        lines.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS line",
-            f"{_odd_quotes('value')} AS flips",
-            "value",
-        ),
-        "csv-lines",
+    numbered = lines.selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
+        "monotonically_increasing_id() AS line",
+        f"{_odd_quotes('value')} AS flips",
+        "value",
     )
     splits = materialize(_quote_states(numbered), "csv-splits")
-    placed = numbered.join(splits.where("NOT never_closes"), list(SPLIT_KEYS)).withColumn(
-        "is_header", F.expr("split_start = 0 AND line = first_line")
-    )
-    single_lines = placed.where("NOT spans_lines").selectExpr("is_header", "value AS record")
-    unclosed = splits.where("never_closes AND split_start = 0").selectExpr(
-        "false AS is_header", "string(NULL) AS record"
+    is_header = """if(line BETWEEN first_line AND last_line, split_start = 0 AND line = first_line,
+                      raise_error('the files were split differently when they were read again'))"""
+    placed = (
+        numbered.join(splits, [*SPLIT_KEYS, "split_length"], "left")
+        .withColumn("is_header", F.expr(is_header))
+        .where("never_closes IS NOT TRUE")
     )
-    joined_lines = _join_lines(placed.where("spans_lines"))
-    return _without_headers(single_lines.unionByName(joined_lines).unionByName(unclosed))
+    records = placed.where("spans_lines IS NOT TRUE").selectExpr("is_header", "value AS record")
+    if not splits.where("spans_lines AND NOT never_closes").isEmpty():
+        marked = materialize(_with_record_starts(placed.where("spans_lines")), "csv-lines")
+        records = records.union(_join_lines(marked, field_count))
+    unclosed = splits.where("never_closes AND split_start = 0").selectExpr(*BROKEN_RECORD)
+    return _without_headers(records.union(unclosed))
 
 
 def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Split each ``record`` into ``columns`` by position.
 
     An empty field is null unless it is quoted. The added ``field_count`` tells the caller which
-    records don't fit; it is null where a quote never closes.
+    records don't fit; it is null where the record is.
     """
     fields = records.selectExpr(
         f"""if(contains(record, '"'), regexp_extract_all(record || ',', r'{FIELD}'),
                split(record, ',')) AS fields"""
     )
-    values = [f"{_unquoted(f'get(fields, {i})')} AS {name}" for i, name in enumerate(columns)]
+    values = [f"{_unquoted(f'get(fields, {i})')} AS `{name}`" for i, name in enumerate(columns)]
     return fields.selectExpr(*values, "array_size(fields) AS field_count")
 
 
@@ -90,7 +101,7 @@ def _unquoted(field: str) -> str:
 
 def _without_headers(records: DataFrame) -> DataFrame:
     unclosed = _odd_quotes("record")
-    return records.where(f"NOT is_header OR {unclosed}").selectExpr(
+    return records.where(f"NOT is_header OR {unclosed} IS NOT FALSE").selectExpr(
         f"""CASE WHEN {unclosed} THEN NULL
                  WHEN endswith(record, char(13)) THEN left(record, length(record) - 1)
                  ELSE record END AS record"""
@@ -103,15 +114,18 @@ def _quote_states(numbered: DataFrame) -> DataFrame:
     earlier = file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     starts_quoted = F.coalesce(F.sum("flips").over(earlier), F.lit(0)) % 2 == 1
     return (
-        numbered.groupBy(*SPLIT_KEYS)
+        numbered.groupBy(*SPLIT_KEYS, "split_length")
         .agg(
             F.expr("min(line) AS first_line"),
+            F.expr("max(line) AS last_line"),
             F.expr("count_if(flips) AS flips"),
             F.expr("max(struct(split_start, line)) FILTER (WHERE flips) AS last_flip"),
         )
         .select(
             *SPLIT_KEYS,
+            "split_length",
             "first_line",
+            "last_line",
             starts_quoted.alias("starts_quoted"),
             (starts_quoted | (F.col("flips") > 0)).alias("spans_lines"),
             F.max("last_flip").over(earlier).alias("open_record"),
@@ -120,19 +134,40 @@ def _quote_states(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(placed: DataFrame) -> DataFrame:
-    """Group lines by the line on which their record starts, which may be in an earlier split."""
+def _with_record_starts(placed: DataFrame) -> DataFrame:
+    """Name the line on which each line's record starts, which may be in an earlier split."""
     so_far = Window.partitionBy(*SPLIT_KEYS).orderBy("line")
     flips_before = F.count_if("flips").over(so_far) - F.col("flips").cast("int")
     record_start = F.max(F.expr("if(continues, NULL, struct(split_start, line))")).over(so_far)
-    marked = placed.withColumn(
-        "continues", (flips_before % 2 == 1) != F.col("starts_quoted")
-    ).withColumn("record_start", F.coalesce(record_start, "open_record"))
     return (
-        marked.groupBy("file", "record_start")
+        placed.withColumn("continues", (flips_before % 2 == 1) != F.col("starts_quoted"))
+        .withColumn("record_start", F.coalesce(record_start, "open_record"))
+        .select(*SPLIT_KEYS, "line", "record_start", "is_header", "continues", "flips", "value")
+    )
+
+
+def _join_lines(marked: DataFrame, field_count: int) -> DataFrame:
+    """Judge each record from sums over its lines, and gather the lines of only the sound ones."""
+    record, is_piece = ["file", "record_start"], F.expr("continues OR flips")
+    # With its open quotes closed, a line can be judged by itself.
+    closed = """if(continues, '"', '') || value || if(continues != flips, '"', '')"""
+    separators = f"regexp_count({closed} || ',', r'{FIELD}') - 1"
+    judged = (
+        marked.where(is_piece)
+        .groupBy(record)
         .agg(
+            F.expr(
+                f"""every(({closed}) RLIKE r'{WELL_QUOTED}')
+                    AND (bool_or(is_header) OR sum({separators}) + 1 = {field_count}) AS is_sound"""
+            ),
             F.expr("bool_or(is_header) AS is_header"),
-            F.expr("sort_array(collect_list(struct(split_start, line, value))) AS lines"),
         )
-        .selectExpr("is_header", "array_join(lines.value, char(10)) AS record")
     )
+    joined = (
+        split_join(marked.where(is_piece), judged.where("is_sound AND NOT is_header"), record)
+        .groupBy(record)
+        .agg(F.expr("sort_array(collect_list(struct(split_start, line, value))) AS lines"))
+        .selectExpr("false AS is_header", "array_join(lines.value, char(10)) AS record")
+    )
+    single_lines = marked.where(~is_piece).selectExpr("is_header", "value AS record")
+    return single_lines.union(joined).union(judged.where("NOT is_sound").selectExpr(*BROKEN_RECORD))

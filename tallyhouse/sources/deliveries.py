@@ -7,18 +7,24 @@ many files, each with a header.
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.csv import records_of_lines, records_of_texts
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.schemas import RAW_SCHEMAS, all_text
 
-# An extract is named after its table, with these added.
+# An extract is named after its source, with these added.
 EXTRACT_ENDING = ".csv"
 EXTRACT_MARKER = "_dataset"
 
+PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]*"
+
 # A larger file is read in splits, by many tasks.
 MAX_WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
@@ -27,42 +33,79 @@ BYTES_PER_TASK = 4 * 1024 * 1024
 FILES_PER_TASK = 250
 
 
+@dataclass(frozen=True)
+class SourceList:
+    """What a shop delivers beyond the usual.
+
+    ``tables`` declares further raw tables by their columns, all text. ``names`` says which table
+    a source of the shop's own naming is for; any other source is for the table of its own name.
+    """
+
+    tables: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for table, columns in self.tables.items():
+            if table in RAW_SCHEMAS:
+                raise ValueError(f"{table} is declared already")
+            if not columns or not all(re.fullmatch(PLAIN_NAME, name) for name in (table, *columns)):
+                raise ValueError(f"{table} needs columns, and names of letters, digits and _")
+        if undeclared := set(self.names.values()).difference(self.schemas):
+            raise ValueError(f"no table is declared as {', '.join(sorted(undeclared))}")
+
+    @property
+    def schemas(self) -> dict[str, StructType]:
+        """The columns of every raw table."""
+        return RAW_SCHEMAS | {name: all_text(*columns) for name, columns in self.tables.items()}
+
+
+USUAL_SOURCES = SourceList()
+
+
 @dataclass(frozen=True)
 class Extract:
-    """What was delivered for one table: where it lies, in how many files, and how large it is."""
+    """What was delivered for one table: under which names, in how many files, and how large."""
 
     table_name: str
+    source_names: tuple[str, ...]
     paths: tuple[str, ...]
     files: int
     total_bytes: int
 
 
-def table_name_of(extract_name: str) -> str:
-    """Return the table that an extract is meant for."""
+def source_name_of(extract_name: str) -> str:
+    """Return the name of an extract's source, which is usually that of its table."""
     return extract_name.removesuffix(EXTRACT_ENDING).replace(EXTRACT_MARKER, "")
 
 
-def find_extracts(spark: SparkSession, folder: str) -> list[Extract]:
-    """Find the extracts in a folder. There is no list of expected names, so none is overlooked."""
+def find_extracts(
+    spark: SparkSession, folder: str, source_list: SourceList = USUAL_SOURCES
+) -> list[Extract]:
+    """Find the extracts in a folder, expected or not, so that none is overlooked."""
     storage = FileSystem(spark, folder)
     if not storage.exists(folder):
         raise FileNotFoundError(f"there is no delivery in {folder}")
-    paths = defaultdict(list)
+    sources_by_table = defaultdict(dict)
     for name in storage.names(folder, f"*{EXTRACT_ENDING}"):
-        paths[table_name_of(name)].append(f"{folder}/{name}")
+        source = source_name_of(name)
+        sources_by_table[source_list.names.get(source, source)][f"{folder}/{name}"] = source
     return [
         Extract(
             table_name,
-            tuple(found),
-            files=sum(map(storage.count_files, found)),
-            total_bytes=sum(map(storage.total_bytes, found)),
+            source_names=tuple(sorted(set(by_path.values()))),
+            paths=tuple(by_path),
+            files=sum(map(storage.count_files, by_path)),
+            total_bytes=sum(map(storage.total_bytes, by_path)),
         )
-        for table_name, found in sorted(paths.items())
+        for table_name, by_path in sorted(sources_by_table.items())
     ]
 
 
 def read_records(
-    spark: SparkSession, extract: Extract, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    extract: Extract,
+    field_count: int,
+    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Return the data records of an extract: small files read whole, large ones in splits."""
     paths, is_large = list(extract.paths), f"_metadata.file_size > {max_whole_file_bytes}"
@@ -73,4 +116,4 @@ def read_records(
     if extract.total_bytes <= max_whole_file_bytes or files.where(is_large).isEmpty():
         return records
     lines = spark.read.text(paths, lineSep="\n").where(is_large)
-    return records.unionByName(records_of_lines(lines))
+    return records.unionByName(records_of_lines(lines, field_count))

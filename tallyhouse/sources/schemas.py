@@ -14,13 +14,14 @@ from pyspark.sql.types import (
 )
 
 
-def _all_text(*columns: str) -> StructType:
+def all_text(*columns: str) -> StructType:
+    """Declare columns that hold text."""
     return StructType([StructField(column, StringType()) for column in columns])
 
 
 # The columns of the nine CSV extracts, in file order and in the shop's own spelling.
 RAW_SCHEMAS = {
-    "raw_orders": _all_text(
+    "raw_orders": all_text(
         "order_id",
         "customer_id",
         "order_status",
@@ -30,14 +31,14 @@ RAW_SCHEMAS = {
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     ),
-    "raw_customers": _all_text(
+    "raw_customers": all_text(
         "customer_id",
         "customer_unique_id",
         "customer_zip_code_prefix",
         "customer_city",
         "customer_state",
     ),
-    "raw_order_items": _all_text(
+    "raw_order_items": all_text(
         "order_id",
         "order_item_id",
         "product_id",
@@ -46,14 +47,14 @@ RAW_SCHEMAS = {
         "price",
         "freight_value",
     ),
-    "raw_order_payments": _all_text(
+    "raw_order_payments": all_text(
         "order_id",
         "payment_sequential",
         "payment_type",
         "payment_installments",
         "payment_value",
     ),
-    "raw_order_reviews": _all_text(
+    "raw_order_reviews": all_text(
         "review_id",
         "order_id",
         "review_score",
@@ -62,7 +63,7 @@ RAW_SCHEMAS = {
         "review_creation_date",
         "review_answer_timestamp",
     ),
-    "raw_products": _all_text(
+    "raw_products": all_text(
         "product_id",
         "product_category_name",
         "product_name_lenght",
@@ -73,20 +74,20 @@ RAW_SCHEMAS = {
         "product_height_cm",
         "product_width_cm",
     ),
-    "raw_sellers": _all_text(
+    "raw_sellers": all_text(
         "seller_id",
         "seller_zip_code_prefix",
         "seller_city",
         "seller_state",
     ),
-    "raw_geolocation": _all_text(
+    "raw_geolocation": all_text(
         "geolocation_zip_code_prefix",
         "geolocation_lat",
         "geolocation_lng",
         "geolocation_city",
         "geolocation_state",
     ),
-    "raw_category_translation": _all_text(
+    "raw_category_translation": all_text(
         "product_category_name",
         "product_category_name_english",
     ),

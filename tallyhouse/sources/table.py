@@ -18,6 +18,7 @@ import json
 import posixpath
 import time
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from typing import Any
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.text import quoted_list
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.parquet import write_parquet
 
@@ -40,6 +42,13 @@ def no_rows_sql(schema: StructType) -> str:
     return f"SELECT {', '.join(nulls)} LIMIT 0"
 
 
+def scan_sql(paths: Sequence[str], schema: StructType) -> str:
+    """Return a query that reads the given columns from Parquet files, folders or globs."""
+    columns = ", ".join(f"`{name}`" for name in schema.names)
+    scans = [f"SELECT {columns} FROM parquet.`{path}`" for path in paths]
+    return " UNION ALL ".join(scans) or no_rows_sql(schema)
+
+
 @dataclass(frozen=True)
 class Part:
     """A folder of Parquet files inside a table. ``writer`` is the stream that wrote it, if any."""
@@ -148,8 +157,22 @@ class Table:
         number = (base.number if base else self._latest_number()) + 1
         content = {"schema": schema.jsonValue(), "parts": list(map(asdict, parts)), "notes": notes}
         self.files.create_text(self._version_file(number), json.dumps(content))
-        self._latest_seen = Version(number, schema, tuple(parts), notes)
-        return self._latest_seen
+        version = self._latest_seen = Version(number, schema, tuple(parts), notes)
+        catalog = self.spark.catalog
+        for view in self.files.names(f"{self.folder}/_views"):
+            if catalog.tableExists(view) and catalog.getTable(view).description == self.folder:
+                self.spark.sql(f"ALTER VIEW {view} AS {self._scan_sql(version)}")
+        return version
+
+    def show_as(self, view: str) -> None:
+        """Create a catalog view of the table, which every later :meth:`publish` moves along.
+
+        The view's name is kept with the table, so any job that shares the catalog does so.
+        """
+        owner, query = quoted_list([self.folder]), self._scan_sql(self.current())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {owner} AS {query}")
+        with suppress(FileExistsError):
+            self.files.create_text(f"{self.folder}/_views/{view}", "")
 
     def part_folder(self, part: Part) -> str:
         """Return the path of a part."""
@@ -177,6 +200,10 @@ class Table:
                 self._written.remove(folder)
                 del self._unused_since[folder]
 
+    def _scan_sql(self, version: Version) -> str:
+        names = ",".join(part.name for part in version.parts)
+        return scan_sql([f"{self.folder}/{{{names}}}"] if names else [], version.schema)
+
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number:010d}.json"
 

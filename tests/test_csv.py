@@ -4,13 +4,15 @@ import random
 
 import pytest
 
+from tallyhouse.sources import csv
 from tallyhouse.sources.csv import parse_records
 from tallyhouse.sources.deliveries import (
     MAX_WHOLE_FILE_BYTES,
     find_extracts,
     read_records,
-    table_name_of,
+    source_name_of,
 )
+from tallyhouse.sources.scratch import materialize
 from tests.support import ordered, rows_of, settings, write_files
 
 
@@ -26,7 +28,7 @@ def read(request, spark, tmp_path):
         }
         with settings(spark, small_splits):
             (extract,) = find_extracts(spark, folder)
-            return rows_of(parse_records(read_records(spark, extract, limit), ["a", "b"]))
+            return rows_of(parse_records(read_records(spark, extract, 2, limit), ["a", "b"]))
 
     return read_texts
 
@@ -46,6 +48,32 @@ def test_a_quote_that_never_closes_is_flagged_even_in_the_header(read):
     assert read('h\n1,"cut\nshort', '"cut,header\n1,2\n') == [(None, None, None)] * 2
 
 
+def test_stray_quotes_many_splits_apart_give_a_broken_record_and_no_long_value(read):
+    between = "2,b\n" * 100
+    in_mid_field = f'h\n1,5" disk\n{between}3,3" disk\n4,d\n'
+    closed_too_early = f'h\n1,"a\n{between}3,"c\n'
+    in_the_header = f'a",b\n{between}3,c"\n'
+    found = read(in_mid_field, closed_too_early, in_the_header, split_bytes=100)
+    assert found == [(None, None, None)] * 3 + [("4", "d", 2)]
+
+
+def test_a_record_that_spans_lines_with_too_many_fields_never_fits(read):
+    ((*_, field_count),) = read('h\n1,"a\n' + "2,b\n" * 20 + '3",c\n')
+    assert field_count != 2
+
+
+def test_only_splits_with_values_that_span_lines_are_stored(spark, tmp_path, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(
+        csv, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name))
+    )
+    text = "h\n" + '1,"a"\n' * 500 + '2,"b\nc"\n' + "3,d\n" * 500
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        (extract,) = find_extracts(spark, write_files(tmp_path, {"t.csv": text}))
+        assert read_records(spark, extract, 2, max_whole_file_bytes=0).count() == 1001
+    assert stored["csv-lines"].count() < 250
+
+
 def test_files_without_data_give_no_records(read):
     assert read("a,b", "a,b\r\n", "﻿", "\n", "") == []
 
@@ -79,7 +107,7 @@ def test_random_rows_survive_a_round_trip(read):
 def test_large_and_small_files_of_one_extract_are_combined(spark, tmp_path):
     files = {"t.csv/1": "h\n1,a\n", "t_dataset.csv": "h\n" + "2,b\n" * 9, "u.csv": "h\n3,c\n"}
     counts = {
-        extract.table_name: read_records(spark, extract, max_whole_file_bytes=20).count()
+        extract.table_name: read_records(spark, extract, 2, max_whole_file_bytes=20).count()
         for extract in find_extracts(spark, write_files(tmp_path, files))
     }
     assert counts == {"t": 10, "u": 1}
@@ -98,5 +126,5 @@ def test_a_missing_delivery_is_not_taken_for_an_empty_one(spark, tmp_path):
 
 
 def test_table_names_drop_ending_and_marker():
-    assert table_name_of("raw_orders_dataset.csv") == "raw_orders"
-    assert table_name_of("raw_category_translation.csv") == "raw_category_translation"
+    assert source_name_of("raw_orders_dataset.csv") == "raw_orders"
+    assert source_name_of("raw_category_translation.csv") == "raw_category_translation"

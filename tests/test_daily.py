@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from tallyhouse.plans import queries
 from tallyhouse.plans.build import MART_TABLES
 from tallyhouse.plans.daily import mart_status, run_day
 from tallyhouse.plans.load import load_delivery, load_log
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.archive import restore_deliveries
-from tallyhouse.sources.deliveries import find_extracts
+from tallyhouse.sources.deliveries import MAX_WHOLE_FILE_BYTES, SourceList, find_extracts
 from tallyhouse.sources.schemas import ARCHIVED_FILES, RAW_SCHEMAS
 from tallyhouse.sources.warehouse import AUDIT, MARTS, RAW
 from tallyhouse.sql_definitions import sql_definition
@@ -49,6 +51,37 @@ def test_each_load_succeeds_or_fails_by_itself_and_is_logged(warehouse, tmp_path
     ]
 
 
+def test_a_file_too_large_for_one_task_is_loaded_unless_quotes_stray(warehouse, tmp_path):
+    line = f"s1,1,{'a' * 1000},AA\n"
+    count = MAX_WHOLE_FILE_BYTES // len(line) + 1
+    good = {SELLERS: f'h\n{line * count}s2,2,"two\nlines",BB\n'}
+    stray = {SELLERS: f'h\ns0,0,5" disk,AA\n{line * count}s2,2,3" disk,BB\n'}
+    (loaded,) = load_delivery(warehouse, write_files(tmp_path / "1", good), MONDAY)
+    (rejected,) = load_delivery(warehouse, write_files(tmp_path / "2", stray), TUESDAY)
+    assert (loaded.status, loaded.row_count, rejected.status) == ("loaded", count + 1, "malformed")
+    last = warehouse.source("raw_sellers").where("seller_id != 's1'")
+    assert rows_of(last) == [("s2", "2", "two\nlines", "BB")]
+
+
+def test_a_source_list_adds_tables_and_names(spark, warehouse, tmp_path):
+    source_list = SourceList({"raw_coupons": ["code", "order"]}, {"vouchers": "raw_coupons"})
+    files = {"vouchers_dataset.csv": "h\nA,1\n", "raw_coupons.csv": "h\nB,2\n"}
+    (load,) = load_delivery(warehouse, write_files(tmp_path / "1", files), MONDAY, source_list)
+    assert load.source_names == ("raw_coupons", "vouchers")
+    assert rows_of(warehouse.table(RAW, "raw_coupons").read()) == [("A", "1"), ("B", "2")]
+    changes = queries.extract_change_summary(spark, warehouse.folder)
+    assert rows_of(changes) == [("raw_coupons", MONDAY, None, 2, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    "declared",
+    [{"names": {"a": "raw_b"}}, {"tables": {"../b": ["c"]}}, {"tables": {"raw_orders": ["c"]}}],
+)
+def test_a_faulty_source_list_is_refused(declared):
+    with pytest.raises(ValueError):
+        SourceList(**declared)
+
+
 def test_a_file_that_vanishes_fails_only_its_own_load(warehouse, tmp_path, monkeypatch):
     folder = write_files(tmp_path / "day", GOOD_DAY | {SELLERS: "h\ns1,1,a,AA\n"})
 

@@ -1,14 +1,21 @@
 """Streaming jobs stay right batch by batch, through crashes, restarts and disorder."""
 
+from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.joins import prefilter
+from tallyhouse.plans.catalog import Catalog
+from tallyhouse.plans.load import declare_raw_layer, load_delivery
 from tallyhouse.session import summary_frame
 from tallyhouse.sources.warehouse import MARTS
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming import queries, sinks
+from tallyhouse.streaming.attribution import AttributingConsumer
 from tallyhouse.streaming.consumer import EventConsumer
 from tallyhouse.streaming.delivery_times import DeliveryTimes, new_pairs
 from tallyhouse.streaming.horizon import RecentEvents
@@ -16,7 +23,7 @@ from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
 from tallyhouse.streaming.topics import FolderTopic, replay_topic
 from tallyhouse.streaming.totals import DailyCustomers, EventTypeCounts, RevenueByState
 from tests.messages import day, event_id, payload, send
-from tests.support import assert_matches_definition, rows_of, run_sql
+from tests.support import assert_matches_definition, rows_of, rows_scanned, run_sql, write_files
 
 
 @pytest.fixture
@@ -136,9 +143,109 @@ def test_a_batch_is_computed_once_however_often_it_is_used(
     send(spark, topic, payload(3, "order_delivered"), payload(4), "bad{")
     query = job_type(warehouse).start(topic, poll_seconds=None)
     query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [2, 3]
+    assert [progress.sources[0].numInputRows for progress in query.recentProgress] == [2, 3]
     updated = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
-    assert updated == ([2, 3] if job_type is EventConsumer else [2, 2])
+    # The consumer starts with five inherited ids, among them those of events 1 and 3.
+    assert updated == ([6, 2] if job_type is EventConsumer else [2, 2])
+
+
+def test_the_state_holds_only_identities(spark, warehouse, topic):
+    send(spark, topic, payload(1), "bad{")
+    consumer = EventConsumer(warehouse)
+    consumer.catch_up(topic)
+    state = spark.read.format("statestore").load(consumer.checkpoint)
+    assert rows_of(state, "key.identity") == [("0:1",), (event_id(1),)]
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["void"]
+
+
+def test_later_batches_read_neither_inherited_events_nor_the_dimension(
+    spark, awkward, warehouse, topic
+):
+    dimension, consumer = warehouse.table(MARTS, "dim_customers"), EventConsumer(warehouse)
+    dimension.replace(awkward.dim_customers)
+    consumer.table.replace(awkward.sources.source("landed_events"))
+    read_once = dimension.read().inputFiles() + consumer.read().inputFiles()
+    revenue = RevenueByState(warehouse)
+    send(spark, topic, payload(1), payload(2))
+    streams = [job.start(topic, poll_seconds=0.2) for job in (consumer, revenue)]
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+        for file in read_once:
+            Path(urlparse(file).path).write_text("corrupted on purpose, so that any read fails")
+        send(spark, topic, payload(3), payload(4))
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert consumer.table.current().rows == 5 + 2
+    assert rows_of(revenue.read(), "placed_events") == [(4,)]
+
+
+def test_one_very_old_event_does_not_open_all_milestones(spark, warehouse, topic, monkeypatch):
+    job = DeliveryTimes(warehouse)
+    job.milestones.replace(
+        spark.range(0, 600_000, numPartitions=1).selectExpr(
+            "'other' AS order_id",
+            "true AS is_placed",
+            "string(id) AS event_id",
+            "localtimestamp() AS time",
+            "id DIV 1000 AS period",
+        )
+    )
+    scanned = []
+
+    def counting_prefilter(nearby, *arguments):
+        scanned.append(rows_scanned(nearby))
+        return prefilter(nearby, *arguments)
+
+    monkeypatch.setattr("tallyhouse.streaming.delivery_times.prefilter", counting_prefilter)
+    send(spark, topic, payload(1), payload(2, at=-17_000))
+    job.catch_up(topic)
+    assert 0 < sum(scanned) <= 60_000
+
+
+def test_views_registered_once_follow_landing_compaction_and_loads(
+    spark, warehouse, topic, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "MAX_APPENDED_PARTS", 2)
+    monkeypatch.setattr(sinks, "READER_GRACE", timedelta())
+    consumer = EventConsumer(warehouse)
+    consumer.declare()
+    declare_raw_layer(warehouse)
+    Catalog(warehouse, "live_").register_models(warehouse)
+
+    query = consumer.start(topic, poll_seconds=0.2)
+    try:
+        for number in (1, 2, 3):
+            send(spark, topic, payload(number))
+            query.processAllAvailable()
+            assert spark.table("live_staging.stg_order_events").count() == number
+    finally:
+        query.stop()
+    assert len(consumer.table.current().parts) == 2 and not consumer.table.unused_folders()
+
+    for seller in ("s1", "s2"):
+        delivery = write_files(tmp_path / seller, {"raw_sellers.csv": f"h\n{seller},1,a,AA\n"})
+        load_delivery(warehouse, delivery, day(0).date())
+        assert rows_of(spark.table("live_staging.stg_sellers"), "seller_id") == [(seller,)]
+
+
+def test_attributions_survive_a_crash_and_leave_the_landing_table_as_it_is(spark, warehouse, topic):
+    for party in ("seller", "product"):
+        known = summary_frame(spark, [("a", "key")] * 2, f"{party}_id string, {party}_sk string")
+        warehouse.table(MARTS, f"dim_{party}s").replace(known)
+    send(spark, topic, payload(1, seller_id="a", product_id=7), payload(2, seller_id=None))
+    crash_after_storing(AttributingConsumer(warehouse), topic, batch_number=0)
+    send(spark, topic, payload(2, seller_id="a"), payload(3, seller_id="", product_id="a"))
+    consumer = AttributingConsumer(warehouse)
+    landed = consumer.catch_up(topic)
+    assert (landed.count(), landed.columns) == (3, EventConsumer.columns.names)
+    assert rows_of(consumer.attributions.read().drop("event_type", "order_id")) == [
+        (event_id(1), "a", None, "key", None),
+        (event_id(3), "", "a", None, "key"),
+    ]
 
 
 def test_a_batch_whose_cached_rows_are_lost_is_stored_all_the_same(spark, warehouse, topic):
@@ -248,6 +355,14 @@ def test_the_horizon_forgets_ids_but_loses_no_straggler(spark, warehouse, topic)
     assert rows_of(passed, "event_id") == [(event_id(number),) for number in (1, 1, 2, 3)]
 
 
+def test_copies_from_a_lagging_partition_pass_the_horizon_once(spark, warehouse, topic):
+    send(spark, topic, payload(1), at=10)
+    for number, at in [(2, 2), (2, 2.01), (3, 8.99), (3, 9.01)]:
+        send(spark, topic, payload(number), at=at)
+    passed = RecentEvents(warehouse).catch_up(topic)
+    assert rows_of(passed, "event_id") == [(event_id(number),) for number in (1, 2, 3)]
+
+
 def test_the_horizon_passes_extra_copies_only_after_a_day(spark, medium_data):
     _, expected = run_sql(
         medium_data,
