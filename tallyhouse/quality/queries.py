@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analytics.sales import sales_kpis
 from tallyhouse.models.graph import Models
 from tallyhouse.operators.unions import union_all
-from tallyhouse.quality import casts, integrity, kpis, reconciliation
+from tallyhouse.quality import casts, integrity, kpis, profile, reconciliation
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.runner import audited_failures, check_results, run_checks
 from tallyhouse.quality.suite import RANGE_CHECKS, STAGING_CHECKS
 from tallyhouse.session import concurrently
+from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse, open_sources
 
@@ -108,6 +109,12 @@ def staging_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return casts.unreadable_values(warehouse)
 
 
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps, lengths, different values and commonest value of every raw column."""
+    sources = open_sources(spark, data_dir)
+    return profile.column_profile({name: sources.source(name) for name in RAW_SCHEMAS})
+
+
 def order_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the order mart has other row counts than the raw orders."""
     models = Models.from_folder(spark, data_dir)
