@@ -56,7 +56,9 @@ def with_back_links(nearest: np.ndarray, seed: int) -> np.ndarray:
     return np.hstack([nearest, back])
 
 
-def beam_search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, links: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     """Return the ``width`` nearest nodes that a greedy walk finds for each query, or all nodes.
 
     Each query follows the links of the nearest nodes that it has met, until it has followed those

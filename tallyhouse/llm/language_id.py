@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import sizes_of
+from tallyhouse.llm.arrays import list_array, sizes_of
 from tallyhouse.llm.segmentation import Vocabulary
 from tallyhouse.llm.texts import WordMemo, blocks, map_texts, cut_words, valid_text
 from tallyhouse.sources.scratch import materialize
@@ -85,21 +85,24 @@ def prediction(model: LanguageModel) -> Column:
     """
     names = np.array(model.languages)
 
-    def score_words(words: pa.StringArray) -> pa.Array:
-        scores = np.zeros((len(words), len(names)), np.float32)
-        for run, lattice in model.vocabulary.lattices(words):
-            scores[run] = lattice.log_likelihoods(model.log_probabilities)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(names))
+    def score_runs(runs: pa.StringArray) -> pa.Array:
+        scores = np.zeros((len(runs), len(names)))
+        for some, lattice in model.vocabulary.lattices(runs):
+            scores[some] = lattice.log_likelihoods(model.log_probabilities)
+        return _rows(scores)
 
-    by_letters = WordMemo(score_words, share=0.5)
-    by_spelling = WordMemo(lambda words: by_letters(_letters(words)), share=0.5)
+    def summed(memo: WordMemo, lists: pa.ListArray) -> np.ndarray:
+        """Add up each list's scores, in one row for each language."""
+        places = memo.places(lists.flatten())
+        owners = np.repeat(np.arange(len(lists)), sizes_of(lists))
+        by_language = memo.values.flatten().to_numpy().reshape(-1, len(names)).T
+        return np.array([np.bincount(owners, own[places], len(lists)) for own in by_language])
+
+    by_run = WordMemo(score_runs, share=0.5)
+    by_word = WordMemo(lambda words: _rows(summed(by_run, _letter_runs(words)).T), share=0.5)
 
     def predict(texts: pa.StringArray) -> pa.Array:
-        words = cut_words(texts)
-        places = by_spelling.places(words.flatten())
-        owners = np.repeat(np.arange(len(texts)), sizes_of(words))
-        by_language = by_spelling.values.flatten().to_numpy().reshape(-1, len(names)).T
-        totals = np.array([np.bincount(owners, own[places], len(texts)) for own in by_language])
+        totals = summed(by_word, cut_words(texts))
         posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return pc.make_struct(
@@ -128,10 +131,15 @@ def keep_identified(
     return documents.where(is_wanted & (best["score"] >= min_score))
 
 
-def _letters(words: pa.StringArray) -> pa.StringArray:
-    """Reduce words to their runs of letters in lower case, each after one space."""
-    spaced = pc.binary_join_element_wise("", pc.utf8_lower(words), " ")
-    return pc.ascii_rtrim(pc.replace_substring_regex(spaced, r"[^\pL\pM]+", " "), " ")
+def _rows(scores: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(scores.astype(np.float32).ravel(), scores.shape[1])
+
+
+def _letter_runs(words: pa.StringArray) -> pa.ListArray:
+    """List each word's runs of letters in lower case, each after one space; some are empty."""
+    parts = pc.split_pattern(pc.replace_substring_regex(words, r"[^\pL\pM]+", " "), " ")
+    spaced = pc.binary_join_element_wise("", pc.utf8_lower(parts.flatten()), " ")
+    return list_array(pc.ascii_rtrim(spaced, " "), sizes_of(parts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +147,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in batch["language"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["language"], language))):
                 words, uses = cut_words(texts).flatten().value_counts().flatten()
-                columns = [pa.repeat(language, len(words)), _letters(words), uses]
+                runs = _letter_runs(words)
+                uses = uses.take(runs.value_parent_indices())
+                columns = [pa.repeat(language, len(uses)), runs.flatten(), uses]
                 yield pa.record_batch(columns, ["language", "word", "uses"])
 
 

@@ -116,7 +116,8 @@ def _targets(histogram: DataFrame, weights: DataFrame, rules: MixRules) -> DataF
     while True:
         is_full = F.col("weight") * per_weight > capacity
         left = F.sum("source_size") * rules.budget - F.sum(F.when(is_full, capacity).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(left, open_weight)).first()
         if raised is None or raised <= per_weight:
             target = F.least(capacity, F.col("weight") * per_weight)
             return sources.select("origin", "source_size", target.alias("target"))

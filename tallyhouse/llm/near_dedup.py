@@ -1,7 +1,8 @@
 """Group near-duplicate documents: SuperMinHash, banding, verification and union-find.
 
 Two documents are candidates if a band of their signatures is equal, and linked if the Jaccard index
-of their full shingle sets reaches the threshold. No bucket is capped, and none has its pairs listed:
+of their full shingle sets reaches the threshold. No bucket is capped, and none has its pairs
+listed:
 
 1. Documents with the same set become one node.
 2. Each node is verified against one pivot, the smallest node of most of its buckets. This settles
@@ -85,8 +86,9 @@ def near_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     stars = materialize(_links_to_pivots(members, sets, threshold), "pivot-links")
     forests = _links_in_tiles(_tiles(_unsettled(members, stars), sets), threshold)
     links = materialize(stars.union(forests).union(copies.select("doc_id", "node")), "links")
+    components = _smallest_reachable(links).toDF("doc_id", "smallest")
     return (
-        split_join(sketches, _smallest_reachable(links).toDF("doc_id", "smallest"), "doc_id", "left")
+        split_join(sketches, components, "doc_id", "left")
         .selectExpr("doc_id", "n_shingles", "coalesce(smallest, doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )
@@ -122,8 +124,8 @@ def _sketch(similarity: Similarity) -> Column:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Return each ``node`` of each ``bucket`` that has several, and the bucket's ``pivot``."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = materialize(buckets.where("size > 1").drop("size"), "pivots")
+    buckets = members.groupBy("bucket").agg(F.expr("min(node) AS pivot"), F.expr("count(*) AS n"))
+    pivots = materialize(buckets.where("n > 1").drop("n"), "pivots")
     likely, _ = split_by_keys(members, "bucket", pivots)
     return materialize(split_join(likely, pivots, "bucket"), "shared-buckets")
 
@@ -137,7 +139,8 @@ def _full_sets(documents: DataFrame, members: DataFrame, width: int) -> DataFram
 
     wanted = members.select(F.col("node").alias("doc_id"))
     likely, _ = split_by_keys(documents.select("doc_id", "text"), "doc_id", wanted)
-    sets = likely.distinct().select(
+    texts = likely.join(wanted.distinct(), "doc_id", "left_semi").distinct()
+    sets = texts.select(
         F.col("doc_id").cast("long").alias("node"),
         map_texts(shingle, "array<long>").alias("shingles"),
     )

@@ -2,13 +2,13 @@
 
 The rules' validated matches are the seeds. Any other token that looks like an identifier is a
 candidate. The words around a mention are its patterns, such as ``call me _``, and patterns and
-identifiers form a bipartite graph. As in Snowball (Agichtein and Gravano, 2000), each round scores a
-pattern by the identifiers that it is seen with, and an identifier by its trusted patterns. In the
+identifiers form a bipartite graph. As in Snowball (Agichtein and Gravano, 2000), each round scores
+a pattern by the identifiers that it is seen with, and an identifier by its trusted patterns. In the
 end, a candidate inside a trusted pattern is reported as that pattern's kind.
 
-Texts are read once and never shuffled, and identifiers are stored only as hashes. A null text counts
-as empty. Every row gets its own answer whatever its id, and copies add no evidence. Empty input
-gives empty output.
+Texts are read once and never shuffled, and identifiers are stored only as hashes. A null text
+counts as empty. Every row gets its own answer whatever its id, and copies add no evidence. Empty
+input gives empty output.
 """
 
 from __future__ import annotations
@@ -165,7 +165,7 @@ def _patterns(match: Column) -> Column:
 
 
 def _trusted_patterns(edges: DataFrame, trust: Trust) -> DataFrame:
-    """Bootstrap until no more patterns earn trust; return each one's ``kind`` and ``confidence``."""
+    """Bootstrap until no more patterns earn trust; return their ``kind`` and ``confidence``."""
     graph = materialize(
         edges.groupBy("pattern", "identifier").agg(F.min("span.kind").alias("seed_kind")),
         "pattern-graph",

@@ -1,8 +1,8 @@
 """One file of token ids, in Zstandard's public seekable format.
 
 The file holds one independent frame for each document, then a skippable frame with the documents'
-ids, then the seek table with every frame's sizes and checksum. Any Zstandard decoder turns the whole
-file into a plain array of little-endian token ids.
+ids, then the seek table with every frame's sizes and checksum. Any Zstandard decoder turns the
+whole file into a plain array of little-endian token ids.
 """
 
 from __future__ import annotations

@@ -34,7 +34,8 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     words_left = np.repeat(bounds[1:], counts) - np.arange(len(words))
     shingles = words
     for ahead in range(1, width):
-        shingles = np.where(words_left > ahead, scramble(shingles) + np.roll(words, -ahead), shingles)
+        longer = scramble(shingles) + np.roll(words, -ahead)
+        shingles = np.where(words_left > ahead, longer, shingles)
     stops = bounds[:-1] + np.maximum(counts - width + 1, counts > 0)
     return [_distinct(shingles[start:stop]) for start, stop in zip(bounds[:-1], stops, strict=True)]
 

@@ -1,11 +1,11 @@
 """Count tokens exactly, spreading a huge document over many tasks by overlap resynchronisation.
 
-A long text is cut into chunks that overlap, and each is encoded with offsets. A tokenizer scans from
-left to right for pre-tokens and encodes each by itself, so a cut disturbs only those next to it. Any
-other start of a pre-token is stable. If two neighbours share a stable boundary, the left one reached
-it as the whole text would, and the right one goes on from it as the whole text would; their counts
-can be spliced there. A document with a seam that has no such boundary is cut again with a wider
-overlap, if need be until it is one chunk.
+A long text is cut into chunks that overlap, and each is encoded with offsets. A tokenizer scans
+from left to right for pre-tokens and encodes each by itself, so a cut disturbs only those next to
+it. Any other start of a pre-token is stable. If two neighbours share a stable boundary, the left
+one reached it as the whole text would, and the right one goes on from it as the whole text would;
+their counts can be spliced there. A document with a seam that has no such boundary is cut again
+with a wider overlap, if need be until it is one chunk.
 
 A null text counts as empty. Every row gets its own count whatever its id. Empty input gives empty
 output.

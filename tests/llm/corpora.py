@@ -1,4 +1,4 @@
-"""Build and read small corpora. All addresses, numbers and credentials are made up for the tests."""
+"""Build and read small corpora. Addresses and credentials in them are made up for the tests."""
 
 import random
 import re
@@ -49,8 +49,10 @@ def reworded(text, *places):
 def awkward_rows():
     """Nulls everywhere, empty and very long texts, copies, near copies and repeated rows."""
     story, long_story = prose(200, seed=1), prose(30_000, seed=2)
-    private = "😀 a.b@c.example x@y.z_w@v.u 10.0.0.255 1.2.3.256 4111 1111 1111 1111 +1 (555) 555-0100"
-    secret = f"É PassWord = 'hunter22' token=short AKIA{'A1' * 8} api_key:{'0f' * 12} akia{'A1' * 8}"
+    private = "😀 a.b@c.example x@y.z_w@v.u 10.0.0.255 1.2.3.256"
+    private += " 4111 1111 1111 1111 +1 (555) 555-0100"
+    secret = f"É PassWord = 'hunter22' token=short AKIA{'A1' * 8}"
+    secret += f" api_key:{'0f' * 12} akia{'A1' * 8}"
     return [
         (1, story, "en", "web"),
         (2, story, "en", "books"),
@@ -90,7 +92,7 @@ def write_corpus(folder, rows):
 
 def read_corpus(folder, *columns):
     """Return some columns of a folder's documents, by default id and text, as tuples."""
-    table = pq.read_table(f"{folder}/documents.parquet", columns=list(columns or ["doc_id", "text"]))
+    table = pq.read_table(f"{folder}/documents.parquet").select(columns or ["doc_id", "text"])
     return [tuple(record.values()) for record in table.to_pylist()]
 
 

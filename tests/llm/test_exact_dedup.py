@@ -14,7 +14,8 @@ def test_groups_match_their_definition(spark, corpus):
 
 def test_a_filter_folded_to_a_few_words_changes_no_result(spark, medium_data, monkeypatch):
     monkeypatch.setattr(bitsets, "MAX_BROADCAST_WORDS", 3)
-    assert_matches_sql(queries.exact_duplicates(spark, medium_data), "exact_duplicates", medium_data)
+    groups = queries.exact_duplicates(spark, medium_data)
+    assert_matches_sql(groups, "exact_duplicates", medium_data)
 
 
 def test_all_repeats_and_few_other_rows_are_suspects(spark):

@@ -60,7 +60,8 @@ def test_every_row_is_answered_and_only_texts_without_letters_are_undetermined(s
         )
         for doc_id, text in read_corpus(corpus)
     ]
-    assert ordered((r.doc_id, r.held_out, r.lang_pred == "und") for r in result) == ordered(expected)
+    found = [(row.doc_id, row.held_out, row.lang_pred == "und") for row in result]
+    assert ordered(found) == ordered(expected)
     assert all(0 <= row.score <= 1 for row in result)
 
 
@@ -75,8 +76,9 @@ def test_held_out_texts_are_identified_without_their_labels(spark, medium_data,
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_language(spark, vocabulary):
     labelled = [("the cat and the dog", "en"), ("the cat and the dog", "us"), ("кот и пёс", "ru")]
-    model = language_id.train(spark.createDataFrame(labelled, "text string, lang string"), vocabulary)
-    documents = documents_of(spark, ["the cat " * 2000 + "кот и пёс " * 9000, "THE DOG!", "1", None])
+    model = language_id.train(spark.createDataFrame(labelled, ["text", "lang"]), vocabulary)
+    mostly_russian = "the cat " * 2000 + "кот и пёс " * 9000
+    documents = documents_of(spark, [mostly_russian, "THE DOG!", "1", None])
     assert rows_of(language_id.identify(documents, model)) == [
         (0, "ru", 1.0),
         (1, "en", pytest.approx(0.5, abs=0.01)),

@@ -19,7 +19,7 @@ def exact_targets(sizes):
         left = Fraction(3, 2) * sum(sizes.values()) - sum(full.values())
         others = {source: weight for source, weight in weights.items() if source not in full}
         shares = {source: left * weight / sum(others.values()) for source, weight in others.items()}
-        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        above = {each: 2 * sizes[each] for each, share in shares.items() if share > 2 * sizes[each]}
         if not above:
             return full | shares
         full |= above
@@ -47,7 +47,7 @@ def lopsided(spark, tmp_path_factory):
     sources = ["hot"] * 6 + ["rare", None, "unwanted"]
     rows = [(i, "word " * (1 + i * i % 97), "en", sources[i % 9]) for i in range(900)]
     folder = write_corpus(tmp_path_factory.mktemp("lopsided"), rows)
-    weights = spark.createDataFrame([("hot", 2), ("rare", 3), (None, 1)], "source string, weight int")
+    weights = spark.createDataFrame([("hot", 2), ("rare", 3), (None, 1)], ["source", "weight"])
     return queries.read_documents(spark, folder), weights, mixing.MixRules(budget=0.6, max_copies=3)
 
 

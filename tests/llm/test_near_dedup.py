@@ -71,7 +71,12 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     at, below = prose(22, seed=1).split(), prose(21, seed=2).split()
     documents = documents_of(spark, [" ".join(words) for words in (at, at[:19], below, below[:18])])
     groups = near_groups(documents, Similarity(shingle_words=3, threshold=0.85))
-    assert rows_of(groups) == [(0, 20, 0, True), (1, 17, 0, False), (2, 19, 2, True), (3, 16, 3, True)]
+    assert rows_of(groups) == [
+        (0, 20, 0, True),
+        (1, 17, 0, False),
+        (2, 19, 2, True),
+        (3, 16, 3, True),
+    ]
 
 
 def test_no_link_is_lost_in_a_large_group_around_the_threshold(spark, monkeypatch):

@@ -14,7 +14,8 @@ COLUMNS = "vec_id long, embedding array<double>"
 
 
 def frame_of(spark, vectors):
-    return spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    return spark.createDataFrame(table)
 
 
 def recall(found, vectors, count):
@@ -48,7 +49,8 @@ def test_recall_across_shards_with_uneven_lengths_and_a_dense_cluster(spark, mon
     rows = frame_of(spark, vectors)
     index = neighbours.build_index(rows, shard_rows=1500)
     assert index.shards == 3 and index.nodes.count() == len(vectors)
-    assert recall(neighbours.search(index, rows.where("vec_id % 20 = 0"), 10).collect(), vectors, 10) >= 0.9
+    found = neighbours.search(index, rows.where("vec_id % 20 = 0"), 10).collect()
+    assert recall(found, vectors, 10) >= 0.9
 
 
 def test_the_descent_finds_the_true_neighbour_graph(spark):

@@ -40,7 +40,8 @@ def test_rule_spans_match_a_plain_search(spark, corpus):
 
 
 def test_rule_spans_match_a_plain_search_of_jumbled_fragments(spark, tmp_path):
-    fragments = [*"@@...  -+_()aé😀\n", "a@b.c", "1.2", "255", "0256", "+1", "4111", "0000 0000", "55"]
+    fragments = [*"@@...  -+_()aé😀\n", "a@b.c", "1.2", "255", "0256"]
+    fragments += ["+1", "4111", "0000 0000", "55"]
     chance = random.Random(0)
     rows = [(i, "".join(chance.choices(fragments, k=chance.randint(1, 60)))) for i in range(3000)]
     assert_finds_the_rules_spans(spark, write_corpus(tmp_path, rows))
