@@ -64,9 +64,13 @@ def _weighted_lines(stg_order_items: DataFrame) -> DataFrame:
         .groupBy("order_id", "seller_id", "product_id")
         .agg(F.expr(f"CAST(greatest({amount}, 0) * 100 AS DECIMAL(28, 0)) AS weight"))
     )
-    orders = lines.groupBy("order_id").agg(F.expr("sum(weight) AS whole"), F.expr("count(*) AS lines"))
-    return split_join(lines, orders, "order_id").withColumns(
-        {"weight": F.expr("if(whole = 0, 1, weight)"), "whole": F.expr("if(whole = 0, lines, whole)")}
+    orders = lines.groupBy("order_id").agg(
+        F.expr("sum(weight) AS whole"), F.expr("count(*) AS lines")
+    )
+    return (
+        split_join(lines, orders, "order_id")
+        .withColumn("weight", F.expr("if(whole = 0, 1, weight)"))
+        .withColumn("whole", F.expr("if(whole = 0, lines, whole)"))
     )
 
 

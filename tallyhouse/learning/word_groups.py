@@ -1,8 +1,8 @@
 """Group the words that texts use together, over the whole vocabulary.
 
-Every word starts as a group of its own. In each pass a group joins the one that it most surely meets
-more often than chance has it, provided that they meet nearly as readily as their own words do. So a
-rare theme is found as well as a common one, and words that go with anything stay alone.
+Every word starts as a group of its own. In each pass a group joins the one that it most surely
+meets more often than chance has it, provided that they meet nearly as readily as their own words
+do. So a rare theme is found as well as a common one, and words that go with anything stay alone.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ MIN_COHESION = 0.5
 def group_words(texts: DataFrame) -> DataFrame:
     """Return each ``word`` that belongs to a ``theme``, which is named after one of its words.
 
-    ``texts`` has each text's distinct ``words``. There are as many themes as they give evidence for.
+    ``texts`` has each text's distinct ``words``. There are as many themes as they give evidence
+    for.
     """
     meetings = materialize(_meetings(texts), "word-meetings")
     themes = meetings.selectExpr("one AS word", "one AS theme").distinct()
@@ -47,7 +48,7 @@ def group_words(texts: DataFrame) -> DataFrame:
 
 def _meetings(texts: DataFrame) -> DataFrame:
     """Count how often each two words meet, in both directions."""
-    shuffled = "array_sort(transform(words, word -> struct(xxhash64(word, seed) AS draw, word))).word"
+    shuffled = "sort_array(transform(words, w -> struct(xxhash64(w, seed), w AS word))).word"
     return (
         texts.withColumn("seed", F.xxhash64("words"))
         .selectExpr(f"explode(array({shuffled})) AS words")

@@ -176,7 +176,8 @@ class Models:
     def _item_lookup(self, dimension: DataFrame, key: str, source: str) -> DataFrame:
         if self._is_small(source):
             return dimension
-        return materialize(facts.irregular_ids(self.stg_order_items, dimension, key), "irregular-ids")
+        irregular = facts.irregular_ids(self.stg_order_items, dimension, key)
+        return materialize(irregular, "irregular-ids")
 
     def _is_small(self, source: str) -> bool:
         return self.sources.total_bytes(source) < SMALL_SOURCE_BYTES

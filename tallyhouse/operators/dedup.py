@@ -61,10 +61,10 @@ def first_per_micro_batch(stream: DataFrame, key: str, order_by: Sequence[str])
     A stream can't be sorted, and an aggregate would keep the chosen rows in its state for ever. So
     the keys are dealt into a few groups for each shuffle partition, and chosen group by group.
     """
-    groups = GROUPS_PER_PARTITION * int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         drop_nearby_copies(stream, key, order_by)
-        .groupBy(F.pmod(F.xxhash64(key), F.lit(groups)))
+        .groupBy(F.pmod(F.xxhash64(key), F.lit(partitions * GROUPS_PER_PARTITION)))
         .applyInArrow(_first_copies(key, order_by), stream.schema)
     )
 

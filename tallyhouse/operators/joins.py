@@ -69,7 +69,8 @@ def totals_join(
         return totals_join(rows.where(~is_flooded), totals, key, [], spread_by).unionByName(floods)
     place = F.coalesce(key, F.col(spread_by).cast("string"))
     is_match = (place == F.col("_total_key")) & F.isnotnull(key)
-    return rows.join(totals.withColumnRenamed(key, "_total_key"), is_match, "left").drop("_total_key")
+    renamed = totals.withColumnRenamed(key, "_total_key")
+    return rows.join(renamed, is_match, "left").drop("_total_key")
 
 
 def flooded_keys(rows: DataFrame, key: str) -> list[str]:

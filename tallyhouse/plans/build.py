@@ -122,7 +122,7 @@ def control_totals(warehouse: Warehouse, names: Collection[str] = MART_TABLES) -
 
 
 def totals_of(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Give each named table's ``row_count``, and the ``amount`` of its money column if it has one."""
+    """Give each named table's ``row_count``, and the ``amount`` of its money column, if any."""
 
     def amounts(name: str) -> DataFrame:
         rows = tables[name]

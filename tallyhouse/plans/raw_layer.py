@@ -21,7 +21,7 @@ def raw_records(warehouse: Warehouse) -> DataFrame:
 
 
 def source_history(load_log: DataFrame) -> DataFrame:
-    """For each load of each source: its table, how it ended, and the rows that the table then held."""
+    """For each load of each source: its table, how it ended, and what the table then held."""
     so_far = Window.partitionBy("table_name").orderBy("logged_at", "run_date")
     if_good = F.when(F.col("status") == LoadStatus.LOADED.value, F.struct("row_count", "run_date"))
     has_table = f"status != '{LoadStatus.UNKNOWN_TABLE}'"

@@ -32,8 +32,8 @@ BROKEN_RECORD = ("false AS is_header", "string(NULL) AS record")
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Cut the ``text`` of whole files into data records, without a shuffle.
 
-    Gives one ``record`` per row. Headers are skipped. A broken record, or a quote that never closes,
-    gives a null.
+    Gives one ``record`` per row. Headers are skipped. A broken record, or a quote that never
+    closes, gives a null.
     """
     is_broken = f"contains(record, char(10)) AND record NOT RLIKE r'{WELL_QUOTED}'"
     return _without_headers(

@@ -82,7 +82,8 @@ class FileSystem:
 
     def modified_millis(self, pattern: str) -> list[int]:
         """Return the modification times of the files that match a glob, in the order of paths."""
-        return [file.getModificationTime() for file in self._fs.globStatus(self._path(pattern)) or []]
+        files = self._fs.globStatus(self._path(pattern)) or []
+        return [file.getModificationTime() for file in files]
 
     def set_modified_millis(self, path: str, millis: int) -> None:
         """Set a file's modification time. Object stores ignore this."""

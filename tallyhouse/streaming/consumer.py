@@ -56,7 +56,8 @@ class EventConsumer(StreamJob):
     def feed(self, messages: DataFrame) -> DataFrame:
         """Pass on new events and, known by their position, invalid messages, in one decoding.
 
-        Inherited ids enter the state with the first batch, as if they had arrived before all others.
+        Inherited ids enter the state with the first batch, as if they had arrived before all
+        others.
         """
         identified = decode(messages, self.optional_fields).withColumns(
             {

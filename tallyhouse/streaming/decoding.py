@@ -1,13 +1,16 @@
 """Decode the JSON payloads of order events, and say what is wrong with the invalid ones.
 
 Parsed as strings, an absent key would look like a null and the number 1 like the text "1", and a
-long number would lose digits. So a payload is first rewritten: each text, keys included, gets a mark
-in front, and each number and null is put in quotes without one. One parse then tells them all apart.
+long number would lose digits. So each number and null of a payload is first put in quotes, behind a
+mark. If a text could be taken for such a value, or for what Spark prints for a boolean, array or
+object, all texts of that payload get another mark. One parse then tells them all apart.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +27,13 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "unparsed",
 }
 
-TEXT_MARK = "_"
+BARE_MARK, TEXT_MARK = "#", "_"
+AMBIGUOUS_PARTS = ("\\", f'"{BARE_MARK}', f'"{TEXT_MARK}', '"[', '"{', '"true', '"false')
 
 # Only well-formed values are quoted, so that no rewriting can mend a malformed payload.
-_TEXT_BODY = r'(?:[^"\\]++|\\.)*+'
+_TEXT_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-TEXT = rf'(?s)"({_TEXT_BODY}"?)'
+UP_TO_TEXT_VALUE = rf'(?s)\G((?:[^"]++|"{_TEXT_BODY}"\s*+:)*+")({_TEXT_BODY}")'
 UP_TO_BARE_VALUE = rf'(?s)\G((?:"{_TEXT_BODY}"|[^"\dn-]++)*+)(null|{_NUMBER})(?!\s*+:)'
 
 
@@ -40,13 +44,14 @@ def decode(messages: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     streams and on tables. Other columns of ``messages`` are passed on.
     """
     time = _text_of("event_timestamp")
-    is_time = matches(_value_of("event_timestamp"), f"{TEXT_MARK}{DATE_FORM}T{TIME_FORM}Z?")
+    is_time = matches(time, f"{DATE_FORM}T{TIME_FORM}Z?")
+    amount = f"if(startswith(json.total_value, '{BARE_MARK}'), substr(json.total_value, 2), NULL)"
     fields = [*EVENT_FIELDS, *optional]
     typed = _with_json_object(messages, fields).selectExpr(
         "*",
         f"{read_uuid(_text_of('event_id'))} AS event_id",
         *[f"{_text_of(field)} AS {field}" for field in (*TEXT_FIELDS, *optional)],
-        f"{read_money(_value_of('total_value'))} AS total_value",
+        f"{read_money(amount)} AS total_value",
         f"if({is_time}, try_cast(btrim({time}, 'Z') AS TIMESTAMP_NTZ), NULL) AS event_timestamp",
     )
     event = F.expr(f"struct({', '.join(fields)}, {_first_broken_rule()} AS reason)")
@@ -61,37 +66,38 @@ def valid_messages(messages: DataFrame) -> DataFrame:
 def _with_json_object(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the rewritten payload as the struct ``json``, which is null unless it is one object.
 
-    Spark stops reading after one JSON value. So the payload is put in an array, before an object
-    that it can't forge because that object's key has no mark.
+    Spark stops reading after one JSON value. So the payload is put in an array, between two objects
+    that no rewritten payload can hold.
     """
-    marked = F.regexp_replace("payload", TEXT, f'"{TEXT_MARK}$1')
-    quoted = F.regexp_replace(marked, UP_TO_BARE_VALUE, '$1"$2"')
-    keys = ", ".join(f"{TEXT_MARK}{field}: STRING" for field in fields)
+    payload = F.col("payload")
+    is_ambiguous = reduce(operator.or_, map(payload.contains, AMBIGUOUS_PARTS))
+    marked = F.when(is_ambiguous, F.regexp_replace(payload, UP_TO_TEXT_VALUE, f"$1{TEXT_MARK}$2"))
+    quoted = F.regexp_replace(marked.otherwise(payload), UP_TO_BARE_VALUE, f'$1"{BARE_MARK}$2"')
+    guard = f'{{"event_id":"{BARE_MARK}"}}'
+    keys = ", ".join(f"{field}: STRING" for field in fields)
     envelope = F.from_json(
-        F.concat(F.lit('{"objects":['), quoted, F.lit(',{"is_end":true}]}')),
-        f"objects ARRAY<STRUCT<{keys}, is_end: BOOLEAN>>, unparsed STRING",
+        F.concat(F.lit('{"objects":[' + guard + ","), quoted, F.lit("," + guard + "]}")),
+        f"objects ARRAY<STRUCT<{keys}>>, unparsed STRING",
         STRICT_JSON,
     )
+    is_guarded = " AND ".join(f"get(objects, {end}).event_id = '{BARE_MARK}'" for end in (0, 2))
     return _computed_once(messages, envelope).selectExpr(
-        *messages.columns,
-        "if(unparsed IS NULL AND get(objects, 1).is_end, objects[0], NULL) AS json",
+        *messages.columns, f"if(unparsed IS NULL AND {is_guarded}, objects[1], NULL) AS json"
     )
 
 
-def _value_of(field: str) -> str:
-    return f"json.{TEXT_MARK}{field}"
-
-
 def _text_of(field: str) -> str:
-    value = _value_of(field)
-    return f"if(startswith({value}, '{TEXT_MARK}'), substr({value}, {len(TEXT_MARK) + 1}), NULL)"
+    value = f"json.{field}"
+    return f"""CASE WHEN startswith({value}, '{TEXT_MARK}') THEN substr({value}, 2)
+                    WHEN left({value}, 1) NOT IN ('{BARE_MARK}', '[', '{{')
+                     AND {value} NOT IN ('true', 'false') THEN {value} END"""
 
 
 def _first_broken_rule() -> str:
     def unreadable(field: str) -> str:
-        return f"{field} IS NULL AND {_value_of(field)} != 'null'"
+        return f"{field} IS NULL AND json.{field} != '{BARE_MARK}null'"
 
-    absent = " OR ".join(f"{_value_of(field)} IS NULL" for field in EVENT_FIELDS)
+    absent = " OR ".join(f"json.{field} IS NULL" for field in EVENT_FIELDS)
     return f"""
         CASE WHEN json IS NULL THEN 'not_json_object'
              WHEN {absent} THEN 'missing_field'

@@ -63,7 +63,8 @@ class DeliveryTimes(StreamJob):
         base = self.milestones.current()
         if batch.is_in(base):
             return
-        part = self.milestones.write_part(batch.rows.sortWithinPartitions("period"), batch.stream_id)
+        by_period = batch.rows.sortWithinPartitions("period")
+        part = self.milestones.write_part(by_period, batch.stream_id)
         arrived = self.milestones.read_parts([part], base.schema)
 
         # Parts are sorted by period, so the pages of all other periods are skipped unread.

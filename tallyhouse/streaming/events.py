@@ -22,13 +22,14 @@ def new_events(messages: DataFrame, columns: Sequence[str] = EVENT_FIELDS) -> Da
 def first_arrivals(decoded: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Return ``columns`` of the first message of each ``key``, from a table or from a stream.
 
-    A stream remembers every key, and nothing else, in Spark's state store. So a batch costs the same
-    however long the history is.
+    A stream remembers every key, and nothing else, in Spark's state store. So a batch costs the
+    same however long the history is.
     """
     if decoded.isStreaming:
         needed = decoded.select(*dict.fromkeys([key, *ARRIVAL_ORDER, *columns]))
         firsts = first_per_micro_batch(needed, key, ARRIVAL_ORDER)
         return firsts.dropDuplicates([key]).select(*columns)
     others = [column for column in columns if column != key]
-    firsts = decoded.groupBy(key).agg(first_row(others, ARRIVAL_ORDER, nullable=False).alias("first"))
+    first = first_row(others, ARRIVAL_ORDER, nullable=False)
+    firsts = decoded.groupBy(key).agg(first.alias("first"))
     return firsts.selectExpr(*[c if c == key else f"first.{c} AS {c}" for c in columns])

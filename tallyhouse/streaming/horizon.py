@@ -65,8 +65,8 @@ class RecentEvents(StreamJob):
         if unsure_until is not None and earliest < unsure_until:
             stored = prefilter(self.table.read(), passed, ["event_id"], batch.size)
             passed = passed.join(stored, "event_id", "left_anti")
-        progress = {"latest_micros": max(latest, latest_before), "unsure_until_micros": unsure_until}
-        append_batch(self.table, batch, passed, **progress)
+        notes = {"latest_micros": max(latest, latest_before), "unsure_until_micros": unsure_until}
+        append_batch(self.table, batch, passed, **notes)
 
 
 def copies_passed(messages: DataFrame, passed: DataFrame) -> DataFrame:

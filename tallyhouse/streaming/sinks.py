@@ -63,7 +63,8 @@ def append_part(
 ) -> None:
     """Publish the part that a batch wrote. Without rows or notes, the table stays as it is.
 
-    Compacted parts are ``sorted_by`` some columns, so that a filter on the first skips most of them.
+    Compacted parts are ``sorted_by`` some columns, so that a filter on the first skips most of
+    them.
     """
     if part.rows or notes:
         base = table.current()
@@ -73,7 +74,11 @@ def append_part(
 
 
 def insert_absent(
-    table: Table, batch: Batch, rows: DataFrame, key: Mapping[str, str], in_state: Container[str] = ()
+    table: Table,
+    batch: Batch,
+    rows: DataFrame,
+    key: Mapping[str, str],
+    in_state: Container[str] = (),
 ) -> None:
     """Append those ``rows`` whose key the table lacks; stored rows always win.
 

@@ -119,7 +119,8 @@ class RevenueByState(RunningTotals):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.states = Lookup(warehouse.table(MARTS, "dim_customers"), "customer_sk", "customer_state")
+        people = warehouse.table(MARTS, "dim_customers")
+        self.states = Lookup(people, "customer_sk", "customer_state")
         self.lookups = [self.states]
 
     def contributions(self, batch: Batch) -> DataFrame:

@@ -36,7 +36,8 @@ PAYLOADS_BY_REASON = {
     "not_json_object": [None, "", "null", "7", '"text"', "bad{", GOOD[:-1], f"[{GOOD}]"]
     + [f"{GOOD} x", GOOD * 2, f"{GOOD},{GOOD}", GOOD + "]}", GOOD.replace('"', "'")]
     + [payload(1, value=float("nan")), GOOD[:-1] + ",}", GOOD + '],"x":[', '],"objects":[' + GOOD]
-    + [GOOD + ',{"is_end":true}]}', GOOD.replace("{", "{1: 2, "), GOOD.replace(": 10", ": 010")],
+    + [GOOD + ',{"event_id":"#"}]}', GOOD + r',{"event_id":"\u0023"}]}']
+    + [GOOD.replace("{", "{1: 2, "), GOOD.replace(": 10", ": 010")],
     "missing_field": ["{}", GOOD.replace("order_id", "ORDER_ID"), f'{{"inner": {GOOD}}}'],
     "bad_event_id": [
         payload(1, event_id=bad, value="x") for bad in (None, 7, "", event_id(1) + " ")
@@ -74,6 +75,12 @@ def test_values_are_decoded_exactly(spark):
         ]
 
 
+def test_texts_that_look_like_other_values_stay_as_they_are(spark):
+    texts = ["#null", "#1", "_", "__a", "null", "false", "[1]", '{"a": "b"}', 'a": 1', "12"]
+    found = decoded(spark, [payload(1, order=text) for text in texts]).collect()
+    assert [(row.order_id, row.reason) for row in found] == [(text, None) for text in texts]
+
+
 def test_amounts_keep_all_their_digits(spark):
     amounts = {"9999999999999999.99": "9999999999999999.99", "7": "7.00", "1.005E0": "1.01"}
     amounts |= {"1234567890123456.78e0": "1234567890123456.78", "1e-99999999": "0.00"}

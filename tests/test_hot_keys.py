@@ -117,7 +117,8 @@ def test_flooded_and_missing_order_ids_get_the_right_payments(spark, tmp_path):
 
 
 def shuffle_keys(frame):
-    return sorted(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", executed_plan(frame)))
+    plan = executed_plan(frame)
+    return sorted(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", plan))
 
 
 def test_the_order_fact_shuffles_payments_once(spark, small_data):

@@ -161,7 +161,9 @@ def test_a_product_without_any_measure_still_gets_a_known_category(spark, awkwar
 def test_measures_that_are_all_null_or_all_zero_do_no_harm(
     spark, tmp_path, categories, weights, expected
 ):
-    products = [(f"p{n}", categories[n % 3], None, "0", "0", str(weights[n % 3])) for n in range(60)]
+    products = [
+        (f"p{n}", categories[n % 3], None, "0", "0", str(weights[n % 3])) for n in range(60)
+    ]
     products += [("new", None, "7", "7", "7", "900")]
     guesses = queries.product_category_model(spark, write_sources(tmp_path, raw_products=products))
     assert dict(rows_of(guesses, "product_id", "predicted_category"))["new"] == expected

@@ -27,7 +27,8 @@ SHOP = {
         + ("2017-01-06", "2017-01-05"),
         ("o2", "c2", "delivered", "2017-03-04", "2017-03-04", "2017-03-05")
         + ("2017-03-06 12:00:00", "2017-03-06"),
-        *[("o3", "c3", "shipped", "2017-01-08", "2017-01-08", "2017-01-09", None, "2017-01-20")] * 2,
+        *[("o3", "c3", "shipped", "2017-01-08", "2017-01-08", "2017-01-09", None, "2017-01-20")]
+        * 2,
         ("o4", "c4", "canceled", "2017-01-09"),
         ("o5", "c5", "delivered", "2017-01-02", None, None, "2017-01-03"),
         ("o6", "stranger", "created", "2017-03-01"),
