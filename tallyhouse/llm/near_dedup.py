@@ -6,7 +6,8 @@ listed:
 
 1. Documents with the same set become one node.
 2. Each node is verified against one pivot, the smallest node of most of its buckets. This settles
-   a group of near copies in linear time, however large it is.
+   a group of near copies in linear time, however large it is. Where very many nodes stay apart,
+   random pivots are tried for as long as that joins them.
 3. Buckets that still hold several groups are cut into tiles of bounded size. A task verifies a
    tile's candidates under a union-find, skips those already joined, and returns only a forest.
 4. The forests are merged into components.
@@ -17,6 +18,7 @@ document, linked through any of its texts. Empty input gives empty output.
 
 from __future__ import annotations
 
+import itertools
 import math
 from fractions import Fraction
 from typing import NamedTuple
@@ -42,6 +44,10 @@ MAX_BAND_ROWS = 16
 BLOCK_SHINGLES = 500_000
 NODE_SHINGLES = 250
 
+# Random pivots are drawn so many at a time, until they join less than this share of the stars.
+PIVOTS_PER_POOL = 8
+MIN_PROGRESS = 0.2
+
 LINKS_PER_TASK = 1_000_000
 
 
@@ -83,8 +89,8 @@ def near_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     members = _shared_buckets(nodes)
     sets = _full_sets(documents, members, similarity.shingle_words)
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    stars = materialize(_links_to_pivots(members, sets, threshold), "pivot-links")
-    forests = _links_in_tiles(_tiles(_unsettled(members, stars), sets), threshold)
+    stars, unsettled = _link_to_pivots(members, sets, threshold)
+    forests = _links_in_tiles(_tiles(unsettled, sets), threshold)
     links = materialize(stars.union(forests).union(copies.select("doc_id", "node")), "links")
     components = _smallest_reachable(links).toDF("doc_id", "smallest")
     return (
@@ -154,13 +160,38 @@ def _reaches(
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _links_to_pivots(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _link_to_pivots(
+    members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Return links from nodes to the centres of their stars, and what those leave unsettled."""
+    usual_pivot = F.mode("pivot", deterministic=True).alias("pivot")
+    pairs = members.where("node != pivot").groupBy("node").agg(usual_pivot)
+    stars, apart = materialize(_verified(pairs, sets, threshold), "stars"), math.inf
+    for seed in itertools.count():
+        unsettled = _unsettled(members, stars)
+        crowded = materialize(_pools(unsettled).where("open_blocks > 1"), "crowded-pools")
+        if crowded.isEmpty():
+            break
+        crowd = split_join(unsettled, crowded, "core")
+        apart_before, apart = apart, crowd.select("star").distinct().count()
+        if apart > (1 - MIN_PROGRESS) * apart_before:
+            break
+        found = materialize(_verified(_random_pivots(crowd, seed), sets, threshold), "pivot-links")
+        stars = materialize(_smallest_reachable(stars.union(found)), "stars")
+    return stars, unsettled
+
+
+def _random_pivots(crowd: DataFrame, seed: int) -> DataFrame:
+    draw = F.xxhash64("node", F.lit(seed))
+    teams = crowd.select("core", "node", F.pmod(draw, F.lit(PIVOTS_PER_POOL)).alias("team"))
+    pivots = teams.groupBy("core", "team").agg(F.min_by("node", draw).alias("pivot"))
+    return split_join(teams, pivots, ["core", "team"]).where("node != pivot")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     return (
-        members.where("node != pivot")
-        .groupBy("node")
-        .agg(F.mode("pivot", deterministic=True).alias("pivot"))
-        .join(sets, "node")
+        pairs.join(sets, "node")
         .transform(split_join, sets.toDF("pivot", "pivot_shingles"), "pivot")
         .where(_reaches(threshold, shared, F.size("shingles") + F.size("pivot_shingles")))
         .select("node", "pivot")
@@ -191,20 +222,24 @@ def _unsettled(members: DataFrame, stars: DataFrame) -> DataFrame:
     )
 
 
+def _pools(unsettled: DataFrame) -> DataFrame:
+    """Count the ``blocks`` that each pool fills, and the ``open_blocks`` without its core."""
+    volume = f"(n_shingles + {NODE_SHINGLES})"
+    return unsettled.groupBy("core").agg(
+        F.expr(f"ceil(sum(if(star = core, 0, {volume})) / {BLOCK_SHINGLES}) AS open_blocks"),
+        F.expr(f"ceil(sum({volume}) / {BLOCK_SHINGLES}) AS blocks"),
+    )
+
+
 def _tiles(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
     """Deal each pool into blocks, and copy each node to the tiles of its block.
 
     Nodes outside the core take the first blocks. The later blocks hold only the core, whose nodes
     are joined already, so no tile pairs two of those.
     """
-    volume = f"(n_shingles + {NODE_SHINGLES})"
-    pools = unsettled.groupBy("core").agg(
-        F.expr(f"ceil(sum(if(star = core, 0, {volume})) / {BLOCK_SHINGLES}) AS open_blocks"),
-        F.expr(f"ceil(sum({volume}) / {BLOCK_SHINGLES}) AS blocks"),
-    )
     partners = F.expr("sequence(0, if(block < open_blocks, blocks, open_blocks) - 1)")
     return (
-        split_join(unsettled, pools, "core")
+        split_join(unsettled, _pools(unsettled), "core")
         .withColumn("block", F.expr("pmod(xxhash64(node), if(star = core, blocks, open_blocks))"))
         .join(sets, "node")
         .withColumn("partner", F.explode(partners))

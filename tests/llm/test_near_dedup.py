@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -92,6 +93,17 @@ def test_no_link_is_lost_in_a_large_group_around_the_threshold(spark, monkeypatc
         assert rows_of(near_groups(documents_of(spark, texts), Similarity(3, 0.85))) == expected
 
 
+def test_a_large_group_behind_a_poor_first_pivot_is_not_paired_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 15_000)
+    in_tiles = Mock(wraps=near_dedup._links_in_tiles)
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", in_tiles)
+    story = prose(100, seed=1)
+    texts = [reworded(story, 10, 20, 30)] + [f"{story} ending{number}" for number in range(2000)]
+    groups = near_groups(documents_of(spark, texts), Similarity(3, 0.85, max_miss=1e-15))
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1), (1, 2000)]
+    assert in_tiles.call_args.args[0].count() < 2 * len(texts)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark, awkward_corpus):
     documents = queries.read_documents(spark, awkward_corpus)
     groups = all_pairs_groups(read_corpus(awkward_corpus), width=5, percent=80)
