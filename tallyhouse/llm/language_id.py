@@ -32,6 +32,9 @@ MAX_LANGUAGES = 500
 # Foreign words and unseen pieces then count against every language alike.
 POOLED_SHARE, EVEN_SHARE = 0.01, 0.001
 
+# Training walks a word many times, so it takes a very long one in stretches, side by side.
+LONG_STRETCH = r"(?s).{200}"
+
 
 class LanguageModel(NamedTuple):
     """Holds ``log_probabilities`` with a row per piece and a column per language."""
@@ -147,7 +150,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language in batch["language"].unique():
             for texts in blocks(batch["text"].filter(pc.equal(batch["language"], language))):
                 words, uses = cut_words(texts).flatten().value_counts().flatten()
-                runs = _letter_runs(words)
+                runs = _letter_runs(pc.replace_substring_regex(words, LONG_STRETCH, r"\0 "))
                 uses = uses.take(runs.value_parent_indices())
                 columns = [pa.repeat(language, len(uses)), runs.flatten(), uses]
                 yield pa.record_batch(columns, ["language", "word", "uses"])

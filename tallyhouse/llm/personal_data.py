@@ -2,9 +2,9 @@
 
 The rules' validated matches are the seeds. Any other token that looks like an identifier is a
 candidate. The words around a mention are its patterns, such as ``call me _``, and patterns and
-identifiers form a bipartite graph. As in Snowball (Agichtein and Gravano, 2000), each round scores
-a pattern by the identifiers that it is seen with, and an identifier by its trusted patterns. In the
-end, a candidate inside a trusted pattern is reported as that pattern's kind.
+identifiers form a bipartite graph. As in Snowball (Agichtein and Gravano, 2000), each iteration
+scores a pattern by the identifiers that it is seen with, and an identifier by its trusted patterns.
+In the end, a candidate inside a trusted pattern is reported as that pattern's kind.
 
 Texts are read once and never shuffled, and identifiers are stored only as hashes. A null text
 counts as empty. Every row gets its own answer whatever its id, and copies add no evidence. Empty
@@ -79,7 +79,7 @@ class Trust(NamedTuple):
 
     min_confidence: float = 0.6
     min_identifiers: int = 3
-    max_rounds: int = 4
+    max_iterations: int = 4
 
 
 def find_personal_data(documents: DataFrame, trust: Trust = Trust()) -> DataFrame:
@@ -172,7 +172,7 @@ def _trusted_patterns(edges: DataFrame, trust: Trust) -> DataFrame:
     )
     seeds = graph.dropna().selectExpr("identifier", "seed_kind AS kind", "1D AS belief")
     beliefs, known = seeds, 0
-    for _ in range(max(1, trust.max_rounds)):
+    for _ in range(max(1, trust.max_iterations)):
         trusted = materialize(_score_patterns(graph, beliefs, trust), "trusted-patterns")
         before, known = known, trusted.count()
         if known == before:

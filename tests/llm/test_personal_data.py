@@ -71,7 +71,7 @@ def test_discovered_identifiers_teach_further_patterns(spark):
     texts = [f"call me on +1 555 555 01{i:02}" for i in range(90)]
     texts += [f"{lead} 555-010{i}" for i in range(8) for lead in ("call me on", "my desk line")]
     texts += ["my desk line 555-0199"]
-    assert spans_of_last(spark, texts, 1, Trust(max_rounds=1)) == [""]
+    assert spans_of_last(spark, texts, 1, Trust(max_iterations=1)) == [""]
     assert spans_of_last(spark, texts, 1) == ["phone:13:21"]
 
 
