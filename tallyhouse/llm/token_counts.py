@@ -67,10 +67,12 @@ def count_tokens(
     tokens = map_texts(lambda block: pc.list_value_length(encode(block)), "int").cast("long")
     counts = texts.where(~has_seams).select("doc_id", "n_bytes", tokens.alias("n_tokens"))
 
+    # Chunks are slow to encode for their size, so their partitions must not be merged by size.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pending = texts.where(has_seams).withColumn("row", F.monotonically_increasing_id())
     while True:
         pending = materialize(pending, "long-texts")
-        chunks = _chunks(pending, chunk_length, overlap).repartition("row", "start")
+        chunks = _chunks(pending, chunk_length, overlap).repartition(tasks, "row", "start")
         spliced = materialize(_splice(_encode_chunks(chunks, tokenizer, overlap)), "spliced-counts")
         done = pending.join(spliced.where("is_aligned"), "row")
         counts = counts.union(done.select(counts.columns))
