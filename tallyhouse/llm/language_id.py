@@ -4,23 +4,25 @@ All languages share one public vocabulary of byte pieces, and each has its own p
 them, fitted by expectation maximisation (Kudo, ACL 2018). A text's likelihood is the sum over every
 way to cut its lower-cased words into pieces. No piece spans two words, so the forward algorithm
 runs once for each distinct word, and a text's log-likelihood is the sum of its words'.
+
+A text of any length is scored whole; a null or empty one is undetermined. Every row gets its own
+answer whatever its id, and extra columns are never read. Empty input gives empty output.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import list_array, sizes_of
 from tallyhouse.llm.segmentation import Vocabulary
-from tallyhouse.llm.texts import WordMemo, blocks, map_texts, cut_words, valid_text
+from tallyhouse.llm.texts import WordMemo, blocks, cut_words, map_texts, valid_text
 from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -28,6 +30,9 @@ UNDETERMINED = "und"
 # Every task holds the model, which takes 4 bytes for each language and piece.
 MAX_LANGUAGES = 500
 
+# Texts are graded by the logarithm of their hash. Each further grade adds a tenth to a sample.
+GRADES_PER_DOUBLING = 8
+
 # The shares of a language's probability that follow all languages' mean and that are spread evenly.
 # Foreign words and unseen pieces then count against every language alike.
 POOLED_SHARE, EVEN_SHARE = 0.01, 0.001
@@ -49,28 +54,17 @@ def train(
 ) -> LanguageModel:
     """Fit a model on the rows that have a ``text`` and a ``lang``.
 
-    ``sample_size`` bounds the expected number of texts that each language learns from. They are
-    chosen by their hash, and copies count once. Without such rows, the only language is ``und``.
+    Each language learns from at most ``sample_size`` texts, as :func:`training_sample` draws them.
+    Without such rows, the only language is ``und``.
     """
-    examples = labelled.dropna(subset=["lang", "text"]).select(
-        F.col("lang").cast("string"), valid_text().alias("text")
-    )
-    totals = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    languages = list(totals) or [UNDETERMINED]
-    uniform = _smoothed(np.zeros((vocabulary.size, len(languages))))
-    model = LanguageModel(vocabulary, languages, uniform)
-    if not totals:
+    languages, sample = training_sample(labelled, sample_size)
+    uniform = _smoothed(np.zeros((vocabulary.size, len(languages) or 1)))
+    model = LanguageModel(vocabulary, languages or [UNDETERMINED], uniform)
+    if not languages:
         return model
 
-    strides = F.lit([math.ceil(total / sample_size) for total in totals.values()])
-    language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     word_counts = materialize(
-        examples.select(language.alias("language"), "text")
-        .where(F.pmod(F.xxhash64("text"), F.get(strides, "language")) == 0)
-        .distinct()
-        .mapInArrow(_count_words, "language int, word string, uses long")
+        sample.mapInArrow(_count_words, "language int, word string, uses long")
         .groupBy("language", "word")
         .agg(F.sum("uses").alias("uses")),
         "word-counts",
@@ -80,6 +74,42 @@ def train(
     return model
 
 
+def training_sample(labelled: DataFrame, sample_size: int) -> tuple[list[str], DataFrame]:
+    """Return the languages in order, and a sample of ``text`` with the number of its ``language``.
+
+    A language gives all its distinct texts, or those of the lowest grades that fit ``sample_size``.
+    So copies neither crowd out other texts nor count twice. There are only some 400 grades, and no
+    task has to rank the texts of a whole language.
+    """
+    grade = GRADES_PER_DOUBLING * F.log2(F.shiftrightunsigned("hash", 11) + 1)
+    examples = (
+        labelled.dropna(subset=["lang", "text"])
+        .select(F.col("lang").cast("string"), valid_text().alias("text"))
+        .withColumn("hash", F.xxhash64("text"))
+        .withColumn("grade", F.floor(grade))
+    )
+    fits = F.sum("texts").over(Window.partitionBy("lang").orderBy("grade")) <= sample_size
+    last_grades = dict(
+        examples.groupBy("lang", "grade")
+        .agg(F.count_distinct("hash").alias("texts"))
+        .select("lang", F.when(fits, F.col("grade")).otherwise(-1).alias("fitting_grade"))
+        .groupBy("lang")
+        .max("fitting_grade")
+        .orderBy("lang")
+        .take(MAX_LANGUAGES + 1)
+    )
+    if len(last_grades) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    names = F.lit(list(last_grades)).cast("array<string>")
+    limits = F.lit(list(last_grades.values())).cast("array<long>")
+    sample = (
+        examples.withColumn("language", (F.array_position(names, F.col("lang")) - 1).cast("int"))
+        .where(F.col("grade") <= F.get(limits, "language"))
+        .select("language", "text")
+    )
+    return list(last_grades), sample.distinct()
+
+
 def prediction(model: LanguageModel) -> Column:
     """The likeliest language ``lang_pred`` of the whole ``text``, and its posterior ``score``.
 

@@ -74,6 +74,17 @@ def test_held_out_texts_are_identified_without_their_labels(spark, medium_data,
     assert np.mean([predicted[i] == lang for i, lang in truth.items()]) > 0.97
 
 
+def test_the_sample_keeps_its_bound_and_copies_crowd_out_nothing(spark):
+    labelled = spark.range(30_000).selectExpr(
+        "if(id < 20000, 'many', 'copied') AS lang", "'text ' || least(id, 20049) AS text"
+    )
+    languages, sample = language_id.training_sample(labelled, sample_size=100)
+    sizes = {languages[i]: size for i, size in rows_of(sample.groupBy("language").count())}
+    assert sizes["copied"] == 50
+    assert 80 <= sizes["many"] <= 100
+    assert rows_of(language_id.training_sample(labelled.repartition(3), 100)[1]) == rows_of(sample)
+
+
 def test_the_whole_text_decides_and_ties_go_to_the_first_language(spark, vocabulary):
     labelled = [("the cat and the dog", "en"), ("the cat and the dog", "us"), ("кот и пёс", "ru")]
     model = language_id.train(spark.createDataFrame(labelled, ["text", "lang"]), vocabulary)
