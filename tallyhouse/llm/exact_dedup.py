@@ -5,8 +5,9 @@ sums up before they are merged. The counters that reach two make a plain Bloom f
 that may be repeated. The second pass tests each row against it: a miss proves the text unique, and
 only the hits are grouped by their SHA-256.
 
-Texts are compared unchanged, and null counts as empty. Of equal texts the largest ``doc_id`` stays,
-a null id being the smallest. Empty input gives empty output.
+Texts of any length are compared whole and unchanged, and null counts as empty. Of equal texts the
+largest ``doc_id`` stays, a null id being the smallest. Extra columns may have any name, and never
+make texts differ. Empty input gives empty output.
 """
 
 from __future__ import annotations
@@ -47,12 +48,18 @@ def copy_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each text; of tied ids, any one."""
+    """Keep exactly one row, with all its columns, of each text.
+
+    Of tied ids, the row whose other columns print last stays, and then an empty text before a null
+    one. So the choice doesn't depend on the order of the rows or on tasks that are run again.
+    """
     suspects, unique = split_repeats(documents, whole_text())
+    others = F.col("row").dropFields("text").cast("string")
+    precedence = F.struct("row.doc_id", others, F.isnotnull("row.text"))
     survivors = (
         suspects.select(F.sha2(whole_text(), 256).alias("digest"), F.struct("*").alias("row"))
         .groupBy("digest")
-        .agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
+        .agg(F.max_by("row", precedence).alias("row"))
     )
     return unique.union(survivors.select("row.*"))
 

@@ -34,3 +34,11 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark, awkward_corpus):
     assert rows_of(kept, "doc_id") == rows_of(keep_ids, "doc_id")
     assert set(kept.collect()) <= set(documents.collect())
     assert "Python" not in executed_plan(kept)
+
+
+def test_tied_ids_give_the_same_survivor_in_any_order(spark):
+    rows = [(1, "same", {"by": "a"}), (1, "same", {"by": "b"}), (2, None, None), (2, "", None)]
+    columns = "doc_id long, text string, row map<string, string>"
+    for ordering in (rows, rows[::-1]):
+        documents = spark.createDataFrame(ordering, columns)
+        assert sorted(map(tuple, drop_copies(documents).collect())) == [rows[1], rows[3]]
