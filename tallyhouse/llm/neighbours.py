@@ -9,12 +9,14 @@ for any number of vectors. Every query searches every shard.
 
 Rows whose id is null, or whose vector is null, zero or holds a null or non-finite component, take
 no part. Of rows that share an id, the greatest vector counts. A shorter vector is padded with
-zeros. Only ``vec_id`` and ``embedding`` are read.
+zeros. Only ``vec_id`` and ``embedding`` are read, and empty input gives empty output.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,11 @@ from tallyhouse.sources.scratch import materialize
 QUERY_BLOCK_ROWS = 20_000
 WALKS_AT_ONCE = 256
 
+BEAM_WIDTH = 256
+
+# Given a shard's points and links and some queries, names a row of nodes to score for each query.
+Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 class GraphIndex(NamedTuple):
     """``nodes`` has each vector's ``shard``, ``node``, ``vec_id``, ``embedding`` and ``links``."""
@@ -80,18 +87,40 @@ def build_index(
     return GraphIndex(nodes, shards)
 
 
-def search(index: GraphIndex, queries: DataFrame, count: int, beam_width: int = 256) -> DataFrame:
+def search(
+    index: GraphIndex, queries: DataFrame, count: int, beam_width: int = BEAM_WIDTH
+) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's nearest vectors.
 
     A query gets ``count`` of them, or all if there are fewer, and never the one with its own id.
     Scores are exact in double precision, and ties go to the smaller id. A wider beam finds more of
-    the truly nearest and takes longer.
+    the truly nearest and takes longer; :func:`measure_recall` tells how many.
     """
+    return _nearest(index, queries, count, partial(beam_search, width=max(beam_width, count + 1)))
+
+
+def measure_recall(
+    index: GraphIndex, queries: DataFrame, count: int, beam_width: int = BEAM_WIDTH
+) -> float:
+    """Return the share of the truly nearest that :func:`search` finds, or 1 if there are none.
+
+    The truth comes from scoring each query against every vector, block by block. A few hundred
+    queries are enough to choose a beam width for a new kind of embedding.
+    """
+    found = search(index, queries, count, beam_width).selectExpr("query_id", "vec_id", "1 AS hit")
+    truth = _nearest(index, queries, count, _every_node).join(found, ["query_id", "vec_id"], "left")
+    return truth.agg(F.expr("coalesce(try_divide(count(hit), count(*)), 1)")).first()[0]
+
+
+def _every_node(points: np.ndarray, links: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return np.tile(np.arange(len(points)), (len(queries), 1))
+
 
+def _nearest(index: GraphIndex, queries: DataFrame, count: int, propose: Proposer) -> DataFrame:
     def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if asked.num_rows and shard.num_rows:
-            found = _search_shard(asked, shard.sort_by("node"), count, max(beam_width, count + 1))
+            found = _search_shard(asked, shard.sort_by("node"), count, propose)
         types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table(found, pa.schema(types))
 
@@ -153,13 +182,13 @@ def _descend(graph: DataFrame, points: DataFrame, degree: int, seed: int) -> Dat
     )
 
 
-def _search_shard(asked: pa.Table, shard: pa.Table, count: int, width: int) -> dict:
+def _search_shard(asked: pa.Table, shard: pa.Table, count: int, propose: Proposer) -> dict:
     """Find one more than ``count`` for each query, as one of them may be the query itself."""
     queries, points = _padded(asked, shard)
     rough_points, links = single_precision(points), _link_matrix(shard)
     nodes, scores = [], []
     for walkers in np.array_split(queries, math.ceil(len(queries) / WALKS_AT_ONCE)):
-        beams = beam_search(rough_points, links, single_precision(walkers, axis=1), width)
+        beams = propose(rough_points, links, single_precision(walkers, axis=1))
         exact = np.array([(points[beam] * query).sum(1) for query, beam in zip(walkers, beams)])
         best = np.lexsort([beams, -exact])[:, : count + 1]
         nodes.append(np.take_along_axis(beams, best, axis=1))

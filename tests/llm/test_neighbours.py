@@ -53,6 +53,16 @@ def test_recall_across_shards_with_uneven_lengths_and_a_dense_cluster(spark, mon
     assert recall(found, vectors, 10) >= 0.9
 
 
+def test_measured_recall_is_that_against_brute_force(spark):
+    vectors = np.random.default_rng(2).normal(size=(1200, 32))
+    rows = frame_of(spark, vectors)
+    sparse = neighbours.build_index(rows, degree=3, shard_rows=600, max_iterations=1)
+    asked = rows.where("vec_id % 20 = 0")
+    expected = recall(neighbours.search(sparse, asked, 10, beam_width=11).collect(), vectors, 10)
+    assert expected < 0.9
+    assert neighbours.measure_recall(sparse, asked, 10, beam_width=11) == pytest.approx(expected)
+
+
 def test_the_descent_finds_the_true_neighbour_graph(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 8))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
