@@ -3,6 +3,9 @@
 A bitset is a table of 64-bit words. It is folded onto a fixed number of words before it is
 broadcast, so the broadcast has the same bound for any input. Folding can only set more bits: a
 clear bit is a certain no, and a set bit a maybe that the caller checks exactly.
+
+A set with many more words than the bound answers maybe for most rows. Clusters with large executors
+can raise the bound with the session setting :data:`WORDS_SETTING`, at about 40 bytes a word.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WORDS_SETTING = "spark.tallyhouse.bitset.maxBroadcastWords"
+
 # About 40 MB as a broadcast table.
 MAX_BROADCAST_WORDS = 1 << 20
 
@@ -28,11 +33,12 @@ def bit_of(key: Column) -> Column:
 def with_bits(rows: DataFrame, word: Column, bitsets: DataFrame) -> DataFrame:
     """Add to each row the word that it names, from each column of ``bitsets`` but ``word``."""
     names = [name for name in bitsets.columns if name != "word"]
-    folded = bitsets.groupBy(F.pmod("word", F.lit(MAX_BROADCAST_WORDS)).alias("word")).agg(
+    words = F.lit(int(rows.sparkSession.conf.get(WORDS_SETTING, str(MAX_BROADCAST_WORDS))))
+    folded = bitsets.groupBy(F.pmod("word", words).alias("word")).agg(
         *[F.bit_or(name).alias(name) for name in names]
     )
     return (
-        rows.withColumn("word", F.pmod(word, F.lit(MAX_BROADCAST_WORDS)))
+        rows.withColumn("word", F.pmod(word, words))
         .join(F.broadcast(folded), "word", "left")
         .fillna(0, names)
         .drop("word")

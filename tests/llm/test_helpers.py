@@ -51,11 +51,11 @@ def test_bytes_that_are_no_utf8_reach_python_as_replacement_characters(spark):
     assert broken.select(texts.map_texts(pc.utf8_upper, "string")).first()[0] == "A�B"
 
 
-def test_a_folded_bitset_misses_no_key(spark, monkeypatch):
+def test_a_folded_bitset_misses_no_key(spark):
     rows, wanted = spark.range(-500, 500), spark.range(-500, 500, 97)
     assert rows_of(bitsets.split_by_keys(rows, "id", wanted)[0]) == rows_of(wanted)
-    monkeypatch.setattr(bitsets, "MAX_BROADCAST_WORDS", 2)
-    likely, others = map(rows_of, bitsets.split_by_keys(rows, "id", wanted))
+    with settings(spark, {bitsets.WORDS_SETTING: "2"}):
+        likely, others = map(rows_of, bitsets.split_by_keys(rows, "id", wanted))
     assert set(rows_of(wanted)) < set(likely)
     assert sorted(likely + others) == rows_of(rows)
 
