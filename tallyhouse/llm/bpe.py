@@ -5,7 +5,7 @@ The file's own normaliser and pre-tokeniser cut a text into pre-tokens. Merging
 
 The results are columns computed from ``text`` alone, so ids, repeated rows and other columns don't
 matter. A null text counts as empty and has no ids. A special token's string inside a text becomes
-its id; none is added, and nothing is truncated or padded.
+its id; none is added, and no text is truncated or padded. Empty input gives empty output.
 """
 
 from __future__ import annotations

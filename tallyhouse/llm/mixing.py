@@ -11,7 +11,9 @@ that favours large fractions, until their source is nearest to its target. A sou
 target by at most half of its longest document.
 
 A null source is a source like any other. A document without words has one copy. Rows with the same
-id, source and size are rounded together, as one long document. Empty input gives empty output.
+id, be it null, and the same source and size are rounded together, as one long document. A text of
+any length is counted and taken whole, and a null one has no words. Extra columns may have any name,
+and decide nothing. Empty input gives empty output.
 """
 
 from __future__ import annotations

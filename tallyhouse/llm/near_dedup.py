@@ -13,7 +13,8 @@ listed:
 4. The forests are merged into components.
 
 A document without words or without an id is linked with nothing. Rows that share an id are one
-document, linked through any of its texts. Empty input gives empty output.
+document, linked through any of its texts. A text of any length is shingled whole, and a null one
+has no words. Extra columns may have any name, and decide nothing. Empty input gives empty output.
 """
 
 from __future__ import annotations

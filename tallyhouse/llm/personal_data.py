@@ -7,8 +7,9 @@ scores a pattern by the identifiers that it is seen with, and an identifier by i
 In the end, a candidate inside a trusted pattern is reported as that pattern's kind.
 
 Texts are read once and never shuffled, and identifiers are stored only as hashes. A null text
-counts as empty. Every row gets its own answer whatever its id, and copies add no evidence. Empty
-input gives empty output.
+counts as empty. Every row gets its own answer whatever its id, and copies add no evidence. A text
+of any length is searched whole, and extra columns are never read. Of equally confident kinds, the
+last by name wins. Empty input gives empty output.
 """
 
 from __future__ import annotations

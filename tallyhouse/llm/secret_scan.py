@@ -4,7 +4,8 @@ A rule without mandatory trigrams runs on every text. Candidates reach the texts
 bounded size, so texts are never shuffled.
 
 A null text counts as empty. Every row gets its own answer: a null or repeated id can only make more
-rows candidates. Empty input gives empty output.
+rows candidates. A text of any length is indexed and searched whole, and extra columns are never
+read. Matches of different rules may overlap, and are all reported. Empty input gives empty output.
 """
 
 from __future__ import annotations

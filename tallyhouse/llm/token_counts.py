@@ -7,8 +7,8 @@ one reached it as the whole text would, and the right one goes on from it as the
 their counts can be spliced there. A document with a seam that has no such boundary is cut again
 with a wider overlap, if need be until it is one chunk.
 
-A null text counts as empty. Every row gets its own count whatever its id. Empty input gives empty
-output.
+A null text counts as empty, and has no tokens. Every row gets its own count, also with a null or
+repeated id. Extra columns are never read. Empty input gives empty output.
 """
 
 from __future__ import annotations

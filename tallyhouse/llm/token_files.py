@@ -6,7 +6,8 @@ tokens before them. Each attempt of a task uses new file names, so what a lost e
 is never listed.
 
 A null text counts as empty, and is stored as the end id alone. Null ids come last. Rows that share
-an id are all stored, in the order of their texts' hashes. Empty input gives an empty manifest.
+an id are all stored, in the order of their texts' hashes. A text of any length is stored whole, as
+one frame. Extra columns are never read. Empty input gives an empty manifest.
 """
 
 from __future__ import annotations
