@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_total, ratio
@@ -12,18 +12,20 @@ from tallyhouse.operators.joins import split_join
 # The filters, by the letter that stands for each in ``grouped_by``.
 FILTERS = {"m": "month_date", "s": "customer_state", "c": "product_category_name"}
 
-# Every subset of the filters, with a sort order that starts with it. Three sorts serve all eight.
+# Every subset of the filters, with what picks one row of each order in each of the subset's groups.
 SUBSETS = {
-    "all": "msc",
-    "m": "msc",
-    "ms": "msc",
-    "msc": "msc",
-    "s": "sc",
-    "sc": "sc",
-    "c": "cm",
-    "mc": "cm",
+    "all": "opens_order AND is_first_category",
+    "m": "opens_month AND is_first_category",
+    "s": "opens_state AND is_first_category",
+    "ms": "is_first_category",
+    "c": "opens_order",
+    "mc": "opens_month",
+    "sc": "opens_state",
+    "msc": "true",
 }
 
+AMOUNTS = ("price", "freight_value")
+
 
 def sales_dashboard_cube(
     stg_order_items: DataFrame,
@@ -36,20 +38,18 @@ def sales_dashboard_cube(
     ``cube`` with a distinct count would shuffle eight copies of each line. Here one row of each
     order in each group is marked instead. The marks add up like the amounts, so the lines can be
     reduced to a few cells before any copy is made.
+
+    Items and orders are each summed up and marked before they meet. Their join then needs no
+    shuffle of its own, and an order with a flood of items or copies has only a few rows in it.
     """
     filters = list(FILTERS.values())
-    amounts = [money_total(amount).alias(amount) for amount in ("price", "freight_value")]
-    orders = split_join(int_orders, dim_customers, "customer_unique_id", "left").select(
-        "order_id", month_label("order_purchase_timestamp").alias("month_date"), "customer_state"
-    )
+    of_all_copies = [money_total(F.col(name) * F.col("copies")).alias(name) for name in AMOUNTS]
+    counts = ", ".join(f"'{subset}', count_if({mark})" for subset, mark in SUBSETS.items())
     cells = (
-        stg_order_items.transform(split_join, dim_products, "product_id")
-        .transform(split_join, orders, "order_id")
-        .groupBy("order_id", *filters)
-        .agg(*amounts)
-        .withColumns({f"opens_{subset}": _opens_group(subset) for subset in SUBSETS})
+        _sales_by_category(stg_order_items, dim_products)
+        .join(_months_and_states(int_orders, dim_customers), "order_id")
         .groupBy(*filters)
-        .agg(*amounts, _orders_by_subset().alias("orders"))
+        .agg(*of_all_copies, F.expr(f"map({counts}) AS orders"))
     )
     outside_subset_is_null = {
         column: F.expr(f"if(contains(grouped_by, '{letter}'), {column}, NULL)")
@@ -59,25 +59,47 @@ def sales_dashboard_cube(
         cells.selectExpr("*", "explode(orders) AS (grouped_by, total_orders)")
         .withColumns(outside_subset_is_null)
         .groupBy("grouped_by", *filters)
-        .agg(F.sum("total_orders").alias("total_orders"), *amounts)
+        .agg(F.sum("total_orders").alias("total_orders"), *_totals())
         .withColumnsRenamed({"price": "gmv", "freight_value": "total_freight_revenue"})
         .withColumn("avg_ticket", ratio("gmv", "total_orders"))
     )
 
 
-def _opens_group(subset: str) -> Column:
-    """Tell whether a row is its order's first with these values of the subset's filters.
+def _sales_by_category(stg_order_items: DataFrame, dim_products: DataFrame) -> DataFrame:
+    return (
+        split_join(stg_order_items, dim_products, "product_id")
+        .groupBy("order_id", "product_category_name")
+        .agg(*_totals())
+        .withColumn("is_first_category", F.row_number().over(_by("product_category_name")) == 1)
+    )
 
-    However many lines an order has, by now it has only one row for each cell.
-    """
-    in_order = Window.partitionBy("order_id").orderBy(*map(FILTERS.get, SUBSETS[subset]))
-    opens = F.row_number().over(in_order) == 1
-    for letter, column in FILTERS.items():
-        if letter in subset:
-            opens |= ~F.col(column).eqNullSafe(F.lag(column).over(in_order))
-    return opens
+
+def _months_and_states(int_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Count each order's ``copies`` by month and state; a repeated id may have several of both."""
+    by_month, by_state = _by("month_date", "customer_state"), _by("customer_state", "month_date")
+
+    def opens(column: str, order: WindowSpec) -> Column:
+        is_new = ~F.col(column).eqNullSafe(F.lag(column).over(order))
+        return (F.row_number().over(order) == 1) | is_new
+
+    return (
+        split_join(int_orders, dim_customers, "customer_unique_id", "left")
+        .withColumn("month_date", month_label("order_purchase_timestamp"))
+        .groupBy("order_id", "month_date", "customer_state")
+        .agg(F.count("*").alias("copies"))
+        .withColumns(
+            {
+                "opens_order": F.row_number().over(by_month) == 1,
+                "opens_month": opens("month_date", by_month),
+                "opens_state": opens("customer_state", by_state),
+            }
+        )
+    )
+
+
+def _by(*columns: str) -> WindowSpec:
+    return Window.partitionBy("order_id").orderBy(*columns)
 
 
-def _orders_by_subset() -> Column:
-    counts = ", ".join(f"'{subset}', count_if(opens_{subset})" for subset in SUBSETS)
-    return F.expr(f"map({counts})")
+def _totals() -> list[Column]:
+    return [money_total(name).alias(name) for name in AMOUNTS]

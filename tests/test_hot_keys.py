@@ -5,6 +5,7 @@ from hashlib import md5
 
 import pytest
 
+from tallyhouse.analytics.dashboard import sales_dashboard_cube
 from tallyhouse.learning.review_topics import summarize_by
 from tallyhouse.models.graph import Models
 from tallyhouse.operators import joins
@@ -137,6 +138,26 @@ def test_the_item_fact_shuffles_items_once_though_products_are_too_many_to_broad
         assert_matches_definition(fact, "fct_order_items", medium_data)
 
 
+def test_the_cube_sums_a_busy_order_before_it_joins_and_adds_no_shuffle_for_that(spark):
+    # Pairing each of these items with each copy of their order would take ten billion steps.
+    rows = spark.range(100_000).selectExpr("string(id DIV 100000) AS order_id", "id % 2 AS kind")
+    items = rows.selectExpr("order_id", "kind AS product_id", "2 AS price", "1 AS freight_value")
+    orders = rows.selectExpr(
+        "order_id",
+        "kind AS customer_unique_id",
+        "TIMESTAMP_NTZ '2017-01-01 00:00:00' AS order_purchase_timestamp",
+    )
+    people = spark.range(2).selectExpr("id AS customer_unique_id", "string(id) AS customer_state")
+    goods = spark.range(2).selectExpr("id AS product_id", "string(id) AS product_category_name")
+    with settings(spark, AS_IF_LARGE):
+        cube = sales_dashboard_cube(items, orders, people, goods)
+        # Each side is shuffled once to be summed up and once to be marked.
+        assert shuffle_keys(cube).count("order_id") == 4
+        figures = set(rows_of(cube, "grouped_by", "total_orders", "gmv"))
+    groups = {"all": 1, "m": 1, "s": 2, "ms": 2, "c": 2, "mc": 2, "sc": 4, "msc": 4}
+    assert figures == {(subset, 1, 2 * 10**10 // count) for subset, count in groups.items()}
+
+
 def test_an_order_with_many_reviews_and_sellers_does_not_pair_them_all(spark):
     # Pairing each of these reviews with each seller would take ten billion steps.
     scored = spark.range(200_000).selectExpr(
