@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted_list
+from tallyhouse.functions.times import epoch_micros
+from tallyhouse.operators.dedup import first_per_micro_batch
 from tallyhouse.sources.table import Version
+from tallyhouse.streaming.decoding import decode
 from tallyhouse.streaming.events import DELIVERED, LIFECYCLE, PLACED, SHIPPED
 from tallyhouse.streaming.sinks import Batch
+from tallyhouse.streaming.topics import ARRIVAL_ORDER
 from tallyhouse.streaming.totals import RunningTotals
 
 SHIPMENT_DUE_AFTER = "INTERVAL 7 DAYS"
@@ -80,16 +84,31 @@ class OverdueOrders(RunningTotals):
     event_columns = ("event_type", "order_id", "event_timestamp")
 
     def feed(self, messages: DataFrame) -> DataFrame:
-        steps = _timed_steps(super().feed(messages)).selectExpr(
+        """Pass on the new events and each batch's latest message, reading the topic only once.
+
+        Every message also yields a ``tick``. Ticks share one key, and the latest sorts first.
+        """
+        doubled = decode(messages).withColumn("is_tick", F.explode(F.lit([False, True])))
+        keyed = doubled.where("is_tick OR reason IS NULL").select(
+            F.expr("if(is_tick, 'tick', event_id) AS event_id"),
+            F.when(F.col("is_tick"), -epoch_micros("appended_at")).alias("tick"),
+            *ARRIVAL_ORDER,
+            *[F.expr(f"if(is_tick, NULL, {name}) AS {name}") for name in self.event_columns],
+        )
+        return (
+            first_per_micro_batch(keyed, "event_id", ["tick", *ARRIVAL_ORDER])
+            .withColumn("event_id", F.expr("coalesce(string(tick), event_id)"))
+            .dropDuplicates(["event_id"])
+            .select(*self.event_columns, F.expr("if(tick IS NULL, NULL, appended_at) AS clock"))
+        )
+
+    def contributions(self, batch: Batch) -> DataFrame:
+        steps = _timed_steps(batch.rows).selectExpr(
             "order_id",
             f"{_time_if(PLACED)} AS placed_at",
             f"{_time_if(SHIPPED, DELIVERED)} AS shipped_at",
         )
-        ticks = messages.selectExpr("appended_at AS clock")
-        return steps.unionByName(ticks, allowMissingColumns=True)
-
-    def contributions(self, batch: Batch) -> DataFrame:
-        return batch.rows
+        return steps.unionByName(batch.rows.select("clock").dropna(), allowMissingColumns=True)
 
     def read(self) -> DataFrame:
         stored = super().read()

@@ -22,7 +22,7 @@ from tallyhouse.streaming.horizon import RecentEvents
 from tallyhouse.streaming.orders import OrderState, OrderStatus, OverdueOrders
 from tallyhouse.streaming.topics import FolderTopic, replay_topic
 from tallyhouse.streaming.totals import DailyCustomers, EventTypeCounts, RevenueByState
-from tests.messages import day, event_id, payload, send
+from tests.messages import day, event_id, messages_frame, payload, send
 from tests.support import assert_matches_definition, rows_of, rows_scanned, run_sql, write_files
 
 
@@ -311,6 +311,17 @@ def test_an_order_becomes_overdue_with_time_and_is_cleared_by_late_news(spark, w
     assert job.catch_up(topic).isEmpty()
 
 
+def test_the_clock_follows_redeliveries_in_a_single_read_of_the_topic(spark, warehouse, topic):
+    send(spark, topic, payload(1))
+    copies = [(offset, 0, day(at), payload(1, at=5)) for offset, at in [(1, 3), (2, 8), (3, 4)]]
+    topic.append(messages_frame(spark, copies), files=1)
+    job = OverdueOrders(warehouse)
+    query = job.start(topic, poll_seconds=None)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 3]
+    assert rows_of(job.read()) == [("o1", day(0), day(7), None)]
+
+
 def test_revenue_uses_the_dimension_as_it_is_at_each_batch(spark, warehouse, topic):
     job = RevenueByState(warehouse)
     for number, state in enumerate(["AA", "BB"]):
