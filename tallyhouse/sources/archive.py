@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from datetime import date
 from functools import cache
@@ -20,8 +19,7 @@ def restore_deliveries(archive: DataFrame, folder: str) -> dict[date, str]:
     The executors write the files, through Arrow because Spark's writers choose their own file
     names. A retried task writes the same files again. Returns each day's folder, earliest first.
     """
-    hadoop_uri = FileSystem(archive.sparkSession, folder).qualified(folder)
-    arrow_uri = re.sub(r"^s3[an]:", "s3:", hadoop_uri).replace("%", "%25").replace(" ", "%20")
+    arrow_uri = FileSystem(archive.sparkSession, folder).arrow_uri(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = ArrowFileSystem.from_uri(arrow_uri)

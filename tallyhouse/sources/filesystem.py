@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from contextlib import closing
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,11 @@ class FileSystem:
         """Return ``path`` in absolute form, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """Return ``path`` as PyArrow's file systems spell it, for tasks that open files by name."""
+        uri = re.sub(r"^s3[an]:", "s3:", self.qualified(path))
+        return quote(uri, safe="/:@")
+
     def names(self, folder: str, pattern: str = VISIBLE) -> list[str]:
         """List in order the entries of a folder that match a glob; a missing folder has none."""
         if not self.exists(folder):

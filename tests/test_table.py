@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tallyhouse.session import concurrently, default_settings
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.table import MissingTableError, Table
 from tests.support import rows_of
@@ -110,6 +112,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
+@pytest.mark.parametrize("name", ["a b", "100%", "run#2", "why?", "données", "day=1"])
+def test_tasks_reach_the_same_folder_as_spark_whatever_its_name(spark, tmp_path, name):
+    folder = str(tmp_path / name)
+    assert ArrowFileSystem.from_uri(FileSystem(spark, folder).arrow_uri(folder))[1] == folder
+
+
 def test_default_settings_yield_to_the_session_and_are_undone(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with default_settings(spark, {chosen: 3, unset: 3}):
