@@ -12,7 +12,6 @@ one frame. Extra columns are never read. Empty input gives an empty manifest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterator
 from itertools import chain, islice
 from uuid import uuid4
@@ -67,7 +66,7 @@ def write_tokens(
         raise FileExistsError(f"{folder} holds token files already")
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     token_bytes = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
-    encode, uri = for_workers(tokenizer.encoder()), _arrow_uri(spark, folder)
+    encode, uri = for_workers(tokenizer.encoder()), FileSystem(spark, folder).arrow_uri(folder)
 
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
         lists = chain.from_iterable(map(encode, blocks(batch["text"])))
@@ -109,7 +108,8 @@ def read_tokens(
     ``start`` counts the tokens of all earlier documents, and ``ids`` holds little-endian unsigned
     32-bit integers. Only the files and frames of the wanted documents are read.
     """
-    uri, wanted = _arrow_uri(spark, folder), None if doc_ids is None else frozenset(doc_ids)
+    uri = FileSystem(spark, folder).arrow_uri(folder)
+    wanted = None if doc_ids is None else frozenset(doc_ids)
     files = spark.read.parquet(f"{folder}/{MANIFEST}")
     if wanted is not None:
         asked = F.lit(sorted(wanted)).cast("array<long>")
@@ -132,8 +132,3 @@ def read_tokens(
 
     one_each = files.select("file", "start").repartitionByRange(max(1, files.count()), "file")
     return one_each.mapInArrow(read_files, from_arrow_schema(STORED_DOCUMENTS))
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    qualified = FileSystem(spark, folder).qualified(folder)
-    return re.sub(r"^s3[an]:", "s3:", qualified).replace("%", "%25").replace(" ", "%20")
