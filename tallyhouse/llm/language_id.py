@@ -119,10 +119,7 @@ def prediction(model: LanguageModel) -> Column:
     names = np.array(model.languages)
 
     def score_runs(runs: pa.StringArray) -> pa.Array:
-        scores = np.zeros((len(runs), len(names)))
-        for some, lattice in model.vocabulary.lattices(runs):
-            scores[some] = lattice.log_likelihoods(model.log_probabilities)
-        return _rows(scores)
+        return _rows(model.vocabulary.log_likelihoods(runs, model.log_probabilities))
 
     def summed(memo: WordMemo, lists: pa.ListArray) -> np.ndarray:
         """Add up each list's scores, in one row for each language."""

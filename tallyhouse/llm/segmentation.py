@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from tallyhouse.llm.arrays import offsets_of, places_within, runs, utf8_bytes
 
-# The bytes of the words that share one lattice.
+# The bytes of the words that share one lattice, or of one window of a longer word.
 LATTICE_BYTES = 1 << 16
 
 # The node before the first byte of every word; it comes last in a lattice's arrays.
@@ -35,6 +35,7 @@ class Vocabulary:
                 node = children.setdefault(node * 256 + byte, len(children) + 1)
             piece_nodes.append(node)
         self.size = len(pieces)
+        self._longest_piece = max(map(len, pieces))
         self._steps = pd.Index(np.fromiter(children, np.int64))
         self.piece_at = np.full(len(children) + 1, -1, np.int32)
         self.piece_at[piece_nodes] = np.arange(len(pieces))
@@ -55,6 +56,28 @@ class Vocabulary:
         for run in runs(pc.binary_length(words).to_numpy(), LATTICE_BYTES):
             yield run, Lattice(self, words[run])
 
+    def log_likelihoods(self, words: pa.StringArray, log_probabilities: np.ndarray) -> np.ndarray:
+        """Score words of any length under each column of a table that has a row per piece."""
+        sizes = pc.binary_length(words).to_numpy()
+        scores = np.zeros((len(words), log_probabilities.shape[1]))
+        for run in runs(sizes, LATTICE_BYTES):
+            if sizes[run.start] > LATTICE_BYTES:
+                scores[run] = self._by_windows(words[run.start].as_py().encode(), log_probabilities)
+            else:
+                scores[run] = Lattice(self, words[run]).log_likelihoods(log_probabilities)
+        return scores
+
+    def _by_windows(self, word: bytes, log_probabilities: np.ndarray) -> np.ndarray:
+        """Score one word exactly, with the lattice of only one window in memory at a time.
+
+        Each window takes over the forward values as far back as a piece can reach.
+        """
+        known = log_probabilities[:0]
+        for start in range(0, len(word), LATTICE_BYTES):
+            window = Lattice(self, pa.array([word[start - len(known) : start + LATTICE_BYTES]]))
+            known = window.forward(log_probabilities, known)[:WORD_START][-self._longest_piece :]
+        return known[-1]
+
 
 class Lattice:
     """Every occurrence of a piece in some words, as an edge to the byte at which it ends.
@@ -88,11 +111,11 @@ class Lattice:
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Score each word under each column of a table that has a row per piece."""
-        return self._forward(log_probabilities)[self._word_ends]
+        return self.forward(log_probabilities)[self._word_ends]
 
     def expected_counts(self, log_probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Count each piece's expected uses under one model, words counting by their ``weights``."""
-        forward = self._forward(log_probabilities)
+        forward = self.forward(log_probabilities)
         uses = np.exp(
             forward[self._sources] + log_probabilities[self._pieces] - forward[self._targets]
         )
@@ -103,10 +126,15 @@ class Lattice:
             visits[self._sources[start:stop]] += uses[start:stop]
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
-    def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """Return the log of the total probability of all paths to each node."""
+    def forward(self, log_probabilities: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """Return the log of the total probability of all paths to each node.
+
+        The lattice of a single word can go on from the ``known`` values of its first nodes.
+        """
+        known = log_probabilities[:0] if known is None else known
         forward = np.zeros((len(self._nodes) + 1, *log_probabilities.shape[1:]))
-        for start, stop in pairwise(self._steps):
+        forward[: len(known)] = known
+        for start, stop in pairwise(self._steps[len(known) :]):
             edges = slice(self._first_edges[start], self._first_edges[stop])
             paths = forward.take(self._sources[edges], 0)
             paths += log_probabilities.take(self._pieces[edges], 0)

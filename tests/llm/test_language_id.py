@@ -1,6 +1,7 @@
 """The forward algorithm against listing every segmentation, and the model on held-out texts."""
 
 import math
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import language_id, queries
+from tallyhouse.llm import language_id, queries, segmentation
 from tallyhouse.llm.segmentation import Lattice, Vocabulary
 from tests.llm.corpora import documents_of, read_corpus, write_corpus
 from tests.support import ordered, rows_of
@@ -50,6 +51,14 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.log(PROBABILITIES))[0, 0] == pytest.approx(expected)
 
 
+@given(st.lists(st.text("abé", max_size=30), max_size=4), st.integers(1, 9))
+def test_windows_of_any_size_give_the_score_of_the_whole_word(some, window_bytes):
+    words, logs = pa.array(["ababababaab", *some]), np.log(PROBABILITIES)
+    with patch.object(segmentation, "LATTICE_BYTES", window_bytes):
+        by_windows = SMALL_VOCABULARY.log_likelihoods(words, logs)
+    assert np.array_equal(by_windows, Lattice(SMALL_VOCABULARY, words).log_likelihoods(logs))
+
+
 def test_every_row_is_answered_and_only_texts_without_letters_are_undetermined(spark, corpus):
     result = queries.document_languages(spark, corpus).collect()
     expected = [
