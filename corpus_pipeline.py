@@ -4,10 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is stored as Parquet and read again, so a lost executor costs only the running stage's tasks.
 All stages but the last return their input's columns unchanged, whatever those are, and every stage
 turns empty input into empty output.
+
+As a job: ``spark-submit corpus_pipeline.py DATA_FOLDER WORK_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import bpe, language_id, mixing, queries
@@ -15,7 +20,10 @@ from tallyhouse.llm.exact_dedup import drop_copies
 from tallyhouse.llm.near_dedup import drop_near_copies
 from tallyhouse.llm.segmentation import Vocabulary
 from tallyhouse.llm.tokenizer import tokenizer_file
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import get_session
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.table import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +82,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents.parquet``."""
-    docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return store_stages(spark, sf_dir, scratch_folder(spark, "pipeline"))[-1].read()
+
+
+def store_stages(spark: SparkSession, data_dir: str, work_dir: str) -> list[Table]:
+    """Bring each stage's table in ``work_dir`` up to date, and return the tables in order.
+
+    A table notes what it was made from, and its stage is skipped while that is unchanged. So a job
+    that was stopped resumes at its first unfinished stage. The documents count as unchanged while
+    their path, size and modification time are. Changed stages or settings need a new ``work_dir``.
+    """
+    docs = queries.read_documents(spark, data_dir)
+    files, path = FileSystem(spark, data_dir), f"{data_dir}/documents.parquet"
+    made_from = [files.qualified(path), files.total_bytes(path), *files.modified_millis(path)]
+    tables = [Table(spark, f"{work_dir}/{name}") for name, _ in STAGES]
+    for table, (_, stage) in zip(tables, STAGES, strict=True):
+        if not table.exists() or table.current().notes.get("made_from") != made_from:
+            table.replace(stage(spark, docs, data_dir), made_from=made_from)
+        docs, made_from = table.read(), [part.name for part in table.current().parts]
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and Parquet folder."""
+    parser = argparse.ArgumentParser(description="Turn documents into a training mix of token ids.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("work", help="a shared folder for the stages' results; reuse it to resume")
+    options = parser.parse_args(arguments)
+    tables = store_stages(get_session(), options.data, options.work)
+    for table, (name, _) in zip(tables, STAGES, strict=True):
+        (part,) = table.current().parts
+        print(name, part.rows, table.part_folder(part), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

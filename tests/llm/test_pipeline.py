@@ -1,12 +1,14 @@
 """Each stage of the corpus pipeline on awkward input, and all of them in turn."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries
 from tests.llm.corpora import ids_of, prose, reworded, write_corpus
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
@@ -36,3 +38,34 @@ def test_every_stage_takes_effect(spark, tmp_path, word_library):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+@pytest.fixture
+def two_stages(monkeypatch):
+    """Replace the stages with two quick ones that drop the ids 1 and 2."""
+    first = Mock(wraps=lambda spark, docs, folder: docs.where("doc_id != 1"))
+    second = Mock(wraps=lambda spark, docs, folder: docs.where("doc_id != 2"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    return first, second
+
+
+def test_a_stopped_job_resumes_at_its_unfinished_stage(spark, tmp_path, two_stages):
+    data, work = write_corpus(tmp_path, [(1,), (2,), (3,)]), str(tmp_path / "work")
+    first, second = two_stages
+    second.side_effect = RuntimeError("made-up crash")
+    with pytest.raises(RuntimeError, match="made-up crash"):
+        corpus_pipeline.store_stages(spark, data, work)
+    second.side_effect = None
+    for _ in range(2):
+        tables = corpus_pipeline.store_stages(spark, data, work)
+        assert rows_of(tables[-1].read(), "doc_id") == [(3,)]
+        assert (first.call_count, second.call_count) == (1, 2)
+
+
+def test_changed_documents_go_through_every_stage_again(spark, tmp_path, two_stages, capsys):
+    work = str(tmp_path / "work")
+    corpus_pipeline.store_stages(spark, write_corpus(tmp_path, [(3,)]), work)
+    corpus_pipeline.main([write_corpus(tmp_path, [(1,), (2,), (4,)]), work])
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [line[:2] for line in report] == [["first", "2"], ["second", "1"]]
+    assert rows_of(spark.read.parquet(report[-1][2]), "doc_id") == [(4,)]
