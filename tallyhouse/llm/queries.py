@@ -14,7 +14,7 @@ from tallyhouse.llm import bpe, language_id, mixing, neighbours, spans
 from tallyhouse.llm.exact_dedup import copy_groups
 from tallyhouse.llm.near_dedup import Similarity, near_groups
 from tallyhouse.llm.personal_data import SEED_RULES, find_personal_data
-from tallyhouse.llm.secret_scan import SECRET_RULES, find_secrets
+from tallyhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tallyhouse.llm.segmentation import Vocabulary
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_tokens, write_tokens
@@ -80,8 +80,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds assigned passwords, access keys and long hexadecimal strings."""
-    return _span_report(find_secrets(read_documents(spark, data_dir)), F.col("spans"), SECRET_RULES)
+    """Where each document holds assigned passwords, access keys and long hexadecimal strings.
+
+    Counts and digest cover those three kinds. ``spans`` also lists credentials of known formats.
+    """
+    base = F.filter("spans", lambda each: each["kind"].isin([rule.kind for rule in BASE_RULES]))
+    return _span_report(find_secrets(read_documents(spark, data_dir)), base, BASE_RULES)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,30 @@ def _assigns_enough(match: Column) -> Column:
     return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH
 
 
-SECRET_RULES = (
+BASE_RULES = (
     Rule("assign", ASSIGNMENT, _assigns_enough),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+_KEY_LABEL = r"[A-Z\x20]{0,20}PRIVATE KEY-----"
+_KEY_LINES = r"(?:\s++[A-Za-z0-9+/=]{16,}+)*+"
+_KEY_UP_TO_END = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_TOKEN_START = r"(?<![A-Za-z0-9_-])"
+
+# The published formats of common credentials, which need no telling name in front of them. Each
+# has mandatory trigrams. A private key that is cut off ends with its last line of base64.
+FORMAT_RULES = (
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:{_KEY_UP_TO_END}|{_KEY_LINES})"),
+    Rule("github", _TOKEN_START + r"(?:gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
+    Rule("google", _TOKEN_START + r"AIza[\w-]{35,}"),
+    Rule("slack", _TOKEN_START + r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("stripe", _TOKEN_START + r"[rs]k_live_[A-Za-z0-9]{16,}"),
+    Rule("jwt", _TOKEN_START + r"eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    Rule("url_login", r"://[^\s/:@]++:[^\s/@]++@"),
+)
+SECRET_RULES = (*BASE_RULES, *FORMAT_RULES)
+
 
 def find_secrets(
     documents: DataFrame, rules: Sequence[Rule] = SECRET_RULES, index: DataFrame | None = None

@@ -33,9 +33,10 @@ def trigram_query(pattern: str) -> Query:
     """Derive the trigrams that every match of ``pattern`` must hold.
 
     A pattern that Python can't parse, such as one with ``\\p{L}``, gives :data:`ANY_TEXT`. So does
-    one that Java would read differently, with ``\\v`` or with nested or intersected classes.
+    one that Java would read differently, with ``\\v`` or with nested or intersected classes, and
+    one that ignores case beyond ASCII, where ``s`` also matches a long s.
     """
-    if re.search(r"\\[v0]|&&|\[(?:\\.|[^\]\\])*\[", pattern):
+    if re.search(r"\\[v0]|&&|\[(?:\\.|[^\]\\])*\[|\(\?[a-z]*u", pattern):
         return ANY_TEXT
     try:
         return _analyse_sequence(syntax.parse(pattern))[1]

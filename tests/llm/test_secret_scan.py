@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import bitsets, queries, trigrams
-from tallyhouse.llm.secret_scan import SECRET_RULES, find_secrets
+from tallyhouse.llm.secret_scan import FORMAT_RULES, SECRET_RULES, find_secrets
+from tallyhouse.llm.spans import Rule
 from tests.llm.corpora import documents_of, read_corpus, span_report, write_corpus
 from tests.support import executed_plan, ordered, rows_of
 
@@ -88,3 +89,47 @@ def test_a_full_index_gives_the_same_spans_without_python(spark, awkward_corpus)
     indexed = find_secrets(documents, index=trigrams.build_index(documents))
     assert rows_of(indexed) == rows_of(find_secrets(documents))
     assert "Python" not in executed_plan(indexed)
+
+
+def test_a_rule_that_ignores_case_beyond_ascii_misses_nothing(spark):
+    found = find_secrets(documents_of(spark, ["paſſwd"]), [Rule("word", "(?iu)passwd")])
+    assert [(span.start, span.end) for span in found.first().spans] == [(0, 6)]
+
+
+# Made up for the test; none of these opens anything.
+KEY_HEAD = "-----BEGIN RSA PRIVATE KEY-----\n" + "MadeUp00" * 8
+FORMAT_SAMPLES = [
+    ("private_key", KEY_HEAD + "\nAA==\n-----END RSA PRIVATE KEY-----"),
+    ("private_key", KEY_HEAD.replace("\n", "\\n") + "\\n-----END RSA PRIVATE KEY-----"),
+    ("private_key", KEY_HEAD),
+    ("github", "ghp_" + "MadeUp" * 6),
+    ("github", "github_pat_" + "Made_Up" * 4),
+    ("google", "AIza" + "Made-Up" * 5),
+    ("slack", "xoxb-" + "Made-Up" * 2),
+    ("stripe", "sk_live_" + "MadeUp" * 3),
+    ("jwt", ".".join(["eyJ" + "MadeUp" * 2] * 3)),
+    ("url_login", "://made:up@"),
+]
+
+
+def test_known_formats_add_spans_and_leave_counts_and_digest_alone(spark, tmp_path):
+    rows = [(i, f"😀 {sample} and token=madeup") for i, (_, sample) in enumerate(FORMAT_SAMPLES)]
+    expected = []
+    for row, (kind, sample) in zip(rows, FORMAT_SAMPLES, strict=True):
+        *report, base = span_report(*row, PLAIN_RULES)
+        expected.append((*report, f"{kind}:2:{2 + len(sample)},{base}"))
+    assert rows_of(queries.secret_spans(spark, write_corpus(tmp_path, rows))) == expected
+
+
+def test_every_format_is_narrowed_by_the_index():
+    assert trigrams.ANY_TEXT not in [trigrams.trigram_query(rule.pattern) for rule in FORMAT_RULES]
+
+
+def test_lookalikes_of_any_length_are_left_alone(spark):
+    texts = [
+        "-----BEGIN PUBLIC KEY----- https://host.example:8080/a@b xoxo-hugs-and-kisses ghp_short",
+        "risk_live_" + "MadeUp" * 3,
+        "eyJ" * 100_000 + ".eyJ",
+        "://x:" * 100_000,
+    ]
+    assert [row.spans for row in find_secrets(documents_of(spark, texts)).collect()] == [[]] * 4
