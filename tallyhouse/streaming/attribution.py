@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.sources.warehouse import MARTS, STREAMING, Warehouse
-from tallyhouse.streaming.consumer import EventConsumer
+from tallyhouse.streaming.consumer import IS_VALID, EventConsumer
 from tallyhouse.streaming.lookups import Lookup
 from tallyhouse.streaming.sinks import Batch, insert_absent
 
@@ -12,6 +12,7 @@ ATTRIBUTION_COLUMNS = (
     "event_id string, event_type string, order_id string,"
     " seller_id string, product_id string, seller_sk string, product_sk string"
 )
+IS_ATTRIBUTED = f"{IS_VALID} AND (seller_id IS NOT NULL OR product_id IS NOT NULL)"
 
 
 class AttributingConsumer(EventConsumer):
@@ -20,6 +21,7 @@ class AttributingConsumer(EventConsumer):
     An id that its dimension lacks at that time is kept, with a null key.
     """
 
+    subsets = (*EventConsumer.subsets, IS_ATTRIBUTED)
     optional_fields = ("seller_id", "product_id")
 
     def __init__(self, warehouse: Warehouse, group: str = "landing", strict: bool = False) -> None:
@@ -38,7 +40,8 @@ class AttributingConsumer(EventConsumer):
     def store(self, batch: Batch) -> None:
         """Land the batch, then add its attributions."""
         super().store(batch)
-        events = batch.rows.where("reason IS NULL").dropna("all", subset=self.optional_fields)
+        attributed = batch.subset(IS_ATTRIBUTED)
+        events = attributed.rows
         for lookup in self.lookups:
-            events = lookup.add_to(events, batch.size)
-        insert_absent(self.attributions, batch, events, {"event_id": "event_id"})
+            events = lookup.add_to(events, attributed.size)
+        insert_absent(self.attributions, attributed, events, {"event_id": "event_id"})

@@ -19,6 +19,7 @@ from tallyhouse.streaming.sinks import Batch, insert_absent
 QUARANTINE = "quarantined_messages"
 QUARANTINE_COLUMNS = "kafka_partition int, kafka_offset bigint, reason string, payload string"
 POSITION = ("kafka_partition", "kafka_offset")
+IS_VALID, IS_INVALID = "reason IS NULL", "reason IS NOT NULL"
 
 
 class InvalidMessageError(ValueError):
@@ -35,6 +36,7 @@ class EventConsumer(StreamJob):
 
     name = "landed_events"
     columns = LANDED_EVENTS
+    subsets = (IS_VALID, IS_INVALID)
     optional_fields: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse, group: str = "landing", strict: bool = False) -> None:
@@ -76,16 +78,16 @@ class EventConsumer(StreamJob):
 
     def store(self, batch: Batch) -> None:
         """Insert the events into the landing table, and the other messages into the quarantine."""
-        invalid = batch.rows.where("reason IS NOT NULL")
-        if self.strict and (found := invalid.orderBy(*POSITION).first()):
+        valid, invalid = batch.subset(IS_VALID), batch.subset(IS_INVALID)
+        if self.strict and (found := invalid.rows.orderBy(*POSITION).first()):
             raise InvalidMessageError(
                 f"{found.reason} at partition {found.kafka_partition}, offset {found.kafka_offset}"
             )
-        events = batch.rows.where("reason IS NULL").withColumn("ingested_at", F.localtimestamp())
+        events = valid.rows.withColumn("ingested_at", F.localtimestamp())
         in_state = self._inherited.current().notes["parts"] if self._inherited.exists() else []
         inserts = [
-            (self.table, batch, events, {"event_id": "lower(event_id)"}, in_state),
-            (self.quarantine, batch, invalid, {column: column for column in POSITION}),
+            (self.table, valid, events, {"event_id": "lower(event_id)"}, in_state),
+            (self.quarantine, invalid, invalid.rows, {column: column for column in POSITION}),
         ]
         concurrently(self.spark, lambda insert: insert_absent(*insert), inserts)
 

@@ -43,11 +43,14 @@ class StreamJob(ABC):
 
     The read position lives in a checkpoint inside the table's folder. Spark records it only after
     :meth:`store` has returned, so a stopped job loses nothing and resumes where it was.
+
+    ``subsets`` are SQL conditions on the feed. Their rows are counted while a batch is cached.
     """
 
     name: ClassVar[str]
     columns: ClassVar[StructType | str]
     output_mode: ClassVar[str] = "update"
+    subsets: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
@@ -106,9 +109,12 @@ class StreamJob(ABC):
         rows.persist()
         try:
             # Counting runs the whole batch, which the state store needs even for a repeated one.
-            if size := rows.count():
+            counts = [f"count_if({condition})" for condition in self.subsets]
+            size, *sizes = rows.selectExpr("count(*)", *counts).first()
+            if size:
                 packed = self._adaptive(rows).coalesce(math.ceil(size / MIN_ROWS_PER_TASK))
-                self.store(Batch(packed, size, self._stream_id(), number))
+                subset_sizes = dict(zip(self.subsets, sizes, strict=True))
+                self.store(Batch(packed, size, self._stream_id(), number, subset_sizes))
         finally:
             rows.unpersist()
 

@@ -7,7 +7,7 @@ the rows. When Spark replays a batch after a crash, it is recognised and changes
 from __future__ import annotations
 
 from collections.abc import Callable, Container, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import Any
 
@@ -28,12 +28,18 @@ READER_GRACE = timedelta(hours=6)
 
 @dataclass(frozen=True)
 class Batch:
-    """The cached, non-empty ``rows`` of one micro-batch of a stream."""
+    """The cached ``rows`` of one micro-batch of a stream. Only a :meth:`subset` can be empty."""
 
     rows: DataFrame
     size: int
     stream_id: str
     number: int
+    subset_sizes: Mapping[str, int] = field(default_factory=dict)
+
+    def subset(self, condition: str) -> Batch:
+        """Narrow the batch to one of its job's ``subsets``, whose size is known already."""
+        size = self.subset_sizes[condition]
+        return Batch(self.rows.where(condition), size, self.stream_id, self.number)
 
     def is_in(self, version: Version) -> bool:
         """Tell whether a table's version already holds this batch."""
@@ -85,9 +91,11 @@ def insert_absent(
     ``key`` maps each key column to the SQL that reads it from a stored row. The stream must pass
     each key only once, and none of the parts named ``in_state``. Then only the parts that others
     have written since need to be searched, and usually the table isn't read at all.
+
+    ``batch`` is the subset that ``rows`` were made from. If it is empty, they are never computed.
     """
     base = table.current()
-    if batch.is_in(base) or rows.isEmpty():
+    if batch.is_in(base) or not batch.size:
         return
     foreign = [part for part in base.parts if part.writer != batch.stream_id]
     if inherited := [part for part in foreign if part.name not in in_state]:

@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import prefilter
 from tallyhouse.plans.catalog import Catalog
 from tallyhouse.plans.load import declare_raw_layer, load_delivery
 from tallyhouse.session import summary_frame
+from tallyhouse.sources.table import Part, Table
 from tallyhouse.sources.warehouse import MARTS
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.streaming import queries, sinks
@@ -248,6 +249,52 @@ def test_attributions_survive_a_crash_and_leave_the_landing_table_as_it_is(spark
     ]
 
 
+@pytest.fixture
+def attributing(spark, warehouse):
+    for party in ("seller", "product"):
+        pairs = [("a", party), ("a", party), (None, "nobody")]
+        known = summary_frame(spark, pairs, f"{party}_id string, {party}_sk string")
+        warehouse.table(MARTS, f"dim_{party}s").replace(known)
+    return AttributingConsumer(warehouse)
+
+
+def test_storing_a_batch_runs_no_job_besides_its_writes(spark, attributing, topic, monkeypatch):
+    # The messages, the broken one too, are made up for the test.
+    send(spark, topic, payload(1, seller_id="a", product_id="a"), payload(2), "bad{")
+    scheduler, store = spark.sparkContext._jsc.sc().dagScheduler(), attributing.store
+    writes, other_jobs = [], []
+
+    def skip_write(table, rows, writer):
+        writes.append(table)
+        return Part("unwritten", 0, writer)
+
+    def counting_store(batch):
+        before = scheduler.numTotalJobs()
+        store(batch)
+        other_jobs.append(scheduler.numTotalJobs() - before)
+
+    monkeypatch.setattr(Table, "write_part", skip_write)
+    attributing.store = counting_store
+    attributing.catch_up(topic)
+    assert (len(writes), other_jobs) == (3, [0])
+
+
+def test_a_batch_leaves_no_folder_in_a_table_that_it_has_no_rows_for(spark, attributing, topic):
+    # The messages, the broken ones too, are made up for the test.
+    send(spark, topic, None, "bad{", payload(1, seller_id="a", total_value="ten"))
+    send(spark, topic, payload(2, seller_id=None), payload(2, seller_id="a"))
+    send(spark, topic, payload(2, product_id="a"))
+    send(spark, topic, payload(3, product_id="a"), payload(4, seller_id="a", product_id="b"))
+    attributing.catch_up(topic)
+    assert rows_of(attributing.attributions.read().drop("event_type", "order_id")) == [
+        (event_id(3), None, "a", None, "product"),
+        (event_id(4), "a", "b", "seller", None),
+    ]
+    tables = (attributing.table, attributing.quarantine, attributing.attributions)
+    assert [[part.rows for part in table.current().parts] for table in tables] == [[1, 2], [3], [2]]
+    assert not any(table.unused_folders() for table in tables)
+
+
 def test_a_batch_whose_cached_rows_are_lost_is_stored_all_the_same(spark, warehouse, topic):
     send(spark, topic, payload(1), payload(1, value=99))
     send(spark, topic, payload(1, value=99), payload(2), "bad{")
