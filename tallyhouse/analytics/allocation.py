Shuffle the items of item_payment_allocation once, by order

Symptom: item_payment_allocation wrote 241 MB and read 308 MB of shuffle for 0.04 GB of input.
Evidence: Order lines were shuffled to be grouped (67 MB, read twice), to meet their order's total (60 MB) and to meet its payments (50 MB).
Fix: Sum lines and orders and join payments from one shuffle by order; orders too large for a task are found by a count and grouped beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 273 s, shuffle 2.41 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 1486 -> 1014 s, shuffle 14.58 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 335 -> 344 s, shuffle 2.39 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.45 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import MONEY_TOTAL
@@ -13,6 +13,8 @@ from tallyhouse.sources.scratch import materialize
 # The lines of a larger order are joined and ranked by many tasks.
 MAX_LINES_PER_TASK = 100_000
 
+LINE = ("order_id", "seller_id", "product_id")
+
 
 def item_payment_allocation(stg_order_items: DataFrame, stg_order_payments: DataFrame) -> DataFrame:
     """Share what an order paid by each method among its lines, by their price plus freight.
@@ -25,22 +27,25 @@ def item_payment_allocation(stg_order_items: DataFrame, stg_order_payments: Data
         .groupBy("order_id", "payment_type")
         .agg(F.expr("sum(bigint(payment_value * 100)) AS paid"))
     )
-    lines = materialize(_weighted_lines(stg_order_items), "order-lines")
+    busy_items, other_items = _split_off_busy_orders(_weighted_items(stg_order_items))
+    busy_lines = materialize(_weighted_lines(busy_items), "order-lines")
     is_huge = F.col("lines") > MAX_LINES_PER_TASK
+    huge_lines, fitting_lines = busy_lines.where(is_huge), busy_lines.where(~is_huge)
+    lines = _weighted_lines_by_order(other_items.union(fitting_lines.select(*LINE, "weight")))
     most_cut = [F.desc("cut"), F.asc_nulls_last("seller_id"), F.asc_nulls_last("product_id")]
 
     payment = Window.partitionBy("order_id", "payment_type")
-    huge_orders = lines.where(is_huge).select("order_id").distinct()
+    huge_orders = huge_lines.select("order_id").distinct()
     has_huge = not huge_orders.isEmpty()
     usual = payments.join(huge_orders, "order_id", "left_anti") if has_huge else payments
-    ranked = _shares(usual.join(lines.where(~is_huge), "order_id", "left")).withColumns(
+    ranked = _shares(usual.join(lines, "order_id", "left")).withColumns(
         {
             "place": F.row_number().over(payment.orderBy(*most_cut)),
             "given": F.sum("cents").over(payment),
         }
     )
     if has_huge:
-        shares = _shares(split_join(payments, lines.where(is_huge), "order_id")).withColumn(
+        shares = _shares(split_join(payments, huge_lines, "order_id")).withColumn(
             "payment", F.struct("order_id", "payment_type")
         )
         given = shares.groupBy("payment").agg(F.sum("cents").alias("given"))
@@ -57,21 +62,62 @@ def item_payment_allocation(stg_order_items: DataFrame, stg_order_payments: Data
     )
 
 
-def _weighted_lines(stg_order_items: DataFrame) -> DataFrame:
-    amount = "sum(coalesce(price, 0) + coalesce(freight_value, 0))"
-    lines = (
-        stg_order_items.where("order_id IS NOT NULL")
-        .groupBy("order_id", "seller_id", "product_id")
-        .agg(F.expr(f"CAST(greatest({amount}, 0) * 100 AS DECIMAL(28, 0)) AS weight"))
+def _weighted_items(stg_order_items: DataFrame) -> DataFrame:
+    weight = "(coalesce(price, 0) + coalesce(freight_value, 0)) * 100 AS weight"
+    return stg_order_items.where("order_id IS NOT NULL").selectExpr(*LINE, weight)
+
+
+def _split_off_busy_orders(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the items of the orders that have too many for one task, and all other items.
+
+    Orders are counted by a hash of their id, which is less to shuffle. A collision can only make a
+    small order count as busy, and that changes no result.
+    """
+    hashed = items.withColumn("order_hash", F.xxhash64("order_id"))
+    counts = hashed.groupBy("order_hash").count()
+    busy = materialize(counts.where(F.col("count") > MAX_LINES_PER_TASK), "busy-orders")
+    return (
+        split_join(hashed, busy, "order_hash", "left_semi").select(*items.columns),
+        split_join(hashed, busy, "order_hash", "left_anti").select(*items.columns),
     )
+
+
+def _weighted_lines(items: DataFrame) -> DataFrame:
+    """One row per line, with its ``weight`` and its order's ``whole``, however large the order."""
+    lines = items.groupBy(*LINE).agg(_line_weight(F.sum("weight")))
     orders = lines.groupBy("order_id").agg(
         F.expr("sum(weight) AS whole"), F.expr("count(*) AS lines")
     )
-    return (
-        split_join(lines, orders, "order_id")
-        .withColumn("weight", F.expr("if(whole = 0, 1, weight)"))
-        .withColumn("whole", F.expr("if(whole = 0, lines, whole)"))
+    return _equal_if_weightless(split_join(lines, orders, "order_id"))
+
+
+def _weighted_lines_by_order(items: DataFrame) -> DataFrame:
+    """Like :func:`_weighted_lines`, for the items or finished lines of orders that fit a task.
+
+    Windows add up lines and orders from one shuffle and one sort, which the join with payments
+    uses too. Grouping by line would take a shuffle of its own.
+    """
+    # Items outnumber their lines, so they get more partitions; Spark merges those that are small.
+    partitions = 2 * int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = Window.partitionBy("order_id")
+    by_line = order.orderBy("seller_id", "product_id")
+    same_line = by_line.rangeBetween(Window.currentRow, Window.currentRow)
+    summed = items.hint("rebalance", partitions, "order_id").select(
+        *LINE,
+        _line_weight(F.sum("weight").over(same_line)),
+        (F.row_number().over(by_line) == F.rank().over(by_line)).alias("is_first"),
     )
+    totals = {"whole": F.sum("weight").over(order), "lines": F.count("*").over(order)}
+    return _equal_if_weightless(summed.where("is_first").drop("is_first").withColumns(totals))
+
+
+def _line_weight(total: Column) -> Column:
+    return F.greatest(total, F.lit(0)).cast("decimal(28,0)").alias("weight")
+
+
+def _equal_if_weightless(lines: DataFrame) -> DataFrame:
+    weight, whole = F.expr("if(whole = 0, 1, weight)"), F.expr("if(whole = 0, lines, whole)")
+    return lines.withColumns({"weight": weight, "whole": whole})
 
 
 def _shares(pairs: DataFrame) -> DataFrame:

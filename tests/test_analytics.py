@@ -85,3 +85,27 @@ def test_leftover_cents_of_a_refund_go_to_the_first_of_equal_lines(
         ("o1", "a", "p", Decimal("-0.02")),
         ("o1", "b", "p", Decimal("-0.02")),
     ]
+
+
+@pytest.mark.parametrize("lines_per_task", [3, 100])
+def test_repeated_and_odd_items_get_the_same_shares_in_orders_of_any_size(
+    spark, tmp_path, monkeypatch, lines_per_task
+):
+    monkeypatch.setattr(allocation, "MAX_LINES_PER_TASK", lines_per_task)
+    items = [
+        *[("copies", None, None, "9999999999999999.99")] * 12,
+        ("copies", None, "p", "9999999999999999.99"),
+        *[("netted", "a", "p", price) for price in ("5", "-7")],
+        ("netted", "a", None, "1"),
+        *[("free", seller, "p", None) for seller in "aaab"],
+        *[("wide", seller, "p", "1") for seller in ("", "a", "a", "B", None)],
+        *[(order, "a", "p", "1") for order in ("unpaid", None, None, None, None)],
+    ]
+    paid = ["copies", "copies", "netted", "free", "wide", "no items", None]
+    folder = write_sources(
+        tmp_path,
+        raw_order_items=[(o, "1", product, s, None, price) for o, s, product, price in items],
+        raw_order_payments=[(o, "1", kind, "1", "1.01") for o in paid for kind in ("card", None)],
+    )
+    shares = queries.item_payment_allocation(spark, folder)
+    assert_matches_definition(shares, "item_payment_allocation", folder)

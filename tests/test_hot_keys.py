@@ -5,12 +5,14 @@ from hashlib import md5
 
 import pytest
 
+from tallyhouse.analytics import allocation
 from tallyhouse.analytics.dashboard import sales_dashboard_cube
 from tallyhouse.learning.review_topics import summarize_by
 from tallyhouse.models.graph import Models
 from tallyhouse.operators import joins
 from tallyhouse.operators.joins import flooded_keys, lookup_join, split_join
 from tallyhouse.registry import QUERIES
+from tallyhouse.sources.scratch import materialize
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_definition,
@@ -138,6 +140,44 @@ def test_the_item_fact_shuffles_items_once_though_products_are_too_many_to_broad
         assert_matches_definition(fact, "fct_order_items", medium_data)
 
 
+@pytest.fixture
+def stored_by_allocation(monkeypatch):
+    stored = {}
+
+    def recording_materialize(rows, purpose):
+        stored[purpose] = rows
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(allocation, "materialize", recording_materialize)
+    return stored
+
+
+def test_the_allocation_shuffles_items_once(spark, medium_data, stored_by_allocation):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        shares = QUERIES["item_payment_allocation"](spark, medium_data)
+        steps = [*stored_by_allocation.values(), shares]
+        # Besides the items, there are the orders' counts, and payments to be summed and joined.
+        keys = [key for step in steps for key in shuffle_keys(step)]
+    assert keys == ["order_hash"] + ["order_id"] * 3
+
+
+def test_the_allocation_sums_a_busy_order_before_one_task_gets_it(
+    spark, tmp_path, monkeypatch, stored_by_allocation
+):
+    monkeypatch.setattr(allocation, "MAX_LINES_PER_TASK", 10)
+    orders = ["busy"] * 50 + ["calm"] * 10
+    folder = write_sources(
+        tmp_path,
+        raw_order_items=[(o, "1", f"p{n % 2}", "s", None, "1") for n, o in enumerate(orders)],
+        raw_order_payments=[(o, "1", "card", "1", "0.03") for o in set(orders)],
+    )
+    with settings(spark, AS_IF_LARGE):
+        shares = QUERIES["item_payment_allocation"](spark, folder)
+        assert_matches_definition(shares, "item_payment_allocation", folder)
+    summed = stored_by_allocation["order-lines"]
+    assert rows_of(summed, "order_id", "weight") == [("busy", 2500)] * 2
+
+
 def test_the_cube_sums_a_busy_order_before_it_joins_and_adds_no_shuffle_for_that(spark):
     # Pairing each of these items with each copy of their order would take ten billion steps.
     rows = spark.range(100_000).selectExpr("string(id DIV 100000) AS order_id", "id % 2 AS kind")
