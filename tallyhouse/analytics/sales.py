@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.reviews import scores_per_order
 from tallyhouse.functions.amounts import money_total, ratio
-from tallyhouse.operators.joins import split_join
+from tallyhouse.operators.joins import flooded_keys, split_join
 from tallyhouse.operators.ranking import with_ranks
+from tallyhouse.sources.scratch import materialize
 
 
 def sales_kpis(fct_order_items: DataFrame) -> DataFrame:
@@ -25,14 +26,21 @@ def seller_ranking(
 ) -> DataFrame:
     """Rank every known seller by sales and by the mean review score of their orders.
 
-    Items and reviews are each reduced to the order before they meet, so neither multiplies the
-    other.
+    An order's reviews are summed up and count once for each of its sellers, so items and reviews
+    don't multiply each other. Items meet them in one shuffle, except where an order, or the lack of
+    one, would flood a task: those items are first summed up by seller.
     """
-    seller_orders = fct_order_items.groupBy("seller_sk", "order_id").agg(
+    # Stored, so that the look for floods doesn't run the fact's joins a second time.
+    sold = fct_order_items.where("seller_sk IS NOT NULL").select("seller_sk", "order_id", "price")
+    items, scores = materialize(sold, "seller-items"), scores_per_order(stg_reviews)
+    is_flooded = F.col("order_id").isin(*flooded_keys(items, "order_id"))
+    is_usual = F.isnotnull("order_id") & ~is_flooded
+    floods = items.where(~is_usual).groupBy("seller_sk", "order_id").agg(
         F.sum("price").alias("gmv")
     )
     totals = (
-        split_join(seller_orders, scores_per_order(stg_reviews), "order_id", "left")
+        split_join(floods, scores.where(is_flooded), "order_id", "left")
+        .unionByName(_scored_once_per_seller(items.where(is_usual), scores.where(is_usual)))
         .groupBy("seller_sk")
         .agg(
             money_total("gmv").alias("gmv"),
@@ -46,6 +54,28 @@ def seller_ranking(
     return with_ranks(sellers, {"gmv_rank": "gmv", "score_rank": "avg_review_score"}, "seller_id")
 
 
+def _scored_once_per_seller(items: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each item's seller and ``gmv``; a seller's first item of an order also has its id and scores.
+
+    An order's row of scores has no seller, and so sorts before its items. That takes one sort,
+    where a join would hold two in each task.
+    """
+    by_seller = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("seller_sk"))
+    so_far = by_seller.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_first = ~F.lag("seller_sk").over(by_seller).eqNullSafe(F.col("seller_sk"))
+    return (
+        items.unionByName(scores, allowMissingColumns=True)
+        .select(
+            "seller_sk",
+            F.col("price").alias("gmv"),
+            F.when(is_first, F.col("order_id")).alias("order_id"),
+            F.when(is_first, F.first("reviews").over(so_far)).alias("reviews"),
+            F.when(is_first, F.first("score_total").over(so_far)).alias("score_total"),
+        )
+        .where("seller_sk IS NOT NULL")
+    )
+
+
 def category_leaders(mart_sales_performance: DataFrame) -> DataFrame:
     """Rank the product categories by revenue and by units sold."""
     categories = mart_sales_performance.groupBy("product_category_name").agg(

@@ -5,7 +5,7 @@ from hashlib import md5
 
 import pytest
 
-from tallyhouse.analytics import allocation
+from tallyhouse.analytics import allocation, sales
 from tallyhouse.analytics.dashboard import sales_dashboard_cube
 from tallyhouse.learning.review_topics import summarize_by
 from tallyhouse.models.graph import Models
@@ -178,6 +178,68 @@ def test_the_allocation_sums_a_busy_order_before_one_task_gets_it(
     assert rows_of(summed, "order_id", "weight") == [("busy", 2500)] * 2
 
 
+def sellers_to_rank(spark, monkeypatch, order_id):
+    """Return what the ranking is given to sort, if ``order_id`` is the order of the id-th item."""
+    monkeypatch.setattr(sales, "with_ranks", lambda sellers, *_: sellers)
+    rows = spark.range(1500).selectExpr(
+        f"string({order_id}) AS order_id", "string(id % 7) AS seller_sk"
+    )
+    return sales.seller_ranking(
+        rows.selectExpr("*", "1.50 AS price"),
+        rows.selectExpr("seller_sk", "seller_sk AS seller_id"),
+        rows.selectExpr("order_id", "4 AS review_score"),
+    )
+
+
+def test_the_ranking_shuffles_items_once(spark, monkeypatch):
+    monkeypatch.setattr(sales, "materialize", lambda rows, _: rows, raising=False)
+    with settings(spark, AS_IF_LARGE):
+        keys = shuffle_keys(sellers_to_rank(spark, monkeypatch, "id DIV 10"))
+    # Besides the items, only the sums of reviews, the sellers' totals and their names.
+    assert keys == ["order_id"] * 2 + ["seller_sk"] * 2
+
+
+@pytest.mark.usefixtures("small_floods")
+def test_the_ranking_gives_no_task_a_flooded_order_or_all_items_without_one(spark, monkeypatch):
+    scored_once, in_one_task = sales._scored_once_per_seller, set()
+
+    def recording(items, scores):
+        in_one_task.update(rows_of(items, "order_id"))
+        return scored_once(items, scores)
+
+    monkeypatch.setattr(sales, "_scored_once_per_seller", recording)
+    sellers_to_rank(spark, monkeypatch, "if(id < 10, 'calm', if(id % 2 = 0, 'flood', NULL))")
+    assert in_one_task == {("calm",)}
+
+
+@pytest.mark.usefixtures("small_floods")
+@pytest.mark.parametrize("copies", [2, 200])
+def test_repeats_and_missing_ids_rank_the_same_in_a_flooded_order(spark, tmp_path, copies):
+    items = [
+        *[("copied", seller, "1") for seller in ("a", "b", "a", "unknown", None)],
+        *[(order, "b", "2") for order in ("", "unreviewed", "unreviewed", None)],
+        ("", "", None),
+        (None, "c", "5"),
+    ]
+    reviews = [("copied", "5"), ("copied", "5"), ("copied", "9"), ("", "1"), ("", None)]
+    reviews += [(None, "3"), ("no items", "2")]
+    folder = write_sources(
+        tmp_path,
+        raw_orders=[("copied",)] * copies,
+        raw_sellers=[(seller,) for seller in ("a", "a", "b", "c", "", "idle", None)],
+        raw_order_items=[(order, "1", None, seller, None, price) for order, seller, price in items],
+        raw_order_reviews=[("r", order, score) for order, score in reviews],
+    )
+    ranking = QUERIES["seller_ranking"](spark, folder)
+    assert rows_of(ranking, "seller_id", "gmv", "total_orders", "reviews") == [
+        ("", 0, 1, 1),
+        ("a", 4 * copies, 1, 2),
+        ("b", 8 + copies, 3, 3),
+        ("c", 5, 0, 0),
+    ]
+    assert_matches_definition(ranking, "seller_ranking", folder)
+
+
 def test_the_cube_sums_a_busy_order_before_it_joins_and_adds_no_shuffle_for_that(spark):
     # Pairing each of these items with each copy of their order would take ten billion steps.
     rows = spark.range(100_000).selectExpr("string(id DIV 100000) AS order_id", "id % 2 AS kind")
