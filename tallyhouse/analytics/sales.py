@@ -50,7 +50,8 @@ def seller_ranking(
         )
     )
     names = dim_sellers.groupBy("seller_sk").agg(F.min("seller_id").alias("seller_id"))
-    sellers = names.join(totals, "seller_sk").drop("seller_sk")
+    # A sort by range reads its input twice, first to choose the ranges.
+    sellers = materialize(names.join(totals, "seller_sk").drop("seller_sk"), "seller-totals")
     return with_ranks(sellers, {"gmv_rank": "gmv", "score_rank": "avg_review_score"}, "seller_id")
 
 

@@ -199,6 +199,11 @@ def test_the_ranking_shuffles_items_once(spark, monkeypatch):
     assert keys == ["order_id"] * 2 + ["seller_sk"] * 2
 
 
+def test_the_sort_of_the_ranking_does_not_sum_the_sellers_up_again(spark, monkeypatch):
+    sellers = sellers_to_rank(spark, monkeypatch, "id DIV 10")
+    assert "Aggregate" not in executed_plan(sellers)
+
+
 @pytest.mark.usefixtures("small_floods")
 def test_the_ranking_gives_no_task_a_flooded_order_or_all_items_without_one(spark, monkeypatch):
     scored_once, in_one_task = sales._scored_once_per_seller, set()
